@@ -1,0 +1,72 @@
+"""Parallel extraction from the shop's transactional SQLite database.
+
+The database file has to lie on a file system that every executor mounts. Each task opens it
+read-only and fetches one range of row ids, so a lost task simply reads its range again.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.schemas import COLUMNS, ddl
+from tillhouse.session import cores
+from tillhouse.sources.folder import Reader
+
+BATCH_ROWS = 200_000
+LOCK_WAIT_SECONDS = 60
+
+
+@contextmanager
+def database_snapshot(
+    spark: SparkSession,
+    path: str,
+    tables: Mapping[str, str],
+    batch_rows: int = BATCH_ROWS,
+) -> Iterator[Reader]:
+    """A reader under which all tables show one state of the running database.
+
+    ``tables`` maps each extract's name to its table in the database. SQLite cannot share a
+    transaction between connections, so the write lock is held instead: other readers go on and
+    writers wait. Land the extracts before the block ends.
+    """
+    uri = Path(path).absolute().as_uri()
+    with closing(sqlite3.connect(f"{uri}?mode=rw", uri=True, timeout=LOCK_WAIT_SECONDS)) as lock:
+        lock.execute("BEGIN IMMEDIATE")
+        yield lambda name: _scan(spark, f"{uri}?mode=ro", tables[name], COLUMNS[name], batch_rows)
+
+
+def _scan(
+    spark: SparkSession, uri: str, table: str, columns: dict[str, str], batch_rows: int
+) -> DataFrame:
+    quoted = '"' + table.replace('"', '""') + '"'
+    with closing(sqlite3.connect(uri, uri=True)) as connection:
+        bounds = f"SELECT (SELECT min(rowid) FROM {quoted}), (SELECT max(rowid) FROM {quoted})"
+        first, last = (bound or 0 for bound in connection.execute(bounds).fetchone())
+    # Sparse row ids must not turn into millions of empty tasks.
+    tasks = min((last - first) // batch_rows + 1, 16 * cores(spark))
+    width = (last - first) // tasks + 1
+    # A SQLite column can hold values of any type. Those that aren't ids are kept out of id columns.
+    values = ", ".join(
+        f"iif(typeof({name}) = 'integer', {name}, NULL)"
+        if kind == "bigint"
+        else f"CAST({name} AS TEXT)"
+        for name, kind in columns.items()
+    )
+    query = f"SELECT {values} FROM {quoted} WHERE rowid BETWEEN ? AND ?"
+    schema = pa.schema((n, pa.int64() if k == "bigint" else pa.string()) for n, k in columns.items())
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as connection:
+            for task in (task for batch in batches for task in batch["id"].to_pylist()):
+                start = min(first + task * width, last + 1)
+                cursor = connection.execute(query, (start, min(start + width - 1, last)))
+                while rows := cursor.fetchmany(batch_rows):
+                    yield pa.record_batch(list(zip(*rows)), schema)
+
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, ddl(columns))

@@ -1,0 +1,64 @@
+"""Folders into which files arrive, and replaying a stored table through one."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillhouse.schemas import COLUMNS, ddl
+from tillhouse.session import scratch_folder
+from tillhouse.storage.files import Folder
+from tillhouse.storage.warehouse import Warehouse
+
+Stream = Callable[[Warehouse, DataFrame], DataStreamWriter]
+
+REPLAY_DELIVERIES = 3
+
+
+def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The rows of Parquet files that arrive anywhere under ``inbox``, in the table's schema."""
+    reader = spark.readStream.schema(ddl(COLUMNS[table])).option("recursiveFileLookup", "true")
+    return reader.parquet(inbox)
+
+
+def checkpointed(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> DataStreamWriter:
+    """Keep a stream's progress beside the tables that it writes."""
+    return writer.option("checkpointLocation", f"{warehouse.root}/stream_progress/{name}")
+
+
+def drain(stream: Stream, warehouse: Warehouse, inbox: str, table: str) -> None:
+    """Start the stream where it last stopped, process all that has arrived, and stop again."""
+    writer = stream(warehouse, arrivals(warehouse.spark, inbox, table))
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    stream: Stream,
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    order: str,
+    deliveries: int = REPLAY_DELIVERIES,
+) -> None:
+    """Backfill a stream from stored rows, in deliveries of about equal size ascending in ``order``.
+
+    Rows with the same value stay together, so a load arrives whole. The stream is stopped after
+    each delivery and restarted from its checkpoint.
+    """
+    spark = warehouse.spark
+    parcels, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
+    shares = [step / deliveries for step in range(1, deliveries)]
+    # The bounds travel as text, because Python would shift timestamps to its own time zone.
+    bounds = rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0]
+    if bounds is None:
+        rows.write.parquet(f"{parcels}/delivery=0")
+    else:
+        kind = dict(rows.dtypes)[order]
+        delivery = " + ".join(f"int({order} > CAST('{bound}' AS {kind}))" for bound in bounds)
+        rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(parcels, partitionBy="delivery")
+
+    waiting = Folder(spark, parcels)
+    for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):
+        waiting.move(name, Folder(spark, inbox), name.replace("=", "-"))
+        drain(stream, warehouse, inbox, table)
