@@ -149,15 +149,17 @@ class Ingest:
 
 def import_raw_tables(warehouse: Warehouse, earlier: Reader, tables: Sequence[str]) -> None:
     """Start a warehouse from raw tables that were loaded elsewhere."""
+    if present := [table for table in tables if warehouse.table(table).exists()]:
+        raise FileExistsError(f"{warehouse.root} already holds {present}")
     concurrently(warehouse.spark, lambda t: warehouse.table(t).overwrite(earlier(t)), tables)
 
 
 def append_load(warehouse: Warehouse, table: str, run: Run) -> None:
     """Add a run's landed files to a raw table that isn't divided by day, once per run."""
     raw = warehouse.table(table, Layout())
-    this_load = f"{run.date}/{run.id}"
-    if raw.commit().notes.get("load") != this_load:
-        raw.append(warehouse.landing(table, run).read(), load=this_load)
+    appended, this_load = raw.commit().notes.get("appended", []), f"{run.date}/{run.id}"
+    if this_load not in appended:
+        raw.append(warehouse.landing(table, run).read(), appended=[*appended, this_load])
 
 
 def reload_from_landing(warehouse: Warehouse, table: str, runs: Sequence[Run]) -> None:

@@ -20,13 +20,18 @@ from tillhouse.sources.folder import Reader
 
 BATCH_ROWS = 200_000
 LOCK_WAIT_SECONDS = 60
+DEFAULT_TABLES = {
+    "src_customers": "customers",
+    "src_products": "products",
+    "src_order_items": "order_items",
+}
 
 
 @contextmanager
 def database_snapshot(
     spark: SparkSession,
     path: str,
-    tables: Mapping[str, str],
+    tables: Mapping[str, str] = DEFAULT_TABLES,
     batch_rows: int = BATCH_ROWS,
 ) -> Iterator[Reader]:
     """A reader under which all tables show one state of the running database.
