@@ -52,12 +52,15 @@ def feed_records(responses: list[dict]) -> list[dict]:
 
 def feed_orders(responses: list[dict]) -> list[dict]:
     def typed(value: object, kind: str) -> object:
+        if not isinstance(value, Number):
+            return value if kind == "string" and isinstance(value, str) else None
         if kind == "string":
-            return value.text if isinstance(value, Number) else value if isinstance(value, str) else None
-        fits = isinstance(value, Number) and value.is_integer and -(2**63) <= int(value.text) < 2**63
+            return value.text
+        fits = value.is_integer and -(2**63) <= int(value.text) < 2**63
         return int(value.text) if fits else None
 
-    return [{n: typed(r.get(n), kind) for n, kind in ORDER.items()} for r in feed_records(responses)]
+    records = feed_records(responses)
+    return [{n: typed(record.get(n), kind) for n, kind in ORDER.items()} for record in records]
 
 
 @dataclass
@@ -173,7 +176,8 @@ def extracted(folder: str, table: str, run: Run = DEFAULT_RUN) -> list[dict]:
     if table == "raw_orders":
         rows = feed_orders(read_rows(folder, "order_feed_pages"))
     elif table == "raw_competitor_prices":
-        rows = [o for page in read_rows(folder, "price_pages") for o in winning_offers(page["html"])[1]]
+        pages = read_rows(folder, "price_pages")
+        rows = [offer for page in pages for offer in winning_offers(page["html"])[1]]
     else:
         rows = read_rows(folder, DATABASE_EXTRACTS[table])
     return [row | {"ingestion_date": run.date, "run_id": run.id} for row in rows]

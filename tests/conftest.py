@@ -1,20 +1,29 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
 from tests import odd_rows
+from tests.comparing import rows_of
+from tillhouse.jobs.catalogue import JOBS
 from tillhouse.session import build_session
 from tillhouse.storage.warehouse import Warehouse
 
+JOBS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that tries a failed task once more, as a cluster would."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            # On tiny tables the JVM's optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -52,3 +61,21 @@ def data_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def job_rows(spark, request):
+    """A job's rows on a folder. The jobs of a module's selected tests run side by side."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+
+    def run(name, folder):
+        return rows_of(JOBS[name](spark, folder))
+
+    @cache
+    def started(folder):
+        return {name: pool.submit(run, name, folder) for name in names}
+
+    yield lambda name, folder: started(folder)[name].result()
+    pool.shutdown(cancel_futures=True)

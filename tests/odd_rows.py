@@ -1,4 +1,4 @@
-"""Small tables of awkward rows. Every value is made up for the tests, the corrupt ones on purpose."""
+"""Small tables of awkward rows. Every value is made up for the tests, the corrupt ones too."""
 
 import datetime as dt
 import json
@@ -12,8 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import COLUMNS, ddl
-from tillhouse.sources.database import DEFAULT_TABLES
+from tillhouse.schemas import COLUMNS, DATABASE_TABLES, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -44,7 +43,12 @@ PRICES = [
     "1.0049996", "0.0000005", " 19.90\t", "1e2", ".5", "5.", "R$ 9.90", "9,90", "7,5", "7,50 ",
     "R$ 2.480,15", "2,480.15", "48.90 BRL", "1,2,34", "999999999999.5", "9999999999999",
 ]
-CATEGORIES = [None, "", " \t", "Áudio", "Audio", "áudio", " Cozinha\xa0", "Cozinha", "sem_categoria"]
+CATEGORIES = [
+    None, "", " \t", "Áudio", "Audio", "áudio", " Cozinha\xa0", "Cozinha", "sem_categoria",
+]
+SIGNUP_DATES = [None, "2020-01-05", " 2020-01-05", "2021-02-29", "2020-1-5", "2022"]
+STATUSES = [None, " ", "pago", " PAGO\n", "cancelado", "reembolsado", "pendente", "págo"]
+OFFER_PRICES = [None, float("nan"), float("inf"), float("-inf"), 0.0, -1.5, 9.75, 9.75, 20.5]
 NAMES = [
     "", "★", "Panela Inox KM757 Preto", "PRETO km757 panela-inox", "Panela Inox KM757",
     "Rádio Bambu AB1 Leve", "Rádio Bambu AB1 Leve Novo", " Rádio Bambu ", "Vaso", "vaso!",
@@ -56,14 +60,16 @@ PAGES = [
     "",
     "<html><body><div>nothing to see</div></body></html>",
     "<dl><dt>Vaso</dt><dd>39.32</dd></dl><script>var p = '<div><b>x</b> 19.90</div>';</script>",
-    '<div data-product=" Tênis " data-store=" Loja A "><span class="pc-cat"> Cal <b>çados</b></span>'
+    '<div data-product=" Tênis " data-store=" Loja A ">'
+    '<span class="pc-cat"> Cal <b>çados</b></span>'
     "<span>R$&nbsp;354.69</span><span>Em estoque</span></div>"
     '<A DATA-PRODUCT="A &amp; B" data-store><i class=LOCATION></i><i class="cat">x</i>esgotado</A>',
     '<div data-product="Sem preço">consulte</div><table><tr><td>x</td><td>1,00</td></tr></table>',
     '<div data-product="\xa0"><h3>Card</h3>2,480.15</div><img data-product="Foto" src=a/>3,50',
     "<table><tr><th>p</th></tr><tr><td>Mesa</td><td></td><td>Móveis</td><td>1.202,18</td></tr>"
     "<tr><td><table><tr><td>Inner<td>58,68 sem estoque</table></td></tr><tr><td>2.480.15</td></tr>",
-    "<tr><td>outside</td><td>9,99</td></tr><ul><li><span>Um</span> 1,00<li><span>Dois</span> 2,00</ul>",
+    "<tr><td>outside</td><td>9,99</td></tr>"
+    "<ul><li><span>Um</span> 1,00<li><span>Dois</span> 2,00</ul>",
     '<div><div title=" T "><h3>H</h3><p>41.25<!-- 9,99 --></p></font></div></div>'
     '<article title=""><strong> A <b>B</b> </strong>2480.15 Disponível</article>'
     "<li><span></span><h1>late</h1>5,00</li><div><h2>Two</h2>1,00 2,00</div>",
@@ -113,7 +119,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "email": pick([None, "", "A@x ", "a@x", *(f"{n}@x" for n in range(12))]),
             "city": pick(["Recife", "Recife\n", None]),
             "state_code": pick([" pe", "PE"]),
-            "signup_date": pick([None, "2020-01-05", " 2020-01-05", "2021-02-29", "2020-1-5", "2022"]),
+            "signup_date": pick(SIGNUP_DATES),
             "segment": pick([None, "\t", "varejo", "varejo ", "VAREJO", "atacado"]),
         }
 
@@ -144,7 +150,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "product_id": pick([None, 1, 2]),
             "quantity": pick([None, -1, 1, 3]),
             "unit_price": pick(PRICES),
-            "status": pick([None, " ", "pago", " PAGO\n", "cancelado", "reembolsado", "pendente", "págo"]),
+            "status": pick(STATUSES),
             "order_ts": pick(INSTANTS),
             "updated_at": pick(INSTANTS[:3] + INSTANTS[-2:]),
         }
@@ -154,7 +160,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             "product_name": pick(NAMES),
             "store": pick([None, "A", "a"]),
             "category": pick([*CATEGORIES, "Usados"]),
-            "price": pick([None, float("nan"), float("inf"), float("-inf"), 0.0, -1.5, 9.75, 9.75, 20.5]),
+            "price": pick(OFFER_PRICES),
             "stock_status": pick([None, "em_estoque", "indisponivel", "outro"]),
         }
 
@@ -168,12 +174,16 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def good_body() -> str:
         records = [order() for _ in range(pick([0, 1, 3]))]
-        page = {"data": records, "has_next": pick([True] * 4 + [False]), "total_records": pick([1, 3])}
-        return json.dumps(page)
+        has_next = pick([True] * 4 + [False])
+        return json.dumps({"data": records, "has_next": has_next, "total_records": pick([1, 3])})
+
+    def any_body() -> str | None:
+        return pick([good_body(), good_body(), good_body(), pick(BODIES)])
 
     start = dt.datetime(2025, 7, 1, 9, tzinfo=dt.UTC)
-    places = [(pick(range(1, 16)), pick(range(1, 6)), pick([200] * 6 + [429, 500])) for _ in range(110)]
-    responses = [(*place, pick([good_body(), good_body(), good_body(), pick(BODIES)])) for place in places]
+    http_statuses = [200] * 6 + [429, 500]
+    places = [(pick(range(1, 16)), pick(range(1, 6)), pick(http_statuses)) for _ in range(110)]
+    responses = [(*place, any_body()) for place in places]
     responses += [(100 + n, 1, 200, body) for n, body in enumerate(BODIES)]
     urls = ["https://A.example/x?y", "https://a.example#z", "http://b.example", "://", "no-scheme"]
     return {
@@ -206,11 +216,12 @@ def tag_soup(pick) -> str:
     tags = ["div", "LI", "article", "table", "tr", "tr", "td", "td", "th", "span", "h2", "p", "br"]
     attributes = [""] * 12 + [' data-product="P"', ' class="Cat"', ' title="T"', " data-store=S"]
     texts = ["1,50", "2.480,15", "3.99", "Mesa", "em estoque", "sem", " ", "&amp;", "<!-- 9,99 -->"]
-    parts = (
-        pick([f"<{pick(tags)}{pick(attributes)}>"] * 3 + [f"</{pick(tags)}>", pick(texts), pick(texts)])
-        for _ in range(pick([8, 20, 40]))
-    )
-    return "".join(parts)
+
+    def part() -> str:
+        start_tag = f"<{pick(tags)}{pick(attributes)}>"
+        return pick([start_tag] * 3 + [f"</{pick(tags)}>", pick(texts), pick(texts)])
+
+    return "".join(part() for _ in range(pick([8, 20, 40])))
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
@@ -234,7 +245,7 @@ def write_folder(folder: Path, rows_by_table: Mapping[str, Sequence[Mapping]]) -
 def write_database(path: Path, rows_by_table: Mapping[str, Sequence[Mapping]]) -> str:
     """A SQLite file with the three extracts, in columns that take values of any type."""
     with closing(sqlite3.connect(path)) as connection, connection:
-        for extract, table in DEFAULT_TABLES.items():
+        for extract, table in DATABASE_TABLES.items():
             names = list(COLUMNS[extract])
             connection.execute(f"CREATE TABLE {table} ({', '.join(names)})")
             insert = f"INSERT INTO {table} VALUES ({', '.join(f':{name}' for name in names)})"

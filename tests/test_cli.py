@@ -3,7 +3,14 @@ import pytest
 
 from tests.comparing import Duck, assert_same_rows, rows_of
 from tests.odd_rows import arrow_table, tables, write_database
-from tillhouse.cli import JOBS, main
+from tillhouse.cli import main
+from tillhouse.jobs.catalogue import JOBS
+
+
+@pytest.fixture
+def tillhouse(spark, tmp_path):
+    """Run a command on the test's warehouse."""
+    return lambda *words: main([*map(str, words), "--warehouse", str(tmp_path / "warehouse")])
 
 
 def test_jobs_are_listed_with_what_they_do(capsys):
@@ -19,28 +26,45 @@ def test_unknown_tables_are_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
-def test_from_import_over_a_database_run_to_a_report_on_the_warehouse(
-    spark, odd_dir, tmp_path, capsys
-):
+def test_from_import_over_a_database_run_to_a_report(tillhouse, odd_dir, tmp_path, capsys):
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "report")
     products = [{**tables()["src_products"][0], "product_id": 900, "list_price": "-1"}]
     database = write_database(tmp_path / "shop.db", tables() | {"src_products": products})
-    assert main(["import", "--data", odd_dir, "--warehouse", warehouse]) == 0
+    assert tillhouse("import", "--data", odd_dir) == 0
 
     day = ["--date", "2025-07-02", "--run-id", "r1", "--database", database]
     selection = ["--tables", "raw_products", "stg_products", "dim_products"]
-    assert main(["run", "--sources", odd_dir, "--warehouse", warehouse, *day, *selection]) == 1
-    assert capsys.readouterr().out.split()[-4:] == ["stg_products", "failed", "dim_products", "skipped"]
+    assert tillhouse("run", "--sources", odd_dir, *day, *selection) == 1
+    statuses = dict(line.split() for line in capsys.readouterr().out.splitlines()[1:])
+    assert statuses == {"raw_products": "ok", "stg_products": "failed", "dim_products": "skipped"}
 
     assert main(["job", "dq_misread_prices", "--data", warehouse, "--output", output]) == 0
-    misread = {row["key_value"] for row in rows_of(pq.read_table(output))}
-    assert misread == {900} | {row["key_value"] for row in Duck(odd_dir).stated("dq_misread_prices")}
+    earlier = {row["key_value"] for row in Duck(odd_dir).stated("dq_misread_prices")}
+    assert {row["key_value"] for row in rows_of(pq.read_table(output))} == {900} | earlier
+
+
+def test_going_back_to_an_earlier_run_of_the_day(tillhouse, odd_dir, tmp_path, capsys):
+    for run_id in ("good", "bad"):
+        day = ["--date", "2025-07-02", "--run-id", run_id]
+        assert tillhouse("run", "--sources", odd_dir, *day, "--tables", "raw_products") == 0
+    assert tillhouse("reload", "raw_products", "2025-07-02/good") == 0
+
+    query = "SELECT run_id, count(*) AS row_count FROM raw_products GROUP BY run_id"
+    assert tillhouse("sql", query, "--output", tmp_path / "counts") == 0
+    counts = rows_of(pq.read_table(tmp_path / "counts"))
+    assert counts == [{"run_id": "good", "row_count": len(tables()["src_products"])}]
+
+    capsys.readouterr()
+    assert tillhouse("unused") == 0
+    unused = capsys.readouterr().out.splitlines()
+    assert len(unused) == 2 and all("/raw_products/data/" in folder for folder in unused)
 
 
-def test_a_stream_and_the_export_of_its_table(spark, odd_dir, tmp_path):
-    inbox, warehouse, output = (tmp_path / name for name in ("inbox", "warehouse", "export"))
+def test_a_stream_and_the_export_of_its_table(tillhouse, odd_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "export"
     inbox.mkdir()
     pq.write_table(arrow_table("raw_orders", tables()["raw_orders"]), inbox / "orders.parquet")
-    assert main(["stream", "null-rate", "--inbox", str(inbox), "--warehouse", str(warehouse)]) == 0
-    assert main(["table", "live_null_rate", "--warehouse", str(warehouse), "--output", str(output)]) == 0
-    assert_same_rows(rows_of(pq.read_table(output)), Duck(odd_dir).stated("stream_orders_null_rate"))
+    assert tillhouse("stream", "null-rate", "--inbox", inbox) == 0
+    assert tillhouse("table", "live_null_rate", "--output", output) == 0
+    expected = Duck(odd_dir).stated("stream_orders_null_rate")
+    assert_same_rows(rows_of(pq.read_table(output)), expected)

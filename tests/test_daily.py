@@ -1,6 +1,9 @@
 """The daily job: its results, its reruns and restarts, and what it leaves behind."""
 
+import datetime as dt
+
 import pytest
+from pyspark import TaskContext
 
 from tests import brute_force
 from tests.comparing import Duck, assert_same_rows, read_rows, rows_of
@@ -9,7 +12,7 @@ from tillhouse.jobs import ingest, runs
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
 from tillhouse.plans.build import MODELS
 from tillhouse.plans.daily import TABLES, run_day
-from tillhouse.plans.ingest import Ingest, append_load, reload_from_landing
+from tillhouse.plans.ingest import Ingest, reload_from_landing
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.storage.files import Folder
 from tillhouse.storage.table import Table
@@ -51,10 +54,14 @@ def expected_metrics(folder):
     responses, pages = read_rows(folder, "order_feed_pages"), read_rows(folder, "price_pages")
     unreadable = sum(brute_force.winning_offers(page["html"])[0] is None for page in pages)
     rejected = len(Duck(folder).stated("feed_rejected_responses"))
-    inputs = {"raw_orders": (len(responses), rejected), "raw_competitor_prices": (len(pages), unreadable)}
+    inputs = {
+        "raw_orders": (len(responses), rejected),
+        "raw_competitor_prices": (len(pages), unreadable),
+    }
     metrics = []
     for table in RAW_TABLES:
         loaded = len(brute_force.extracted(folder, table))
+        dates = [row["ingestion_date"] for row in read_rows(folder, table)]
         read, set_aside = inputs.get(table, (loaded, 0))
         metrics.append(
             {
@@ -64,7 +71,7 @@ def expected_metrics(folder):
                 "inputs": read,
                 "inputs_rejected": set_aside,
                 "rows_loaded": loaded,
-                "rows_replaced": sum(r["ingestion_date"] == DEFAULT_RUN.date for r in read_rows(folder, table)),
+                "rows_replaced": dates.count(DEFAULT_RUN.date),
                 "rows_after": len(brute_force.ingested(folder, table)),
             }
         )
@@ -90,19 +97,65 @@ def test_the_day_records_checks_tests_and_quarantines(finished, odd_dir):
                 for page in read_rows(odd_dir, "price_pages")
                 if not brute_force.winning_offers(page["html"])[1]
             ],
-            "test_failures/stg_order_items.non_negative": duck.stated("dq_negative_items"),
         },
     )
 
 
+def test_the_day_keeps_the_failing_rows(finished, odd_dir):
+    negative = brute_force.after_ingest(odd_dir, RAW_TABLES).stated("dq_negative_items")
+    kept = finished.read("stg_order_items_failures").where("test_name = 'non_negative'")
+    assert_same_rows(kept.select(*negative[0]), negative)
+
+
+def test_tasks_that_die_after_their_last_row_are_not_counted_twice(shop, odd_dir, expected):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def unreliable(name):
+        return shop.read(name).mapInArrow(die_once, shop.read(name).schema)
+
+    warehouse = shop.new_warehouse(RAW_TABLES)
+    run_day(DEFAULT_RUN, unreliable, warehouse, stop_after="loading")
+    loaded = {name: expected[name] for name in RAW_TABLES}
+    assert_holds(warehouse, loaded | {"load_metrics": expected_metrics(odd_dir)})
+
+
+def test_the_next_day_equals_a_build_from_scratch(shop, odd_dir):
+    warehouse, next_day = shop.new_warehouse(RAW_TABLES), Run(dt.date(2025, 7, 2))
+    run_day(DEFAULT_RUN, shop.read, warehouse, tables=MODELS, blocking=False)
+    run_day(next_day, shop.read, warehouse, blocking=False)
+    duck = brute_force.after_ingest(odd_dir, RAW_TABLES, next_day)
+    assert_holds(warehouse, {name: duck.stated(name) for name in MODELS})
+
+
+def test_a_full_refresh_forgets_items_that_only_a_replaced_load_held(spark, warehouse):
+    def staged_after(run, item_id, **options):
+        extract = frame(spark, "src_order_items", [{"item_id": item_id}])
+        tables = ["raw_order_items", "stg_order_items"]
+        run_day(run, lambda _: extract, warehouse, tables=tables, **options)
+        return {row["item_id"] for row in rows_of(warehouse.read("stg_order_items"))}
+
+    assert staged_after(DEFAULT_RUN, 1) == {1}
+    assert staged_after(RERUN, 2) == {1, 2}
+    assert staged_after(RERUN, 2, full_refresh=True) == {2}
+
+
 def test_crashes_leave_no_trace(shop, odd_dir, expected, monkeypatch):
     """The job dies after writing a table's files but before committing them, again and again."""
     warehouse = shop.new_warehouse(RAW_TABLES)
-    fatal = ["/landing/raw_order_items/", "/raw_products/commits", "/customer_history/", "/fct_daily_sales/"]
+    # The tables' branches don't wait for each other, so each crash hits all that are under way.
+    fatal = [
+        ("/landing/raw_order_items/", "/raw_products/commits", "/customer_history/"),
+        ("/raw_order_items/commits", "/dim_products/", "/dim_customers/"),
+        ("/stg_order_items/", "/load_metrics/"),
+        ("/fct_daily_sales/",),
+    ]
     publish = Folder.publish_text
 
     def publish_or_crash(folder, name, text):
-        if fatal and fatal[0] in folder.path:
+        if fatal and any(place in folder.path for place in fatal[0]):
             raise Crash
         publish(folder, name, text)
 
@@ -117,7 +170,8 @@ def test_crashes_leave_no_trace(shop, odd_dir, expected, monkeypatch):
 
 def test_daily_run_job(spark, sample_dir):
     duck = brute_force.after_ingest(sample_dir, RAW_TABLES)
-    tables = {n: duck.stated(n) if n in MODELS else brute_force.ingested(sample_dir, n) for n in TABLES}
+    tables = {name: brute_force.ingested(sample_dir, name) for name in RAW_TABLES}
+    tables |= {name: duck.stated(name) for name in MODELS}
     census = [
         {
             "table_name": name,
@@ -135,7 +189,9 @@ def test_repeated_run_job(spark, odd_dir, expected):
             "table_name": name,
             "first_rows": len(rows),
             "second_rows": len(rows),
-            "restamped_rows": sum(r["run_id"] == DEFAULT_RUN.id for r in rows) if "run_id" in rows[0] else None,
+            "restamped_rows": (
+                sum(r["run_id"] == DEFAULT_RUN.id for r in rows) if "run_id" in rows[0] else None
+            ),
         }
         for name, rows in expected.items()
     ]
@@ -171,9 +227,9 @@ def test_unknown_tables_are_refused_before_anything_is_written(shop, warehouse,
 def test_an_empty_load_blocks_its_branch_only(spark, warehouse, tmp_path):
     product = {"product_id": 1, "category": "a", "list_price": "1.00"}
     sources = Shop(spark, write_folder(tmp_path / "sources", {"src_products": [product]}))
-    report = run_day(DEFAULT_RUN, sources.read, warehouse)
-    skipped = {model for model, result in report.models.items() if result.status == "skipped"}
-    assert report.failed_loads == {"raw_customers"} and not report.succeeded
+    statuses = run_day(DEFAULT_RUN, sources.read, warehouse)
+    skipped = {table for table, status in statuses.items() if status == "skipped"}
+    assert [table for table, status in statuses.items() if status == "failed"] == ["raw_customers"]
     assert skipped == {"stg_customers", "customer_history", "dim_customers", "fct_daily_sales"}
     assert {model for model in MODELS if not warehouse.table(model).exists()} == skipped
 
@@ -194,20 +250,21 @@ def test_a_failing_audit_copy_does_not_fail_the_load(shop, warehouse, odd_dir, m
 
 def land_products(spark, warehouse, run, *ids):
     rows = frame(spark, "src_products", [{"product_id": each} for each in ids])
-    Ingest(warehouse, lambda _: rows, run).land("raw_products")
+    ingest = Ingest(warehouse, lambda _: rows, run)
+    ingest.land("raw_products")
+    return ingest
 
 
 def test_reload_takes_only_the_named_runs(spark, warehouse):
     kept = Run(DEFAULT_RUN.date, "000000000012")
     land_products(spark, warehouse, kept, 1, 1)
     land_products(spark, warehouse, RERUN, 2)
-    reload_from_landing(warehouse, "raw_products", [kept])
+    reload_from_landing(warehouse, "raw_products", [(kept.date, kept.id)])
     stored = [(r["product_id"], r["run_id"]) for r in rows_of(warehouse.read("raw_products"))]
     assert stored == [(1, "000000000012")] * 2
 
 
 def test_append_adds_each_run_once(spark, warehouse):
     for run, product_id in [(DEFAULT_RUN, 1), (DEFAULT_RUN, 1), (RERUN, 2), (DEFAULT_RUN, 1)]:
-        land_products(spark, warehouse, run, product_id)
-        append_load(warehouse, "raw_products", run)
+        land_products(spark, warehouse, run, product_id).append("raw_products")
     assert sorted(r["product_id"] for r in rows_of(warehouse.read("raw_products"))) == [1, 2]

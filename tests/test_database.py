@@ -1,3 +1,5 @@
+"""Extraction from the transactional database. Both databases are embedded; nothing listens."""
+
 import sqlite3
 from contextlib import closing
 
@@ -5,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.odd_rows import tables, write_database
-from tillhouse.sources.database import DEFAULT_TABLES, database_snapshot
+from tests.odd_rows import frame, tables, write_database
+from tillhouse.schemas import DATABASE_TABLES
+from tillhouse.sources.jdbc import jdbc_reader
+from tillhouse.sources.sqlite import sqlite_snapshot
 
 
 @pytest.fixture
@@ -19,19 +23,32 @@ def execute(database, statement):
         connection.execute(statement)
 
 
-@pytest.mark.parametrize("extract", DEFAULT_TABLES)
-def test_every_row_comes_exactly_once_from_several_tasks(spark, database, extract):
-    with database_snapshot(spark, database, batch_rows=4) as read:
-        rows = rows_of(read(extract).withColumn("task", F.spark_partition_id()))
+def assert_whole_from_several_tasks(extracted, expected):
+    rows = rows_of(extracted.withColumn("task", F.spark_partition_id()))
     assert len({row.pop("task") for row in rows}) > 2
-    assert_same_rows(rows, tables()[extract])
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("extract", DATABASE_TABLES)
+def test_sqlite_gives_every_row_exactly_once(spark, database, extract):
+    with sqlite_snapshot(spark, database, batch_rows=4) as read:
+        assert_whole_from_several_tasks(read(extract), tables()[extract])
+
+
+def test_jdbc_gives_every_row_exactly_once_null_keys_included(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url, items = "jdbc:derby:memory:shop;create=true", tables()["src_order_items"]
+    items.append(items[0] | {"item_id": None})
+    rows = frame(spark, "src_order_items", items)
+    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, "order_items")
+    assert_whole_from_several_tasks(jdbc_reader(spark, url)("src_order_items"), items)
 
 
 def test_writers_wait_until_the_snapshot_ends(spark, database):
-    with database_snapshot(spark, database), pytest.raises(sqlite3.OperationalError, match="locked"):
+    with sqlite_snapshot(spark, database), pytest.raises(sqlite3.OperationalError, match="locked"):
         execute(database, "DELETE FROM products")
     execute(database, "DELETE FROM products")
-    with database_snapshot(spark, database) as read:
+    with sqlite_snapshot(spark, database) as read:
         assert read("src_products").count() == 0
 
 
@@ -42,6 +59,6 @@ def test_sparse_row_ids_and_mistyped_values(spark, database):
         "INSERT INTO products (rowid, product_id, list_price) VALUES"
         " (-9223372036854775808, 'x', 1.5), (9223372036854775807, 2, NULL)",
     )
-    with database_snapshot(spark, database) as read:
+    with sqlite_snapshot(spark, database) as read:
         rows = {(row.product_id, row.list_price) for row in read("src_products").collect()}
     assert rows == {(None, "1.5"), (2, None)}

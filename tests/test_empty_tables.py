@@ -2,16 +2,16 @@
 
 import pytest
 
-from tests.comparing import Duck, assert_same_rows, rows_of
-from tillhouse.cli import JOBS
+from tests.comparing import Duck, assert_same_rows
 from tillhouse.jobs import sql
+from tillhouse.jobs.catalogue import JOBS
 
 ROWS_WITHOUT_DATA = {"daily_run": 16, "daily_run_repeated": 16, "load_metrics": 5}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    rows = rows_of(JOBS[name](spark, empty_dir))
+def test_job_on_empty_tables(job_rows, empty_dir, name):
+    rows = job_rows(name, empty_dir)
     if sql.is_stated(name):
         assert_same_rows(rows, Duck(empty_dir).stated(name))
     else:

@@ -31,8 +31,10 @@ def assert_predicts_trained_labels(rows, known, predicted):
 
 def test_hot_keys(spark, folder):
     items = read_rows(folder, "raw_order_items")
-    exact = Counter((c, i[c]) for i in items for c in ("customer_id", "product_id") if i[c] is not None)
-    reported = {(r["column_name"], r["key_value"]): r for r in rows_of(quality.approx_hot_keys(spark, folder))}
+    columns = ("customer_id", "product_id")
+    exact = Counter((c, item[c]) for item in items for c in columns if item[c] is not None)
+    hot_keys = rows_of(quality.approx_hot_keys(spark, folder))
+    reported = {(row["column_name"], row["key_value"]): row for row in hot_keys}
     assert {key for key, rows in exact.items() if rows >= 0.01 * len(items)} <= reported.keys()
     for key, row in reported.items():
         assert exact[key] >= 0.005 * len(items) >= abs(row["approx_rows"] - exact[key])
@@ -49,17 +51,17 @@ def test_reach(spark, folder):
     for row in estimates:
         items = sold[row["sale_month"], row["category"]]
         assert row["items_sold"] == len(items)
-        for column, estimate in (("product_id", "approx_products"), ("customer_id", "approx_customers")):
-            exact = len({item[column] for item in items} - {None})
-            assert abs(row[estimate] - exact) <= (max(2, 0.05 * exact) if exact else 0)
+        for kind in ("product", "customer"):
+            exact = len({item[f"{kind}_id"] for item in items} - {None})
+            assert abs(row[f"approx_{kind}s"] - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
 
 def test_quantiles(spark, folder):
     duck, prices = Duck(folder), defaultdict(list)
-    products = duck.stated("dim_products")
+    items, products = duck.stated("stg_order_items"), duck.stated("dim_products")
     categories = {product["product_id"]: product["category"] for product in products}
     observed = [
-        *(("paid", categories.get(i["product_id"]), i["unit_price"]) for i in duck.stated("stg_order_items")),
+        *(("paid", categories.get(i["product_id"]), i["unit_price"]) for i in items),
         *(("list", p["category"], p["list_price"]) for p in products),
         *(("competitor", o["category"], o["price"]) for o in duck.stated("stg_competitor_prices")),
     ]
@@ -98,7 +100,8 @@ def test_customer_segments(spark, folder):
 
 def test_held_out_segments_influence_no_prediction(spark, larger_sample_dir):
     shop = Shop(spark, larger_sample_dir)
-    relabelled = shop.customers().withColumn("segment", F.expr("if(customer_id % 5 = 0, 'x', segment)"))
+    other_segment = F.expr("if(customer_id % 5 = 0, 'x', segment)")
+    relabelled = shop.customers().withColumn("segment", other_segment)
     one, other = (
         rows_of(labels.customer_segments(customers, shop.items()).drop("known_segment"))
         for customers in (shop.customers(), relabelled)

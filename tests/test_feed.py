@@ -5,8 +5,9 @@ from tests import brute_force
 from tests.comparing import Duck, assert_same_rows, read_rows, rows_of
 from tests.odd_rows import arrow_table, frame
 from tillhouse.jobs import ingest, quality, streams
-from tillhouse.schemas import ORDER
+from tillhouse.schemas import FEED_RESPONSE, ORDER
 from tillhouse.sources import feed
+from tillhouse.sources.folder import folder_reader
 
 TYPE_NAMES = {type(None): "null", str: "str", bool: "bool", list: "list", dict: "dict"}
 
@@ -33,6 +34,18 @@ def test_prices_of_mixed_type_arrive_as_written(spark):
     assert [record["unit_price"] for record in records] == ["151.30", "462.99 BRL", None]
 
 
+def test_pages_saved_as_files_are_read_up_to_the_end_of_each_pull(spark, tmp_path):
+    saved = {"a/page-2": (1, True), "a/page-10": (2, False), "a/page-11": (3, True)}
+    for name, (order_id, has_next) in (saved | {"b/page-12": (4, False)}).items():
+        file = tmp_path / "order_feed_pages" / f"{name}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json.dumps({"data": [{"order_id": order_id}], "has_next": has_next}))
+    responses = folder_reader(spark, str(tmp_path))("order_feed_pages")
+    orders = feed.typed_records(feed.accepted(responses, feed.verdicts(responses)))
+    assert responses.dtypes == list(FEED_RESPONSE.items())
+    assert sorted(order["order_id"] for order in rows_of(orders)) == [1, 2, 4]
+
+
 def test_repeated_keys_keep_the_last_value(spark):
     responses = one_response(spark, '{"data": [], "data": [{"order_id": 1, "order_id": 2}]}')
     read = feed.accepted(responses, feed.verdicts(responses))

@@ -71,14 +71,38 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
-def test_function(spark, function):
-    cases = CASES[function] | {None: None}
+def assert_maps(spark, column, cases):
+    cases = cases | {None: None}
     values = spark.createDataFrame([(value,) for value in cases], "value string")
-    results = rows_of(values.select("value", function("value").alias("result")))
+    results = rows_of(values.select("value", column.alias("result")))
     assert {row["value"]: row["result"] for row in results} == cases
 
 
+@pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
+def test_function(spark, function):
+    assert_maps(spark, function("value"), CASES[function])
+
+
+def test_every_kind_of_padding_is_removed_on_either_side(spark):
+    padded = [form.format(space) for space in text.WHITE_SPACE for form in ("{}7", "7{}")]
+    unpadded = ["\x1f7", "7\u180e", "7\u200b", "~7~"]
+    trimmed = dict.fromkeys(padded, "7")
+    assert_maps(spark, text.trimmed("value"), trimmed | dict(zip(unpadded, unpadded)))
+    assert_maps(spark, text.written_as("value", r"\d"), trimmed | dict.fromkeys(unpadded))
+
+
+def test_prices_can_keep_their_sign(spark):
+    cases = {"-4.5 BRL": Decimal("-4.5"), "R$ -1.20": Decimal("-1.2"), "9.90 - un": Decimal("9.9")}
+    assert_maps(spark, numbers.lenient_price("value", keep_sign=True), cases)
+    cases["-2.480,15"] = Decimal("-2480.15")
+    assert_maps(spark, numbers.localized_price("value", keep_sign=True), cases)
+
+
+def test_strict_page_prices_take_the_whole_amount(spark):
+    cases = dict.fromkeys(["2480.15", "R$ 2,480.15.", "2.480,15 ou 9,99", "2.480.15"], 2480.15)
+    assert_maps(spark, offers.first_price("value", strict=True), cases | {"1.234": None})
+
+
 def test_ratio_is_rounded_once(spark):
     cases = {
         (Decimal("10.049996"), 10): Decimal("1.00"),

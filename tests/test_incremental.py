@@ -1,6 +1,8 @@
 """Merging items, extending histories and refreshing summaries, run by run."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +12,7 @@ from tests.odd_rows import LOADS, arrow_table, frame
 from tillhouse.jobs import incremental
 from tillhouse.jobs.shop import Shop
 from tillhouse.models.histories import CUSTOMER_HISTORY
-from tillhouse.models.items import merge_new_items, read_items
+from tillhouse.models.items import high_water_mark, merge_new_items, read_items
 from tillhouse.operators.history import CLOSED
 from tillhouse.operators.upsert import refresh_summary
 from tillhouse.storage.table import Layout
@@ -62,6 +64,24 @@ def test_loads_up_to_the_mark_are_ignored_unless_reloaded(spark, items):
     assert items.version() == 2
 
 
+def test_the_mark_is_the_latest_load_that_gave_an_item(spark, items):
+    merge_new_items(items, raw_items(spark, (None, JUNE[0], 1, JUNE[0])))
+    assert high_water_mark(items) == dt.date(1900, 1, 1)
+    merge_new_items(items, raw_items(spark, (1, JUNE[0], 1, JUNE[1]), (None, None, 1, JUNE[2])))
+    assert high_water_mark(items) == JUNE[1]
+
+
+def test_loads_up_to_the_mark_are_not_read(spark, warehouse, items):
+    raw = warehouse.table("raw_order_items")
+    raw.overwrite(raw_items(spark, (1, JUNE[0], 1, JUNE[0])))
+    merge_new_items(items, raw.read())
+    for file in raw.read().inputFiles():
+        Path(urlparse(file).path).write_text("corrupted for the test")
+    raw.append(raw_items(spark, (2, JUNE[0], 2, JUNE[1])))
+    merge_new_items(items, raw.read())
+    assert quantities(items) == [(1, JUNE[0], 1), (2, JUNE[0], 2)]
+
+
 def test_same_day_reload_job(spark, data_dir):
     new_load = arrow_table("raw_order_items", brute_force.extracted(data_dir, "raw_order_items"))
     stored = Duck(data_dir).stated("stg_order_items")
@@ -76,11 +96,12 @@ def test_day_layout_job(spark, odd_dir):
     assert_same_rows(days, Duck(odd_dir).stated("item_days"))
 
 
-def test_summary_catches_up_on_missed_merges_and_drops_emptied_days(spark, warehouse, items):
-    summary = warehouse.table("summary", Layout("item_day"))
+@pytest.mark.parametrize("layout", [Layout("item_day"), Layout()], ids=["by-day", "undivided"])
+def test_summary_catches_up_and_drops_emptied_days(spark, warehouse, items, layout):
+    summary = warehouse.table("summary", layout)
 
     def refresh():
-        return refresh_summary(summary, items, lambda rows: rows.groupBy("item_day").count())
+        return refresh_summary(summary, items, lambda r: r.groupBy("item_day").count(), "item_day")
 
     merge_new_items(items, raw_items(spark, (1, JUNE[0], 1, JUNE[0]), (2, JUNE[3], 1, JUNE[0])))
     refresh()
@@ -113,9 +134,24 @@ def test_history_takes_its_run_time_and_keeps_untracked_values(spark, warehouse)
     assert versions == {("1", at[0], at[2]), ("3", at[2], at[3]), ("4", at[3], None)}
 
 
+def test_a_replaced_load_amends_the_versions_that_it_opened(spark, warehouse):
+    def loads(*sightings):
+        rows = [dict(zip(("customer_id", "city", "ingestion_date"), row)) for row in sightings]
+        return frame(spark, "raw_customers", rows)
+
+    first = [(1, "Recife", JUNE[0]), (2, "Recife", JUNE[0])]
+    corrected = loads(*first, (1, "Natal", JUNE[1]), (2, "Natal", JUNE[1]))
+    table = warehouse.table("customer_history")
+    CUSTOMER_HISTORY.apply_loads(table, loads(*first, (1, "Ntaal", JUNE[1])))
+    for _ in range(2):
+        CUSTOMER_HISTORY.apply_loads(table, corrected, reload_from=JUNE[1])
+    assert_same_rows(CUSTOMER_HISTORY.read(table), rows_of(CUSTOMER_HISTORY.of_loads(corrected)))
+
+
 def test_next_run_job(spark, data_dir):
     extract = arrow_table("raw_customers", brute_force.extracted(data_dir, "raw_customers"))
-    staged = {c["customer_id"]: c for c in Duck(data_dir, {"raw_customers": extract}).stated("stg_customers")}
+    extracted = Duck(data_dir, {"raw_customers": extract}).stated("stg_customers")
+    staged = {customer["customer_id"]: customer for customer in extracted}
     history = Duck(data_dir).stated("customer_history")
     current = {v["customer_id"]: v for v in history if v["valid_to"] is None}
     expected = []
@@ -123,7 +159,10 @@ def test_next_run_job(spark, data_dir):
         old, new = current.get(key), staged.get(key)
         tracked = ("city", "customer_name", "email", "segment", "state_code")
         changed = [name for name in tracked if old and new and old[name] != new[name]]
-        outcome = "new" if not old else "absent" if not new else "changed" if changed else "unchanged"
+        if old and new:
+            outcome = "changed" if changed else "unchanged"
+        else:
+            outcome = "absent" if old else "new"
         opens = outcome in ("new", "changed")
         expected.append(
             {

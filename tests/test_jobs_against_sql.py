@@ -3,12 +3,12 @@
 import pytest
 
 from tests.comparing import Duck, assert_same_rows
-from tillhouse.cli import JOBS
 from tillhouse.jobs import sql
+from tillhouse.jobs.catalogue import JOBS
 
-STATED_JOBS = [name for name in JOBS if sql.is_stated(name)]
 
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), Duck(data_dir).stated(name))
+@pytest.mark.parametrize("name", [name for name in JOBS if sql.is_stated(name)])
+@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
+def test_job_matches_its_sql(job_rows, request, folder, name):
+    folder = request.getfixturevalue(folder)
+    assert_same_rows(job_rows(name, folder), Duck(folder).stated(name))

@@ -64,7 +64,8 @@ def test_as_of_lookup_splits_a_hot_key(spark, capsys):
         "id AS key", "timestamp(0) AS valid_from", "timestamp(nullif(id, id)) AS valid_to", "id"
     )
     with settings(spark, LARGE_DATA):
-        assert "skew=true" in final_plan(lookup_as_of(skewed_facts(spark), history, "key", "at"), capsys)
+        joined = lookup_as_of(skewed_facts(spark), history, "key", "at")
+        assert "skew=true" in final_plan(joined, capsys)
 
 
 def test_pages_are_flattened_once_whatever_follows(spark, odd_dir, capsys):
@@ -74,7 +75,9 @@ def test_pages_are_flattened_once_whatever_follows(spark, odd_dir, capsys):
 
 
 def test_numbering_is_exact_when_a_group_spans_many_ranges(spark):
-    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 7) AS key", "hash(id) AS at", "id")
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 7) AS key", "hash(id) AS at", "id"
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(rows, "key", ["at", "id"], "number").collect()
     seen = {}
@@ -105,7 +108,8 @@ def test_best_matches_equal_comparing_all_pairs(spark):
 
     def token_set():
         vocabulary = chance.choice([5, 10, 14, 22])
-        return sorted(f"w{n}" for n in chance.sample(range(vocabulary), chance.randint(0, vocabulary)))
+        words = chance.sample(range(vocabulary), chance.randint(0, vocabulary))
+        return sorted(f"w{n}" for n in words)
 
     queries, catalogue = (list(enumerate(token_set() for _ in range(n))) for n in (400, 150))
     expected = {}

@@ -1,16 +1,19 @@
 import re
 import statistics
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, read_rows, rows_of
-from tests.odd_rows import frame
-from tillhouse.cli import JOBS
-from tillhouse.jobs import ingest, pages, streams
+from tests.odd_rows import PAGES, frame
+from tillhouse.jobs import ingest, pages, quality, streams
+from tillhouse.jobs.catalogue import JOBS
+from tillhouse.schemas import PRICE_PAGE
 from tillhouse.sources import markup
-from tillhouse.sources.pages import STRATEGIES, read_pages
+from tillhouse.sources.folder import folder_reader
+from tillhouse.sources.pages import STRATEGIES, offer_rows, read_pages
 
 
 def read_by_brute_force(folder):
@@ -40,7 +43,8 @@ def test_strategy_matches_a_walk_of_the_tree(spark, data_dir, strategy):
 
 
 def test_price_scan(spark, data_dir):
-    texts = {p["page_id"]: brute_force.tree(p["html"]).text() for p in read_rows(data_dir, "price_pages")}
+    saved = read_rows(data_dir, "price_pages")
+    texts = {page["page_id"]: brute_force.tree(page["html"]).text() for page in saved}
     expected = [
         {
             "page_id": page_id,
@@ -70,7 +74,7 @@ def test_parse_outcomes(spark, data_dir):
             "needs_alert": not any(fetch["strategy"] for fetch in fetches),
         }
         for url, fetches in grouped(read_by_brute_force(data_dir), lambda p: p["url"]).items()
-        for attempt, page in enumerate(sorted(fetches, key=lambda p: (p["fetched_at"], p["page_id"])), 1)
+        for attempt, page in enumerate(sorted(fetches, key=itemgetter("fetched_at", "page_id")), 1)
     ]
     assert_same_rows(pages.page_parse_outcomes(spark, data_dir), expected)
 
@@ -117,8 +121,44 @@ def test_stream_monitors_ten_minute_windows(spark, data_dir):
     assert_same_rows(streams.stream_price_pages(spark, data_dir), expected)
 
 
+def test_misread_page_prices(spark, data_dir):
+    amounts = defaultdict(list)
+    for page in read_by_brute_force(data_dir):
+        text = brute_force.tree(page["html"]).text()
+        amounts[page["host"]] += re.findall(r"\d+(?:[.,]\d\d\d)*[.,]\d\d(?!\d)", text)
+
+    def is_misread(amount):
+        whole = re.sub("[.,]", "", amount[:-3])
+        return brute_force.first_price(amount) != float(f"{whole}.{amount[-2:]}")
+
+    expected = [
+        {
+            "host": host,
+            "amounts": len(written),
+            "misread_amounts": sum(map(is_misread, written)),
+            "example": min(filter(is_misread, written), default=None),
+        }
+        for host, written in amounts.items()
+        if written
+    ]
+    assert any(row["example"] for row in expected)
+    assert_same_rows(quality.dq_misread_page_prices(spark, data_dir), expected)
+
+
+def test_pages_saved_as_files_are_read_even_if_badly_encoded(spark, tmp_path):
+    folder, saved = tmp_path / "price_pages" / "site", list(filter(None, PAGES))
+    folder.mkdir(parents=True)
+    for number, html in enumerate(saved):
+        (folder / f"{number}.html").write_bytes(b"\xff" + html.encode())
+    fetched = folder_reader(spark, str(tmp_path))("price_pages")
+    assert fetched.dtypes == list(PRICE_PAGE.items())
+    expected = [offer for html in saved for offer in brute_force.winning_offers(html)[1]]
+    assert_same_rows(offer_rows(read_pages(fetched)), expected)
+
+
 def test_a_huge_page_is_read_whole(spark):
-    html = "".join(f'<div data-product="p{n}"><b class="cat">c</b>{n % 900},50</div>' for n in range(30_000))
+    card = '<div data-product="p{}"><b class="cat">c</b>{},50</div>'
+    html = "".join(card.format(n, n % 900) for n in range(30_000))
     (page,) = rows_of(read_pages(frame(spark, "price_pages", [{"page_id": 1, "html": html}])))
     assert [offer["price"] for offer in page["offers"]] == [n % 900 + 0.5 for n in range(30_000)]
 

@@ -68,6 +68,20 @@ def test_other_columns_cannot_be_added_to_stored_ones(spark, table):
         table.append(parts(spark, ("b", 1)).withColumn("value", F.lit("text")))
 
 
+def test_notes_are_measured_on_the_written_rows_and_outlast_later_writes(spark, table):
+    table.overwrite(parts(spark, ("a", 1), ("b", 4)), total=F.sum("value"), source="first")
+    table.append(parts(spark, ("c", 2)), source="second")
+    assert Table(spark, table.path).notes() == {"total": 5, "source": "second"}
+
+
+def test_unused_folders_are_exactly_those_without_current_rows(spark, table):
+    table.overwrite(parts(spark, ("a", 1)))
+    table.overwrite(parts(spark, ("a", 2), ("b", 3)))
+    table.replace(parts(spark, ("a", 4)), ["a"])
+    files = [file for folder in table.unused_folders() for file in Path(folder).rglob("*.parquet")]
+    assert sorted(pq.ParquetFile(file).read()["value"][0].as_py() for file in files) == [1, 2]
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -82,15 +96,15 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_landed_files_are_bounded_and_lie_under_table_date_and_run(spark, warehouse):
-    landing = warehouse.landing("raw_order_items", Run(dt.date(2025, 7, 1), "abc"))
+    landing = warehouse.landing("raw_order_items", dt.date(2025, 7, 1), "abc")
     landing.overwrite(spark.range(MAX_LANDED_FILE_ROWS * 2 + 5, numPartitions=1))
     folder = Path(warehouse.root, "landing/raw_order_items/dt=2025-07-01/run_id=abc")
     sizes = sorted(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
     assert sizes == [5, MAX_LANDED_FILE_ROWS, MAX_LANDED_FILE_ROWS]
 
 
-def test_ordered_layout_splits_a_heavy_partition_into_files_that_do_not_overlap(spark, tmp_path):
-    table = Table(spark, str(tmp_path), Layout("part", order_by=("id",)))
+def test_clustered_layout_splits_a_heavy_partition_into_files_that_do_not_overlap(spark, tmp_path):
+    table = Table(spark, str(tmp_path), Layout("part", cluster_by=("id",)))
     table.overwrite(spark.range(8000).selectExpr("hash(id) AS id", "'heavy' AS part"))
     files = sorted(pq.ParquetFile(f).read()["id"].to_pylist() for f in tmp_path.rglob("*.parquet"))
     in_file_order = [value for values in files for value in values]

@@ -25,7 +25,8 @@ def deliver(warehouse, tmp_path):
 
     def deliver(stream, table, rows):
         if rows:
-            pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            number = len(list(inbox.iterdir()))
+            pq.write_table(arrow_table(table, rows), inbox / f"{number}.parquet")
         drain(stream, warehouse, str(inbox), table)
 
     return deliver
@@ -54,7 +55,8 @@ def shuffled_halves(folder, table):
 def response(response_id, page_no, has_next, *orders):
     data = [{"order_id": order_id, "updated_at": updated} for order_id, updated in orders]
     body = json.dumps({"data": data, "has_next": has_next})
-    return {"response_id": response_id, "pull_id": 1, "page_no": page_no, "http_status": 200, "body": body}
+    place = {"response_id": response_id, "pull_id": 1, "page_no": page_no}
+    return place | {"http_status": 200, "body": body}
 
 
 def test_sales_survive_shuffled_rows_and_a_crash_between_items_and_fact(
@@ -69,8 +71,8 @@ def test_sales_survive_shuffled_rows_and_a_crash_between_items_and_fact(
     with pytest.raises(StreamingQueryException):
         deliver(tables.sales_stream, "raw_order_items", second)
     deliver(tables.sales_stream, "raw_order_items", [])
-    duck = Duck(odd_dir)
-    assert_same_rows(read_items(warehouse.table("live_order_items")), duck.stated("stg_order_items"))
+    duck, items = Duck(odd_dir), warehouse.table("live_order_items")
+    assert_same_rows(read_items(items), duck.stated("stg_order_items"))
     assert_same_rows(warehouse.read("live_daily_sales"), duck.stated("fct_daily_sales"))
 
 
@@ -108,7 +110,8 @@ def test_pages_of_a_retried_batch_count_once(odd_dir, warehouse, deliver, crash_
     tallies = rows_of(warehouse.read("live_page_tallies"))
     assert sum(row["page_count"] for row in tallies) == len(pages)
     assert sum(row["offers"] for row in tallies) == warehouse.read("live_offers").count()
-    assert sum(row["unreadable_pages"] for row in tallies) == warehouse.read("live_page_quarantine").count()
+    quarantined = warehouse.read("live_page_quarantine").count()
+    assert sum(row["unreadable_pages"] for row in tallies) == quarantined
 
 
 def test_a_late_last_page_withdraws_the_pages_after_it(warehouse, deliver, crash_once):
@@ -116,13 +119,14 @@ def test_a_late_last_page_withdraws_the_pages_after_it(warehouse, deliver, crash
         response(1, 1, True, (10, "2025-06-01")),
         response(2, 3, True, (10, "2025-06-09"), (30, "2025-06-09")),
     ]
+    late = [response(3, 2, False, (20, "2025-06-02"))]
     deliver(fetches.feed_stream, "order_feed_pages", early)
     assert warehouse.read("live_feed_orders").count() == 2
     crash_once("live_feed_orders")
     with pytest.raises(StreamingQueryException):
-        deliver(fetches.feed_stream, "order_feed_pages", [response(3, 2, False, (20, "2025-06-02"))])
+        deliver(fetches.feed_stream, "order_feed_pages", late)
     deliver(fetches.feed_stream, "order_feed_pages", [])
-    orders = {r["order_id"]: r["updated_at"].day for r in rows_of(warehouse.read("live_feed_orders"))}
-    quarantined = [(r["reason"], r["body"]) for r in rows_of(warehouse.read("live_feed_quarantine"))]
-    assert orders == {10: 1, 20: 2}
-    assert quarantined == [("past_end", early[1]["body"])]
+    orders = rows_of(warehouse.read("live_feed_orders"))
+    quarantined = rows_of(warehouse.read("live_feed_quarantine"))
+    assert {order["order_id"]: order["updated_at"].day for order in orders} == {10: 1, 20: 2}
+    assert [(row["reason"], row["body"]) for row in quarantined] == [("past_end", early[1]["body"])]

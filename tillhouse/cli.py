@@ -1,4 +1,4 @@
-"""Run the daily job, a stream or a single job from the command line."""
+"""Run the daily job, a stream or a single job, and look after the warehouse."""
 
 from __future__ import annotations
 
@@ -7,26 +7,23 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import incremental, ingest, models, pages, quality, reports, runs, streams
+from tillhouse.jobs.catalogue import JOBS
 from tillhouse.plans.daily import STAGES, TABLES, run_day
-from tillhouse.plans.ingest import Ingest, import_raw_tables
+from tillhouse.plans.ingest import Ingest, import_raw_tables, reload_from_landing
+from tillhouse.plans.status import UNSOUND
 from tillhouse.schemas import DATABASE_EXTRACTS, RAW_TABLES
-from tillhouse.session import build_session, concurrently
-from tillhouse.sources.database import database_snapshot
+from tillhouse.session import build_session
 from tillhouse.sources.folder import folder_reader
+from tillhouse.sources.jdbc import jdbc_reader
+from tillhouse.sources.sqlite import sqlite_snapshot
+from tillhouse.steps import concurrently
 from tillhouse.storage.warehouse import Run, Warehouse
 from tillhouse.streaming import fetches, tables
-from tillhouse.streaming.inbox import drain
-
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: job
-    for module in (runs, ingest, models, incremental, quality, pages, reports, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+from tillhouse.streaming.inbox import drain, follow
 
 # Each stream and the table whose rows arrive in its inbox.
 STREAMS = {
@@ -54,25 +51,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run = Run(arguments.date, arguments.run_id) if arguments.run_id else Run(arguments.date)
-    print(f"run {run.id} of {run.date}")
+    print(f"run {run.id} of {run.date}", flush=True)
     warehouse = Warehouse(spark, arguments.warehouse)
     if arguments.database:
-        with database_snapshot(spark, arguments.database) as database:
-            selected = [table for table in DATABASE_EXTRACTS if table in arguments.tables]
-            concurrently(spark, Ingest(warehouse, database, run).land, selected)
-    report = run_day(
+        selected = [table for table in DATABASE_EXTRACTS if table in arguments.tables]
+        _land_database(warehouse, arguments.database, run, selected)
+    statuses = run_day(
         run,
         folder_reader(spark, arguments.sources),
         warehouse,
         tables=arguments.tables,
         blocking=not arguments.no_blocking,
+        full_refresh=arguments.full_refresh,
         stop_after=arguments.stop_after,
     )
-    for table in sorted(report.failed_loads):
-        print(f"{table:30}failed its check")
-    for model, result in report.models.items():
-        print(f"{model:30}{result.status}")
-    return 0 if report.succeeded else 1
+    for table, status in statuses.items():
+        print(f"{table:30}{status}")
+    return int(any(status in UNSOUND for status in statuses.values()))
+
+
+def _land_database(warehouse: Warehouse, database: str, run: Run, raw_tables: list[str]) -> None:
+    """Land these tables ahead of the run, so that the database is released as early as possible."""
+    spark = warehouse.spark
+    if database.startswith("jdbc:"):
+        opened = nullcontext(jdbc_reader(spark, database))
+    else:
+        opened = sqlite_snapshot(spark, database)
+    with opened as reader:
+        concurrently(spark, Ingest(warehouse, reader, run).land, raw_tables)
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -80,6 +86,10 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     import_raw_tables(Warehouse(spark, arguments.warehouse), earlier, RAW_TABLES)
 
 
+def _reload(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    reload_from_landing(Warehouse(spark, arguments.warehouse), arguments.table, arguments.runs)
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _emit(JOBS[arguments.name](spark, arguments.data), arguments.output)
 
@@ -88,9 +98,25 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _emit(Warehouse(spark, arguments.warehouse).read(arguments.name), arguments.output)
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Warehouse(spark, arguments.warehouse).create_views()
+    _emit(spark.sql(arguments.query), arguments.output)
+
+
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for name in warehouse.names():
+        for folder in warehouse.table(name).unused_folders():
+            print(folder)
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stream, table = STREAMS[arguments.name]
-    drain(stream, Warehouse(spark, arguments.warehouse), arguments.inbox, table)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if arguments.every:
+        follow(stream, warehouse, arguments.inbox, table, arguments.every).awaitTermination()
+    else:
+        drain(stream, warehouse, arguments.inbox, table)
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:
@@ -100,6 +126,11 @@ def _emit(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=40)
 
 
+def _landed_run(text: str) -> tuple[dt.date, str]:
+    date, run_id = text.split("/", 1)
+    return dt.date.fromisoformat(date), run_id
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -112,22 +143,33 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
+    today = dt.datetime.now(dt.UTC).date()
     run = command("run", _run, "run the daily job", "sources", "warehouse")
-    run.add_argument("--date", type=dt.date.fromisoformat, default=dt.date.today())
+    run.add_argument("--date", type=dt.date.fromisoformat, default=today, help="else today in UTC")
     run.add_argument("--run-id", help="give a stopped run's id to resume it")
-    run.add_argument("--database", help="SQLite file to take customers, products and items from")
+    run.add_argument("--database", help="SQLite file or JDBC URL for customers, products and items")
     run.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
     run.add_argument("--no-blocking", action="store_true", help="build models whatever fails")
+    run.add_argument("--full-refresh", action="store_true", help="restage the items of all loads")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
-    command("import", _import, "start a warehouse from earlier raw loads", "data", "warehouse")
+    stream = command("stream", _stream, "process the files that have arrived", "inbox", "warehouse")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new files")
+
     commands.add_parser("jobs", help="list the jobs")
     job = command("job", _job, "run one job on a data folder or a warehouse", "data")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     table = command("table", _table, "show or export a stored table", "warehouse")
     table.add_argument("name")
-    for sub in (job, table):
+    sql = command("sql", _sql, "query the stored tables by name in Spark SQL", "warehouse")
+    sql.add_argument("query")
+    for sub in (job, table, sql):
         sub.add_argument("--output", help="new folder for the rows as Parquet; else some are shown")
-    stream = command("stream", _stream, "process the files that have arrived", "inbox", "warehouse")
-    stream.add_argument("name", choices=STREAMS)
+
+    command("import", _import, "start a warehouse from earlier raw loads", "data", "warehouse")
+    reload = command("reload", _reload, "rebuild a raw table from landed runs", "warehouse")
+    reload.add_argument("table", choices=RAW_TABLES)
+    reload.add_argument("runs", nargs="+", type=_landed_run, metavar="DATE/RUN_ID")
+    command("unused", _unused, "list the folders that no current table uses", "warehouse")
     return parser

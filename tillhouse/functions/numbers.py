@@ -5,30 +5,32 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import empty_to_null, trimmed
+from tillhouse.functions.text import empty_to_null, written_as
 
 PRICE = "decimal(18,6)"
 MONEY = "decimal(38,2)"
 
-_MANTISSA = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_EXPONENT = r"[eE][+-]?\d++"
 _ROUNDS_TO_ZERO = 1e-7
 
 
 def strict_price(text: Column | str) -> Column:
     """A plain number with optional sign and exponent; null for currency marks, commas or NaN."""
-    plain = F.regexp_substr(trimmed(text), F.lit(_MANTISSA + r"\z"))
-    scientific = F.regexp_substr(trimmed(text), F.lit(_MANTISSA + r"[eE][+-]?\d+\z"))
+    plain, scientific = written_as(text, _MANTISSA), written_as(text, _MANTISSA + _EXPONENT)
     # Rescaling something like 1e-999999999 as a decimal would stall the task.
     vanishing = F.abs(scientific.try_cast("double")) < _ROUNDS_TO_ZERO
     return F.coalesce(plain, F.when(vanishing, "0").otherwise(scientific)).try_cast(PRICE)
 
 
-def lenient_price(text: Column | str) -> Column:
+def lenient_price(text: Column | str, keep_sign: bool = False) -> Column:
     """The number left once all but digits and dots is dropped: '462.99 BRL' gives 462.99.
 
-    Minus signs and decimal commas vanish too; ``quality.findings.misread_prices`` lists the cases.
+    Decimal commas vanish too, and so does a minus sign before the digits unless ``keep_sign`` is
+    set. ``quality.findings.misread_prices`` lists the staged prices that this changes.
     """
-    return empty_to_null(F.regexp_replace(text, "[^0-9.]", "")).try_cast(PRICE)
+    price = empty_to_null(F.regexp_replace(text, "[^0-9.]", "")).try_cast(PRICE)
+    return _signed(price, text) if keep_sign else price
 
 
 def has_decimal_comma(text: Column | str) -> Column:
@@ -36,10 +38,15 @@ def has_decimal_comma(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r",\d\d\z"))
 
 
-def localized_price(text: Column | str) -> Column:
+def localized_price(text: Column | str, keep_sign: bool = False) -> Column:
     """Like ``lenient_price``, but 'R$ 2.480,15' is read with its decimal comma."""
     with_dot = F.translate(F.regexp_replace(text, "[^0-9,]", ""), ",", ".")
-    return F.when(has_decimal_comma(text), with_dot.try_cast(PRICE)).otherwise(lenient_price(text))
+    price = F.when(has_decimal_comma(text), with_dot.try_cast(PRICE)).otherwise(lenient_price(text))
+    return _signed(price, text) if keep_sign else price
+
+
+def _signed(price: Column, text: Column | str) -> Column:
+    return F.when(F.rlike(text, F.lit(r"^\D*-")), -price).otherwise(price)
 
 
 def line_amount() -> Column:

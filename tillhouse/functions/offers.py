@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # What counts as a price: digit groups with dots or commas, and two decimals.
 PRICE_PATTERN = r"[0-9]{1,3}(?:[.,][0-9]{3})*[.,][0-9]{2}"
 
+# A price with all the digits before it, also where no marks group them.
+AMOUNT_PATTERN = r"(?<![0-9])[0-9]++(?:[.,][0-9]{3})*+[.,][0-9]{2}(?![0-9])"
+
 # Stock wording on Portuguese pages, and the two statuses that it maps to.
 OUT_OF_STOCK_WORDS = ("indispon", "esgotad", "sem estoque")
 IN_STOCK_WORDS = ("em estoque", "dispon")
@@ -18,8 +21,15 @@ def price_count(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(PRICE_PATTERN))
 
 
-def first_price(text: Column | str) -> Column:
-    """The text's first price as a number. Beside a comma, dots only group thousands."""
+def first_price(text: Column | str, strict: bool = False) -> Column:
+    """The text's first price as a number. Beside a comma, dots only group thousands.
+
+    That reads '2480.15' as 480.15 and '2,480.15' as 2.48015. With ``strict``, the whole amount is
+    taken and its last mark is the decimal one, so both give 2480.15.
+    """
+    if strict:
+        cents = F.translate(F.regexp_substr(text, F.lit(AMOUNT_PATTERN)), ",.", "")
+        return cents.try_cast("double") / 100
     price = F.regexp_substr(text, F.lit(PRICE_PATTERN))
     with_dot = F.when(price.contains(","), F.translate(price, ",.", ".")).otherwise(price)
     return with_dot.try_cast("double")

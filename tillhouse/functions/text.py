@@ -10,6 +10,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Any amount of them, in a regular expression.
+PADDING = r"\p{IsWhite_Space}*+"
+
 # The words that the sources use for yes and no.
 TRUE_WORDS = ("1", "s", "sim", "true")
 FALSE_WORDS = ("0", "n", "nao", "não", "false")
@@ -17,7 +20,10 @@ FALSE_WORDS = ("0", "n", "nao", "não", "false")
 
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at its ends; Spark's own trim removes spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters is slow, and most texts start and end in visible ASCII.
+    is_bare = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column | str) -> Column:
@@ -30,18 +36,28 @@ def cleaned(text: Column | str) -> Column:
     return empty_to_null(trimmed(text))
 
 
+def written_as(text: Column | str, pattern: str) -> Column:
+    """The trimmed text if all of it matches the regular expression, else null."""
+    return empty_to_null(F.regexp_extract(text, rf"^{PADDING}({pattern}){PADDING}\z", 1))
+
+
 def flag(text: Column | str) -> Column:
     """A yes or no word in any case and padding as a boolean; null for other words."""
     word = F.lower(trimmed(text))
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
+def folded(text: Column | str) -> Column:
+    """The text in lower case and without accents."""
+    # Spark has no Unicode normalisation, so this one step runs as a vectorised Arrow kernel. It is
+    # marked non-deterministic only so that the optimizer doesn't copy the call into filters.
+    decompose = F.arrow_udf(lambda texts: pc.utf8_normalize(texts, "NFD"), "string")
+    return F.lower(F.regexp_replace(decompose.asNondeterministic()(text), r"\p{M}+", ""))
+
+
 def name_tokens(name: Column | str) -> Column:
     """The distinct runs of letters and digits in a name, without case or accents, sorted."""
-    # Spark has no Unicode normalisation, so this one step runs as a vectorised Arrow kernel.
-    decompose = F.arrow_udf(lambda names: pc.utf8_normalize(names, "NFD"), "string")
-    plain = F.lower(F.regexp_replace(decompose.asNondeterministic()(name), r"\p{M}+", ""))
-    runs = F.regexp_extract_all(plain, F.lit("[a-z0-9]+"), 0)
+    runs = F.regexp_extract_all(folded(name), F.lit("[a-z0-9]+"), 0)
     return F.sort_array(F.array_distinct(runs))
 
 

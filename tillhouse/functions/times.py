@@ -3,21 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import trimmed
+from tillhouse.functions.text import written_as
 
 # Spark's casts also accept '2024' or '2024-1-5'; the warehouse takes complete ISO forms only.
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?"
 
 
 def iso_date(text: Column | str) -> Column:
     """A real date written YYYY-MM-DD, padding aside; null for anything else."""
-    return F.regexp_substr(trimmed(text), F.lit(rf"{_DATE}\z")).try_cast("date")
+    return written_as(text, _DATE).try_cast("date")
 
 
 def iso_instant(text: Column | str) -> Column:
     """An ISO date with optional time, fraction and zone; no time is midnight, no zone is UTC."""
-    return F.regexp_substr(trimmed(text), F.lit(rf"{_DATE}(?:{_TIME})?\z")).try_cast("timestamp")
+    return written_as(text, f"{_DATE}(?:{_TIME})?").try_cast("timestamp")
 
 
 def month_of(moment: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Tables that are kept up to date rather than rebuilt, taken through more than one run."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tillhouse.plans.ingest import Ingest
 from tillhouse.reports.changes import fact_changes, merge_outcomes
 from tillhouse.reports.customers import snapshot_outcomes
 from tillhouse.reports.layout import stored_days
-from tillhouse.session import concurrently, materialize
+from tillhouse.steps import side_by_side
 from tillhouse.storage.warehouse import BY_SALE_DAY, Run
 
 # The last load of the starting table, for the jobs that show what a merge of later loads does.
@@ -47,9 +48,9 @@ def items_incremental_merge(
     shop = Shop(spark, data_dir)
     table, raw = shop.new_warehouse().table("stg_order_items"), shop.read("raw_order_items")
     merge_new_items(table, _up_to(raw, cutoff))
-    before = read_items(table)
+    before, mark = read_items(table), high_water_mark(table)
     merge_new_items(table, raw)
-    return merge_outcomes(before, read_items(table), high_water_mark(before))
+    return merge_outcomes(before, read_items(table), mark)
 
 
 def items_same_day_reload(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -57,8 +58,9 @@ def items_same_day_reload(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(["raw_order_items"])
     table = warehouse.table("stg_order_items")
-    merge_new_items(table, warehouse.read("raw_order_items"))
-    Ingest(warehouse, shop.read, run).run_all(["raw_order_items"])
+    with side_by_side(spark) as start:
+        start(merge_new_items, table, warehouse.read("raw_order_items"))
+        start(Ingest(warehouse, shop.read, run).run_all, ["raw_order_items"])
     merge_new_items(table, warehouse.read("raw_order_items"), reload_from=run.date)
     return read_items(table)
 
@@ -74,20 +76,22 @@ def items_by_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_sales_refresh(
     spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Rewrite only the days of the fact that loads after ``cutoff`` touch, and list what changed."""
+    """Rewrite only the fact's days that loads after ``cutoff`` touch, and list what changed."""
     shop = Shop(spark, data_dir)
     warehouse, raw = shop.new_warehouse(), shop.read("raw_order_items")
-    items, fact = warehouse.table("stg_order_items"), warehouse.table("fct_daily_sales", BY_SALE_DAY)
-    dimensions = (shop.products(), shop.customers())
-    products, customers = concurrently(spark, lambda rows: materialize(rows, "dimension"), dimensions)
-
-    def merge_and_refresh(loads: DataFrame) -> DataFrame:
-        merge_new_items(items, loads)
-        refresh_summary(fact, items, lambda changed: daily_sales(changed, products, customers))
-        return fact.read()
-
-    old = merge_and_refresh(_up_to(raw, cutoff))
-    return fact_changes(old, merge_and_refresh(raw))
+    items = warehouse.table("stg_order_items")
+    fact = warehouse.table("fct_daily_sales", BY_SALE_DAY)
+    with side_by_side(spark) as start:
+        start(merge_new_items, items, _up_to(raw, cutoff))
+        products = start(warehouse.publish, "stg_products", shop.products())
+        customers = start(warehouse.publish, "stg_customers", shop.customers())
+    summarize = partial(daily_sales, products=products.result(), customers=customers.result())
+    refresh_summary(fact, items, summarize, "sale_date")
+    old = fact.read()
+
+    merge_new_items(items, raw)
+    refresh_summary(fact, items, summarize, "sale_date")
+    return fact_changes(old, fact.read())
 
 
 def _history(spark: SparkSession, data_dir: str, history: History) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
-from tillhouse.plans.ingest import Ingest, append_load
+from tillhouse.plans.ingest import Ingest
 from tillhouse.schemas import RAW_TABLES
-from tillhouse.storage.table import Layout
-from tillhouse.storage.warehouse import Run
+from tillhouse.storage.warehouse import UNDIVIDED, Run
 
 
 def _ingest(spark: SparkSession, data_dir: str, table: str, run: Run) -> DataFrame:
@@ -39,7 +38,7 @@ def ingest_orders_feed(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 def ingest_competitor_prices(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """The raw competitor prices after the offers of the saved pages have replaced the date's load."""
+    """The raw competitor prices after the saved pages' offers have replaced the date's load."""
     return _ingest(spark, data_dir, "raw_competitor_prices", run)
 
 
@@ -55,7 +54,8 @@ def raw_append_load(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     """Append the product extract to an undivided copy of the raw products, replacing nothing."""
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
-    warehouse.table("raw_products", Layout()).overwrite(shop.read("raw_products"))
-    Ingest(warehouse, shop.read, run).land("raw_products")
-    append_load(warehouse, "raw_products", run)
+    warehouse.table("raw_products", UNDIVIDED).overwrite(shop.read("raw_products"))
+    ingest = Ingest(warehouse, shop.read, run)
+    ingest.land("raw_products")
+    ingest.append("raw_products")
     return warehouse.read("raw_products")

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
 from tillhouse.models import marts
 from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
-from tillhouse.plans.build import publish_model
+from tillhouse.plans.build import Build
 from tillhouse.plans.validated import publish_validated_sales
+from tillhouse.session import cached
 
 
 def _publish(shop: Shop, model: str, rows: DataFrame) -> DataFrame:
-    return publish_model(shop.new_warehouse(), model, rows, DEFAULT_RUN)
+    return Build(shop.new_warehouse(), shop.read, DEFAULT_RUN).publish(model, rows)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,11 @@ def fct_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_sales_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact without the items that would fail its blocking tests, which are quarantined."""
+    """The sales fact after quarantining the items that would fail its blocking tests."""
     shop = Shop(spark, data_dir)
-    return publish_validated_sales(
-        shop.new_warehouse(), shop.items(), shop.products(), shop.customers()
-    )
+    warehouse = shop.new_warehouse()
+    with cached(shop.items()) as items:
+        return publish_validated_sales(warehouse, items, shop.products(), shop.customers())
 
 
 def mart_order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.sources import pages
 
 
 def page_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices and stock wording in each page's text, to see what a page holds whatever its layout."""
+    """Prices and stock wording in each page's text, to see what it holds whatever its layout."""
     return pages.price_scan(Shop(spark, data_dir).read("price_pages"))
 
 

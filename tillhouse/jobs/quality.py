@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
 from tillhouse.models.staging import ENTITIES
 from tillhouse.operators.joins import union_all
-from tillhouse.quality import findings, model_tests, profiles
-from tillhouse.quality.feed import page_accounting, type_profile
-from tillhouse.quality.load_checks import check_loads
+from tillhouse.quality import findings, model_tests, profiles, spellings
+from tillhouse.quality.feed import page_accounting, retry_costs, type_profile
+from tillhouse.quality.load_checks import check_loads, volume_drift
 from tillhouse.schemas import DATABASE_EXTRACTS, RAW_TABLES
-from tillhouse.sources import feed
+from tillhouse.sources import feed, pages
+from tillhouse.steps import concurrently
 
 
 def raw_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,12 @@ def raw_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.new_warehouse().publish("load_check_history", results)
 
 
+def load_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that are missing, or much smaller or larger than the table's previous one."""
+    shop = Shop(spark, data_dir)
+    return volume_drift({name: shop.read(name) for name in RAW_TABLES})
+
+
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and blank texts in every column of every raw load."""
     shop = Shop(spark, data_dir)
@@ -29,7 +36,9 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that one load delivered more than once, and whether the copies conflict."""
     shop = Shop(spark, data_dir)
-    return union_all([profiles.duplicate_keys(e, shop.read(e.raw_table)) for e in ENTITIES])
+    return union_all(
+        concurrently(spark, lambda e: profiles.duplicate_keys(e, shop.read(e.raw_table)), ENTITIES)
+    )
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +56,11 @@ def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_source_vs_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the latest load of each database table holds exactly the source's rows."""
     shop = Shop(spark, data_dir)
-    return union_all(
-        [
-            profiles.compare_with_source(raw, shop.read(extract), shop.read(raw))
-            for raw, extract in DATABASE_EXTRACTS.items()
-        ]
-    )
+
+    def compare(raw: str) -> DataFrame:
+        return profiles.compare_with_source(raw, shop.read(DATABASE_EXTRACTS[raw]), shop.read(raw))
+
+    return union_all(concurrently(spark, compare, DATABASE_EXTRACTS))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +85,7 @@ def dq_shared_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_negative_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged items with a negative quantity or price, which block the sales fact."""
-    negative = Shop(spark, data_dir).items().where(model_tests.NEGATIVE_ITEM)
-    return negative.select("item_id", "quantity", "unit_price")
+    return model_tests.negative_items(Shop(spark, data_dir).items())
 
 
 def dq_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +100,24 @@ def dq_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.misread_prices(shop.read("raw_products"), shop.read("raw_orders"))
 
 
+def dq_misread_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per competitor site, the amounts written in a way that offer extraction misreads."""
+    texts = pages.page_texts(Shop(spark, data_dir).read("price_pages"))
+    return spellings.misread_page_prices(texts)
+
+
+def dq_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and segments that split the marts' groups by their case or accents."""
+    shop = Shop(spark, data_dir)
+    categories = shop.products().select("category").union(shop.offers().select("category"))
+    return spellings.label_variants({"category": categories, "segment": shop.customers()})
+
+
+def feed_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rate limits and server errors cost each pull of the feed in requests, time and pages."""
+    return retry_costs(Shop(spark, data_dir).read("order_feed_pages"))
+
+
 def feed_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON types that each field of the sales feed takes, to find those that drift."""
     responses = Shop(spark, data_dir).read("order_feed_pages")
@@ -100,7 +125,7 @@ def feed_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_page_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each pull of the feed is complete: pages read, gaps, and records against its total."""
+    """Whether each feed pull is complete: pages read, gaps, and records against its total."""
     responses = Shop(spark, data_dir).read("order_feed_pages")
     return page_accounting(responses, feed.verdicts(responses))
 

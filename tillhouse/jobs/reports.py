@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.shop import Shop
 from tillhouse.learning import forecast, labels
-from tillhouse.models.histories import CUSTOMER_HISTORY, PRODUCT_HISTORY
+from tillhouse.models.histories import PRODUCT_HISTORY, SEGMENT_HISTORY
 from tillhouse.models.marts import order_funnel
 from tillhouse.reports import changes, customers, prices, sales
 
@@ -28,7 +28,7 @@ def sales_rollup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_sales_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales fact under the segment that each customer had at the time of sale."""
     shop = Shop(spark, data_dir)
-    history = CUSTOMER_HISTORY.of_loads(shop.read("raw_customers"))
+    history = SEGMENT_HISTORY.of_loads(shop.read("raw_customers"))
     return sales.sales_by_segment_as_of(shop.items(), shop.products(), history)
 
 
@@ -51,7 +51,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products and customers per month and category, from stored daily sketches."""
+    """Distinct products and customers per month and category, estimated from daily sketches."""
     shop = Shop(spark, data_dir)
     sketches = sales.daily_reach_sketches(shop.items(), shop.products())
     return sales.monthly_reach(shop.new_warehouse().publish("daily_reach_sketches", sketches))
@@ -79,7 +79,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many customers moved from one segment to another."""
-    history = CUSTOMER_HISTORY.of_loads(Shop(spark, data_dir).read("raw_customers"))
+    history = SEGMENT_HISTORY.of_loads(Shop(spark, data_dir).read("raw_customers"))
     return customers.segment_migration(history)
 
 
@@ -106,7 +106,7 @@ def competitor_product_matching(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of paid, listed and competitor prices, which misread prices distort less than means."""
+    """Quantiles of paid, listed and competitor prices, which outliers distort less than means."""
     shop = Shop(spark, data_dir)
     return prices.price_quantiles(shop.items(), shop.products(), shop.offers())
 

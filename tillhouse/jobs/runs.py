@@ -5,8 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
-from tillhouse.operators.joins import union_all
-from tillhouse.plans.build import build_models
+from tillhouse.plans.build import Build
 from tillhouse.plans.daily import census, run_day
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.storage.warehouse import Run
@@ -56,7 +55,7 @@ def selected_tables_run(
     """On a built warehouse, redo only ``tables``, and return the stored price gap."""
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(RAW_TABLES)
-    build_models(warehouse, warehouse.read, Run(run.date), blocking=False)
+    Build(warehouse, warehouse.read, Run(run.date), blocking=False).run_all()
     run_day(run, shop.read, warehouse, tables=tables, blocking=False)
     return warehouse.read("mart_price_gap")
 
@@ -64,24 +63,13 @@ def selected_tables_run(
 def warehouse_build(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Build and test all models with blocking, and report which passed, failed or were skipped."""
     shop = Shop(spark, data_dir)
-    warehouse = shop.new_warehouse()
-    results = build_models(warehouse, shop.read, run)
-
-    def report(model: str) -> DataFrame:
-        result = results[model]
-        head = (f"'{model}' AS model_name", f"'{result.status}' AS status")
-        if not result.built:
-            nulls = ("bigint(NULL) AS row_count", "bigint(NULL) AS failing_tests")
-            return spark.range(1).selectExpr(*head, *nulls)
-        counts = ("count(*) AS row_count", f"bigint({len(result.failing)}) AS failing_tests")
-        return warehouse.read(model).selectExpr(*head, *counts)
-
-    return union_all([report(model) for model in results])
+    build = Build(shop.new_warehouse(), shop.read, run)
+    return build.report(build.run_all())
 
 
 def model_test_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Build all models whatever fails, and return the stored outcome of every test."""
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
-    build_models(warehouse, shop.read, run, blocking=False)
+    Build(warehouse, shop.read, run, blocking=False).run_all()
     return warehouse.read("model_tests").drop("ingestion_date", "run_id")

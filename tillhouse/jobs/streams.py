@@ -7,7 +7,7 @@ from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
 from tillhouse.models.items import read_items
 from tillhouse.models.staging import ORDERS
 from tillhouse.reports.sites import window_monitor
-from tillhouse.session import concurrently
+from tillhouse.steps import concurrently
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import fetches, tables
 from tillhouse.streaming.inbox import Stream, replay

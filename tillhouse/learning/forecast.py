@@ -39,7 +39,9 @@ def forecast_units(
     of_category = Window.partitionBy("category")
     of_weekday = Window.partitionBy("category", "weekday")
     level = F.expr(f"median(if({age} BETWEEN 0 AND {LEVEL_DAYS - 1}, units / factor, NULL))")
+    forecast = level.over(of_category) * F.col("factor")
     last_week = F.expr(f"max(if({age} BETWEEN 0 AND 6, units, NULL))")
+    # There are seven factors, and a category's window holds one row per day of the period.
     return (
         series.join(F.broadcast(factors), "weekday", "left")
         .select(
@@ -47,7 +49,7 @@ def forecast_units(
             "sale_date",
             F.col("units").alias("actual_units"),
             last_week.over(of_weekday).alias("naive_units"),
-            F.greatest(level.over(of_category) * F.col("factor"), F.lit(0.0)).alias("forecast_units"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
         )
         .where(f"sale_date > DATE '{last_day}'")
     )
@@ -72,7 +74,6 @@ def _daily_units(
     return (
         calendars.where(f"first_sale <= DATE '{last_day}'")
         .selectExpr("*", f"explode(sequence(DATE '{first_day}', DATE '{end}')) AS sale_date")
-        .selectExpr(
-            "category", "sale_date", "weekday(sale_date) AS weekday", "nvl(by_day[sale_date], 0) AS units"
-        )
+        .selectExpr("category", "sale_date", "nvl(by_day[sale_date], 0) AS units")
+        .withColumn("weekday", F.weekday("sale_date"))
     )

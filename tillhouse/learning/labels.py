@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import cleaned, name_tokens
 from tillhouse.models.staging import NO_SEGMENT
 from tillhouse.operators.naive_bayes import predict_labels
-from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.ranking import best_rows
 from tillhouse.session import materialize
 
 HOLD_OUT_EVERY = 5
@@ -30,7 +30,7 @@ def offer_categories(raw_offers: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS votes"))
     )
     order = [F.isnull("known_category"), F.desc("votes"), F.asc("known_category")]
-    names = top_rows(votes, ["product_name"], order, 1, "_position").select(
+    names = best_rows(votes, ["product_name"], order).select(
         "product_name",
         "known_category",
         F.expr(f"length(product_name) % {HOLD_OUT_EVERY} = 0 AS held_out"),

@@ -38,13 +38,22 @@ class History:
         """The whole history that the loads of ``raw`` give, without storing it."""
         return versions(self._sightings(raw, run_time), self.entity.key, self.tracked)
 
-    def apply_loads(self, table: Table, raw: DataFrame, run_time: dt.time = RUN_TIME_UTC) -> None:
-        """Bring the stored history up to date with the loads of ``raw``.
-
-        Loads before the last one applied are not read. That one is, as it may have been replaced.
+    def apply_loads(
+        self,
+        table: Table,
+        raw: DataFrame,
+        run_time: dt.time = RUN_TIME_UTC,
+        reload_from: dt.date | None = None,
+    ) -> None:
+        """Bring the stored history up to date with the loads after the last one applied.
+
+        If loads may have been replaced from ``reload_from`` on, that last one is applied again.
+        Earlier ones never are, since closed versions don't change.
         """
-        applied = table.commit().notes.get("last_load")
-        pending = raw.where(f"ingestion_date >= DATE '{applied}'") if applied else raw
+        pending = raw
+        if applied := table.notes().get("last_load"):
+            again = reload_from is not None and reload_from <= dt.date.fromisoformat(applied)
+            pending = raw.where(f"ingestion_date {'>=' if again else '>'} DATE '{applied}'")
         last_load = pending.agg(F.expr("string(max(ingestion_date))")).first()[0]
         if last_load or not table.exists():
             sightings = self._sightings(pending, run_time)
@@ -74,6 +83,8 @@ CUSTOMER_HISTORY = History(
     tracked=("city", "customer_name", "email", "segment", "state_code"),
     carried=("tax_id", "signup_date"),
 )
+# The customer history with the versions merged that don't differ in segment.
+SEGMENT_HISTORY = History("segment_history", CUSTOMERS, tracked=("segment",))
 PRODUCT_HISTORY = History(
     "product_price_history", PRODUCTS, tracked=("category", "list_price", "active")
 )

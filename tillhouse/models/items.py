@@ -2,11 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.upsert import upsert
+from tillhouse.session import cached
 from tillhouse.storage.table import Table
 
 ITEM_COLUMNS = (*ITEMS.columns, "ingestion_date")
@@ -23,9 +24,17 @@ def with_item_day(items: DataFrame) -> DataFrame:
     return items.withColumn("item_day", F.to_date("item_ts"))
 
 
-def high_water_mark(stored: DataFrame) -> dt.date:
-    """The latest load that the stored items reflect."""
-    return stored.agg(F.max("ingestion_date")).first()[0] or MARK_OF_EMPTY_TABLE
+def high_water_mark(table: Table) -> dt.date:
+    """The latest ``ingestion_date`` of the stored items. It is committed with them, not scanned."""
+    mark = table.notes().get("mark")
+    return dt.date.fromisoformat(mark) if mark else MARK_OF_EMPTY_TABLE
+
+
+def rebuild_items(table: Table, raw: DataFrame) -> None:
+    """Replace the table with the items of all raw loads."""
+    # The write goes over the rows twice: once to choose its ranges, and once to fill them.
+    with cached(with_item_day(staged_items(raw))) as items:
+        table.overwrite(items, mark=_raised_mark(MARK_OF_EMPTY_TABLE))
 
 
 def merge_new_items(table: Table, raw: DataFrame, reload_from: dt.date | None = None) -> None:
@@ -36,20 +45,23 @@ def merge_new_items(table: Table, raw: DataFrame, reload_from: dt.date | None =
     date on, merging only the items that differ from the stored ones.
     """
     if not table.exists():
-        table.overwrite(with_item_day(staged_items(raw)))
+        rebuild_items(table, raw)
         return
-    stored = table.read()
-    mark = high_water_mark(stored)
+    mark = high_water_mark(table)
     if reload_from is None or reload_from > mark:
-        incoming = with_item_day(staged_items(raw.where(f"ingestion_date > DATE '{mark}'")))
+        incoming = staged_items(raw.where(F.col("ingestion_date") > mark))
     else:
-        reloaded = f"ingestion_date >= DATE '{reload_from}'"
-        incoming = with_item_day(staged_items(raw.where(reloaded)))
-        same = [incoming[name].eqNullSafe(stored[name]) for name in ITEM_COLUMNS]
-        incoming = incoming.join(stored.where(reloaded), same, "left_anti")
-    upsert(table, incoming, "item_id")
+        is_reloaded = F.col("ingestion_date") >= reload_from
+        reloaded, stored = staged_items(raw.where(is_reloaded)), table.read().where(is_reloaded)
+        same = [reloaded[name].eqNullSafe(stored[name]) for name in ITEM_COLUMNS]
+        incoming = reloaded.join(stored, same, "left_anti")
+    upsert(table, with_item_day(incoming), "item_id", mark=_raised_mark(mark))
 
 
 def read_items(table: Table) -> DataFrame:
     """The stored items without the columns that only serve their storage."""
     return table.read().select(*ITEM_COLUMNS)
+
+
+def _raised_mark(mark: dt.date) -> Column:
+    return F.expr(f"string(greatest(max(ingestion_date), DATE '{mark}'))")

@@ -50,6 +50,11 @@ class Entity:
         """All columns by which a key's rows compete, the weightiest first."""
         return ["ingestion_date", *self.recency, *self.tie_break]
 
+    @property
+    def staged_rank(self) -> list[str]:
+        """``rank`` for rows that hold both the raw and the typed values."""
+        return [f"raw_{name}" if name in self.typing else name for name in self.rank]
+
     def winners(self, raw: DataFrame) -> DataFrame:
         """The winning raw row of each non-null key."""
         return latest_rows(raw.where(f"{self.key} IS NOT NULL"), [self.key], self.rank)
@@ -70,9 +75,10 @@ class Entity:
         winners = latest_rows(keyed, [self.key, "ingestion_date"], self.rank[1:])
         return self.typed(winners, "ingestion_date")
 
-    def staged_with_rank(self, raw: DataFrame, *carried: str) -> DataFrame:
-        """Staged rows with their raw ``rank``, by which rows arriving later can still compete."""
-        return self.typed(self.winners(raw), *carried, F.struct(*self.rank).alias("rank"))
+    def staged_with_rank(self, raw: DataFrame) -> DataFrame:
+        """Staged rows with the ``staged_rank`` columns, by which later arrivals still compete."""
+        texts = (F.col(name).alias(f"raw_{name}") for name in self.typing)
+        return self.typed(self.winners(raw), "ingestion_date", *texts)
 
 
 CUSTOMERS = Entity(

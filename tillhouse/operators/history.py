@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import union_all
 from tillhouse.session import small_table
 from tillhouse.storage.table import Table
 
@@ -38,17 +39,21 @@ def extend_history(
 ) -> None:
     """Apply sightings to a stored history, closing and opening versions in one commit.
 
-    Closed versions are neither read nor rewritten. Keys without a sighting stay open, and a
-    sighting that isn't later than its key's open version is ignored, so a repeat adds nothing.
+    Closed versions are neither read nor rewritten, and keys without a sighting stay open. A
+    sighting older than its key's open version is ignored. One of the same time takes that
+    version's place, so a repeated run adds nothing and a corrected run amends what it opened.
     """
     if table.exists():
-        current = table.read([OPEN]).select(*sightings.columns, F.lit(True).alias("_stored"))
-        opened = F.max(F.expr("if(_stored, valid_from, NULL)")).over(Window.partitionBy(key))
+        stored = table.read([OPEN]).selectExpr(*sightings.columns, "valid_from AS _opened")
+        in_time = Window.partitionBy(key).orderBy("valid_from", F.asc_nulls_last("_opened"))
+        of_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_stale = F.col("valid_from") < F.max("_opened").over(of_key)
+        is_amended = F.col("valid_from") == F.lead("valid_from").over(in_time)
         sightings = (
-            current.unionByName(sightings.withColumn("_stored", F.lit(False)))
-            .withColumn("_opened", opened)
-            .where("_stored OR _opened IS NULL OR valid_from > _opened")
-            .drop("_stored", "_opened")
+            union_all([stored, sightings])
+            .withColumn("_dropped", is_stale | is_amended)
+            .where("_dropped IS NOT TRUE")
+            .drop("_opened", "_dropped")
         )
     state = F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED)
     history = versions(sightings, key, tracked).withColumn(table.layout.partition_by, state)
@@ -61,7 +66,7 @@ def load_dates(raw: DataFrame) -> list[dt.date]:
 
 
 def load_calendar(raw: DataFrame) -> DataFrame:
-    """Each ``ingestion_date`` with its ``previous_date`` and ``next_date``; small enough to broadcast."""
+    """Each ``ingestion_date`` with its ``previous_date`` and ``next_date``: one row per day."""
     dates = load_dates(raw)
     rows = [
         {"previous_date": before, "ingestion_date": date, "next_date": after}

@@ -12,11 +12,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``details`` to ``facts`` in a way that survives a hot key among the facts.
 
-    Nothing is broadcast by hint, since customers and products grow with the data. Adaptive
-    execution broadcasts ``details`` if their measured size allows, and otherwise splits the hot
+    Nothing is broadcast by hint, since customers and products grow with the data. Spark
+    broadcasts ``details`` if their size is below its threshold, and otherwise splits the hot
     partitions of ``facts`` over many tasks.
     """
-    return facts.join(_splittable(details), [on] if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return facts.join(_splittable(details, keys[0]), keys, how)
 
 
 def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
@@ -24,7 +25,7 @@ def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, moment: str) ->
 
     A fact older than the first version takes that one, an undated fact takes the open version,
     and a fact without history gets nulls. A key has at most one version per run, which bounds
-    the candidates for each fact.
+    the candidates for each fact. Hot keys are split as in ``lookup``.
     """
     is_later = F.row_number().over(Window.partitionBy(key).orderBy("valid_from")) > 1
     versions = history.withColumn("valid_from", F.when(is_later, F.col("valid_from")))
@@ -37,16 +38,17 @@ def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, moment: str) ->
         END
         """
     )
-    versions = _splittable(versions.withColumnRenamed(key, "_version_key"))
+    versions = _splittable(versions, key).withColumnRenamed(key, "_version_key")
     return facts.join(versions, valid, "left").drop("_version_key", "valid_from", "valid_to")
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+    """The rows of all tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
-def _splittable(details: DataFrame) -> DataFrame:
+def _splittable(details: DataFrame, key: str) -> DataFrame:
     # Spark splits a skewed join only if both sides come straight from the join's own shuffles.
-    # A side that was just deduplicated by the key would reuse that partitioning and prevent it.
-    return details.hint("rebalance")
+    # A side that was just deduplicated by the key would reuse that partitioning and prevent it,
+    # so the key goes through an expression that leaves its value alone.
+    return details.withColumn(key, F.expr(f"greatest({key}, {key})"))

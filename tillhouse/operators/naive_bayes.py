@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.ranking import best_rows
 from tillhouse.session import materialize
 
 # Log-likelihoods are added as whole millionths, so no summation order can change a prediction.
@@ -38,13 +38,13 @@ def predict_labels(
     )
     posterior = F.expr(f"likelihood + bigint(ln(examples) * {_UNITS})")
     order = [F.desc(posterior), F.asc("label")]
-    best = top_rows(lookup(scores, priors, "label"), [key], order, 1, "_position")
+    best = best_rows(lookup(scores, priors, "label"), [key], order)
     predictions = best.selectExpr(key, "label AS prediction")
     return subjects.join(predictions, key, "left").fillna({"prediction": commonest.label})
 
 
 def _evidence(labelled: DataFrame, smoothing: float) -> DataFrame:
-    """Per feature and label, the log-likelihood that it adds over a label it was never seen with."""
+    """Per feature and label, the log-likelihood gained over a label it was never seen with."""
     counts = labelled.groupBy("feature", "label").agg(F.expr("sum(weight) AS together"))
     counts = materialize(counts, "feature-counts")
     total = counts.agg(F.sum("together")).first()[0] or 0

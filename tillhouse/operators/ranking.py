@@ -21,13 +21,17 @@ def top_rows(
     return rows.withColumn(rank, number).where(f"{rank} <= {count}")
 
 
+def best_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each group."""
+    return top_rows(rows, group, order, 1, "_position").drop("_position")
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by the ``rank`` columns in turn, nulls lowest.
 
     ``rank`` should cover every column that matters, so that ties are between equal rows only.
     """
-    order = [F.desc_nulls_last(column) for column in rank]
-    return top_rows(rows, key, order, 1, "_position").drop("_position")
+    return best_rows(rows, key, [F.desc_nulls_last(column) for column in rank])
 
 
 def number_rows(rows: DataFrame, group: str, order: Sequence[str], number: str) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.ranking import best_rows
 from tillhouse.session import materialize
 
 LONGEST_SHORT_SET = 9
 
 
 def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per ``query_id``, the most similar ``match_id`` that reaches ``threshold``; ties go to the lowest.
+    """Per ``query_id``, the lowest of the most similar ``match_id``, if it reaches ``threshold``.
 
     Both sides hold sorted, distinct ``tokens`` without spaces. ``queries`` is read several times.
     """
@@ -37,18 +37,12 @@ def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: Fraction)
     similar = overlaps.where(
         f"shared * {threshold.denominator} >= {union} * {threshold.numerator}"
     ).selectExpr("query_id", "match_id", f"shared / {union} AS similarity")
-    order = [F.desc("similarity"), F.asc("match_id")]
-    return top_rows(similar, ["query_id"], order, 1, "_position").drop("_position")
+    return best_rows(similar, ["query_id"], [F.desc("similarity"), F.asc("match_id")])
 
 
 def _short_overlaps(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    smallest = top_rows(
-        _large_subsets(entries, threshold),
-        ["subset"],
-        [F.asc("match_size"), F.asc("match_id")],
-        1,
-        "_position",
-    ).select("subset", "match_id", "match_size")
+    holders = _large_subsets(entries, threshold).drop("shared")
+    smallest = best_rows(holders, ["subset"], [F.asc("match_size"), F.asc("match_id")])
     found = lookup(_large_subsets(queries, threshold), smallest, "subset", "inner")
     return found.select("query_id", "query_size", "match_id", "match_size", "shared")
 

@@ -1,68 +1,80 @@
-"""Incremental maintenance of partitioned tables: upserts, and summaries that follow them."""
+"""Incremental maintenance of tables divided by day: upserts, and summaries that follow them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import latest_rows
 from tillhouse.session import cached
-from tillhouse.storage.table import NULL_PARTITION, Table
+from tillhouse.storage.table import Table, partition_text_of
 
 
 def upsert(
     table: Table,
     rows: DataFrame,
     key: str,
-    rank: str | None = None,
+    rank: Sequence[str] = (),
     withdrawn: DataFrame | None = None,
+    **notes: object,
 ) -> None:
     """Merge ``rows``, one per non-null key, into ``table`` in a single commit.
 
     An incoming row replaces the stored row of its key; with ``rank``, only if it is greater in
-    that column. Stored rows whose keys are in ``withdrawn`` are removed first. Only partitions
-    that rows enter or leave are rewritten, and a partition left empty disappears.
+    those columns. Stored rows whose keys are in ``withdrawn`` are removed first. Only days that
+    rows enter or leave are rewritten, and a day left empty disappears.
     """
-    if not table.exists():
-        table.overwrite(rows)
-        return
     with cached(rows):
-        keys = rows.select(key) if withdrawn is None else rows.select(key).union(withdrawn)
-        touched = _touched_partitions(table, rows, keys, key)
-        if not touched:
+        if not table.exists():
+            table.overwrite(rows, **notes)
             return
-        stored = table.read(touched)
-        if rank is None:
-            merged = stored.join(keys, key, "left_anti").unionByName(rows)
+        keys = rows.select(key, partition_text_of(table.layout.partition_by).alias("day"))
+        if withdrawn is not None:
+            keys = union_all([keys, withdrawn])
+        days = _touched_days(table, keys, key)
+        if not days:
+            return
+        stored = table.read(days)
+        if not rank:
+            merged = stored.join(keys.select(key), key, "left_anti").unionByName(rows)
         else:
             if withdrawn is not None:
                 stored = stored.join(withdrawn, key, "left_anti")
-            merged = latest_rows(stored.unionByName(rows), [key], [rank])
-        table.replace(merged, touched)
+            merged = latest_rows(stored.unionByName(rows), [key], rank)
+        table.replace(merged, days, **notes)
 
 
-def _touched_partitions(table: Table, rows: DataFrame, keys: DataFrame, key: str) -> list[str]:
-    """The partitions that receive a row or hold one of the keys; at most one per calendar day."""
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    if lowest is None:
-        return []
+def _touched_days(table: Table, keys: DataFrame, key: str) -> set[str]:
+    """The days that the keys go to, and the other days where one of them is stored now."""
+    lowest, highest, entered = keys.agg(F.min(key), F.max(key), F.collect_set("day")).first()
+    other_days = table.partitions() - set(entered)
+    if lowest is None or not other_days:
+        return set(entered)
     # Only the key column is scanned, and the bounds let Parquet skip files of older keys.
-    holders = table.read().where(F.col(key).between(lowest, highest)).join(keys, key, "left_semi")
-    partition = F.coalesce(F.col(table.layout.partition_by).cast("string"), F.lit(NULL_PARTITION))
-    touched = holders.select(partition).union(rows.select(partition)).distinct()
-    return [row[0] for row in touched.collect()]
+    nearby = table.read(other_days).where(F.col(key).between(lowest, highest))
+    moved = nearby.join(keys.select(key), key, "left_semi")
+    left = moved.agg(F.collect_set(partition_text_of(table.layout.partition_by))).first()[0]
+    return {*entered, *left}
 
 
 def refresh_summary(
-    summary: Table, detail: Table, summarize: Callable[[DataFrame], DataFrame]
+    summary: Table, detail: Table, summarize: Callable[[DataFrame], DataFrame], day: str
 ) -> set[str]:
     """Recompute the days of ``summary`` whose rows in ``detail`` changed, and return those days.
 
-    Both tables are partitioned by the same day. The summary notes which version of the detail it
-    reflects, so after a stop between the two commits the next call catches up.
+    ``day`` is the summary's column for the day by which the detail is divided. If the summary is
+    divided by it too, the other days' files stay; otherwise their rows are copied. The summary
+    notes which version of the detail it reflects, so after a stop the next call catches up.
     """
     version = detail.version()
-    days = detail.changed_partitions(summary.commit().notes.get("detail_version", 0))
-    if days or not summary.exists():
-        summary.replace(summarize(detail.read(days)), days, detail_version=version)
+    days = detail.changed_partitions(summary.notes().get("detail_version", 0))
+    if summary.exists() and not days:
+        return days
+    fresh = summarize(detail.read(days))
+    if summary.layout.partition_by == day or not summary.exists():
+        summary.replace(fresh, days, detail_version=version)
+    else:
+        other_days = summary.read().where(~partition_text_of(day).isin(*days))
+        summary.overwrite(other_days.unionByName(fresh).hint("rebalance"), detail_version=version)
     return days

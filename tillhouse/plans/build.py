@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
-from functools import cache
-from graphlib import TopologicalSorter
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models import marts
 from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
-from tillhouse.models.items import merge_new_items
+from tillhouse.models.items import merge_new_items, rebuild_items
 from tillhouse.models.staging import CUSTOMERS, ORDERS, PRODUCTS, staged_offers
-from tillhouse.quality import ERROR
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.status import SKIPPED, UNSOUND, status_after
 from tillhouse.quality.model_tests import RESULT_SCHEMA, Outcome, run_tests, tests_of
-from tillhouse.session import concurrently, small_table
-from tillhouse.sources.folder import Reader
+from tillhouse.session import small_table
+from tillhouse.sources import Reader
+from tillhouse.steps import side_by_side
 from tillhouse.storage.warehouse import Run, Warehouse
 
-log = logging.getLogger(__name__)
-
-# Every model and the tables that have to be sound before it is built.
+# Every model, parents first, and the tables that have to be sound before it is built.
 PARENTS = {
     "stg_customers": ("raw_customers",),
     "stg_products": ("raw_products",),
@@ -51,15 +48,13 @@ REBUILT = {
     "mart_price_gap": marts.price_gap,
 }
 
-OK, WARNED, FAILED, SKIPPED = "ok", "warned", "failed", "skipped"
-
 
 @dataclass(frozen=True)
 class ModelResult:
     """What became of one model in a build."""
 
     built: bool
-    outcomes: Sequence[Outcome] = field(default_factory=tuple)
+    outcomes: Sequence[Outcome] = ()
 
     @property
     def failing(self) -> list[Outcome]:
@@ -69,80 +64,96 @@ class ModelResult:
     @property
     def status(self) -> str:
         """'skipped', 'failed' for a failing error test, 'warned' for another one, or 'ok'."""
-        if not self.built:
-            return SKIPPED
-        if any(outcome.status == ERROR for outcome in self.failing):
-            return FAILED
-        return WARNED if self.failing else OK
-
-
-def build_models(
-    warehouse: Warehouse,
-    raw: Reader,
-    run: Run,
-    models: Collection[str] = MODELS,
-    *,
-    blocking: bool = True,
-    failed_loads: Collection[str] = (),
-    reload_from: dt.date | None = None,
-) -> dict[str, ModelResult]:
-    """Build and test ``models``; those that don't depend on each other run side by side.
-
-    With ``blocking``, a failed error test or one of the ``failed_loads`` skips everything
-    downstream of it, while other branches go on. Parents outside ``models`` are read as stored.
+        return status_after({outcome.status for outcome in self.failing}) if self.built else SKIPPED
+
+
+@dataclass(frozen=True)
+class Build:
+    """One run's build of models from the tables of ``raw``.
+
+    With ``blocking``, a failed error test or load check skips everything downstream of it, while
+    other branches go on. With ``full_refresh``, the staged items are rebuilt instead of merged.
     """
-    unsound = set(failed_loads)
-    results = {}
-    order = TopologicalSorter({m: [p for p in PARENTS[m] if p in models] for m in models})
-    order.prepare()
-    while ready := order.get_ready():
-        sound = [m for m in ready if not (blocking and unsound.intersection(PARENTS[m]))]
-        concurrently(warehouse.spark, lambda m: _build(warehouse, raw, m, reload_from), sound)
-        outcomes = concurrently(warehouse.spark, lambda m: _test(warehouse, m), sound)
-        results |= dict.fromkeys(ready, ModelResult(built=False))
-        results |= {model: ModelResult(True, found) for model, found in zip(sound, outcomes)}
-        unsound |= {model for model in ready if results[model].status in (FAILED, SKIPPED)}
-        order.done(*ready)
-    _store_outcomes(warehouse, run, [o for result in results.values() for o in result.outcomes])
-    return results
-
-
-def publish_model(warehouse: Warehouse, model: str, rows: DataFrame, run: Run) -> DataFrame:
-    """Replace one model with ``rows``, test it, store the outcomes, and return it as stored."""
-    stored = warehouse.publish(model, rows)
-    _store_outcomes(warehouse, run, _test(warehouse, model))
-    return stored
-
-
-def _build(warehouse: Warehouse, raw: Reader, model: str, reload_from: dt.date | None) -> None:
-    table = warehouse.table(model)
-    if model == "stg_order_items":
-        merge_new_items(table, raw("raw_order_items"), reload_from)
-    elif model == "customer_history":
-        CUSTOMER_HISTORY.apply_loads(table, raw("raw_customers"))
-    elif model == "dim_customers":
-        history = CUSTOMER_HISTORY.read(warehouse.table("customer_history"), open_only=True)
-        table.overwrite(current_customers(history))
-    else:
-        parents = (warehouse.read(p) if p in PARENTS else raw(p) for p in PARENTS[model])
-        table.overwrite(REBUILT[model](*parents))
-
-
-def _test(warehouse: Warehouse, model: str) -> list[Outcome]:
-    """Run a model's tests, and keep a copy of the rows that fail an error test for inspection."""
-    read = cache(warehouse.read)
-    tests = [t for t in tests_of(model) if all(warehouse.table(n).exists() for n in t.needs)]
-    outcomes = run_tests(tests, read)
-    for outcome in outcomes:
-        test = outcome.test
-        if outcome.failures:
-            log.warning("%s: %s on %s: %d", test.severity, test.name, test.target, outcome.failures)
-        copy = warehouse.table(f"test_failures/{test.target}.{test.name}")
-        if outcome.status == ERROR or copy.exists():
-            copy.overwrite(test.failing_rows(read))
-    return outcomes
-
-
-def _store_outcomes(warehouse: Warehouse, run: Run, outcomes: Sequence[Outcome]) -> None:
-    rows = small_table(warehouse.spark, [outcome.as_row() for outcome in outcomes], RESULT_SCHEMA)
-    warehouse.table("model_tests").put(run.stamp(rows).coalesce(1), run.id)
+
+    warehouse: Warehouse
+    raw: Reader
+    run: Run
+    blocking: bool = True
+    full_refresh: bool = False
+
+    def run_all(
+        self, models: Collection[str] = MODELS, loads: Mapping[str, Future] | None = None
+    ) -> dict[str, ModelResult]:
+        """Build and test ``models``, each as soon as its parents are done, and store the outcomes.
+
+        ``loads`` are the ingests still under way. Any other parent is read as it is stored.
+        """
+        selected = [model for model in MODELS if model in models]
+        steps = dict(loads or {})
+        with side_by_side(self.warehouse.spark) as start:
+            for model in selected:
+                steps[model] = start(self._redo, model, dict(steps))
+        results = {model: steps[model].result() for model in selected}
+        self._record([outcome for result in results.values() for outcome in result.outcomes])
+        return results
+
+    def publish(self, model: str, rows: DataFrame) -> DataFrame:
+        """Replace one model with ``rows``, test it, store the outcomes, and return it as stored."""
+        stored = self.warehouse.publish(model, rows)
+        self._record(self._test(model))
+        return stored
+
+    def report(self, results: Mapping[str, ModelResult]) -> DataFrame:
+        """Per model, its status and, if it was built, its stored rows and failing tests."""
+
+        def line(model: str, result: ModelResult) -> DataFrame:
+            rows = self.warehouse.read(model) if result.built else self.warehouse.spark.range(0)
+            return rows.selectExpr(
+                f"'{model}' AS model_name",
+                f"'{result.status}' AS status",
+                f"if({result.built}, count(*), NULL) AS row_count",
+                f"if({result.built}, bigint({len(result.failing)}), NULL) AS failing_tests",
+            )
+
+        return union_all([line(model, result) for model, result in results.items()])
+
+    def _redo(self, model: str, earlier: Mapping[str, Future]) -> ModelResult:
+        def wait_for(tables: Collection[str]) -> set[str]:
+            return {earlier[table].result().status for table in tables if table in earlier}
+
+        if wait_for(PARENTS[model]).intersection(UNSOUND) and self.blocking:
+            return ModelResult(built=False)
+        self._write(model)
+        wait_for([table for test in tests_of(model) for table in test.needs])
+        return ModelResult(built=True, outcomes=self._test(model))
+
+    def _write(self, model: str) -> None:
+        table = self.warehouse.table(model)
+        if model == "stg_order_items" and self.full_refresh:
+            rebuild_items(table, self.raw("raw_order_items"))
+        elif model == "stg_order_items":
+            merge_new_items(table, self.raw("raw_order_items"), reload_from=self.run.date)
+        elif model == "customer_history":
+            loads = self.raw("raw_customers")
+            CUSTOMER_HISTORY.apply_loads(table, loads, reload_from=self.run.date)
+        elif model == "dim_customers":
+            history = self.warehouse.table("customer_history")
+            table.overwrite(current_customers(CUSTOMER_HISTORY.read(history, open_only=True)))
+        else:
+            table.overwrite(REBUILT[model](*map(self._read, PARENTS[model])))
+
+    def _read(self, name: str) -> DataFrame:
+        return self.warehouse.read(name) if name in MODELS else self.raw(name)
+
+    def _test(self, model: str) -> list[Outcome]:
+        """Run a model's tests, but for those that refer to a table that has never been built."""
+        tests = [
+            test
+            for test in tests_of(model)
+            if all(self.warehouse.table(name).exists() for name in test.needs)
+        ]
+        return run_tests(tests, self.warehouse.read, self.warehouse.failing_rows(model))
+
+    def _record(self, outcomes: Sequence[Outcome]) -> None:
+        rows = small_table(self.warehouse.spark, [o.as_row() for o in outcomes], RESULT_SCHEMA)
+        self.warehouse.table("model_tests").put(self.run.stamp(rows), self.run.id)

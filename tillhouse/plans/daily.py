@@ -3,37 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.build import FAILED, MODELS, SKIPPED, ModelResult, build_models
+from tillhouse.plans.build import MODELS, Build
 from tillhouse.plans.ingest import Ingest
 from tillhouse.schemas import RAW_TABLES
-from tillhouse.session import concurrently
-from tillhouse.sources.folder import Reader
+from tillhouse.session import small_table
+from tillhouse.sources import Reader
+from tillhouse.steps import concurrently, side_by_side
 from tillhouse.storage.warehouse import Run, Warehouse
 
 TABLES = (*RAW_TABLES, *MODELS)
 STAGES = ("landing", "loading", "staging", "marts")
 
 
-@dataclass(frozen=True)
-class DailyReport:
-    """The raw tables that failed an error check, and what became of each model."""
-
-    failed_loads: set[str] = field(default_factory=set)
-    models: dict[str, ModelResult] = field(default_factory=dict)
-
-    @property
-    def succeeded(self) -> bool:
-        """Whether nothing failed at error severity and nothing was skipped."""
-        statuses = {result.status for result in self.models.values()}
-        return not self.failed_loads and not statuses & {FAILED, SKIPPED}
-
-
 def run_day(
     run: Run,
     sources: Reader,
@@ -41,13 +27,15 @@ def run_day(
     *,
     tables: Collection[str] = TABLES,
     blocking: bool = True,
+    full_refresh: bool = False,
     stop_after: str = STAGES[-1],
-) -> DailyReport:
-    """Redo ``tables``, parents first, and leave the rest of the warehouse alone.
+) -> dict[str, str]:
+    """Redo ``tables``, parents first, leave the rest alone, and return each one's status.
 
     Every step is one atomic commit and is safe to repeat. After a crash or a ``stop_after``,
     calling this again with the same run finishes the day from the stored state alone. Another
-    run id on the same date extracts again and replaces that day's loads.
+    run id on the same date extracts again and replaces that day's loads. ``blocking`` and
+    ``full_refresh`` are those of ``Build``.
     """
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(TABLES)}")
@@ -56,41 +44,47 @@ def run_day(
     models = [name for name in MODELS if name in tables and _stage_of(name) in stages]
 
     ingest = Ingest(warehouse, sources, run)
-    concurrently(warehouse.spark, ingest.land, raw_tables)
     if "loading" not in stages:
-        return DailyReport()
-    concurrently(warehouse.spark, ingest.load, raw_tables)
-    failed_loads = ingest.record(raw_tables) if raw_tables else set()
-    if not models:
-        return DailyReport(failed_loads)
-    results = build_models(
-        warehouse,
-        warehouse.read,
-        run,
-        models,
-        blocking=blocking,
-        failed_loads=failed_loads,
-        reload_from=run.date,
-    )
-    return DailyReport(failed_loads, results)
+        concurrently(warehouse.spark, ingest.land, raw_tables)
+        return {}
+    build = Build(warehouse, warehouse.read, run, blocking, full_refresh)
+    with side_by_side(warehouse.spark) as start:
+        loads = {table: start(ingest.run_one, table) for table in raw_tables}
+        if loads:
+            start(lambda: ingest.record([load.result() for load in loads.values()]))
+        built = build.run_all(models, loads) if models else {}
+    results = {table: load.result() for table, load in loads.items()} | built
+    return {table: result.status for table, result in results.items()}
 
 
 def _stage_of(model: str) -> str:
     return "marts" if model.startswith(("dim_", "fct_", "mart_")) else "staging"
 
 
-def census(warehouse: Warehouse, run: Run, tables: Collection[str] = TABLES) -> DataFrame:
+def census(warehouse: Warehouse, run: Run) -> DataFrame:
     """Per table as stored now: its rows, and where it has them its revenue and the run's rows."""
-
-    def measure(name: str) -> DataFrame:
-        rows = warehouse.read(name)
-        revenue = "sum(revenue)" if "revenue" in rows.columns else "NULL"
-        of_run = f"count_if(run_id = '{run.id}')" if "run_id" in rows.columns else "NULL"
-        return rows.agg(
-            F.expr(f"'{name}' AS table_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"CAST({revenue} AS decimal(38,2)) AS revenue"),
-            F.expr(f"bigint({of_run}) AS rows_of_run"),
+    stored = dict(zip(TABLES, concurrently(warehouse.spark, warehouse.read, TABLES)))
+    measured = [
+        rows.selectExpr(
+            f"'{name}' AS table_name",
+            "1 AS row_count",
+            "revenue" if "revenue" in rows.columns else "NULL AS revenue",
+            f"int(run_id = '{run.id}') AS of_run" if "run_id" in rows.columns else "NULL AS of_run",
         )
-
-    return union_all(concurrently(warehouse.spark, measure, tables))
+        for name, rows in stored.items()
+    ]
+    # One row of zeros per table keeps the empty ones in the result.
+    zeros = [
+        {"table_name": name, "row_count": 0, "of_run": 0 if "run_id" in rows.columns else None}
+        for name, rows in stored.items()
+    ]
+    schema = "table_name string, row_count int, revenue decimal(38,2), of_run int"
+    return (
+        union_all([small_table(warehouse.spark, zeros, schema), *measured])
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(revenue) AS revenue"),
+            F.expr("sum(of_run) AS rows_of_run"),
+        )
+    )

@@ -6,22 +6,23 @@ with the same id therefore skips what is done, and still reports the same metric
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.quality import ERROR
+from tillhouse.plans.status import status_after
 from tillhouse.quality.feed import pull_totals
-from tillhouse.quality.load_checks import CHECKS, check_loads
+from tillhouse.quality.load_checks import CHECK_SCHEMA, check_loads
 from tillhouse.schemas import COLUMNS, DATABASE_EXTRACTS, RAW_COLUMNS, ddl
-from tillhouse.session import cached, concurrently, small_table
-from tillhouse.sources import feed, pages
-from tillhouse.sources.folder import Reader
-from tillhouse.storage.table import Layout
-from tillhouse.storage.warehouse import Run, Warehouse
+from tillhouse.session import cached, small_table
+from tillhouse.sources import Reader, feed, pages
+from tillhouse.steps import concurrently, side_by_side
+from tillhouse.storage.table import Table
+from tillhouse.storage.warehouse import UNDIVIDED, Run, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,19 @@ METRICS_SCHEMA = """
 """
 
 
+@dataclass(frozen=True)
+class LoadResult:
+    """A loaded table's row of ``METRICS_SCHEMA`` and its row of ``CHECK_SCHEMA``."""
+
+    metrics: dict
+    check: dict
+
+    @property
+    def status(self) -> str:
+        """'ok', or 'warned' or 'failed' by the severity of a failed check."""
+        return status_after([] if self.check["passed"] else [self.check["severity"]])
+
+
 @dataclass(frozen=True)
 class Ingest:
     """One run's ingest of any of the five sources into a warehouse."""
@@ -39,83 +53,114 @@ class Ingest:
     sources: Reader
     run: Run
 
+    def run_all(self, tables: Sequence[str]) -> None:
+        """Land, load and check the tables side by side, and store their metrics and checks."""
+        self.record(concurrently(self.warehouse.spark, self.run_one, tables))
+
+    def run_one(self, table: str) -> LoadResult:
+        """Land, load and check one raw table."""
+        self.land(table)
+        self.load(table)
+        return self.check(table)
+
     def land(self, table: str) -> None:
         """Extract a raw table's rows from its source into the run's landing folder."""
-        if self.warehouse.landing(table, self.run).exists():
+        if self._landing(table).exists():
             log.info("%s: already landed by run %s", table, self.run.id)
         elif table == "raw_orders":
             self._land_feed(self.sources("order_feed_pages"))
         elif table == "raw_competitor_prices":
             self._land_pages(self.sources("price_pages"))
         else:
-            self._land_rows(table, self.sources(DATABASE_EXTRACTS[table]), inputs_rejected=0)
+            extract = self.sources(DATABASE_EXTRACTS[table])
+            self._land_rows(table, extract, inputs=F.count("*"), inputs_rejected=0)
 
     def load(self, table: str) -> None:
         """Replace the load of the run's date with the run's landed files, and with no others."""
         raw = self.warehouse.table(table)
-        this_load = f"{self.run.date}/{self.run.id}"
-        if raw.commit().notes.get("load") == this_load:
+        if raw.notes().get("load") == self._load_name:
             log.info("%s: already loaded by run %s", table, self.run.id)
             return
         replaced = raw.read([self.run.date]).count() if raw.exists() else 0
-        landed = self.warehouse.landing(table, self.run).read()
-        raw.replace(landed, [self.run.date], load=this_load, rows_replaced=replaced)
+        landed = self._landing(table).read()
+        raw.replace(landed, [self.run.date], load=self._load_name, rows_replaced=replaced)
+
+    def append(self, table: str) -> None:
+        """Add the run's landed files to a raw table that isn't divided by day, once per run."""
+        raw = self.warehouse.table(table, UNDIVIDED)
+        appended = raw.notes().get("appended", [])
+        if self._load_name not in appended:
+            raw.append(self._landing(table).read(), appended=[*appended, self._load_name])
+
+    def check(self, table: str) -> LoadResult:
+        """Check and measure the run's load as it is stored, rather than as it was sent."""
+        raw, landing = self.warehouse.table(table), self._landing(table)
+        details = landing.notes() | {"files_landed": len(landing.read().inputFiles())}
+        with side_by_side(self.warehouse.spark) as start:
+            rows_after = start(lambda: raw.read().count())
+            load = {table: raw.read([self.run.date])}
+            check = check_loads(load, details["inputs"], self.run.date).first()
+        metrics = {
+            "table_name": table,
+            "inputs": details.pop("inputs"),
+            "inputs_rejected": details.pop("inputs_rejected"),
+            "rows_loaded": check.row_count,
+            "rows_replaced": raw.notes()["rows_replaced"],
+            "rows_after": rows_after.result(),
+        }
+        log.info("loaded %s %s", metrics, details)
+        if not check.passed:
+            log.warning("%s: check %s failed on %s", check.severity, check.check_name, table)
+        return LoadResult(metrics | {"details": list(details.items())}, check.asDict())
 
-    def record(self, tables: Sequence[str]) -> set[str]:
-        """Store the metrics and checks of the loaded tables; return those with a failed error check."""
+    def record(self, results: Sequence[LoadResult]) -> None:
+        """Store the metrics and the checks of the run's loads."""
         spark = self.warehouse.spark
-        metrics = concurrently(spark, self._metrics, tables)
-        source_items = sum(m["inputs"] for m in metrics if m["table_name"] == "raw_order_items")
-        stored = {table: self.warehouse.table(table).read([self.run.date]) for table in tables}
-        reports = {
-            "load_metrics": small_table(spark, metrics, METRICS_SCHEMA).coalesce(1),
-            "load_checks": check_loads(stored, source_items, self.run.date),
-        }
-        concurrently(spark, lambda name: self._put(name, reports[name]), reports)
+        metrics = small_table(spark, [result.metrics for result in results], METRICS_SCHEMA)
+        checks = small_table(spark, [result.check for result in results], CHECK_SCHEMA)
+        with side_by_side(spark) as start:
+            start(self._put, "load_metrics", metrics)
+            start(self._put, "load_checks", checks)
 
-        checks = self.warehouse.table("load_checks").read([self.run.id])
-        failed = {row.check_name: row for row in checks.where("NOT passed").collect()}
-        for row in failed.values():
-            log.warning("%s: check %s failed on %d rows", row.severity, row.check_name, row.row_count)
-        return {t for t in tables if CHECKS[t][0] in failed and CHECKS[t][1] == ERROR}
+    @property
+    def _load_name(self) -> str:
+        return f"{self.run.date}/{self.run.id}"
 
-    def run_all(self, tables: Sequence[str]) -> set[str]:
-        """Land, load and record the tables."""
-        concurrently(self.warehouse.spark, self.land, tables)
-        concurrently(self.warehouse.spark, self.load, tables)
-        return self.record(tables)
+    def _landing(self, table: str) -> Table:
+        return self.warehouse.landing(table, self.run.date, self.run.id)
 
-    def _land_rows(self, table: str, rows: DataFrame, **counts: int) -> None:
+    def _put(self, table: str, rows: DataFrame) -> None:
+        self.warehouse.table(table).put(self.run.stamp(rows), self.run.id)
+
+    def _land_rows(self, table: str, rows: DataFrame, **counts: object) -> None:
+        """Commit the landing. It comes last, since a restart takes it to mean that all is done."""
         columns = RAW_COLUMNS[table]
-        observed = {f"nulls_{name}": F.count_if(F.isnull(name)) for name in columns}
-        observed["rows_landed"] = F.count("*")
-        landing = self.warehouse.landing(table, self.run)
-        landing.overwrite(self.run.stamp(rows.select(*columns)), observed, **counts)
+        nulls = {f"nulls_{name}": F.expr(f"count_if({name} IS NULL)") for name in columns}
+        self._landing(table).overwrite(self.run.stamp(rows.select(*columns)), **counts, **nulls)
 
     def _land_feed(self, responses: DataFrame) -> None:
-        with cached(feed.verdicts(responses)) as verdicts:
-            totals = pull_totals(verdicts).selectExpr(
-                "nvl(sum(responses), 0) AS inputs",
-                "nvl(sum(responses - pages_read), 0) AS inputs_rejected",
-                "nvl(sum(pages_read), 0) AS pages_read",
-                "try_sum(reported_total) AS reported_total",
-            )
-            counts = totals.first().asDict()
-            self._put("feed_quarantine", feed.rejected(responses, verdicts))
+        verdicts = feed.verdicts(responses)
+        totals = pull_totals(verdicts).selectExpr(
+            "nvl(sum(responses), 0) AS inputs",
+            "nvl(sum(responses - pages_read), 0) AS inputs_rejected",
+            "nvl(sum(pages_read), 0) AS pages_read",
+            "try_sum(reported_total) AS reported_total",
+        )
+        with side_by_side(self.warehouse.spark) as start:
+            start(self._put, "feed_quarantine", feed.rejected(responses, verdicts))
+            counts = start(totals.first)
             orders = feed.typed_records(feed.accepted(responses, verdicts))
-            self._land_rows("raw_orders", orders, **counts)
+        self._land_rows("raw_orders", orders, **counts.result().asDict())
 
     def _land_pages(self, saved: DataFrame) -> None:
-        try:
-            self._put("page_audit", saved)
-        except Exception:
-            log.warning("the audit copy of the pages failed; the load goes on", exc_info=True)
         with cached(pages.read_pages(saved)) as outcomes:
-            read_by = dict(outcomes.groupBy("strategy").count().collect())
+            with side_by_side(self.warehouse.spark) as start:
+                start(self._keep_for_audit, saved)
+                read_by = dict(outcomes.groupBy("strategy").count().collect())
+                self._put("page_quarantine", pages.unreadable(outcomes))
             unread = read_by.get(None, 0)
             if unread:
                 log.warning("%d pages have no readable offer and are quarantined", unread)
-            self._put("page_quarantine", pages.unreadable(outcomes))
             self._land_rows(
                 "raw_competitor_prices",
                 pages.offer_rows(outcomes),
@@ -124,27 +169,11 @@ class Ingest:
                 **{f"pages_by_{name}": read_by.get(name, 0) for name in pages.STRATEGIES},
             )
 
-    def _put(self, table: str, rows: DataFrame) -> None:
-        self.warehouse.table(table).put(self.run.stamp(rows), self.run.id)
-
-    def _metrics(self, table: str) -> dict:
-        landing, raw = self.warehouse.landing(table, self.run), self.warehouse.table(table)
-        details = landing.commit().notes | {"files_landed": len(landing.read().inputFiles())}
-        stored = raw.read().selectExpr(
-            f"count_if(ingestion_date = DATE '{self.run.date}') AS rows_loaded",
-            "count(*) AS rows_after",
-        )
-        metrics = {
-            "table_name": table,
-            "ingestion_date": self.run.date,
-            "run_id": self.run.id,
-            "inputs": details.pop("inputs", details["rows_landed"]),
-            "inputs_rejected": details.pop("inputs_rejected"),
-            "rows_replaced": raw.commit().notes["rows_replaced"],
-            **stored.first().asDict(),
-        }
-        log.info("loaded %s %s", metrics, details)
-        return metrics | {"details": list(details.items())}
+    def _keep_for_audit(self, saved: DataFrame) -> None:
+        try:
+            self._put("page_audit", saved)
+        except Exception:
+            log.warning("the audit copy of the pages failed; the load goes on", exc_info=True)
 
 
 def import_raw_tables(warehouse: Warehouse, earlier: Reader, tables: Sequence[str]) -> None:
@@ -154,16 +183,10 @@ def import_raw_tables(warehouse: Warehouse, earlier: Reader, tables: Sequence[st
     concurrently(warehouse.spark, lambda t: warehouse.table(t).overwrite(earlier(t)), tables)
 
 
-def append_load(warehouse: Warehouse, table: str, run: Run) -> None:
-    """Add a run's landed files to a raw table that isn't divided by day, once per run."""
-    raw = warehouse.table(table, Layout())
-    appended, this_load = raw.commit().notes.get("appended", []), f"{run.date}/{run.id}"
-    if this_load not in appended:
-        raw.append(warehouse.landing(table, run).read(), appended=[*appended, this_load])
-
-
-def reload_from_landing(warehouse: Warehouse, table: str, runs: Sequence[Run]) -> None:
-    """Rebuild a raw table from the landing folders of exactly these runs."""
-    folders = [folder for run in runs for folder in warehouse.landing(table, run).folders()]
+def reload_from_landing(
+    warehouse: Warehouse, table: str, runs: Iterable[tuple[dt.date, str]]
+) -> None:
+    """Rebuild a raw table from the landing folders of exactly these dates and run ids."""
+    folders = [folder for run in set(runs) for folder in warehouse.landing(table, *run).folders()]
     rows = warehouse.spark.read.schema(ddl(COLUMNS[table])).parquet(*folders)
     warehouse.table(table).overwrite(rows, load=None)

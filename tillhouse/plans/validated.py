@@ -16,10 +16,11 @@ def publish_validated_sales(
 
     If the fact fails a test all the same, the published table stays as it was.
     """
-    judged = with_faults(items)
-    warehouse.table("item_quarantine").overwrite(judged.where("size(reasons) > 0"))
-    with cached(daily_sales(judged.where("size(reasons) = 0"), products, customers)) as fact:
-        outcomes = run_tests(tests_of("fct_daily_sales"), lambda _: fact)
-        if failed := [outcome.as_row() for outcome in outcomes if outcome.failures]:
+    judged, name = with_faults(items), "fct_sales_validated"
+    warehouse.table("item_quarantine").overwrite(judged.where("reasons != ''"))
+    with cached(daily_sales(judged.where("reasons = ''"), products, customers)) as fact:
+        tests = tests_of("fct_daily_sales")
+        outcomes = run_tests(tests, lambda _: fact, warehouse.failing_rows(name))
+        if failed := [str(outcome.test) for outcome in outcomes if outcome.failures]:
             raise ValueError(f"the validated sales fact fails its tests: {failed}")
-        return warehouse.publish("fct_sales_validated", fact)
+        return warehouse.publish(name, fact)

@@ -1,4 +1,4 @@
-"""Diagnostics of the sales feed: drifting field types and incomplete pulls."""
+"""Diagnostics of the sales feed: drifting field types, incomplete pulls and retries."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,3 +59,29 @@ def page_accounting(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
         "finished",
         "finished AND missing_pages = 0 AND nvl(reported_total = record_count, true) AS complete",
     )
+
+
+def retry_costs(responses: DataFrame) -> DataFrame:
+    """Per pull, what rate limits and failures cost: further requests, waiting and lost pages.
+
+    A page waits from its first request to its first good response, and is lost without one.
+    """
+    is_good = "http_status = 200 AND is_object"
+    pages = (
+        feed.envelopes(responses, "fetched_at")
+        .groupBy("pull_id", "page_no")
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("count_if(http_status = 429) AS rate_limited"),
+            F.expr("count_if(http_status BETWEEN 500 AND 599) AS server_errors"),
+            F.expr("min(unix_micros(fetched_at)) AS asked_at"),
+            F.expr(f"min(unix_micros(fetched_at)) FILTER (WHERE {is_good}) AS served_at"),
+        )
+    )
+    return pages.groupBy("pull_id").agg(
+        *(F.sum(name).alias(name) for name in ("requests", "rate_limited", "server_errors")),
+        F.expr("count_if(requests > 1) AS retried_pages"),
+        F.expr("count_if(served_at IS NULL) AS lost_pages"),
+        F.expr("max(requests) AS most_attempts"),
+        F.expr("nvl(sum((served_at - asked_at) / 1e6), 0) AS waited_seconds"),
+    )

@@ -30,7 +30,8 @@ def with_known_parents(items: DataFrame, products: DataFrame, customers: DataFra
 def orphan_items(items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per item and non-null id that has no parent, from one pass over the items."""
     ids = """
-        stack(2, 'product_id', product_id, known_product, 'customer_id', customer_id, known_customer)
+        stack(2, 'product_id', product_id, known_product,
+                 'customer_id', customer_id, known_customer)
         AS (column_name, missing_id, known)
     """
     links = with_known_parents(items, products, customers).selectExpr("item_id", ids)
@@ -38,9 +39,9 @@ def orphan_items(items: DataFrame, products: DataFrame, customers: DataFrame) ->
 
 
 def with_faults(items: DataFrame) -> DataFrame:
-    """Add the ``reasons`` for keeping each item out of a validated fact; empty for a sound one."""
-    found = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in ITEM_FAULTS.items())
-    return items.withColumn("reasons", F.expr(f"array_compact(array({found}))"))
+    """Add each item's faults as ``reasons``, joined by commas; empty text for a sound item."""
+    found = [F.when(F.expr(condition), name) for name, condition in ITEM_FAULTS.items()]
+    return items.withColumn("reasons", F.concat_ws(",", *found))
 
 
 def misread_prices(raw_products: DataFrame, raw_orders: DataFrame) -> DataFrame:

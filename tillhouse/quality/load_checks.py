@@ -1,10 +1,10 @@
 """Volume and null-rate checks on stored raw loads."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_ratio
@@ -16,6 +16,9 @@ MIN_PRICE_ROWS = 5
 MIN_ITEM_SHARE = Decimal("0.999")
 MAX_NULL_RATE = Decimal("0.30")
 
+# The change in size from one load to the next that still counts as steady.
+MAX_VOLUME_CHANGE = Decimal("0.25")
+
 # Each raw table's check and its severity.
 CHECKS = {
     "raw_customers": ("customers_not_empty", ERROR),
@@ -25,6 +28,11 @@ CHECKS = {
     "raw_competitor_prices": ("prices_min_rows", WARN),
 }
 
+CHECK_SCHEMA = """
+    ingestion_date date, check_name string, severity string, row_count bigint,
+    null_rate decimal(5,4), passed boolean
+"""
+
 
 def null_rate(null_keys: Column, row_count: Column) -> Column:
     """The share of missing values among two keys per row, to 4 places; 1 without rows."""
@@ -47,13 +55,40 @@ def check_loads(
     loads = union_all([_tallies(name, rows) for name, rows in raw.items()])
     if date is not None:
         placeholder = loads.sparkSession.sql(f"SELECT DATE '{date}' AS ingestion_date")
-        loads = loads.where(f"ingestion_date = DATE '{date}'").unionByName(placeholder, True)
-    sizes = loads.groupBy("ingestion_date").agg(
-        *(F.expr(f"count_if(table_name = '{name}') AS {name}") for name in raw),
+        loads = union_all([loads.where(f"ingestion_date = DATE '{date}'"), placeholder])
+    results = F.array(*(_result(name, source_items) for name in raw))
+    return _sizes(loads, raw).select("ingestion_date", F.inline(results))
+
+
+def volume_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's load of every date that any table has, against its previous load.
+
+    The fixed limits pass a load of customers that lacks half its rows; this shows it as 'short'.
+    """
+    loads = union_all([_tallies(name, rows) for name, rows in raw.items()])
+    sizes = _sizes(loads, raw).unpivot("ingestion_date", list(raw), "table_name", "row_count")
+    # By now a table has one row per date.
+    in_time = Window.partitionBy("table_name").orderBy("ingestion_date")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.nullifzero("row_count"), ignorenulls=True).over(earlier)
+    verdict = f"""
+        CASE WHEN row_count = 0 THEN 'missing'
+             WHEN previous_rows IS NULL THEN 'first'
+             WHEN row_count < previous_rows * {1 - MAX_VOLUME_CHANGE} THEN 'short'
+             WHEN row_count > previous_rows * {1 + MAX_VOLUME_CHANGE} THEN 'surge'
+             ELSE 'steady' END AS verdict
+    """
+    return sizes.withColumn("previous_rows", previous).selectExpr(
+        "table_name", "ingestion_date", "row_count", "previous_rows", verdict
+    )
+
+
+def _sizes(loads: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """Per date, the rows of each table in a column of its name, and the orders' ``null_keys``."""
+    return loads.groupBy("ingestion_date").agg(
+        *(F.expr(f"count_if(table_name = '{name}') AS {name}") for name in tables),
         F.expr("nvl(sum(null_keys), 0) AS null_keys"),
     )
-    results = F.array(*(_result(name, source_items) for name in raw))
-    return sizes.select("ingestion_date", F.inline(results))
 
 
 def _tallies(table: str, rows: DataFrame) -> DataFrame:

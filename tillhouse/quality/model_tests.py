@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.quality import ERROR, WARN
-from tillhouse.sources.folder import Reader
+from tillhouse.sources import Reader
+from tillhouse.storage.table import Table
+
+log = logging.getLogger(__name__)
 
 # The order statuses that the feed is known to use.
 ACCEPTED_STATUSES = ("pago", "pendente", "cancelado", "reembolsado")
 
-NEGATIVE_ITEM = "quantity < 0 OR unit_price < 0"
-
 RESULT_SCHEMA = "test_name string, target string, severity string, failures bigint, status string"
 
 
@@ -38,6 +41,11 @@ def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     return lookup(rows.where(f"{column} IS NOT NULL"), parents.select(column), column, "left_anti")
 
 
+def negative_items(items: DataFrame) -> DataFrame:
+    """The items with a quantity or a price below zero."""
+    return items.where("quantity < 0 OR unit_price < 0").select("item_id", "quantity", "unit_price")
+
+
 @dataclass(frozen=True)
 class ModelTest:
     """A rule on one model. ``failing`` takes that model and then those named in ``needs``."""
@@ -55,8 +63,12 @@ class ModelTest:
         return f"{self.model}.{self.column}" if self.column else self.model
 
     def failing_rows(self, read: Reader) -> DataFrame:
-        """The rows that break the rule."""
-        return self.failing(*map(read, (self.model, *self.needs)))
+        """The rows that break the rule, each with the ``test_name`` and ``target``."""
+        rows = self.failing(*map(read, (self.model, *self.needs)))
+        return rows.selectExpr(f"'{self.name}' AS test_name", f"'{self.target}' AS target", "*")
+
+    def __str__(self) -> str:
+        return f"{self.name} on {self.target}"
 
 
 @dataclass(frozen=True)
@@ -96,7 +108,7 @@ def _primary_key(model: str, column: str) -> tuple[ModelTest, ModelTest]:
 
 def _item_parent(column: str, parent: str) -> ModelTest:
     def failing(items: DataFrame, parents: DataFrame) -> DataFrame:
-        return orphans(items, parents, column)
+        return orphans(items.select("item_id", column), parents, column)
 
     return ModelTest("relationships", "stg_order_items", column, WARN, failing, (parent,))
 
@@ -116,7 +128,7 @@ TESTS = (
         lambda orders: unaccepted_values(orders, "status", ACCEPTED_STATUSES),
     ),
     *_primary_key("stg_order_items", "item_id"),
-    ModelTest("non_negative", "stg_order_items", None, ERROR, lambda i: i.where(NEGATIVE_ITEM)),
+    ModelTest("non_negative", "stg_order_items", None, ERROR, negative_items),
     _item_parent("product_id", "stg_products"),
     _item_parent("customer_id", "stg_customers"),
     _not_null("stg_competitor_prices", "price"),
@@ -134,12 +146,19 @@ def tests_of(model: str) -> list[ModelTest]:
     return [test for test in TESTS if test.model == model]
 
 
-def run_tests(tests: Sequence[ModelTest], read: Reader) -> list[Outcome]:
-    """Count the failures of all tests in one query."""
+def run_tests(tests: Sequence[ModelTest], read: Reader, failing_rows: Table) -> list[Outcome]:
+    """Store the failing rows of all tests in one write, and count them on the way."""
     if not tests:
         return []
-    failures = union_all(
-        [test.failing_rows(read).selectExpr(f"{index} AS test") for index, test in enumerate(tests)]
-    )
-    counts = dict(failures.groupBy("test").count().collect())
-    return [Outcome(test, counts.get(index, 0)) for index, test in enumerate(tests)]
+    read = cache(read)
+    counters = {
+        str(test): F.expr(f"count_if(test_name = '{test.name}' AND target = '{test.target}')")
+        for test in tests
+    }
+    failing_rows.overwrite(union_all([test.failing_rows(read) for test in tests]), **counters)
+    failures = failing_rows.notes()
+    outcomes = [Outcome(test, failures[str(test)]) for test in tests]
+    for outcome in outcomes:
+        if outcome.failures:
+            log.warning("%s: %s has %d failures", outcome.status, outcome.test, outcome.failures)
+    return outcomes

@@ -9,6 +9,7 @@ from tillhouse.functions.text import cleaned, trimmed
 from tillhouse.models.staging import Entity
 from tillhouse.operators.ranking import latest_rows
 from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.session import materialize
 
 # The columns that staging converts from text, and so can lose.
 CONVERTED_COLUMNS = {
@@ -43,14 +44,28 @@ def null_profile(table: str, raw: DataFrame) -> DataFrame:
     return loads.selectExpr(f"'{table}' AS table_name", "ingestion_date", "inline(columns)")
 
 
+def item_load_totals(raw_items: DataFrame) -> DataFrame:
+    """Control totals of each run's load of the items, to compare before and after a reload."""
+    return raw_items.groupBy("ingestion_date", "run_id").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT item_id) AS distinct_items"),
+        F.expr("sum(quantity) AS units"),
+    )
+
+
 def duplicate_keys(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The keys that one load holds more than once, and in how many different ``variants``."""
-    variants = raw.where(f"{entity.key} IS NOT NULL").groupBy("ingestion_date", *entity.columns)
+    """The keys that one load holds more than once, and in how many different ``variants``.
+
+    The keys are counted on their own first, so whole rows are shuffled only for the repeated ones.
+    """
+    in_load = [entity.key, "ingestion_date"]
+    counts = raw.where(f"{entity.key} IS NOT NULL").groupBy(*in_load).count()
+    repeated = materialize(counts.where("count > 1").drop("count"), "repeated-keys")
+    variants = raw.join(repeated, in_load, "left_semi").groupBy("ingestion_date", *entity.columns)
     return (
         variants.count()
         .groupBy("ingestion_date", F.col(entity.key).alias("key_value"))
         .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS variants"))
-        .where("row_count > 1")
         .selectExpr(f"'{entity.raw_table}' AS table_name", "*")
     )
 
@@ -137,7 +152,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("count(*) AS row_count"),
         *(F.expr(f"approx_top_k_accumulate({name}, {size}) AS {name}") for name in columns),
     )
-    merged = partial.agg(
+    # Spark cannot merge no sketches at all; a constant key gives no row for an empty table.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr("sum(row_count) AS total_rows"),
         *(F.expr(f"approx_top_k_combine({name}, {size}) AS {name}") for name in columns),
     )
@@ -145,8 +161,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"'{name}', approx_top_k_estimate({name}, {HOT_KEY_CANDIDATES})" for name in columns
     )
     return (
-        merged.where("total_rows > 0")
-        .selectExpr("total_rows", f"explode(map({estimates})) AS (column_name, top)")
+        merged.selectExpr("total_rows", f"explode(map({estimates})) AS (column_name, top)")
         .selectExpr("column_name", "inline(top) AS (key_value, approx_rows)", "total_rows")
         .where(f"key_value IS NOT NULL AND approx_rows >= {HOT_KEY_SHARE} * total_rows")
     )

@@ -10,7 +10,7 @@ from tillhouse.functions.times import month_of
 from tillhouse.models.marts import SALES_GRAIN, SALES_MEASURES
 from tillhouse.models.staging import ITEMS, ORDERS
 from tillhouse.operators.history import load_calendar, load_dates, totals_as_of
-from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.ranking import best_rows
 
 _ITEM_VALUES = [name for name in ITEMS.columns if name != ITEMS.key]
 
@@ -33,7 +33,7 @@ def revenue_restatements(raw_items: DataFrame) -> DataFrame:
 def late_items(raw_items: DataFrame) -> DataFrame:
     """Per load, its new items, and those of them sold before the previous load's date."""
     order = [F.asc("ingestion_date"), *map(F.desc_nulls_last, ITEMS.tie_break)]
-    first_rows = top_rows(raw_items.where("item_id IS NOT NULL"), ["item_id"], order, 1, "_position")
+    first_rows = best_rows(raw_items.where("item_id IS NOT NULL"), ["item_id"], order)
     arrivals = (
         ITEMS.typed(first_rows, "ingestion_date")
         .groupBy("ingestion_date", F.to_date("item_ts").alias("sale_date"))
@@ -87,7 +87,8 @@ def status_transitions(raw_orders: DataFrame) -> DataFrame:
         ORDERS.staged_by_load(raw_orders)
         .withColumn("before", F.lag(F.struct("status")).over(in_time))
         .where("before IS NOT NULL AND NOT before.status <=> status")
-        .groupBy("ingestion_date", F.expr("before.status AS from_status"), F.expr("status AS to_status"))
+        .withColumns({"from_status": F.col("before.status"), "to_status": F.col("status")})
+        .groupBy("ingestion_date", "from_status", "to_status")
         .agg(F.expr("count(*) AS order_count"), money(F.sum(line_amount())).alias("revenue"))
     )
 

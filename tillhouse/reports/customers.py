@@ -34,7 +34,7 @@ def segment_migration(history: DataFrame) -> DataFrame:
 def snapshot_outcomes(history: DataFrame, snapshot: DataFrame, run_at: dt.datetime) -> DataFrame:
     """What the run at ``run_at`` did to each customer, read from the history that it left."""
     in_time = Window.partitionBy("customer_id").orderBy("valid_from")
-    tracked = CUSTOMER_HISTORY.tracked
+    tracked = sorted(CUSTOMER_HISTORY.tracked)
     latest = history.withColumns(
         {
             "version_count": F.row_number().over(in_time).cast("bigint"),
@@ -47,7 +47,7 @@ def snapshot_outcomes(history: DataFrame, snapshot: DataFrame, run_at: dt.dateti
              WHEN version_count = 1 THEN 'new'
              ELSE 'changed' END AS outcome
     """
-    differing = ", ".join(f"if(before.{name} <=> {name}, NULL, '{name}')" for name in sorted(tracked))
+    differing = ", ".join(f"if(before.{name} <=> {name}, NULL, '{name}')" for name in tracked)
     return (
         latest.join(snapshot.selectExpr("customer_id", "true AS extracted"), "customer_id", "left")
         .selectExpr("*", outcome)

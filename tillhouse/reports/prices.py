@@ -23,9 +23,8 @@ QUANTILE_ACCURACY = 1000
 def price_gap_by_load(raw_products: DataFrame, offers: DataFrame) -> DataFrame:
     """Each day's competitor prices against the catalogue as it was known that day."""
     measures = {"price_sum": F.col("list_price"), "prices": F.expr("int(list_price IS NOT NULL)")}
-    catalogues = totals_as_of(
-        PRODUCTS.staged_by_load(raw_products), "product_id", "category", measures, load_dates(offers)
-    )
+    products = PRODUCTS.staged_by_load(raw_products)
+    catalogues = totals_as_of(products, "product_id", "category", measures, load_dates(offers))
     own = catalogues.where("row_count > 0").selectExpr(
         "as_of_date AS ingestion_date",
         "category",
@@ -67,7 +66,7 @@ def listing_changes(offers: DataFrame) -> DataFrame:
 def match_offers(
     offers: DataFrame, products: DataFrame, threshold: Fraction = MIN_NAME_SIMILARITY
 ) -> DataFrame:
-    """Each scraped name's most similar catalogue product, with both prices, if one is similar enough."""
+    """Each scraped name's most similar product, if one is similar enough, with both prices."""
     names = offers.groupBy(F.expr("product_name AS offer_name")).agg(
         F.expr("avg(price) AS competitor_avg_price")
     )

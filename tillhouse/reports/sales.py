@@ -1,13 +1,13 @@
 """Views of the sales that the daily fact alone cannot give."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_amount, money, money_or_zero
 from tillhouse.functions.times import month_of
 from tillhouse.models.marts import NO_CATEGORY, sales_by_day, with_category, with_segment
 from tillhouse.models.staging import ITEMS, NO_SEGMENT
-from tillhouse.operators.joins import lookup, lookup_as_of
+from tillhouse.operators.joins import lookup, lookup_as_of, union_all
 from tillhouse.operators.ranking import top_rows
 from tillhouse.quality.findings import with_known_parents
 
@@ -31,15 +31,17 @@ def daily_kpis(sales: DataFrame, funnel: DataFrame) -> DataFrame:
     weeks = (
         sales.where("sale_date IS NOT NULL")
         .selectExpr("*", f"explode(sequence(0, {TRAILING_DAYS - 1})) AS days_later")
-        .selectExpr("date_add(sale_date, days_later) AS report_date", "days_later", "items_sold", "revenue")
+        .selectExpr("sale_date + days_later AS report_date", "days_later", "items_sold", "revenue")
+    )
+    orders = funnel.selectExpr(
+        "order_date AS report_date", "0 AS days_later", "status", "order_count"
     )
-    orders = funnel.selectExpr("order_date AS report_date", "0 AS days_later", "status", "order_count")
 
     def orders_where(condition: str) -> str:
         return f"nvl(sum(order_count) FILTER (WHERE {condition}), 0)"
 
     lost = orders_where("status IN ('cancelado', 'reembolsado')")
-    days = weeks.unionByName(orders, allowMissingColumns=True).groupBy("report_date")
+    days = union_all([weeks, orders]).groupBy("report_date")
     return (
         days.agg(
             F.expr("nvl(sum(items_sold) FILTER (WHERE days_later = 0), 0) AS items_sold"),
@@ -59,7 +61,8 @@ def monthly_rollup(items: DataFrame, products: DataFrame, customers: DataFrame)
     """Sales by month, category and segment with subtotals and exact distinct counts.
 
     A plain rollup with two distinct counts would copy every item twelve times. Here an item is
-    copied once per kind of id, and the levels are expanded after repeats of an id have collapsed.
+    copied once per kind of id. Each id's groups are then put in order, which tells from which
+    level on the id is new to a group, and only the tallies of that are expanded to the levels.
     """
     levels = ["sale_month", "category", "segment"]
     labelled = with_segment(with_category(_dated(items), products), customers)
@@ -68,25 +71,38 @@ def monthly_rollup(items: DataFrame, products: DataFrame, customers: DataFrame)
         line_amount().alias("amount"),
         F.expr("stack(2, true, product_id, false, customer_id) AS (is_product, id)"),
     )
-    totals = (F.expr("sum(items) AS items"), F.expr("sum(amount) AS amount"))
-    finest = ids.groupBy(*levels, "is_product", "id").agg(
-        F.expr("count_if(is_product) AS items"), F.expr("sum(if(is_product, amount, NULL)) AS amount")
+    groups_of_ids = ids.groupBy(*levels, "is_product", "id").agg(
+        F.expr("count_if(is_product) AS items"),
+        F.expr("sum(amount) FILTER (WHERE is_product) AS amount"),
     )
-    sets = [[*levels[:depth], "is_product", "id"] for depth in range(len(levels) + 1)]
-    per_level = finest.groupingSets(sets, *sets[-1]).agg(*totals)
-    grain = """
-        CASE WHEN segment IS NOT NULL THEN 'segment' WHEN category IS NOT NULL THEN 'category'
-             WHEN sale_month IS NOT NULL THEN 'month' ELSE 'total' END AS grain
-    """
+    # However many items an id has, it has only one row per group by now.
+    in_order = Window.partitionBy("is_product", "id").orderBy(*levels)
+    new_from = F.when(F.lag(levels[0]).over(in_order).isNull(), 0)
+    for depth, level in enumerate(levels, 1):
+        new_from = new_from.when(F.lag(level).over(in_order) != F.col(level), depth)
+    tallies = (
+        groups_of_ids.withColumn("new_from", new_from)
+        .groupBy(*levels, "is_product", "new_from")
+        .agg(
+            F.expr("sum(items) AS items"),
+            F.expr("sum(amount) AS amount"),
+            F.expr("count(id) AS ids"),
+        )
+    )
+    grains = F.expr("posexplode(array('total', 'month', 'category', 'segment')) AS (depth, grain)")
+    grouped_by = [
+        F.expr(f"if(depth >= {depth}, {level}, NULL) AS {level}")
+        for depth, level in enumerate(levels, 1)
+    ]
     return (
-        per_level.groupBy(*levels)
+        tallies.select("*", grains)
+        .groupBy("grain", *grouped_by)
         .agg(
             F.expr("sum(items) AS items_sold"),
-            F.expr("count(id) FILTER (WHERE is_product) AS distinct_products"),
-            F.expr("count(id) FILTER (WHERE NOT is_product) AS distinct_customers"),
+            F.expr("sum(if(is_product AND depth >= new_from, ids, 0)) AS distinct_products"),
+            F.expr("sum(if(NOT is_product AND depth >= new_from, ids, 0)) AS distinct_customers"),
             money(F.sum("amount")).alias("revenue"),
         )
-        .selectExpr(grain, "*")
     )
 
 
@@ -147,7 +163,9 @@ def reconciliation(raw_items: DataFrame, products: DataFrame, customers: DataFra
     """
     values = ("quantity", line_amount().alias("amount"))
     received = ITEMS.typed(raw_items).select(
-        *values, F.expr("if(item_id IS NULL, 'no_key', 'superseded') AS bucket"), F.expr("1 AS sign")
+        *values,
+        F.expr("if(item_id IS NULL, 'no_key', 'superseded') AS bucket"),
+        F.expr("1 AS sign"),
     )
     moved = with_known_parents(ITEMS.staged(raw_items), products, customers).select(
         *values, F.expr(f"stack(2, 'superseded', -1, {bucket}, 1) AS (bucket, sign)")

@@ -1,4 +1,4 @@
-"""How well competitors' sites can be read. All functions take the result of ``pages.read_pages``."""
+"""How well competitors' sites can be read, from the outcomes that ``pages.read_pages`` gives."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -71,6 +71,13 @@ DATABASE_EXTRACTS = {
     "raw_order_items": "src_order_items",
 }
 
+# What the extracts' tables are called in the database, unless a reader is told otherwise.
+DATABASE_TABLES = {
+    "src_customers": "customers",
+    "src_products": "products",
+    "src_order_items": "order_items",
+}
+
 COLUMNS = {
     **{extract: RAW_COLUMNS[raw] for raw, extract in DATABASE_EXTRACTS.items()},
     "order_feed_pages": FEED_RESPONSE,

@@ -1,4 +1,4 @@
-"""Session settings, shared scratch space and small helpers around running Spark work."""
+"""Session settings, shared scratch space and ways to reuse intermediate results."""
 
 from __future__ import annotations
 
@@ -6,51 +6,52 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-R = TypeVar("R")
-
 SCRATCH_SETTING = "spark.checkpoint.dir"
-CONCURRENT_STEPS = 5
+
+# Settings that can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every column expression slows down planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily job generates several hundred classes; the default cache holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Tuning for any session that the library is handed, unless it has a value of its own.
+TUNING = {
+    # Split a hot join key even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let cached steps merge their small partitions as all others do.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The default, INT96, has no statistics by which files could be skipped.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; without ``master`` the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("tillhouse").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # Recording a Python call site for every column expression slows down planning.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return configure(builder.getOrCreate())
+    return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Switch the session to UTC, and fill in tuning that the cluster has left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
-    }
-    for key, value in defaults.items():
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
+    for key, value in (TUNING | listing_tasks).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -61,6 +62,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, and at least one per core."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(cores(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -70,8 +77,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _start_local_scratch(spark: SparkSession) -> str:
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="tillhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -99,20 +105,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Use every core for costly per-row work; a scan that already does is not shuffled."""
-    tasks = cores(rows.sparkSession)
-    return rows if rows.rdd.getNumPartitions() > tasks else rows.repartition(tasks)
+    tasks = cores(scan.sparkSession)
+    return scan if scan.rdd.getNumPartitions() > tasks else scan.repartition(tasks)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A handful of rows, such as a run's metrics, as a table that needs no Python workers."""
     declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
-
-
-def concurrently(spark: SparkSession, step: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
-    """Submit independent steps side by side. All of them end before a failure is raised."""
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step), each) for each in inputs]
-    return [future.result() for future in futures]
+    local = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)
+    return local.coalesce(1)

@@ -1 +1,11 @@
 """Reading the shop's sources: its database, the sales feed and competitors' pages."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+# Anything that gives a table by its name, such as ``Warehouse.read`` or ``folder_reader``.
+Reader = Callable[[str], DataFrame]
+
+# The most rows that a task fetches from the database at a time.
+BATCH_ROWS = 200_000

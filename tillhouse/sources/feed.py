@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDER, ddl
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize, spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "array<struct<has_next: variant, total_records: variant, end_of_body: boolean>>"
@@ -43,7 +43,7 @@ def envelopes(responses: DataFrame, *carried: str) -> DataFrame:
 
 
 def judge(envelopes: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a response is not read, null if it is, and whether it is ``recovered``.
+    """Add the ``reason`` why a response is not read, or null, and whether it is ``recovered``.
 
     The first good response of a page counts, and a pull ends with its lowest counted page that
     announces no next one. A rejected response is recovered if another one supplies its page.
@@ -74,14 +74,15 @@ def judge(envelopes: DataFrame) -> DataFrame:
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
-    """``judge`` applied to saved responses, whose bodies are parsed only once for it."""
-    return judge(materialize(envelopes(responses), "envelopes"))
+    """``judge`` applied to saved responses, as a narrow table that is cheap to read again."""
+    with cached(envelopes(responses)) as parsed:
+        return materialize(judge(parsed), "verdicts")
 
 
 def accepted(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The responses that are read."""
     rejected_ids = verdicts.where("reason IS NOT NULL").select("response_id")
-    return responses.join(rejected_ids, "response_id", "left_anti")
+    return spread(responses).join(rejected_ids, "response_id", "left_anti")
 
 
 def rejected(responses: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,28 +1,58 @@
-"""Tables that lie side by side in a folder."""
-
-from collections.abc import Callable
+"""Sources and raw tables that lie side by side in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import COLUMNS, ddl
+from tillhouse.sources import Reader
+from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Warehouse
 
-# Anything that gives a table by its name, such as ``Warehouse.read`` or ``folder_reader``.
-Reader = Callable[[str], DataFrame]
+
+def html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.html`` file under the folder as a saved price page whose URL is its path."""
+    return _whole_files(spark, folder, "*.html").selectExpr(
+        "xxhash64(path) AS page_id", "path AS url", "fetched_at", "text AS html"
+    )
+
+
+def json_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files such as ``page-7.json`` as responses of the feed. Each subfolder is one pull."""
+    return _whole_files(spark, folder, "*[0-9].json").select(
+        F.xxhash64("path").alias("response_id"),
+        F.xxhash64(F.regexp_replace("path", "[^/]*$", "")).alias("pull_id"),
+        F.regexp_extract("path", r"(\d+)\.json$", 1).cast("int").alias("page_no"),
+        "fetched_at",
+        F.lit(200).alias("http_status"),
+        F.col("text").alias("body"),
+    )
+
+
+# The sources that a fetcher may leave as one file per page.
+PAGE_FILES = {"price_pages": html_files, "order_feed_pages": json_page_files}
 
 
 def folder_reader(spark: SparkSession, folder: str) -> Reader:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
 
     Where the folder is a warehouse that holds the table, the stored table is read instead, so
-    the same jobs run on extracts and on the live warehouse.
+    the same jobs run on extracts and on the live warehouse. The fetched sources can also be a
+    subfolder ``<name>/`` of page files.
     """
     warehouse = Warehouse(spark, folder)
 
     def read(name: str) -> DataFrame:
-        stored = warehouse.table(name)
-        if stored.exists():
-            return stored.read()
+        if warehouse.table(name).exists():
+            return warehouse.read(name)
+        if name in PAGE_FILES and Folder(spark, warehouse.root).count(name):
+            return PAGE_FILES[name](spark, f"{warehouse.root}/{name}")
         return spark.read.schema(ddl(COLUMNS[name])).parquet(f"{warehouse.root}/{name}.parquet")
 
     return read
+
+
+def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.selectExpr(
+        "path", "modificationTime AS fetched_at", "make_valid_utf8(string(content)) AS text"
+    )

@@ -5,7 +5,9 @@ This module runs inside Python workers and imports nothing from the rest of the
 
 import re
 from collections import defaultdict
+from functools import cache
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 
@@ -44,36 +46,32 @@ def flatten(html: str) -> tuple[list[str], list[tuple]]:
     """
     pieces, elements, open_elements = [], [], []
     open_counts = defaultdict(int)
+    # A listing repeats a few start tags over and over.
+    start_tag = cache(_start_tag)
 
-    def add_text(text):
-        if piece := _decoded(text).strip():
-            pieces.append(piece)
-
-    def close_innermost():
-        position, first_piece = open_elements.pop()
+    def close_innermost() -> str:
+        tag, position, first_piece = open_elements.pop()
         descendants = len(elements) - position - 1
         elements[position] += (position, descendants, first_piece, len(pieces) - first_piece)
-        open_counts[elements[position][0]] -= 1
-
-    text_start = 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > text_start:
-            add_text(html[text_start : markup.start()])
-        text_start = markup.end()
-        if tag := markup["opened"]:
-            tag = tag.lower()
-            open_elements.append((len(elements), len(pieces)))
+        open_counts[tag] -= 1
+        return tag
+
+    # Splitting gives each text followed by the groups of the markup that ends it.
+    parts = iter(_MARKUP.split(html))
+    for text, closed, opened, _, attributes, empty in zip_longest(*[parts] * (_MARKUP.groups + 1)):
+        if piece := (_decoded(text) if "&" in text else text).strip():
+            pieces.append(piece)
+        if opened:
+            element = start_tag(opened, attributes)
+            tag = element[0]
+            open_elements.append((tag, len(elements), len(pieces)))
             open_counts[tag] += 1
-            elements.append((tag, *_kept_attributes(markup["attributes"])))
-            if markup["empty"] or tag in VOID_TAGS:
-                close_innermost()
-        elif tag := markup["closed"]:
-            tag = tag.lower()
-            while 0 < (before := open_counts[tag]):
+            elements.append(element)
+            if empty or tag in VOID_TAGS:
                 close_innermost()
-                if open_counts[tag] < before:
-                    break
-    add_text(html[text_start:])
+        elif closed and open_counts[tag := closed.lower()]:
+            while close_innermost() != tag:
+                pass
     while open_elements:
         close_innermost()
     return pieces, elements
@@ -84,11 +82,9 @@ def flatten_all(pages: pa.Array) -> pa.Array:
     return pa.array([flatten(html or "") for html in pages.to_pylist()], DOCUMENT)
 
 
-def _kept_attributes(text: str) -> tuple[str | None, ...]:
-    if not text:
-        return (None,) * len(_KEPT_ATTRIBUTES)
-    found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
-    return tuple(_decoded(found[name]) if name in found else None for name in _KEPT_ATTRIBUTES)
+def _start_tag(name: str, attributes: str) -> tuple[str | None, ...]:
+    found = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    return name.lower(), *(_decoded(found[k]) if k in found else None for k in _KEPT_ATTRIBUTES)
 
 
 def _decoded(text: str) -> str:

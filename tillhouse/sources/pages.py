@@ -5,6 +5,7 @@ that flat form, so extraction is one pass over the pages with no shuffle.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -78,12 +79,14 @@ def _priced(offers: Column) -> Column:
     return F.filter(offers, lambda offer: F.isnotnull(offer.price))
 
 
+@cache
 def offers_by_attributes() -> Column:
     """One offer per element that names a product in ``data-product``, with or without a price."""
     marked = F.filter("elements", lambda element: trimmed(element.product) != "")
     return _offers(F.transform(marked, lambda e: _element_listing(e, trimmed(e.product))))
 
 
+@cache
 def offers_by_tables() -> Column:
     """One offer per priced table row, read as product, store and category.
 
@@ -102,6 +105,7 @@ def offers_by_tables() -> Column:
     return _priced(_offers(listings))
 
 
+@cache
 def offers_by_cards() -> Column:
     """One offer per generic container that holds exactly one price and has a title."""
 
@@ -159,10 +163,14 @@ def unreadable(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("strategy IS NULL").drop("strategy", "offers")
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Each page's ``page_id``, ``url`` and whole visible ``text``."""
+    return flattened(pages).select("page_id", "url", F.array_join("pieces", " ").alias("text"))
+
+
 def price_scan(pages: DataFrame) -> DataFrame:
     """Per page, the prices and stock wording in its whole text, whatever the layout."""
-    texts = flattened(pages).select("page_id", F.array_join("pieces", " ").alias("text"))
-    return texts.select(
+    return page_texts(pages).select(
         "page_id",
         price_count("text").cast("bigint").alias("price_matches"),
         first_price("text").alias("first_price"),

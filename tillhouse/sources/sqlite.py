@@ -1,4 +1,4 @@
-"""Parallel extraction from the shop's transactional SQLite database.
+"""Parallel extraction from the shop's transactional SQLite database, for which Spark has no reader.
 
 The database file has to lie on a file system that every executor mounts. Each task opens it
 read-only and fetches one range of row ids, so a lost task simply reads its range again.
@@ -14,24 +14,24 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import COLUMNS, ddl
+from tillhouse.schemas import COLUMNS, DATABASE_TABLES, ddl
 from tillhouse.session import cores
-from tillhouse.sources.folder import Reader
+from tillhouse.sources import BATCH_ROWS, Reader
 
-BATCH_ROWS = 200_000
 LOCK_WAIT_SECONDS = 60
-DEFAULT_TABLES = {
-    "src_customers": "customers",
-    "src_products": "products",
-    "src_order_items": "order_items",
-}
+MAX_TASKS_PER_CORE = 16
+
+_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string()}
+
+# A SQLite column can hold values of any type. Those that aren't whole numbers stay out of bigints.
+_SELECT_AS = {"bigint": "iif(typeof({0}) = 'integer', {0}, NULL)", "string": "CAST({0} AS TEXT)"}
 
 
 @contextmanager
-def database_snapshot(
+def sqlite_snapshot(
     spark: SparkSession,
     path: str,
-    tables: Mapping[str, str] = DEFAULT_TABLES,
+    tables: Mapping[str, str] = DATABASE_TABLES,
     batch_rows: int = BATCH_ROWS,
 ) -> Iterator[Reader]:
     """A reader under which all tables show one state of the running database.
@@ -53,25 +53,20 @@ def _scan(
     with closing(sqlite3.connect(uri, uri=True)) as connection:
         bounds = f"SELECT (SELECT min(rowid) FROM {quoted}), (SELECT max(rowid) FROM {quoted})"
         first, last = (bound or 0 for bound in connection.execute(bounds).fetchone())
-    # Sparse row ids must not turn into millions of empty tasks.
-    tasks = min((last - first) // batch_rows + 1, 16 * cores(spark))
+    # Every core gets a range, but sparse row ids must not turn into millions of empty tasks.
+    batches = (last - first) // batch_rows + 1
+    tasks = min(max(batches, cores(spark)), MAX_TASKS_PER_CORE * cores(spark))
     width = (last - first) // tasks + 1
-    # A SQLite column can hold values of any type. Those that aren't ids are kept out of id columns.
-    values = ", ".join(
-        f"iif(typeof({name}) = 'integer', {name}, NULL)"
-        if kind == "bigint"
-        else f"CAST({name} AS TEXT)"
-        for name, kind in columns.items()
-    )
+    values = ", ".join(_SELECT_AS[kind].format(name) for name, kind in columns.items())
     query = f"SELECT {values} FROM {quoted} WHERE rowid BETWEEN ? AND ?"
-    schema = pa.schema((n, pa.int64() if k == "bigint" else pa.string()) for n, k in columns.items())
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns.items())
+    ranges = [(start, min(start + width - 1, last)) for start in range(first, last + 1, width)]
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch(range_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(sqlite3.connect(uri, uri=True)) as connection:
-            for task in (task for batch in batches for task in batch["id"].to_pylist()):
-                start = min(first + task * width, last + 1)
-                cursor = connection.execute(query, (start, min(start + width - 1, last)))
+            for number in (n for batch in range_numbers for n in batch["id"].to_pylist()):
+                cursor = connection.execute(query, ranges[number])
                 while rows := cursor.fetchmany(batch_rows):
                     yield pa.record_batch(list(zip(*rows)), schema)
 
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, ddl(columns))
+    return spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(fetch, ddl(columns))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.session import cores
+from tillhouse.session import shuffle_width
 from tillhouse.storage.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,21 +32,31 @@ _WRITE_ID = StructField("write_id", StringType())
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged in files.
+    """How a table's rows are arranged in files. By default they are written from where they are.
 
-    With ``order_by``, rows are range-partitioned by the partition column and then these columns,
-    so one heavy day or customer is spread over many tasks and files don't overlap. Without it,
-    rows are written from where they are, with no shuffle.
+    With ``cluster_by``, rows are range-partitioned by the partition column and then by these
+    columns, so one heavy day or customer is spread over many tasks and files don't overlap.
+    ``sparse`` is for the few rows that a large scan sets aside, which are gathered into full files.
     """
 
     partition_by: str | None = None
-    order_by: tuple[str, ...] | None = None
+    cluster_by: tuple[str, ...] = ()
+    sparse: bool = False
     max_file_rows: int = 0
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows divided among tasks and ordered as they are to be written."""
+        if not self.cluster_by:
+            return rows.hint("rebalance") if self.sparse else rows
+        order = [self.partition_by, *self.cluster_by]
+        # Many small partitions are slow to write from one task, so the count is not left to AQE.
+        tasks = shuffle_width(rows.sparkSession)
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table, with whatever its writer noted about it."""
+    """One version of a table, with whatever its writers noted about it."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
@@ -59,39 +69,75 @@ def partition_text(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
+def partition_text_of(column: str) -> Column:
+    """``partition_text`` of each value of a column."""
+    return F.expr(f"nvl(string({column}), '{NULL_PARTITION}')")
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
 class Table:
-    """A stored table. Partitions are named by their values, or by ``partition_text`` of these."""
+    """A stored table. Partitions are named by their values, or by ``partition_text`` of these.
+
+    Every write takes ``notes``, which are committed together with the rows and kept until a later
+    write changes them. A note that is an aggregate Column is measured on the rows being written.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
         self.path = path
         self.layout = layout
         self._commits = Folder(spark, f"{path}/commits")
+        self._last_read = Commit()
 
     def version(self) -> int:
         """The number of completed writes."""
         return self._commits.count("*.json")
 
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self.version() > 0
+
     def commit(self, version: int | None = None) -> Commit:
         """The latest or a given version; version 0 is the table before its first write."""
         if version is None:
             version = self.version()
         if version == 0:
             return Commit()
-        return Commit(**json.loads(self._commits.read_text(f"{version:010d}.json")))
+        commit = self._last_read
+        if commit.version != version:
+            commit = Commit(**json.loads(self._commits.read_text(f"{version:010d}.json")))
+            self._last_read = commit
+        return commit
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self.version() > 0
+    def notes(self) -> dict[str, Any]:
+        """What the writes so far have noted."""
+        return dict(self.commit().notes)
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return set(map(_partition_of, self.commit().folders))
+
+    def changed_partitions(self, since_version: int) -> set[str]:
+        """The partitions that gained or lost files after that version."""
+        changed = set(self.commit(since_version).folders) ^ set(self.commit().folders)
+        return set(map(_partition_of, changed))
 
     def folders(self) -> list[str]:
         """The paths of the folders that hold the current rows, for any Parquet reader."""
         return [f"{self.path}/data/{folder}" for folder in self._written_commit().folders]
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and of unfinished writes, for a clean-up job."""
+        used = set(self._written_commit().folders)
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        stored = []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            stored += self._partition_folders(write) if write in partly_used else [write]
+        return [f"{self.path}/data/{folder}" for folder in stored if folder not in used]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or those of some partitions without listing the others."""
         commit = self._written_commit()
@@ -105,18 +151,12 @@ class Table:
             return self.spark.range(0).select(*nulls)
         reader = self.spark.read.schema(StructType([*schema, _WRITE_ID]))
         paths = [f"{self.path}/data/{folder}" for folder in folders]
-        return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*schema.names)
-
-    def changed_partitions(self, since_version: int) -> set[str]:
-        """The partitions that gained or lost files after that version."""
-        changed = set(self.commit().folders) ^ set(self.commit(since_version).folders)
-        return set(map(_partition_of, changed))
+        stored = reader.option("basePath", f"{self.path}/data").parquet(*paths)
+        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def overwrite(
-        self, rows: DataFrame, observe: Mapping[str, Column] | None = None, **notes: Any
-    ) -> None:
-        """Replace all rows. Aggregates in ``observe`` are measured on the way and noted."""
-        self._write(rows, self.commit(), [], notes, observe)
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace all rows."""
+        self._write(rows, self.commit(), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without touching the stored files."""
@@ -139,44 +179,32 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return commit
 
-    def _write(
-        self,
-        rows: DataFrame,
-        previous: Commit,
-        kept: list[str],
-        notes: dict[str, Any],
-        observe: Mapping[str, Column] | None = None,
-    ) -> None:
+    def _partition_folders(self, write: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/data/{write}").names()
+        return [f"{write}/{name}" for name in names]
+
+    def _write(self, rows: DataFrame, previous: Commit, kept: list[str], notes: dict) -> None:
         if kept and set(rows.dtypes) != _column_types(previous):
             raise ValueError(f"columns {rows.dtypes} differ from those stored at {self.path}")
-        arranged = self._arranged(rows)
-        observation = Observation()
-        if observe:
-            arranged = arranged.observe(observation, *(c.alias(n) for n, c in observe.items()))
+        arranged, observation = self.layout.arranged(rows), Observation()
+        measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
+        if measures:
+            # In the last stage, where a retried task is counted only once.
+            arranged = arranged.observe(observation, *measures)
 
         write = f"{_WRITE_ID.name}={uuid.uuid4().hex}"
-        target = f"{self.path}/data/{write}"
         writer = arranged.write.option("maxRecordsPerFile", self.layout.max_file_rows)
-        writer.parquet(target, partitionBy=self.layout.partition_by)
-        written = [write]
-        if self.layout.partition_by:
-            written = [f"{write}/{name}" for name in Folder(self.spark, target).names()]
+        writer.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
+        written = self._partition_folders(write) if self.layout.partition_by else [write]
 
         commit = Commit(
             version=previous.version + 1,
             schema=rows.schema.toNullable().jsonValue(),
             folders=kept + written,
-            notes=previous.notes | notes | (observation.get if observe else {}),
+            notes=previous.notes | notes | (observation.get if measures else {}),
         )
         self._commits.publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if self.layout.order_by is None:
-            return rows
-        order = [self.layout.partition_by, *self.layout.order_by]
-        # Many small partitions are slow to write from one task, so the count is not left to AQE.
-        tasks = max(cores(self.spark), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        self._last_read = commit
 
 
 def _column_types(commit: Commit) -> set[tuple[str, str]]:

@@ -6,23 +6,26 @@ import datetime as dt
 import re
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.session import configure
+from tillhouse.storage.files import Folder
 from tillhouse.storage.table import Layout, Table
 
 MAX_LANDED_FILE_ROWS = 200_000
 
+UNDIVIDED = Layout()
 BY_LOAD = Layout("ingestion_date")
 BY_RUN = Layout("run_id")
 BY_BATCH = Layout("batch_id")
 BY_VERSION_STATE = Layout("version_state")
-BY_ITEM_DAY = Layout("item_day", order_by=("customer_id", "product_id", "item_id"))
-BY_ORDER_DAY = Layout("order_date", order_by=("order_id",))
-BY_SALE_DAY = Layout("sale_date", order_by=())
+BY_ITEM_DAY = Layout("item_day", cluster_by=("customer_id", "product_id", "item_id"))
+BY_ORDER_DAY = Layout("order_date", cluster_by=("order_id",))
+BY_SALE_DAY = Layout("sale_date", cluster_by=("category", "segment"))
 
 # Tables not named here are stored undivided.
 LAYOUTS = {
@@ -30,18 +33,17 @@ LAYOUTS = {
     "stg_order_items": BY_ITEM_DAY,
     "customer_history": BY_VERSION_STATE,
     "product_price_history": BY_VERSION_STATE,
+    "item_quarantine": Layout(sparse=True),
     # What each run of the daily job leaves behind.
     "load_metrics": BY_RUN,
     "load_checks": BY_RUN,
     "model_tests": BY_RUN,
     "page_audit": BY_RUN,
-    "page_quarantine": BY_RUN,
-    "feed_quarantine": BY_RUN,
+    "page_quarantine": Layout("run_id", sparse=True),
+    "feed_quarantine": Layout("run_id", sparse=True),
     # What the streams maintain.
     "live_order_items": BY_ITEM_DAY,
-    "live_daily_sales": BY_SALE_DAY,
     "live_orders": BY_ORDER_DAY,
-    "live_order_funnel": Layout("order_date", order_by=()),
     "live_feed_orders": BY_ORDER_DAY,
     "live_feed_responses": BY_BATCH,
     "live_feed_records": BY_BATCH,
@@ -74,10 +76,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._tables: dict[tuple[str, Layout], Table] = {}
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
         """The table of that name, in its usual layout unless another is given."""
-        return Table(self.spark, f"{self.root}/{name}", layout or LAYOUTS.get(name, Layout()))
+        layout = layout or LAYOUTS.get(name, UNDIVIDED)
+        if (name, layout) not in self._tables:
+            self._tables[name, layout] = Table(self.spark, f"{self.root}/{name}", layout)
+        return self._tables[name, layout]
+
+    def names(self) -> list[str]:
+        """The tables that have been written."""
+        return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists()]
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -89,7 +99,16 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def landing(self, name: str, run: Run) -> Table:
+    def create_views(self) -> None:
+        """Let ``spark.sql`` see every table, as it is now, under its name."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+
+    def landing(self, name: str, date: dt.date, run_id: str) -> Table:
         """The files that a run extracted for a raw table, each of bounded size."""
-        folder = f"landing/{name}/dt={run.date}/run_id={run.id}"
+        folder = f"landing/{name}/dt={date}/run_id={quote(run_id, safe='')}"
         return self.table(folder, Layout(max_file_rows=MAX_LANDED_FILE_ROWS))
+
+    def failing_rows(self, model: str) -> Table:
+        """The rows that failed a model's tests when these last ran."""
+        return self.table(f"{model}_failures", Layout(sparse=True))

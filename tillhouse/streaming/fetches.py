@@ -5,29 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.upsert import upsert
 from tillhouse.reports.sites import window_tallies
 from tillhouse.schemas import FEED_RESPONSE
-from tillhouse.session import cached, concurrently
+from tillhouse.session import cached
 from tillhouse.sources import feed, pages
+from tillhouse.steps import side_by_side
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.inbox import checkpointed
-from tillhouse.streaming.tables import ranked_orders
+from tillhouse.streaming.tables import merge_orders
 
 
 def pages_stream(warehouse: Warehouse, saved_pages: DataFrame) -> DataStreamWriter:
     """Add each batch's offers, unreadable pages and window sums to their tables."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(pages.read_pages(batch)) as outcomes:
-            warehouse.table("live_page_tallies").put(window_tallies(outcomes), batch_id)
-            derived = {
-                "live_offers": pages.offer_rows(outcomes, "page_id", "url", "fetched_at"),
-                "live_page_quarantine": pages.unreadable(outcomes),
-            }
-            concurrently(
-                warehouse.spark, lambda name: warehouse.table(name).put(derived[name], batch_id), derived
-            )
+        with cached(pages.read_pages(batch)) as outcomes, side_by_side(warehouse.spark) as start:
+            warehouse.table("live_page_quarantine").put(pages.unreadable(outcomes), batch_id)
+            offers = pages.offer_rows(outcomes, "page_id", "url", "fetched_at")
+            start(warehouse.table("live_offers").put, offers, batch_id)
+            start(warehouse.table("live_page_tallies").put, window_tallies(outcomes), batch_id)
 
     return checkpointed(saved_pages.writeStream.foreachBatch(apply), warehouse, "pages")
 
@@ -50,10 +46,11 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, batch_id: int) -
     quarantine = warehouse.table("live_feed_quarantine")
     received.put(feed.envelopes(responses, "fetched_at", "body"), batch_id)
 
-    with cached(_newly_rejected(warehouse, batch_id)) as rejected:
-        batches = {row[0] for row in rejected.select("batch_id").distinct().collect()}
+    newly_rejected = _newly_rejected(warehouse, batch_id)
+    with cached(newly_rejected) as rejected, side_by_side(warehouse.spark) as start:
+        batches = set(rejected.agg(F.collect_set("batch_id")).first()[0])
         set_aside = feed.rejected(received.read(batches).select(*FEED_RESPONSE), rejected)
-        quarantine.put(set_aside.drop("recovered"), batch_id)
+        start(quarantine.put, set_aside.drop("recovered"), batch_id)
         read = feed.accepted(received.read([batch_id]), rejected)
         records.put(feed.typed_records(read, "response_id"), batch_id)
 
@@ -65,8 +62,7 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, batch_id: int) -
         rivals = lookup(records.read(), withdrawn, "order_id", "left_semi")
         candidates = candidates.unionByName(rivals.join(quarantined, "response_id", "left_anti"))
     one_load = candidates.withColumn("ingestion_date", F.lit(None).cast("date"))
-    orders = warehouse.table("live_feed_orders")
-    upsert(orders, ranked_orders(one_load), "order_id", rank="rank", withdrawn=withdrawn)
+    merge_orders(warehouse.table("live_feed_orders"), one_load, withdrawn)
 
 
 def _newly_rejected(warehouse: Warehouse, batch_id: int) -> DataFrame:

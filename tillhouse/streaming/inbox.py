@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import COLUMNS, ddl
 from tillhouse.session import scratch_folder
@@ -33,6 +33,14 @@ def drain(stream: Stream, warehouse: Warehouse, inbox: str, table: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def follow(
+    stream: Stream, warehouse: Warehouse, inbox: str, table: str, every_seconds: int
+) -> StreamingQuery:
+    """Start the stream where it last stopped, and keep it running."""
+    writer = stream(warehouse, arrivals(warehouse.spark, inbox, table))
+    return writer.trigger(processingTime=f"{every_seconds} seconds").start()
+
+
 def replay(
     stream: Stream,
     warehouse: Warehouse,
@@ -56,7 +64,7 @@ def replay(
     else:
         kind = dict(rows.dtypes)[order]
         delivery = " + ".join(f"int({order} > CAST('{bound}' AS {kind}))" for bound in bounds)
-        rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(parcels, partitionBy="delivery")
+        rows.withColumn("delivery", F.expr(delivery)).write.parquet(parcels, partitionBy="delivery")
 
     waiting = Folder(spark, parcels)
     for name in sorted(waiting.names(), key=lambda name: int(name.partition("=")[2])):

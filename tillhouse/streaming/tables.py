@@ -1,5 +1,7 @@
 """Streams of raw rows that keep staging tables, the history, marts and checks current."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +12,7 @@ from tillhouse.models.marts import daily_sales, order_funnel
 from tillhouse.models.staging import ITEMS, ORDERS
 from tillhouse.operators.upsert import refresh_summary, upsert
 from tillhouse.quality.load_checks import null_rate, null_rate_passes
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.inbox import checkpointed
 
@@ -34,6 +37,7 @@ def sales_stream(warehouse: Warehouse, raw_items: DataFrame) -> DataStreamWriter
             warehouse.table("live_daily_sales"),
             warehouse.table("live_order_items"),
             lambda items: daily_sales(items, products, customers),
+            day="sale_date",
         )
 
     return checkpointed(raw_items.writeStream.foreachBatch(apply), warehouse, "sales")
@@ -44,8 +48,8 @@ def funnel_stream(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWrit
 
     def apply(batch: DataFrame, _: int) -> None:
         orders = warehouse.table("live_orders")
-        upsert(orders, ranked_orders(batch), "order_id", rank="rank")
-        refresh_summary(warehouse.table("live_order_funnel"), orders, order_funnel)
+        merge_orders(orders, batch)
+        refresh_summary(warehouse.table("live_order_funnel"), orders, order_funnel, "order_date")
 
     return checkpointed(raw_orders.writeStream.foreachBatch(apply), warehouse, "funnel")
 
@@ -54,7 +58,7 @@ def history_stream(warehouse: Warehouse, raw_customers: DataFrame) -> DataStream
     """Maintain ``customer_history`` from whole customer loads arriving in date order."""
     table = warehouse.table(CUSTOMER_HISTORY.name)
     writer = raw_customers.writeStream.foreachBatch(
-        lambda batch, _: CUSTOMER_HISTORY.apply_loads(table, batch)
+        lambda batch, _: CUSTOMER_HISTORY.apply_loads(table, batch, reload_from=dt.date.min)
     )
     return checkpointed(writer, warehouse, "history")
 
@@ -79,10 +83,11 @@ def null_rate_stream(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamW
 
 def merge_items(warehouse: Warehouse, raw_items: DataFrame) -> None:
     """Merge raw items of any loads; a row replaces the stored one only if it outranks it."""
-    ranked = with_item_day(ITEMS.staged_with_rank(raw_items, "ingestion_date"))
-    upsert(warehouse.table("live_order_items"), ranked, "item_id", rank="rank")
+    ranked = with_item_day(ITEMS.staged_with_rank(raw_items))
+    upsert(warehouse.table("live_order_items"), ranked, ITEMS.key, ITEMS.staged_rank)
 
 
-def ranked_orders(raw_orders: DataFrame) -> DataFrame:
-    """Staged orders with their rank and the day by which they are stored."""
-    return ORDERS.staged_with_rank(raw_orders).withColumn("order_date", F.to_date("order_ts"))
+def merge_orders(table: Table, raw_orders: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    """Merge raw orders in the same way, after removing the stored ones that are ``withdrawn``."""
+    ranked = ORDERS.staged_with_rank(raw_orders).withColumn("order_date", F.to_date("order_ts"))
+    upsert(table, ranked, ORDERS.key, ORDERS.staged_rank, withdrawn)
