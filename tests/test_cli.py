@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,6 +22,13 @@ def test_jobs_are_listed_with_what_they_do(capsys):
     assert all(len(line.split()) > 5 for line in lines)
 
 
+def test_every_job_has_a_longer_description_and_is_in_the_readme(capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name in JOBS:
+        assert main(["jobs", name]) == 0
+        assert len(capsys.readouterr().out.splitlines()) > 2 and f"`{name}`" in readme
+
+
 def test_unknown_tables_are_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--sources", "a", "--warehouse", "b", "--tables", "nothing"])

@@ -1,6 +1,8 @@
 """The daily job: its results, its reruns and restarts, and what it leaves behind."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -122,10 +124,22 @@ def test_tasks_that_die_after_their_last_row_are_not_counted_twice(shop, odd_dir
     assert_holds(warehouse, loaded | {"load_metrics": expected_metrics(odd_dir)})
 
 
-def test_the_next_day_equals_a_build_from_scratch(shop, odd_dir):
+def test_replacing_the_day_on_a_built_warehouse_restages_it(shop, expected):
+    warehouse = shop.new_warehouse(RAW_TABLES)
+    staged = ["stg_customers", "stg_products", "stg_orders", "stg_competitor_prices"]
+    run_day(RERUN, shop.read, warehouse, tables=staged, blocking=False)
+    run_day(DEFAULT_RUN, shop.read, warehouse, tables=[*RAW_TABLES, *staged], blocking=False)
+    assert_holds(warehouse, {name: expected[name] for name in staged})
+
+
+def test_the_next_day_equals_a_fresh_build_without_reading_earlier_loads(shop, odd_dir):
     warehouse, next_day = shop.new_warehouse(RAW_TABLES), Run(dt.date(2025, 7, 2))
+    earlier_files = [file for name in RAW_TABLES for file in warehouse.read(name).inputFiles()]
     run_day(DEFAULT_RUN, shop.read, warehouse, tables=MODELS, blocking=False)
-    run_day(next_day, shop.read, warehouse, blocking=False)
+    run_day(next_day, shop.read, warehouse, tables=RAW_TABLES)
+    for file in earlier_files:
+        Path(urlparse(file).path).write_text("corrupted for the test")
+    run_day(next_day, shop.read, warehouse, tables=MODELS, blocking=False)
     duck = brute_force.after_ingest(odd_dir, RAW_TABLES, next_day)
     assert_holds(warehouse, {name: duck.stated(name) for name in MODELS})
 

@@ -5,13 +5,14 @@ import re
 from contextlib import contextmanager
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.shop import Shop
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, lookup_as_of
 from tillhouse.operators.ranking import latest_rows, number_rows
-from tillhouse.operators.similarity import best_matches
+from tillhouse.operators.similarity import best_matches, long_candidates
 from tillhouse.sources import pages
 
 # As if the small side were too large to broadcast, and a few kilobytes were a large partition.
@@ -103,15 +104,28 @@ def test_components_of_long_chains_hubs_and_tangles(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-def test_best_matches_equal_comparing_all_pairs(spark):
-    chance, threshold = random.Random(5), Fraction(7, 10)
+def any_words(chance):
+    vocabulary = chance.choice([5, 10, 14, 22])
+    return [f"w{n}" for n in chance.sample(range(vocabulary), chance.randint(0, vocabulary))]
+
+
+def near_copy(chance):
+    """Most of one long name, and a few model codes that hardly any other name has."""
+    shared = [f"w{n}" for n in range(chance.choice([7, 10, 11, 14]))]
+    return shared + [f"code{n}" for n in chance.sample(range(200), chance.randint(1, 4))]
 
-    def token_set():
-        vocabulary = chance.choice([5, 10, 14, 22])
-        words = chance.sample(range(vocabulary), chance.randint(0, vocabulary))
-        return sorted(f"w{n}" for n in words)
 
-    queries, catalogue = (list(enumerate(token_set() for _ in range(n))) for n in (400, 150))
+def test_near_copies_of_a_long_name_do_not_form_all_pairs(spark):
+    words = "transform(sequence(1, 11), n -> 'w' || n)"
+    names = spark.range(5000).selectExpr("id", f"array_append({words}, 'code' || id) AS tokens")
+    queries, entries = (names.withColumnRenamed("id", key) for key in ("query_id", "match_id"))
+    assert 5000 <= long_candidates(queries, entries, Fraction(7, 10)).count() <= 2 * 5000
+
+
+@pytest.mark.parametrize("make", [any_words, near_copy])
+def test_best_matches_equal_comparing_all_pairs(spark, make):
+    chance, threshold = random.Random(5), Fraction(7, 10)
+    queries, catalogue = ([(i, sorted(make(chance))) for i in range(n)] for n in (400, 150))
     expected = {}
     for query_id, tokens in queries:
         scores = [

@@ -14,7 +14,7 @@ from tillhouse.models.histories import CUSTOMER_HISTORY
 from tillhouse.models.items import read_items
 from tillhouse.storage.files import Folder
 from tillhouse.streaming import fetches, tables
-from tillhouse.streaming.inbox import drain
+from tillhouse.streaming.inbox import drain, follow
 
 
 @pytest.fixture
@@ -94,6 +94,19 @@ def test_null_rate_counts_a_retried_batch_once(odd_dir, warehouse, deliver, cras
     assert_same_rows(warehouse.read("live_null_rate"), expected)
 
 
+def test_a_running_stream_picks_up_where_a_drained_one_stopped(
+    odd_dir, warehouse, deliver, tmp_path
+):
+    rows, inbox = read_rows(odd_dir, "raw_orders"), tmp_path / "inbox"
+    deliver(tables.null_rate_stream, "raw_orders", rows[::2])
+    pq.write_table(arrow_table("raw_orders", rows[1::2]), inbox / "rest.parquet")
+    running = follow(tables.null_rate_stream, warehouse, str(inbox), "raw_orders", every_seconds=1)
+    running.processAllAvailable()
+    running.stop()
+    expected = Duck(odd_dir).stated("stream_orders_null_rate")
+    assert_same_rows(warehouse.read("live_null_rate"), expected)
+
+
 def test_history_ignores_loads_that_are_delivered_again(odd_dir, warehouse, deliver):
     for _ in range(2):
         deliver(tables.history_stream, "raw_customers", read_rows(odd_dir, "raw_customers"))

@@ -41,14 +41,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return 1 if a check or test failed at error severity."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        _describe(arguments.name)
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     return arguments.action(build_session(arguments.master), arguments) or 0
 
 
+def _describe(name: str | None) -> None:
+    if name:
+        print(inspect.getdoc(JOBS[name]))
+    else:
+        for listed, job in JOBS.items():
+            print(f"{listed:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run = Run(arguments.date, arguments.run_id) if arguments.run_id else Run(arguments.date)
     print(f"run {run.id} of {run.date}", flush=True)
@@ -99,7 +106,8 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Warehouse(spark, arguments.warehouse).create_views()
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.create_views(name for name in warehouse.names() if name in arguments.query.lower())
     _emit(spark.sql(arguments.query), arguments.output)
 
 
@@ -150,14 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--database", help="SQLite file or JDBC URL for customers, products and items")
     run.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
     run.add_argument("--no-blocking", action="store_true", help="build models whatever fails")
-    run.add_argument("--full-refresh", action="store_true", help="restage the items of all loads")
+    run.add_argument("--full-refresh", action="store_true", help="stage all raw loads anew")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
     stream = command("stream", _stream, "process the files that have arrived", "inbox", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new files")
 
-    commands.add_parser("jobs", help="list the jobs")
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("name", nargs="?", choices=JOBS, metavar="NAME")
     job = command("job", _job, "run one job on a data folder or a warehouse", "data")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     table = command("table", _table, "show or export a stored table", "warehouse")

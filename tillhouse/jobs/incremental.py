@@ -33,7 +33,11 @@ def _backfill_then_latest(raw: DataFrame) -> list[DataFrame]:
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per item: a first run stores the earlier loads, a second merges the latest."""
+    """One typed row per item: a first run stores the earlier loads, a second merges the latest.
+
+    The second run reads only the loads after the table's high-water mark, and rewrites only the
+    days that items enter or leave. Items that age out of the source stay.
+    """
     shop = Shop(spark, data_dir)
     table = shop.new_warehouse().table("stg_order_items")
     for raw in _backfill_then_latest(shop.read("raw_order_items")):
@@ -44,7 +48,11 @@ def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_incremental_merge(
     spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge all loads after ``cutoff`` in one run, and tell what that did to each item."""
+    """Merge all loads after ``cutoff`` in one run, and tell what that did to each item.
+
+    This is the catch-up after missed days. ``outcome`` is 'inserted', 'updated', 'refreshed' for an
+    item that came again with the same values, or 'untouched'.
+    """
     shop = Shop(spark, data_dir)
     table, raw = shop.new_warehouse().table("stg_order_items"), shop.read("raw_order_items")
     merge_new_items(table, _up_to(raw, cutoff))
@@ -54,7 +62,11 @@ def items_incremental_merge(
 
 
 def items_same_day_reload(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The staged items after a load that was already merged is replaced and staged again."""
+    """The staged items after a load that was already merged is replaced and staged again.
+
+    The high-water mark alone would skip the new load, as it has the same date. Its rows replace the
+    stored ones; items that only the old load held stay.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(["raw_order_items"])
     table = warehouse.table("stg_order_items")
@@ -66,7 +78,11 @@ def items_same_day_reload(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 
 
 def items_by_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the items by day, clustered by customer and product, and describe each stored day."""
+    """Store the items by day, clustered by customer and product, and describe each stored day.
+
+    The counts show how large the days are and how many files a reader of one day opens. Undated
+    items lie together under a null day.
+    """
     shop = Shop(spark, data_dir)
     table = shop.new_warehouse().table("stg_order_items")
     merge_new_items(table, shop.read("raw_order_items"))
@@ -76,7 +92,11 @@ def items_by_day_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_sales_refresh(
     spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Rewrite only the fact's days that loads after ``cutoff`` touch, and list what changed."""
+    """Rewrite only the fact's days that loads after ``cutoff`` touch, and list what changed.
+
+    The dimensions stay fixed, and the stored fact ends up equal to a full rebuild. Each changed row
+    is an 'insert', 'update' or 'delete', with its items and revenue before and after.
+    """
     shop = Shop(spark, data_dir)
     warehouse, raw = shop.new_warehouse(), shop.read("raw_order_items")
     items = warehouse.table("stg_order_items")
@@ -103,17 +123,29 @@ def _history(spark: SparkSession, data_dir: str, history: History) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer; name, email, city, state or segment opens a new one."""
+    """Every version of every customer; name, email, city, state or segment opens a new one.
+
+    Each load acts as a run at 09:00 UTC on its date. A customer's versions follow each other
+    without gaps from ``valid_from`` to ``valid_to``, which is null for the one that is open.
+    """
     return _history(spark, data_dir, CUSTOMER_HISTORY)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every product; category, list price or active flag opens a new one."""
+    """Every version of every product; category, list price or active flag opens a new one.
+
+    Staged values are compared, so a new spelling of the same price opens nothing. It tells what the
+    list asked on any past day.
+    """
     return _history(spark, data_dir, PRODUCT_HISTORY)
 
 
 def customer_history_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the customer extract on the day after the last load, and tell what it did to whom."""
+    """Apply the customer extract on the day after the last load, and tell what it did to whom.
+
+    ``outcome`` is 'new', 'changed' with the ``changed_columns``, 'unchanged', or 'absent' for a
+    customer whom the source no longer has and whose version stays open.
+    """
     shop = Shop(spark, data_dir)
     table, raw = shop.new_warehouse().table(CUSTOMER_HISTORY.name), shop.read("raw_customers")
     CUSTOMER_HISTORY.apply_loads(table, raw)

@@ -16,34 +16,59 @@ def _ingest(spark: SparkSession, data_dir: str, table: str, run: Run) -> DataFra
 
 
 def ingest_customers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The raw customers after the full extract has replaced the run date's load, as received."""
+    """The raw customers after the full extract has replaced the run date's load, as received.
+
+    Nothing is cleaned, filtered or deduplicated, so that staging can always be redone from what the
+    source really sent. An empty load fails its check as an error.
+    """
     return _ingest(spark, data_dir, "raw_customers", run)
 
 
 def ingest_products(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The raw products after the full extract has replaced the run date's load, as received."""
+    """The raw products after the full extract has replaced the run date's load, as received.
+
+    Dirty prices and flags stay text until staging. Loads of other dates are untouched, and an empty
+    load fails its check as an error.
+    """
     return _ingest(spark, data_dir, "raw_products", run)
 
 
 def ingest_order_items(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The raw items after the extract, landed in bounded files, has replaced the date's load."""
+    """The raw items after the extract, landed in bounded files, has replaced the date's load.
+
+    Rows stay as received. The check fails as an error if the stored load has fewer than 99.9% of
+    the rows that the source gave.
+    """
     return _ingest(spark, data_dir, "raw_order_items", run)
 
 
 def ingest_orders_feed(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The raw orders after the records of the fetched feed pages have replaced the date's load."""
+    """The raw orders after the records of the fetched feed pages have replaced the date's load.
+
+    Each page counts once, by its first good response, and a pull ends at the first page that
+    announces no next. Other responses are quarantined. Prices arrive as text, since the feed mixes
+    numbers and strings.
+    """
     return _ingest(spark, data_dir, "raw_orders", run)
 
 
 def ingest_competitor_prices(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """The raw competitor prices after the saved pages' offers have replaced the date's load."""
+    """The raw competitor prices after the saved pages' offers have replaced the date's load.
+
+    A page's offers all come from the first strategy that finds any. Pages that none can read are
+    quarantined and never fail the load; every page is also kept for audit.
+    """
     return _ingest(spark, data_dir, "raw_competitor_prices", run)
 
 
 def load_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Do all five ingests, and return what each read, rejected, loaded and replaced."""
+    """Do all five ingests, and return what each read, rejected, loaded and replaced.
+
+    ``inputs`` are source rows, feed responses or pages. ``rows_replaced`` had the run's date
+    before, and ``rows_after`` is the size of the whole table afterwards.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(RAW_TABLES)
     Ingest(warehouse, shop.read, run).run_all(RAW_TABLES)
@@ -51,7 +76,11 @@ def load_metrics(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 
 
 def raw_append_load(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Append the product extract to an undivided copy of the raw products, replacing nothing."""
+    """Append the product extract to an undivided copy of the raw products, replacing nothing.
+
+    This is the load for a table that is a log of deliveries: earlier rows of the same date stay.
+    Repeating it under the same run id adds nothing.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
     warehouse.table("raw_products", UNDIVIDED).overwrite(shop.read("raw_products"))

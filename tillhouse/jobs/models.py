@@ -11,54 +11,86 @@ from tillhouse.session import cached
 
 
 def _publish(shop: Shop, model: str, rows: DataFrame) -> DataFrame:
-    return Build(shop.new_warehouse(), shop.read, DEFAULT_RUN).publish(model, rows)
+    return Build(shop.new_warehouse(), DEFAULT_RUN).publish(model, rows)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest row per customer, with cleaned text, a typed signup date and a default segment."""
+    """The latest row per customer, with cleaned text, a typed signup date and a default segment.
+
+    Within the latest load that holds a customer, the greatest signup text wins. Customers who
+    vanish from the source stay, since their sales do.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "stg_customers", shop.customers())
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest row per product, with prices of mixed locale as decimals and flags as booleans."""
+    """The latest row per product, with prices of mixed locale as decimals and flags as booleans.
+
+    A price that ends in a comma and two digits is read the Brazilian way. Prices and flags that
+    cannot be read become null, and a null price fails the model's test.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "stg_products", shop.products())
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version per feed order, with a numeric price, a plain status and typed times."""
+    """The latest version per feed order, with a numeric price, a plain status and typed times.
+
+    Within the latest load that holds an order, the greatest ``updated_at`` text wins. Undated
+    orders and unknown statuses stay; the latter raise a warning.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "stg_orders", shop.orders())
 
 
 def stg_competitor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scraped offers that have a price, with a cleaned category."""
+    """All scraped offers that have a price, with a cleaned category.
+
+    An offer is an observation and has no key, so all loads count and repeats stay. NaN and infinite
+    prices are dropped like missing ones.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "stg_competitor_prices", shop.offers())
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension: each customer's current version in the history."""
+    """The customer dimension: each customer's current version in the history.
+
+    ``valid_since`` is the time of the last tracked change. Tax id and signup date aren't tracked,
+    so they are those of that time.
+    """
     shop = Shop(spark, data_dir)
     history = CUSTOMER_HISTORY.of_loads(shop.read("raw_customers"))
     return _publish(shop, "dim_customers", current_customers(history))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension: every product ever staged, inactive ones included."""
+    """The product dimension: every product ever staged, inactive ones included.
+
+    Past sales refer to products that the source has dropped, so none is ever removed. Missing
+    values stay null.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "dim_products", shop.products())
 
 
 def fct_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, items, units and revenue per day, product category and customer segment."""
+    """Products, items, units and revenue per day, product category and customer segment.
+
+    Every staged item counts once. Unknown products and customers fall under default labels and
+    undated items under a null day. Revenue is summed exactly and rounded to cents at the end.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "fct_daily_sales", shop.sales())
 
 
 def fct_sales_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact after quarantining the items that would fail its blocking tests."""
+    """The sales fact after quarantining the items that would fail its blocking tests.
+
+    Items without a time, quantity or price, or with a negative one, are stored with their reasons.
+    Use it when a few bad rows should not keep the dashboard from being refreshed.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
     with cached(shop.items()) as items:
@@ -66,12 +98,20 @@ def fct_sales_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order funnel of the sales feed: orders, units and revenue per day and status."""
+    """The order funnel of the sales feed: orders, units and revenue per day and status.
+
+    An order counts under the day it was placed and its latest status. Undated orders are left out.
+    The feed's orders are unrelated to the items, so this is a mart of its own.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "mart_order_status_daily", marts.order_funnel(shop.orders()))
 
 
 def mart_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop's mean list price against the competitors' mean price, per category."""
+    """The shop's mean list price against the competitors' mean price, per category.
+
+    A positive ``gap_percent`` means that the shop is dearer. Competitor prices are averaged over
+    all loads, and a category that only one side has keeps a row without a gap.
+    """
     shop = Shop(spark, data_dir)
     return _publish(shop, "mart_price_gap", marts.price_gap(shop.products(), shop.offers()))

@@ -9,22 +9,38 @@ from tillhouse.sources import pages
 
 
 def page_price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices and stock wording in each page's text, to see what it holds whatever its layout."""
+    """Prices and stock wording in each page's text, to see what it holds whatever its layout.
+
+    An unreadable page that has prices here needs a new strategy; one without is probably a closed
+    shop. Scripts, styles and comments are not text.
+    """
     return pages.price_scan(Shop(spark, data_dir).read("price_pages"))
 
 
 def extract_offers_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers from elements marked with product attributes: the first and most exact strategy."""
+    """Offers from elements marked with product attributes: the first and most exact strategy.
+
+    Name and store come from ``data-product`` and ``data-store``, price and stock from the element's
+    text. It is run on all pages, and offers without a price stay.
+    """
     return pages.offers_by("attributes", Shop(spark, data_dir).read("price_pages"))
 
 
 def extract_offers_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers from table rows that hold a price: the second strategy."""
+    """Offers from table rows that hold a price: the second strategy.
+
+    The first three cells are taken as product, store and category, and headers drop out for lack of
+    a price. It is run on all pages, whatever the other strategies find.
+    """
     return pages.offers_by("tables", Shop(spark, data_dir).read("price_pages"))
 
 
 def extract_offers_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers from generic containers with one price and a title: the last and loosest strategy."""
+    """Offers from generic containers with one price and a title: the last and loosest strategy.
+
+    A wrapper and its only card can both qualify. It is run on all pages, whatever the other
+    strategies find.
+    """
     return pages.offers_by("cards", Shop(spark, data_dir).read("price_pages"))
 
 
@@ -42,5 +58,9 @@ def page_parse_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per competitor site, which strategies read its pages and how complete their offers are."""
+    """Per competitor site, which strategies read its pages and how complete their offers are.
+
+    When a site's pages move to a looser strategy or to 'none', its layout has changed and fields
+    are being lost.
+    """
     return sites.layout_drift(pages.read_pages(Shop(spark, data_dir).read("price_pages")))

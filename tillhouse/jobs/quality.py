@@ -14,7 +14,12 @@ from tillhouse.steps import concurrently
 
 
 def raw_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume and null-rate checks for every load date, each with its severity."""
+    """The volume and null-rate checks for every load date, each with its severity.
+
+    Customers and products must not be empty and items must reach 99.9% of the source, or it is an
+    error. Fewer than five prices, or over 30% of order keys missing, is a warning. A table that
+    lacks a date is checked as empty.
+    """
     shop = Shop(spark, data_dir)
     raw = {name: shop.read(name) for name in RAW_TABLES}
     results = check_loads(raw, source_items=shop.read("src_order_items").count())
@@ -22,19 +27,31 @@ def raw_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads that are missing, or much smaller or larger than the table's previous one."""
+    """Loads that are missing, or much smaller or larger than the table's previous one.
+
+    ``verdict`` is 'missing', 'first', 'steady', or 'short' or 'surge' for a change of more than a
+    quarter. It catches partial extracts, which the fixed checks let through.
+    """
     shop = Shop(spark, data_dir)
     return volume_drift({name: shop.read(name) for name in RAW_TABLES})
 
 
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and blank texts in every column of every raw load."""
+    """Nulls and blank texts in every column of every raw load.
+
+    A jump from one load to the next is usually the first sign that a source has changed. Blank
+    means empty or only white space.
+    """
     shop = Shop(spark, data_dir)
     return union_all([profiles.null_profile(name, shop.read(name)) for name in RAW_TABLES])
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business keys that one load delivered more than once, and whether the copies conflict."""
+    """Business keys that one load delivered more than once, and whether the copies conflict.
+
+    One variant means plain copies. With more, staging had to choose between rows, which is worth
+    raising with the source's owner.
+    """
     shop = Shop(spark, data_dir)
     return union_all(
         concurrently(spark, lambda e: profiles.duplicate_keys(e, shop.read(e.raw_table)), ENTITIES)
@@ -42,19 +59,31 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row in deduplication, and count the keys that a tie-break decided."""
+    """Account for every raw row in deduplication, and count the keys that a tie-break decided.
+
+    Per load, the keyless, kept and superseded rows add up to all rows. A key is contested if a
+    different row was as recent as its winner.
+    """
     shop = Shop(spark, data_dir)
     return union_all([profiles.dedup_audit(e, shop.read(e.raw_table)) for e in ENTITIES])
 
 
 def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many dirty dates, prices and flags staging silently turns into null."""
+    """How many dirty dates, prices and flags staging silently turns into null.
+
+    Per converted column, the winning rows whose text is missing, unreadable or typed, with an
+    unreadable example from which to write a better rule.
+    """
     shop = Shop(spark, data_dir)
     return union_all([profiles.typing_loss(e, shop.read(e.raw_table)) for e in ENTITIES])
 
 
 def dq_source_vs_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the latest load of each database table holds exactly the source's rows."""
+    """Whether the latest load of each database table holds exactly the source's rows.
+
+    Whole rows are compared, repeats included, so this finds the stale or partial load that a row
+    count would pass.
+    """
     shop = Shop(spark, data_dir)
 
     def compare(raw: str) -> DataFrame:
@@ -64,13 +93,20 @@ def dq_source_vs_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and products that hold about 1% of the raw items or more: a cheap look at skew."""
+    """Customers and products that hold about 1% of the raw items or more: a cheap look at skew.
+
+    Values under 0.5% are never reported, and ``approx_rows`` is within 0.5% of the total. Only
+    sketches are shuffled.
+    """
     raw_items = Shop(spark, data_dir).read("raw_order_items")
     return profiles.hot_keys(raw_items, ["customer_id", "product_id"])
 
 
 def dq_unknown_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order statuses outside the accepted ones, with the number of staged orders in each."""
+    """Order statuses outside the accepted ones, with the number of staged orders in each.
+
+    These are the rows behind the warning on the staged orders. Missing statuses pass.
+    """
     orders = Shop(spark, data_dir).orders()
     return model_tests.unaccepted_values(
         orders, "status", model_tests.ACCEPTED_STATUSES, count="order_count"
@@ -78,60 +114,99 @@ def dq_unknown_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_shared_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tax ids that are registered under more than one customer id."""
+    """Tax ids that are registered under more than one customer id.
+
+    They point to duplicate registrations or to placeholders. Only each customer's current tax id
+    counts.
+    """
     customers = Shop(spark, data_dir).customers()
     return model_tests.repeated_values(customers, "tax_id", count="customer_count")
 
 
 def dq_negative_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged items with a negative quantity or price, which block the sales fact."""
+    """Staged items with a negative quantity or price, which block the sales fact.
+
+    Only an item's winning row is judged, so a value that a later load corrected is not listed.
+    """
     return model_tests.negative_items(Shop(spark, data_dir).items())
 
 
 def dq_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged items whose product or customer has never appeared in any load."""
+    """Staged items whose product or customer has never appeared in any load.
+
+    There is one row per broken link; null ids pass. The fact counts such items under its default
+    labels, so this is only a warning.
+    """
     shop = Shop(spark, data_dir)
     return findings.orphan_items(shop.items(), shop.products(), shop.customers())
 
 
 def dq_misread_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged prices that lenient cleaning changed, by losing a minus sign or a decimal comma."""
+    """Staged prices that lenient cleaning changed, by losing a minus sign or a decimal comma.
+
+    Each product or order comes with the text as received and the price as staged, so that it can be
+    corrected at the source.
+    """
     shop = Shop(spark, data_dir)
     return findings.misread_prices(shop.read("raw_products"), shop.read("raw_orders"))
 
 
 def dq_misread_page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per competitor site, the amounts written in a way that offer extraction misreads."""
+    """Per competitor site, the amounts written in a way that offer extraction misreads.
+
+    Amounts such as 2480.15 or 2,480.15 come out far too low, which pulls down the competitors'
+    means in the price gap.
+    """
     texts = pages.page_texts(Shop(spark, data_dir).read("price_pages"))
     return spellings.misread_page_prices(texts)
 
 
 def dq_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories and segments that split the marts' groups by their case or accents."""
+    """Categories and segments that split the marts' groups by their case or accents.
+
+    Each rarer spelling is listed beside the commonest one, with the staged products, offers or
+    customers that use them.
+    """
     shop = Shop(spark, data_dir)
     categories = shop.products().select("category").union(shop.offers().select("category"))
     return spellings.label_variants({"category": categories, "segment": shop.customers()})
 
 
 def feed_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What rate limits and server errors cost each pull of the feed in requests, time and pages."""
+    """What rate limits and server errors cost each pull of the feed in requests, time and pages.
+
+    ``waited_seconds`` adds up the time from each page's first request to its first good response;
+    ``lost_pages`` never got one. It shows whether the fetcher should slow down or try more often.
+    """
     return retry_costs(Shop(spark, data_dir).read("order_feed_pages"))
 
 
 def feed_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON types that each field of the sales feed takes, to find those that drift."""
+    """The JSON types that each field of the sales feed takes, to find those that drift.
+
+    There is one row per field and type, with a count and an example. An absent key counts as
+    'null', and a field with several types is ``mixed``.
+    """
     responses = Shop(spark, data_dir).read("order_feed_pages")
     return type_profile(feed.accepted(responses, feed.verdicts(responses)))
 
 
 def feed_page_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each feed pull is complete: pages read, gaps, and records against its total."""
+    """Whether each feed pull is complete: pages read, gaps, and records against its total.
+
+    The load takes whatever pages arrived. A pull is ``complete`` only if it reached its last page,
+    missed none, and gave as many records as it last reported.
+    """
     responses = Shop(spark, data_dir).read("order_feed_pages")
     return page_accounting(responses, feed.verdicts(responses))
 
 
 def feed_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the feed responses that give no rows, and list them with their reasons."""
+    """Quarantine the feed responses that give no rows, and list them with their reasons.
+
+    ``reason`` is 'http_error', 'bad_body', 'repeat' or 'past_end'. A response is ``recovered`` if
+    another one supplied its page, so nothing was lost.
+    """
     shop = Shop(spark, data_dir)
     responses = shop.read("order_feed_pages")
     quarantine = shop.new_warehouse().table("feed_quarantine")

@@ -14,110 +14,185 @@ DEFAULT_TRAINING_DAYS = (dt.date(2025, 1, 1), dt.date(2025, 6, 16))
 
 
 def dashboard_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's rows: each day's sales beside the feed's orders, with a trailing week."""
+    """The dashboard's rows: each day's sales beside the feed's orders, with a trailing week.
+
+    Days that either side has get a row. ``lost_share`` is the share of the feed's orders that were
+    cancelled or refunded.
+    """
     shop = Shop(spark, data_dir)
     return sales.daily_kpis(shop.sales(), order_funnel(shop.orders()))
 
 
 def sales_rollup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales with subtotals, and the distinct counts that daily rows cannot add up to."""
+    """Monthly sales with subtotals, and the distinct counts that daily rows cannot add up to.
+
+    ``grain`` names the level: 'segment', 'category', 'month' or 'total'. Every level is exact and
+    is rounded only once. Undated items are left out.
+    """
     shop = Shop(spark, data_dir)
     return sales.monthly_rollup(shop.items(), shop.products(), shop.customers())
 
 
 def fct_sales_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales fact under the segment that each customer had at the time of sale."""
+    """The daily sales fact under the segment that each customer had at the time of sale.
+
+    Unlike the plain fact, past days don't move when a customer changes segment. Sales before the
+    first version take that one, and undated sales the current one.
+    """
     shop = Shop(spark, data_dir)
     history = SEGMENT_HISTORY.of_loads(shop.read("raw_customers"))
     return sales.sales_by_segment_as_of(shop.items(), shop.products(), history)
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the highest revenue in each month and category."""
+    """The ten products with the highest revenue in each month and category.
+
+    Only items with a time, product, quantity and price compete. Ties go to the lower product id.
+    """
     shop = Shop(spark, data_dir)
     return sales.top_products(shop.items(), shop.products())
 
 
 def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was paid against what the list asked at the time, by month and category."""
+    """What was paid against what the list asked at the time, by month and category.
+
+    Returns, unpriced items and products without a list price are left out. ``paid_share`` below 1
+    is the discount given, and above 1 a surcharge.
+    """
     shop = Shop(spark, data_dir)
     return sales.discounts(shop.items(), PRODUCT_HISTORY.of_loads(shop.read("raw_products")))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where raw item rows are dropped or fall under default labels on their way to the fact."""
+    """Where raw item rows are dropped or fall under default labels on their way to the fact.
+
+    Each raw row is in exactly one bucket. All but 'no_key' and 'superseded' reach the fact, so this
+    answers why the dashboard differs from the source.
+    """
     shop = Shop(spark, data_dir)
     return sales.reconciliation(shop.read("raw_order_items"), shop.products(), shop.customers())
 
 
 def approx_sales_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct products and customers per month and category, estimated from daily sketches."""
+    """Distinct products and customers per month and category, estimated from daily sketches.
+
+    The sketches are stored and can be merged over any period without reading the items again. Their
+    standard error is below 1%.
+    """
     shop = Shop(spark, data_dir)
     sketches = sales.daily_reach_sketches(shop.items(), shop.products())
     return sales.monthly_reach(shop.new_warehouse().publish("daily_reach_sketches", sketches))
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue as it stood after each load, showing how corrections restated it."""
+    """Monthly revenue as it stood after each load, showing how corrections restated it.
+
+    A corrected item leaves its old month from that load on. ``revenue_change`` tells how long a
+    month keeps moving after it has ended.
+    """
     return changes.revenue_restatements(Shop(spark, data_dir).read("raw_order_items"))
 
 
 def late_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, the items that first arrive although their sale day was already reported."""
+    """Per load, the items that first arrive although their sale day was already reported.
+
+    An item is late if it was sold before the previous load's date. The longest delay tells how far
+    back a refresh has to reach.
+    """
     return changes.late_items(Shop(spark, data_dir).read("raw_order_items"))
 
 
 def item_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A feed of item inserts, updates and deletes, derived from consecutive full extracts."""
+    """A feed of item inserts, updates and deletes, derived from consecutive full extracts.
+
+    It lets other systems follow the items without reading whole extracts. A delete carries the old
+    values, and may also mean that the item aged out of the source.
+    """
     return changes.item_changes(Shop(spark, data_dir).read("raw_order_items"))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load, how many orders changed status, such as from pending to paid."""
+    """Per load, how many orders changed status, such as from pending to paid.
+
+    The funnel shows only where orders stand now. Here each is compared with the last load that held
+    it, and a missing status counts as one.
+    """
     return changes.status_transitions(Shop(spark, data_dir).read("raw_orders"))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run, how many customers moved from one segment to another."""
+    """Per run, how many customers moved from one segment to another.
+
+    ``returning_customers`` had the new segment at some earlier time, which tells real moves from
+    flapping values.
+    """
     history = SEGMENT_HISTORY.of_loads(Shop(spark, data_dir).read("raw_customers"))
     return customers.segment_migration(history)
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids grouped into people, by chains of shared tax ids and emails."""
+    """Customer ids grouped into people, by chains of shared tax ids and emails.
+
+    A cluster is named after its lowest customer id. Placeholder values link like any other, so a
+    very large cluster usually reveals one.
+    """
     return customers.identity_clusters(Shop(spark, data_dir).customers())
 
 
 def price_gap_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category price gap over time, each day against the catalogue as known that day."""
+    """The category price gap over time, each day against the catalogue as known that day.
+
+    The mart averages all loads. Here each date has only its own offers, and later loads never
+    change earlier rows.
+    """
     shop = Shop(spark, data_dir)
     return prices.price_gap_by_load(shop.read("raw_products"), shop.offers())
 
 
 def competitor_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Competitor listings whose price or stock changed since they were last scraped."""
+    """Competitor listings whose price or stock changed since they were last scraped.
+
+    A listing is a store and an exact name. Per load it has its lowest price, and is in stock if any
+    of its rows says so.
+    """
     return prices.listing_changes(Shop(spark, data_dir).offers())
 
 
 def competitor_product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraped names matched to catalogue products, so that prices compare product by product."""
+    """Scraped names matched to catalogue products, so that prices compare product by product.
+
+    A match shares at least 70% of the words in either name, whatever their case, accents and order.
+    No such match is missed; ties go to the lower product id.
+    """
     shop = Shop(spark, data_dir)
     return prices.match_offers(shop.offers(), shop.products())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of paid, listed and competitor prices, which outliers distort less than means."""
+    """Quantiles of paid, listed and competitor prices, which outliers distort less than means.
+
+    Per category and price source, the exact count and the 10th, 50th and 90th percentile, each
+    within a thousandth of the group in rank.
+    """
     shop = Shop(spark, data_dir)
     return prices.price_quantiles(shop.items(), shop.products(), shop.offers())
 
 
 def learn_offer_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every scraped name, to recover the offers that the price gap has to drop."""
+    """A category for every scraped name, to recover the offers that the price gap has to drop.
+
+    It is predicted from the name's words alone. Names marked ``held_out`` take no part in training,
+    so their known categories measure the accuracy.
+    """
     return labels.offer_categories(Shop(spark, data_dir).read("raw_competitor_prices"))
 
 
 def learn_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A segment for every buying customer, estimated from purchases for those who lack one."""
+    """A segment for every buying customer, estimated from purchases for those who lack one.
+
+    It is predicted from the quantities bought alone. Customers marked ``held_out`` take no part in
+    training, so their known segments measure the accuracy.
+    """
     shop = Shop(spark, data_dir)
     return labels.customer_segments(shop.customers(), shop.items())
 
@@ -125,6 +200,10 @@ def learn_customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_units(
     spark: SparkSession, data_dir: str, training: tuple[dt.date, dt.date] = DEFAULT_TRAINING_DAYS
 ) -> DataFrame:
-    """Two weeks of forecast units per category after the training days, beside what was sold."""
+    """Two weeks of forecast units per category after the training days, beside what was sold.
+
+    ``naive_units`` repeats the last training week, as the yardstick that a forecast has to beat.
+    Later sales have no influence on the forecast.
+    """
     shop = Shop(spark, data_dir)
     return forecast.forecast_units(shop.items(), shop.products(), *training)

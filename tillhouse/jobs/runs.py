@@ -15,7 +15,11 @@ PRICE_GAP_REFRESH = ("raw_products", "stg_products", "dim_products", "mart_price
 
 
 def daily_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Run the whole day without blocking, and list each table's stored rows and revenue."""
+    """Run the whole day without blocking, and list each table's stored rows and revenue.
+
+    The warehouse starts with the raw tables alone. Failed checks and tests are recorded, but every
+    model is built. ``revenue`` is filled for the sales fact and the order funnel.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(RAW_TABLES)
     run_day(run, shop.read, warehouse, blocking=False)
@@ -23,7 +27,11 @@ def daily_run(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> Dat
 
 
 def daily_run_repeated(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Run the same day twice under different ids, to show that a rerun replaces and never adds."""
+    """Run the same day twice under different ids, to show that a rerun replaces and never adds.
+
+    Per table, the rows after each run. For tables that carry lineage, ``restamped_rows`` counts
+    those that now bear the second run's id.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(RAW_TABLES)
     run_day(run, shop.read, warehouse, blocking=False)
@@ -37,7 +45,11 @@ def daily_run_repeated(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 
 
 def daily_run_resumed(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Stop the day after landing and again before the marts, restart it, and return the fact."""
+    """Stop the day after landing and again before the marts, restart it, and return the fact.
+
+    Each restart knows only the run's date and id and what is stored. The warehouse ends up as after
+    an uninterrupted run, so recovering from an outage needs no cleaning up.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(RAW_TABLES)
     run_day(run, shop.read, warehouse, blocking=False, stop_after="landing")
@@ -52,24 +64,36 @@ def selected_tables_run(
     tables: Collection[str] = PRICE_GAP_REFRESH,
     run: Run = DEFAULT_RUN,
 ) -> DataFrame:
-    """On a built warehouse, redo only ``tables``, and return the stored price gap."""
+    """On a built warehouse, redo only ``tables``, and return the stored price gap.
+
+    By default this takes in a new catalogue and carries it through to the price gap. The sales fact
+    is left as it was, although one of its parents changes.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse(RAW_TABLES)
-    Build(warehouse, warehouse.read, Run(run.date), blocking=False).run_all()
+    Build(warehouse, Run(run.date), blocking=False).run_all()
     run_day(run, shop.read, warehouse, tables=tables, blocking=False)
     return warehouse.read("mart_price_gap")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Build and test all models with blocking, and report which passed, failed or were skipped."""
+    """Build and test all models with blocking, and report which passed, failed or were skipped.
+
+    A model with a failed error test is written, but nothing downstream of it is. Skipped models
+    have no ``row_count`` or ``failing_tests``.
+    """
     shop = Shop(spark, data_dir)
-    build = Build(shop.new_warehouse(), shop.read, run)
+    build = Build(shop.new_warehouse(), run, raw=shop.read)
     return build.report(build.run_all())
 
 
 def model_test_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Build all models whatever fails, and return the stored outcome of every test."""
+    """Build all models whatever fails, and return the stored outcome of every test.
+
+    ``failures`` counts offending values for the tests of uniqueness and accepted values, and
+    offending rows for the others. ``status`` is 'pass' or the test's severity.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
-    Build(warehouse, shop.read, run, blocking=False).run_all()
+    Build(warehouse, run, blocking=False, raw=shop.read).run_all()
     return warehouse.read("model_tests").drop("ingestion_date", "run_id")

@@ -23,13 +23,21 @@ def _replayed(
 
 
 def stream_order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged items, kept current from a stream of raw item files."""
+    """The staged items, kept current from a stream of raw item files.
+
+    Rows may arrive in any order or twice: one replaces the stored row only if it outranks it, so
+    the result equals the daily job's.
+    """
     warehouse = _replayed(spark, data_dir, tables.items_stream, "raw_order_items")
     return read_items(warehouse.table("live_order_items"))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily sales fact, kept current from raw items; a correction replaces what it corrects."""
+    """The daily sales fact, kept current from raw items; a correction replaces what it corrects.
+
+    The dimensions are built first and stay fixed. After each batch the days that it touched are
+    recomputed, however far back they lie.
+    """
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
     dimensions = {
@@ -43,28 +51,48 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order funnel, kept current from raw orders as each moves between statuses."""
+    """The order funnel, kept current from raw orders as each moves between statuses.
+
+    A newer version takes the order out of its earlier day and status, and groups left empty
+    disappear.
+    """
     return _replayed(spark, data_dir, tables.funnel_stream, "raw_orders").read("live_order_funnel")
 
 
 def stream_orders_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing customer and product keys, watched while order loads arrive."""
+    """The share of missing customer and product keys, watched while order loads arrive.
+
+    It gives the daily check's verdict per load before the load is complete. A failure is a warning
+    and never stops the stream.
+    """
     return _replayed(spark, data_dir, tables.null_rate_stream, "raw_orders").read("live_null_rate")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type-2 customer history, maintained from a stream of whole extracts."""
+    """The type-2 customer history, maintained from a stream of whole extracts.
+
+    Loads have to arrive in date order. Each acts as its own run, so versions that open and close
+    within one batch are kept.
+    """
     warehouse = _replayed(spark, data_dir, tables.history_stream, "raw_customers")
     return CUSTOMER_HISTORY.read(warehouse.table(CUSTOMER_HISTORY.name))
 
 
 def stream_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest typed version of each order, straight from a stream of fetched feed pages."""
+    """The latest typed version of each order, straight from a stream of fetched feed pages.
+
+    Pages are judged as in the daily load even when a pull spans batches, and unusable responses are
+    quarantined.
+    """
     warehouse = _replayed(spark, data_dir, fetches.feed_stream, "order_feed_pages", "response_id")
     return warehouse.read("live_feed_orders").select(*ORDERS.columns)
 
 
 def stream_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yield and mean price per site in ten-minute windows, from pages as they are fetched."""
+    """Yield and mean price per site in ten-minute windows, from pages as they are fetched.
+
+    Offers are stored and unreadable pages quarantined on the way, so a broken site shows within
+    minutes instead of the next morning.
+    """
     warehouse = _replayed(spark, data_dir, fetches.pages_stream, "price_pages", "fetched_at")
     return window_monitor(warehouse.read("live_page_tallies"))

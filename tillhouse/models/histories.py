@@ -44,6 +44,7 @@ class History:
         raw: DataFrame,
         run_time: dt.time = RUN_TIME_UTC,
         reload_from: dt.date | None = None,
+        **notes: object,
     ) -> None:
         """Bring the stored history up to date with the loads after the last one applied.
 
@@ -57,7 +58,8 @@ class History:
         last_load = pending.agg(F.expr("string(max(ingestion_date))")).first()[0]
         if last_load or not table.exists():
             sightings = self._sightings(pending, run_time)
-            extend_history(table, sightings, self.entity.key, self.tracked, last_load=last_load)
+            notes["last_load"] = last_load
+            extend_history(table, sightings, self.entity.key, self.tracked, **notes)
 
     def apply_snapshot(self, table: Table, staged: DataFrame, run_at: dt.datetime) -> None:
         """Apply one staged extract to the stored history as a run at ``run_at`` UTC."""

@@ -1,4 +1,4 @@
-"""The staged order items: the one table too large to rebuild every day."""
+"""The staged order items: the one table too large to rewrite every day."""
 
 import datetime as dt
 
@@ -30,14 +30,16 @@ def high_water_mark(table: Table) -> dt.date:
     return dt.date.fromisoformat(mark) if mark else MARK_OF_EMPTY_TABLE
 
 
-def rebuild_items(table: Table, raw: DataFrame) -> None:
+def rebuild_items(table: Table, raw: DataFrame, **notes: object) -> None:
     """Replace the table with the items of all raw loads."""
     # The write goes over the rows twice: once to choose its ranges, and once to fill them.
     with cached(with_item_day(staged_items(raw))) as items:
-        table.overwrite(items, mark=_raised_mark(MARK_OF_EMPTY_TABLE))
+        table.overwrite(items, mark=_raised_mark(MARK_OF_EMPTY_TABLE), **notes)
 
 
-def merge_new_items(table: Table, raw: DataFrame, reload_from: dt.date | None = None) -> None:
+def merge_new_items(
+    table: Table, raw: DataFrame, reload_from: dt.date | None = None, **notes: object
+) -> None:
     """Merge the raw loads after the table's high-water mark; the first run takes all of them.
 
     The mark reaches the scan as a literal, so earlier loads are not read. It would also hide a
@@ -45,7 +47,7 @@ def merge_new_items(table: Table, raw: DataFrame, reload_from: dt.date | None =
     date on, merging only the items that differ from the stored ones.
     """
     if not table.exists():
-        rebuild_items(table, raw)
+        rebuild_items(table, raw, **notes)
         return
     mark = high_water_mark(table)
     if reload_from is None or reload_from > mark:
@@ -55,7 +57,7 @@ def merge_new_items(table: Table, raw: DataFrame, reload_from: dt.date | None =
         reloaded, stored = staged_items(raw.where(is_reloaded)), table.read().where(is_reloaded)
         same = [reloaded[name].eqNullSafe(stored[name]) for name in ITEM_COLUMNS]
         incoming = reloaded.join(stored, same, "left_anti")
-    upsert(table, with_item_day(incoming), "item_id", mark=_raised_mark(mark))
+    upsert(table, with_item_day(incoming), "item_id", mark=_raised_mark(mark), **notes)
 
 
 def read_items(table: Table) -> DataFrame:

@@ -31,13 +31,14 @@ def predict_labels(
         return subjects.withColumn("prediction", F.lit(None).cast("string"))
 
     evidence = _evidence(features.join(examples, key), smoothing)
+    # Unknown features stay, under a null label that ranks last.
     scores = (
-        lookup(features, evidence, "feature", "inner")
+        lookup(features, evidence, "feature")
         .groupBy(key, "label")
         .agg(F.expr("sum(weight * evidence) AS likelihood"))
     )
     posterior = F.expr(f"likelihood + bigint(ln(examples) * {_UNITS})")
-    order = [F.desc(posterior), F.asc("label")]
+    order = [F.desc_nulls_last(posterior), F.asc("label")]
     best = best_rows(lookup(scores, priors, "label"), [key], order)
     predictions = best.selectExpr(key, "label AS prediction")
     return subjects.join(predictions, key, "left").fillna({"prediction": commonest.label})

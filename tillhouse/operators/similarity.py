@@ -6,7 +6,9 @@ subset, only the smallest can be the best match through it, so the catalogue is
 entry per subset and then looked up.
 
 Long sets have too many subsets. They go through prefix filtering (Chaudhuri et al., 2006): with
-tokens ordered from rare to common, two similar sets share one of their first few.
+tokens ordered from rare to common, two similar sets share one of their first few. A rare token
+leads to a handful of entries. Through common tokens alone, only the smallest of the entries that
+have the same ones can win, so a large family of near copies counts as one candidate.
 """
 
 import math
@@ -19,7 +21,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import best_rows
 from tillhouse.session import materialize
 
+# Both only decide by which way a match is found, never whether it is.
 LONGEST_SHORT_SET = 9
+MOST_HOLDERS_OF_RARE_TOKEN = 16
 
 
 def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: Fraction) -> DataFrame:
@@ -43,7 +47,8 @@ def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: Fraction)
 def _short_overlaps(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
     holders = _large_subsets(entries, threshold).drop("shared")
     smallest = best_rows(holders, ["subset"], [F.asc("match_size"), F.asc("match_id")])
-    found = lookup(_large_subsets(queries, threshold), smallest, "subset", "inner")
+    # Spark takes the subsets to be no larger than their sets, and would broadcast too many.
+    found = lookup(_large_subsets(queries, threshold), smallest.hint("merge"), "subset", "inner")
     return found.select("query_id", "query_size", "match_id", "match_size", "shared")
 
 
@@ -70,40 +75,57 @@ def _long_overlaps(queries: DataFrame, entries: DataFrame, threshold: Fraction)
     """The true overlaps of candidate pairs in which at least one set is long."""
     near_long = f"size(tokens) >= {math.ceil(threshold * (LONGEST_SHORT_SET + 1))}"
     queries, entries = queries.where(near_long), entries.where(near_long)
-    frequencies = entries.selectExpr("explode(tokens) AS token").groupBy("token").count()
+    pairs = long_candidates(queries, entries, threshold)
+    pairs = lookup(pairs, queries.withColumnRenamed("tokens", "query_tokens"), "query_id", "inner")
+    return lookup(pairs, entries, "match_id", "inner").selectExpr(
+        "query_id",
+        "query_size",
+        "match_id",
+        "match_size",
+        "size(array_intersect(query_tokens, tokens)) AS shared",
+    )
+
+
+def long_candidates(queries: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of ids, with a long set on either side, that include every such best match."""
+    holders = entries.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    asked = _by_rarity(queries, "query_id", holders)
+    listed = _by_rarity(entries, "match_id", holders)
+
+    common = f"filter(tokens, token -> token.holders > {MOST_HOLDERS_OF_RARE_TOKEN}).token"
+    families = listed.selectExpr("*", f"array_join({common}, ' ') AS family")
+    smallest = best_rows(families, ["family"], [F.size("tokens"), F.asc("match_id")])
+    is_rare = F.col("holders") <= MOST_HOLDERS_OF_RARE_TOKEN
+    offered = (
+        _prefixes(listed, "match", threshold)
+        .where(is_rare)
+        .union(_prefixes(smallest, "match", threshold).where(~is_rare))
+        .selectExpr("* EXCEPT (holders)", f"match_size > {LONGEST_SHORT_SET} AS is_long")
+    )
 
     # A short query seeks long entries only; a long one seeks both kinds.
     kinds = f"if(query_size > {LONGEST_SHORT_SET}, array(true, false), array(true))"
-    seeking = _prefixes(queries, "query_id", "query_size", frequencies, threshold).selectExpr(
-        "*", f"explode({kinds}) AS is_long"
-    )
-    offered = _prefixes(entries, "match_id", "match_size", frequencies, threshold).selectExpr(
-        "*", f"match_size > {LONGEST_SHORT_SET} AS is_long"
-    )
+    seeking = _prefixes(asked, "query", threshold).selectExpr("*", f"explode({kinds}) AS is_long")
     sizes_fit = (
         f"least(query_size, match_size) * {threshold.denominator}"
         f" >= greatest(query_size, match_size) * {threshold.numerator}"
     )
     candidates = lookup(seeking, offered, ["token", "is_long"], "inner").where(sizes_fit)
-    pairs = candidates.select("query_id", "match_id").distinct()
-    pairs = lookup(pairs, queries.withColumnRenamed("tokens", "query_tokens"), "query_id", "inner")
-    return lookup(pairs, entries, "match_id", "inner").selectExpr(
-        "query_id",
-        "query_size",
-        "match_id",
-        "match_size",
-        "size(array_intersect(query_tokens, tokens)) AS shared",
+    return candidates.select("query_id", "match_id").distinct()
+
+
+def _by_rarity(sets: DataFrame, key: str, holders: DataFrame) -> DataFrame:
+    """Each set's ``tokens`` with the number of entries that hold them, the rarest first."""
+    tokens = lookup(sets.select(key, F.explode("tokens").alias("token")), holders, "token")
+    return tokens.groupBy(key).agg(
+        F.expr("sort_array(collect_list(struct(nvl(count, 0) AS holders, token))) AS tokens")
     )
 
 
-def _prefixes(
-    sets: DataFrame, key: str, size: str, frequencies: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Each set's rarest tokens: so many that a match cannot lack them all."""
-    tokens = lookup(sets.selectExpr(key, size, "explode(tokens) AS token"), frequencies, "token")
-    by_rarity = tokens.groupBy(key, size).agg(
-        F.expr("sort_array(collect_list(struct(nvl(count, 0), token))).token AS tokens")
+def _prefixes(by_rarity: DataFrame, side: str, threshold: Fraction) -> DataFrame:
+    """One row for each of a set's rarest tokens: so many that a match cannot lack them all."""
+    spare = 1 - threshold
+    length = f"int(size(tokens) * {spare.numerator} DIV {spare.denominator}) + 1"
+    return by_rarity.selectExpr(
+        f"{side}_id", f"size(tokens) AS {side}_size", f"inline(slice(tokens, 1, {length}))"
     )
-    spare = threshold.denominator - threshold.numerator
-    length = f"int({size} * {spare} DIV {threshold.denominator}) + 1"
-    return by_rarity.selectExpr(key, size, f"explode(slice(tokens, 1, {length})) AS token")

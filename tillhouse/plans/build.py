@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models import marts
 from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
-from tillhouse.models.items import merge_new_items, rebuild_items
-from tillhouse.models.staging import CUSTOMERS, ORDERS, PRODUCTS, staged_offers
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.restage import RESTAGED, Loads
 from tillhouse.plans.status import SKIPPED, UNSOUND, status_after
 from tillhouse.quality.model_tests import RESULT_SCHEMA, Outcome, run_tests, tests_of
 from tillhouse.session import small_table
@@ -38,10 +37,7 @@ MODELS = tuple(PARENTS)
 
 # The models that are computed afresh from their parents, in the order given above.
 REBUILT = {
-    "stg_customers": CUSTOMERS.staged,
-    "stg_products": PRODUCTS.staged,
-    "stg_orders": ORDERS.staged,
-    "stg_competitor_prices": staged_offers,
+    "dim_customers": current_customers,
     "dim_products": lambda products: products,
     "fct_daily_sales": marts.daily_sales,
     "mart_order_status_daily": marts.order_funnel,
@@ -69,27 +65,28 @@ class ModelResult:
 
 @dataclass(frozen=True)
 class Build:
-    """One run's build of models from the tables of ``raw``.
+    """One run's build of the models.
 
     With ``blocking``, a failed error test or load check skips everything downstream of it, while
-    other branches go on. With ``full_refresh``, the staged items are rebuilt instead of merged.
+    other branches go on. With ``full_refresh``, staging starts over from all loads. ``raw`` gives
+    the raw tables if they lie outside the warehouse.
     """
 
     warehouse: Warehouse
-    raw: Reader
     run: Run
     blocking: bool = True
     full_refresh: bool = False
+    raw: Reader | None = None
 
     def run_all(
-        self, models: Collection[str] = MODELS, loads: Mapping[str, Future] | None = None
+        self, models: Collection[str] = MODELS, ingests: Mapping[str, Future] | None = None
     ) -> dict[str, ModelResult]:
         """Build and test ``models``, each as soon as its parents are done, and store the outcomes.
 
-        ``loads`` are the ingests still under way. Any other parent is read as it is stored.
+        ``ingests`` are the raw loads still under way. Any other parent is read as it is stored.
         """
         selected = [model for model in MODELS if model in models]
-        steps = dict(loads or {})
+        steps = dict(ingests or {})
         with side_by_side(self.warehouse.spark) as start:
             for model in selected:
                 steps[model] = start(self._redo, model, dict(steps))
@@ -129,21 +126,20 @@ class Build:
 
     def _write(self, model: str) -> None:
         table = self.warehouse.table(model)
-        if model == "stg_order_items" and self.full_refresh:
-            rebuild_items(table, self.raw("raw_order_items"))
-        elif model == "stg_order_items":
-            merge_new_items(table, self.raw("raw_order_items"), reload_from=self.run.date)
-        elif model == "customer_history":
-            loads = self.raw("raw_customers")
-            CUSTOMER_HISTORY.apply_loads(table, loads, reload_from=self.run.date)
-        elif model == "dim_customers":
-            history = self.warehouse.table("customer_history")
-            table.overwrite(current_customers(CUSTOMER_HISTORY.read(history, open_only=True)))
-        else:
+        if model in REBUILT:
             table.overwrite(REBUILT[model](*map(self._read, PARENTS[model])))
+            return
+        raw_table, restage = RESTAGED[model]
+        if self.raw:
+            restage(table, Loads(self.raw(raw_table)))
+        else:
+            seen_version = 0 if self.full_refresh else table.notes().get("raw_version", 0)
+            restage(table, Loads.since(self.warehouse.table(raw_table), seen_version))
 
-    def _read(self, name: str) -> DataFrame:
-        return self.warehouse.read(name) if name in MODELS else self.raw(name)
+    def _read(self, parent: str) -> DataFrame:
+        if parent == CUSTOMER_HISTORY.name:
+            return CUSTOMER_HISTORY.read(self.warehouse.table(parent), open_only=True)
+        return self.warehouse.read(parent)
 
     def _test(self, model: str) -> list[Outcome]:
         """Run a model's tests, but for those that refer to a table that has never been built."""

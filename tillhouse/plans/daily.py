@@ -47,7 +47,7 @@ def run_day(
     if "loading" not in stages:
         concurrently(warehouse.spark, ingest.land, raw_tables)
         return {}
-    build = Build(warehouse, warehouse.read, run, blocking, full_refresh)
+    build = Build(warehouse, run, blocking, full_refresh)
     with side_by_side(warehouse.spark) as start:
         loads = {table: start(ingest.run_one, table) for table in raw_tables}
         if loads:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import cleaned, trimmed
 from tillhouse.models.staging import Entity
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import latest_rows
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.session import materialize
@@ -71,30 +72,45 @@ def duplicate_keys(entity: Entity, raw: DataFrame) -> DataFrame:
 
 
 def dedup_audit(entity: Entity, raw: DataFrame) -> DataFrame:
-    """Per load, the rows without a key, kept and superseded, and the keys won by the tie-break."""
-    leading = ["ingestion_date", *entity.recency]
-    rest = F.struct(*entity.tie_break)
+    """Per load, the rows without a key, kept and superseded, and the keys won by the tie-break.
+
+    All but the last count follow from keys and dates alone. Whole rows are compared only for the
+    keys that their winning load holds more than once.
+    """
+    key, in_load = entity.key, [entity.key, "ingestion_date"]
+    latest = F.max("ingestion_date").over(Window.partitionBy(key))
+    tallies = (
+        raw.groupBy(*in_load)
+        .count()
+        .withColumn("kept", F.isnotnull(key) & (F.col("ingestion_date") == latest))
+        .groupBy("ingestion_date", F.expr(f"if(kept AND count > 1, {key}, NULL) AS repeated_key"))
+        .agg(
+            F.expr("sum(count) AS received"),
+            F.expr(f"sum(if({key} IS NULL, count, 0)) AS keyless"),
+            F.expr("count_if(kept) AS kept"),
+        )
+    )
+    tallies = materialize(tallies, "key-tallies")
+
+    repeated = tallies.selectExpr("ingestion_date", f"repeated_key AS {key}")
+    leading, rest = ["ingestion_date", *entity.recency], F.struct(*entity.tie_break)
     ties = (
-        raw.where(f"{entity.key} IS NOT NULL")
-        .groupBy(entity.key, *leading)
+        raw.join(repeated, in_load, "left_semi")
+        .groupBy(key, *leading)
         .agg((F.min(rest) != F.max(rest)).alias("contested"))
     )
-    kept = (
-        latest_rows(ties, [entity.key], leading)
+    winners = latest_rows(ties, [key], leading).select("ingestion_date", "contested")
+    return (
+        union_all([tallies, winners])
         .groupBy("ingestion_date")
-        .agg(F.expr("count(*) AS kept"), F.expr("count_if(contested) AS contested"))
-    )
-    loads = raw.groupBy("ingestion_date").agg(
-        F.expr("count(*) AS row_count"), F.expr(f"count_if({entity.key} IS NULL) AS null_key_rows")
-    )
-    return loads.join(kept, "ingestion_date", "left").selectExpr(
-        f"'{entity.raw_table}' AS table_name",
-        "ingestion_date",
-        "row_count",
-        "null_key_rows",
-        "nvl(kept, 0) AS kept_rows",
-        "row_count - null_key_rows - nvl(kept, 0) AS superseded_rows",
-        "nvl(contested, 0) AS contested_keys",
+        .agg(
+            F.expr("sum(received) AS row_count"),
+            F.expr("sum(keyless) AS null_key_rows"),
+            F.expr("sum(kept) AS kept_rows"),
+            F.expr("sum(received - keyless - kept) AS superseded_rows"),
+            F.expr("count_if(contested) AS contested_keys"),
+        )
+        .selectExpr(f"'{entity.raw_table}' AS table_name", "*")
     )
 
 

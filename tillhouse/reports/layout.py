@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 def stored_days(stored_items: DataFrame) -> DataFrame:
     """Per stored day, its items, its customers and their range, and its data files."""
-    rows = stored_items.select("item_day", "customer_id", F.input_file_name().alias("file"))
-    return rows.groupBy("item_day").agg(
+    days = stored_items.groupBy("item_day").agg(
         F.expr("count(*) AS item_count"),
         F.expr("count(DISTINCT customer_id) AS customers"),
         F.expr("min(customer_id) AS min_customer_id"),
         F.expr("max(customer_id) AS max_customer_id"),
-        F.expr("count(DISTINCT file) AS file_count"),
     )
+    # A second distinct count would triple the rows above; this scan reads no column at all.
+    files = stored_items.select(F.col("item_day").alias("day"), F.input_file_name()).distinct()
+    file_counts = files.groupBy("day").agg(F.expr("count(*) AS file_count"))
+    return days.join(file_counts, F.expr("item_day <=> day")).drop("day")

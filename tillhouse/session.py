@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Spark's default, which is only ever raised: a cluster may still be adding executors.
+MIN_SHUFFLE_PARTITIONS = 200
+
 # Settings that can only be given when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -28,7 +31,9 @@ STARTUP_SETTINGS = {
 
 # Tuning for any session that the library is handed, unless it has a value of its own.
 TUNING = {
-    # Split a hot join key even where that costs a later shuffle.
+    # Split a hot join key early, and even where that costs a later shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached steps merge their small partitions as all others do.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -50,8 +55,11 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Switch the session to UTC, and fill in tuning that the cluster has left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
-    for key, value in (TUNING | listing_tasks).items():
+    by_cluster_size = {
+        "spark.sql.shuffle.partitions": max(MIN_SHUFFLE_PARTITIONS, 4 * cores(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+    }
+    for key, value in (TUNING | by_cluster_size).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

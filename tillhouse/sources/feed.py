@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDER, ddl
-from tillhouse.session import cached, materialize, spread
+from tillhouse.session import materialize, spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "array<struct<has_next: variant, total_records: variant, end_of_body: boolean>>"
@@ -75,8 +75,8 @@ def judge(envelopes: DataFrame) -> DataFrame:
 
 def verdicts(responses: DataFrame) -> DataFrame:
     """``judge`` applied to saved responses, as a narrow table that is cheap to read again."""
-    with cached(envelopes(responses)) as parsed:
-        return materialize(judge(parsed), "verdicts")
+    parsed_once = materialize(envelopes(responses), "envelopes")
+    return materialize(judge(parsed_once), "verdicts")
 
 
 def accepted(responses: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _scalar_text(field: str) -> Column:
     return F.expr(
         f"""
         CASE WHEN startswith({field}, '|') THEN substr({field}, 2)
-             WHEN endswith({field}, '|') THEN rtrim('|', {field})
+             WHEN endswith({field}, '|') THEN trim(TRAILING '|' FROM {field})
         END
         """
     )

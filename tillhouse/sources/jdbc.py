@@ -1,4 +1,4 @@
-"""Parallel extraction from a transactional database that has a JDBC driver."""
+"""Parallel extraction from a transactional database over JDBC."""
 
 from collections.abc import Mapping
 

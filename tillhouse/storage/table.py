@@ -116,9 +116,9 @@ class Table:
         """What the writes so far have noted."""
         return dict(self.commit().notes)
 
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows."""
-        return set(map(_partition_of, self.commit().folders))
+    def partitions(self, version: int | None = None) -> set[str]:
+        """The partitions that hold rows, now or in a given version."""
+        return set(map(_partition_of, self.commit(version).folders))
 
     def changed_partitions(self, since_version: int) -> set[str]:
         """The partitions that gained or lost files after that version."""

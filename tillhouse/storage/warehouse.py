@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
@@ -99,9 +100,9 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def create_views(self) -> None:
-        """Let ``spark.sql`` see every table, as it is now, under its name."""
-        for name in self.names():
+    def create_views(self, names: Iterable[str]) -> None:
+        """Let ``spark.sql`` see these tables, as they are now, under their names."""
+        for name in names:
             self.read(name).createOrReplaceTempView(name)
 
     def landing(self, name: str, date: dt.date, run_id: str) -> Table:
