@@ -232,6 +232,13 @@ def test_only_selected_tables_are_written(shop, finished):
     assert {n for n in TABLES if finished.table(n).version() != before[n]} == set(selection)
 
 
+def test_a_run_done_in_parts_keeps_the_records_of_each(shop, warehouse):
+    for raw, model in [("raw_products", "stg_products"), ("raw_customers", "stg_customers")] * 2:
+        run_day(DEFAULT_RUN, shop.read, warehouse, tables=[raw, model])
+    recorded = ("load_metrics", "load_checks", "model_tests")
+    assert [warehouse.read(name).count() for name in recorded] == [2, 2, 6]
+
+
 def test_unknown_tables_are_refused_before_anything_is_written(shop, warehouse, tmp_path):
     with pytest.raises(ValueError, match="no_such_table"):
         run_day(DEFAULT_RUN, shop.read, warehouse, tables=["raw_products", "no_such_table"])

@@ -14,7 +14,6 @@ from tillhouse.models.histories import CUSTOMER_HISTORY
 from tillhouse.models.items import read_items
 from tillhouse.storage.files import Folder
 from tillhouse.streaming import fetches, tables
-from tillhouse.streaming.inbox import drain, follow
 
 
 @pytest.fixture
@@ -23,11 +22,11 @@ def deliver(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def deliver(stream, table, rows):
+    def deliver(stream, rows):
         if rows:
             number = len(list(inbox.iterdir()))
-            pq.write_table(arrow_table(table, rows), inbox / f"{number}.parquet")
-        drain(stream, warehouse, str(inbox), table)
+            pq.write_table(arrow_table(stream.table, rows), inbox / f"{number}.parquet")
+        stream.drain(warehouse, str(inbox))
 
     return deliver
 
@@ -66,11 +65,11 @@ def test_sales_survive_shuffled_rows_and_a_crash_between_items_and_fact(
     warehouse.publish("dim_products", shop.products())
     warehouse.publish("dim_customers", shop.customers())
     first, second = shuffled_halves(odd_dir, "raw_order_items")
-    deliver(tables.sales_stream, "raw_order_items", first)
+    deliver(tables.SALES_STREAM, first)
     crash_once("live_daily_sales")
     with pytest.raises(StreamingQueryException):
-        deliver(tables.sales_stream, "raw_order_items", second)
-    deliver(tables.sales_stream, "raw_order_items", [])
+        deliver(tables.SALES_STREAM, second)
+    deliver(tables.SALES_STREAM, [])
     duck, items = Duck(odd_dir), warehouse.table("live_order_items")
     assert_same_rows(read_items(items), duck.stated("stg_order_items"))
     assert_same_rows(warehouse.read("live_daily_sales"), duck.stated("fct_daily_sales"))
@@ -78,18 +77,18 @@ def test_sales_survive_shuffled_rows_and_a_crash_between_items_and_fact(
 
 def test_funnel_survives_shuffled_rows(odd_dir, warehouse, deliver):
     for rows in shuffled_halves(odd_dir, "raw_orders"):
-        deliver(tables.funnel_stream, "raw_orders", rows)
+        deliver(tables.FUNNEL_STREAM, rows)
     expected = Duck(odd_dir).stated("mart_order_status_daily")
     assert_same_rows(warehouse.read("live_order_funnel"), expected)
 
 
 def test_null_rate_counts_a_retried_batch_once(odd_dir, warehouse, deliver, crash_once):
     rows = read_rows(odd_dir, "raw_orders")
-    deliver(tables.null_rate_stream, "raw_orders", rows[::2])
+    deliver(tables.NULL_RATE_STREAM, rows[::2])
     crash_once("live_null_rate")
     with pytest.raises(StreamingQueryException):
-        deliver(tables.null_rate_stream, "raw_orders", rows[1::2])
-    deliver(tables.null_rate_stream, "raw_orders", [])
+        deliver(tables.NULL_RATE_STREAM, rows[1::2])
+    deliver(tables.NULL_RATE_STREAM, [])
     expected = Duck(odd_dir).stated("stream_orders_null_rate")
     assert_same_rows(warehouse.read("live_null_rate"), expected)
 
@@ -98,9 +97,9 @@ def test_a_running_stream_picks_up_where_a_drained_one_stopped(
     odd_dir, warehouse, deliver, tmp_path
 ):
     rows, inbox = read_rows(odd_dir, "raw_orders"), tmp_path / "inbox"
-    deliver(tables.null_rate_stream, "raw_orders", rows[::2])
+    deliver(tables.NULL_RATE_STREAM, rows[::2])
     pq.write_table(arrow_table("raw_orders", rows[1::2]), inbox / "rest.parquet")
-    running = follow(tables.null_rate_stream, warehouse, str(inbox), "raw_orders", every_seconds=1)
+    running = tables.NULL_RATE_STREAM.follow(warehouse, str(inbox), every_seconds=1)
     running.processAllAvailable()
     running.stop()
     expected = Duck(odd_dir).stated("stream_orders_null_rate")
@@ -109,7 +108,7 @@ def test_a_running_stream_picks_up_where_a_drained_one_stopped(
 
 def test_history_ignores_loads_that_are_delivered_again(odd_dir, warehouse, deliver):
     for _ in range(2):
-        deliver(tables.history_stream, "raw_customers", read_rows(odd_dir, "raw_customers"))
+        deliver(tables.HISTORY_STREAM, read_rows(odd_dir, "raw_customers"))
     history = CUSTOMER_HISTORY.read(warehouse.table("customer_history"))
     assert_same_rows(history, Duck(odd_dir).stated("customer_history"))
 
@@ -118,8 +117,8 @@ def test_pages_of_a_retried_batch_count_once(odd_dir, warehouse, deliver, crash_
     pages = read_rows(odd_dir, "price_pages")
     crash_once("live_offers")
     with pytest.raises(StreamingQueryException):
-        deliver(fetches.pages_stream, "price_pages", pages)
-    deliver(fetches.pages_stream, "price_pages", [])
+        deliver(fetches.PAGES_STREAM, pages)
+    deliver(fetches.PAGES_STREAM, [])
     tallies = rows_of(warehouse.read("live_page_tallies"))
     assert sum(row["page_count"] for row in tallies) == len(pages)
     assert sum(row["offers"] for row in tallies) == warehouse.read("live_offers").count()
@@ -133,12 +132,12 @@ def test_a_late_last_page_withdraws_the_pages_after_it(warehouse, deliver, crash
         response(2, 3, True, (10, "2025-06-09"), (30, "2025-06-09")),
     ]
     late = [response(3, 2, False, (20, "2025-06-02"))]
-    deliver(fetches.feed_stream, "order_feed_pages", early)
+    deliver(fetches.FEED_STREAM, early)
     assert warehouse.read("live_feed_orders").count() == 2
     crash_once("live_feed_orders")
     with pytest.raises(StreamingQueryException):
-        deliver(fetches.feed_stream, "order_feed_pages", late)
-    deliver(fetches.feed_stream, "order_feed_pages", [])
+        deliver(fetches.FEED_STREAM, late)
+    deliver(fetches.FEED_STREAM, [])
     orders = rows_of(warehouse.read("live_feed_orders"))
     quarantined = rows_of(warehouse.read("live_feed_quarantine"))
     assert {order["order_id"]: order["updated_at"].day for order in orders} == {10: 1, 20: 2}

@@ -23,17 +23,18 @@ from tillhouse.sources.sqlite import sqlite_snapshot
 from tillhouse.steps import concurrently
 from tillhouse.storage.warehouse import Run, Warehouse
 from tillhouse.streaming import fetches, tables
-from tillhouse.streaming.inbox import drain, follow
 
-# Each stream and the table whose rows arrive in its inbox.
 STREAMS = {
-    "items": (tables.items_stream, "raw_order_items"),
-    "sales": (tables.sales_stream, "raw_order_items"),
-    "funnel": (tables.funnel_stream, "raw_orders"),
-    "null-rate": (tables.null_rate_stream, "raw_orders"),
-    "history": (tables.history_stream, "raw_customers"),
-    "feed": (fetches.feed_stream, "order_feed_pages"),
-    "pages": (fetches.pages_stream, "price_pages"),
+    stream.name: stream
+    for stream in (
+        tables.ITEMS_STREAM,
+        tables.SALES_STREAM,
+        tables.FUNNEL_STREAM,
+        tables.NULL_RATE_STREAM,
+        tables.HISTORY_STREAM,
+        fetches.FEED_STREAM,
+        fetches.PAGES_STREAM,
+    )
 }
 
 
@@ -119,12 +120,11 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    stream, table = STREAMS[arguments.name]
-    warehouse = Warehouse(spark, arguments.warehouse)
+    stream, warehouse = STREAMS[arguments.name], Warehouse(spark, arguments.warehouse)
     if arguments.every:
-        follow(stream, warehouse, arguments.inbox, table, arguments.every).awaitTermination()
+        stream.follow(warehouse, arguments.inbox, arguments.every).awaitTermination()
     else:
-        drain(stream, warehouse, arguments.inbox, table)
+        stream.drain(warehouse, arguments.inbox)
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:

@@ -10,15 +10,13 @@ from tillhouse.reports.sites import window_monitor
 from tillhouse.steps import concurrently
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import fetches, tables
-from tillhouse.streaming.inbox import Stream, replay
+from tillhouse.streaming.stream import Stream
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, stream: Stream, table: str, order: str = "ingestion_date"
-) -> Warehouse:
+def _replayed(spark: SparkSession, data_dir: str, stream: Stream) -> Warehouse:
     shop = Shop(spark, data_dir)
     warehouse = shop.new_warehouse()
-    replay(stream, warehouse, table, shop.read(table), order)
+    stream.replay(warehouse, shop.read(stream.table))
     return warehouse
 
 
@@ -28,7 +26,7 @@ def stream_order_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows may arrive in any order or twice: one replaces the stored row only if it outranks it, so
     the result equals the daily job's.
     """
-    warehouse = _replayed(spark, data_dir, tables.items_stream, "raw_order_items")
+    warehouse = _replayed(spark, data_dir, tables.ITEMS_STREAM)
     return read_items(warehouse.table("live_order_items"))
 
 
@@ -45,8 +43,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_customers": current_customers(CUSTOMER_HISTORY.of_loads(shop.read("raw_customers"))),
     }
     concurrently(spark, lambda name: warehouse.table(name).overwrite(dimensions[name]), dimensions)
-    raw_items = shop.read("raw_order_items")
-    replay(tables.sales_stream, warehouse, "raw_order_items", raw_items, "ingestion_date")
+    tables.SALES_STREAM.replay(warehouse, shop.read("raw_order_items"))
     return warehouse.read("live_daily_sales")
 
 
@@ -56,7 +53,7 @@ def stream_order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     A newer version takes the order out of its earlier day and status, and groups left empty
     disappear.
     """
-    return _replayed(spark, data_dir, tables.funnel_stream, "raw_orders").read("live_order_funnel")
+    return _replayed(spark, data_dir, tables.FUNNEL_STREAM).read("live_order_funnel")
 
 
 def stream_orders_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +62,7 @@ def stream_orders_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     It gives the daily check's verdict per load before the load is complete. A failure is a warning
     and never stops the stream.
     """
-    return _replayed(spark, data_dir, tables.null_rate_stream, "raw_orders").read("live_null_rate")
+    return _replayed(spark, data_dir, tables.NULL_RATE_STREAM).read("live_null_rate")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +71,7 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Loads have to arrive in date order. Each acts as its own run, so versions that open and close
     within one batch are kept.
     """
-    warehouse = _replayed(spark, data_dir, tables.history_stream, "raw_customers")
+    warehouse = _replayed(spark, data_dir, tables.HISTORY_STREAM)
     return CUSTOMER_HISTORY.read(warehouse.table(CUSTOMER_HISTORY.name))
 
 
@@ -84,7 +81,7 @@ def stream_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages are judged as in the daily load even when a pull spans batches, and unusable responses are
     quarantined.
     """
-    warehouse = _replayed(spark, data_dir, fetches.feed_stream, "order_feed_pages", "response_id")
+    warehouse = _replayed(spark, data_dir, fetches.FEED_STREAM)
     return warehouse.read("live_feed_orders").select(*ORDERS.columns)
 
 
@@ -94,5 +91,5 @@ def stream_price_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Offers are stored and unreadable pages quarantined on the way, so a broken site shows within
     minutes instead of the next morning.
     """
-    warehouse = _replayed(spark, data_dir, fetches.pages_stream, "price_pages", "fetched_at")
+    warehouse = _replayed(spark, data_dir, fetches.PAGES_STREAM)
     return window_monitor(warehouse.read("live_page_tallies"))

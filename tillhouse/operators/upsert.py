@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import latest_rows
-from tillhouse.session import cached
+from tillhouse.session import cached, materialize
 from tillhouse.storage.table import Table, partition_text_of
 
 
@@ -72,9 +72,11 @@ def refresh_summary(
     if summary.exists() and not days:
         return days
     fresh = summarize(detail.read(days))
-    if summary.layout.partition_by == day or not summary.exists():
-        summary.replace(fresh, days, detail_version=version)
-    else:
-        other_days = summary.read().where(~partition_text_of(day).isin(*days))
-        summary.overwrite(other_days.unionByName(fresh).hint("rebalance"), detail_version=version)
+    if summary.layout.partition_by == day:
+        # The write is sized by its input, which Spark would overestimate after joins.
+        summary.replace(materialize(fresh, "summary"), days, detail_version=version)
+        return days
+    if summary.exists():
+        fresh = summary.read().where(~partition_text_of(day).isin(*days)).unionByName(fresh)
+    summary.overwrite(fresh.hint("rebalance"), detail_version=version)
     return days

@@ -152,4 +152,4 @@ class Build:
 
     def _record(self, outcomes: Sequence[Outcome]) -> None:
         rows = small_table(self.warehouse.spark, [o.as_row() for o in outcomes], RESULT_SCHEMA)
-        self.warehouse.table("model_tests").put(self.run.stamp(rows), self.run.id)
+        self.warehouse.record("model_tests", self.run, rows, "target")

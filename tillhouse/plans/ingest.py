@@ -95,7 +95,7 @@ class Ingest:
     def check(self, table: str) -> LoadResult:
         """Check and measure the run's load as it is stored, rather than as it was sent."""
         raw, landing = self.warehouse.table(table), self._landing(table)
-        details = landing.notes() | {"files_landed": len(landing.read().inputFiles())}
+        details = landing.notes() | {"files_landed": landing.file_count()}
         with side_by_side(self.warehouse.spark) as start:
             rows_after = start(lambda: raw.read().count())
             load = {table: raw.read([self.run.date])}
@@ -119,8 +119,8 @@ class Ingest:
         metrics = small_table(spark, [result.metrics for result in results], METRICS_SCHEMA)
         checks = small_table(spark, [result.check for result in results], CHECK_SCHEMA)
         with side_by_side(spark) as start:
-            start(self._put, "load_metrics", metrics)
-            start(self._put, "load_checks", checks)
+            start(self.warehouse.record, "load_metrics", self.run, metrics, "table_name")
+            start(self.warehouse.record, "load_checks", self.run, checks, "check_name")
 
     @property
     def _load_name(self) -> str:

@@ -16,8 +16,12 @@ from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
-# Spark's default, which is only ever raised: a cluster may still be adding executors.
-MIN_SHUFFLE_PARTITIONS = 200
+# About how much stored data one task should handle.
+TASK_BYTES = 64 * 2**20
+
+# A cluster may still be adding executors, so its shuffles never get fewer than Spark's default.
+SHUFFLE_PARTITIONS_PER_CORE = 2
+MIN_CLUSTER_SHUFFLE_PARTITIONS = 200
 
 # Settings that can only be given when a session starts.
 STARTUP_SETTINGS = {
@@ -31,12 +35,16 @@ STARTUP_SETTINGS = {
 
 # Tuning for any session that the library is handed, unless it has a value of its own.
 TUNING = {
+    # Rows are narrow and dirty text is slow to type, so a task's share of a shuffle is small.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Split a hot join key early, and even where that costs a later shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached steps merge their small partitions as all others do.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Otherwise every start of a stream gets new Python workers and compiles its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The default, INT96, has no statistics by which files could be skipped.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -55,8 +63,9 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Switch the session to UTC, and fill in tuning that the cluster has left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    fewest = 0 if _on_one_machine(spark) else MIN_CLUSTER_SHUFFLE_PARTITIONS
     by_cluster_size = {
-        "spark.sql.shuffle.partitions": max(MIN_SHUFFLE_PARTITIONS, 4 * cores(spark)),
+        "spark.sql.shuffle.partitions": max(fewest, SHUFFLE_PARTITIONS_PER_CORE * cores(spark)),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
     }
     for key, value in (TUNING | by_cluster_size).items():
@@ -70,10 +79,27 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The partitions that a shuffle starts with, and at least one per core."""
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share the rows: at least one per core, at most a shuffle's width."""
+    spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(cores(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+    fewest, most = cores(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return fewest if most <= fewest else min(max(_full_tasks(rows), fewest), most)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Use every core for costly per-row work. A large scan already does, and is not shuffled."""
+    tasks = cores(scan.sparkSession)
+    return scan if _full_tasks(scan) >= tasks else scan.repartition(tasks)
+
+
+def _full_tasks(rows: DataFrame) -> int:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) // TASK_BYTES
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -85,7 +111,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _start_local_scratch(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not _on_one_machine(spark):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="tillhouse-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -113,12 +139,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for costly per-row work; a scan that already does is not shuffled."""
-    tasks = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > tasks else scan.repartition(tasks)
-
-
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A handful of rows, such as a run's metrics, as a table that needs no Python workers."""
     declared = StructType.fromDDL(schema)

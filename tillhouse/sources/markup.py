@@ -37,6 +37,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _KEPT_ATTRIBUTES = ("class", "title", "data-product", "data-store")
 
+# As Python objects pages take many times their size, so only this many are held at once.
+_CHUNK_PAGES = 64
+
 
 def flatten(html: str) -> tuple[list[str], list[tuple]]:
     """The page's trimmed, non-empty text pieces and its elements.
@@ -79,7 +82,10 @@ def flatten(html: str) -> tuple[list[str], list[tuple]]:
 
 def flatten_all(pages: pa.Array) -> pa.Array:
     """``flatten`` for a batch of pages; a null page is an empty one."""
-    return pa.array([flatten(html or "") for html in pages.to_pylist()], DOCUMENT)
+    chunks = (pages.slice(start, _CHUNK_PAGES) for start in range(0, len(pages) or 1, _CHUNK_PAGES))
+    return pa.concat_arrays(
+        pa.array([flatten(html or "") for html in chunk.to_pylist()], DOCUMENT) for chunk in chunks
+    )
 
 
 def _start_tag(name: str, attributes: str) -> tuple[str | None, ...]:

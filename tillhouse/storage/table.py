@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.session import shuffle_width
+from tillhouse.session import tasks_for
 from tillhouse.storage.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,8 +50,7 @@ class Layout:
             return rows.hint("rebalance") if self.sparse else rows
         order = [self.partition_by, *self.cluster_by]
         # Many small partitions are slow to write from one task, so the count is not left to AQE.
-        tasks = shuffle_width(rows.sparkSession)
-        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        return rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
 
 
 @dataclass(frozen=True)
@@ -129,6 +128,10 @@ class Table:
         """The paths of the folders that hold the current rows, for any Parquet reader."""
         return [f"{self.path}/data/{folder}" for folder in self._written_commit().folders]
 
+    def file_count(self) -> int:
+        """The number of current data files."""
+        return sum(Folder(self.spark, folder).count("*.parquet") for folder in self.folders())
+
     def unused_folders(self) -> list[str]:
         """The data folders of earlier versions and of unfinished writes, for a clean-up job."""
         used = set(self._written_commit().folders)

@@ -100,6 +100,13 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def record(self, name: str, run: Run, rows: DataFrame, subject: str) -> None:
+        """Add rows to what a run has recorded, replacing its earlier ones on the same subjects."""
+        table, rows = self.table(name), run.stamp(rows)
+        if run.id in table.partitions():
+            rows = rows.unionByName(table.read([run.id]).join(rows, subject, "left_anti"))
+        table.put(rows, run.id)
+
     def create_views(self, names: Iterable[str]) -> None:
         """Let ``spark.sql`` see these tables, as they are now, under their names."""
         for name in names:

@@ -1,6 +1,6 @@
 """Keep tables current from arriving files instead of from a daily run.
 
-Each stream is a function from a warehouse and a streaming DataFrame to a ``DataStreamWriter``
-that the caller gives a trigger and starts. No stream uses a watermark, so no row is ever dropped
-for lateness, and every batch can be applied twice with the same result.
+No stream uses a watermark, because a correction may reach back any distance and no row may be
+dropped for lateness. The latest rows are kept in the warehouse's tables, and every batch can be
+applied twice with the same result.
 """

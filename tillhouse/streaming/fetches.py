@@ -11,11 +11,11 @@ from tillhouse.session import cached
 from tillhouse.sources import feed, pages
 from tillhouse.steps import side_by_side
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.inbox import checkpointed
+from tillhouse.streaming.stream import Stream
 from tillhouse.streaming.tables import merge_orders
 
 
-def pages_stream(warehouse: Warehouse, saved_pages: DataFrame) -> DataStreamWriter:
+def _pages_sink(warehouse: Warehouse, saved_pages: DataFrame) -> DataStreamWriter:
     """Add each batch's offers, unreadable pages and window sums to their tables."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -25,15 +25,14 @@ def pages_stream(warehouse: Warehouse, saved_pages: DataFrame) -> DataStreamWrit
             start(warehouse.table("live_offers").put, offers, batch_id)
             start(warehouse.table("live_page_tallies").put, window_tallies(outcomes), batch_id)
 
-    return checkpointed(saved_pages.writeStream.foreachBatch(apply), warehouse, "pages")
+    return saved_pages.writeStream.foreachBatch(apply)
 
 
-def feed_stream(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
+def _feed_sink(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Maintain ``live_feed_orders`` from feed responses arriving in ascending ``response_id``."""
-    writer = responses.writeStream.foreachBatch(
+    return responses.writeStream.foreachBatch(
         lambda batch, batch_id: merge_responses(warehouse, batch, batch_id)
     )
-    return checkpointed(writer, warehouse, "feed")
 
 
 def merge_responses(warehouse: Warehouse, responses: DataFrame, batch_id: int) -> None:
@@ -76,3 +75,7 @@ def _newly_rejected(warehouse: Warehouse, batch_id: int) -> DataFrame:
         return rejected
     known = quarantine.read().where(f"batch_id < {batch_id}").select("response_id")
     return rejected.join(known, "response_id", "left_anti")
+
+
+PAGES_STREAM = Stream("pages", "price_pages", _pages_sink, order="fetched_at")
+FEED_STREAM = Stream("feed", "order_feed_pages", _feed_sink, order="response_id")

@@ -1,6 +1,7 @@
 """Streams of raw rows that keep staging tables, the history, marts and checks current."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,56 +15,63 @@ from tillhouse.operators.upsert import refresh_summary, upsert
 from tillhouse.quality.load_checks import null_rate, null_rate_passes
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.inbox import checkpointed
+from tillhouse.streaming.stream import Stream
 
 
-def items_stream(warehouse: Warehouse, raw_items: DataFrame) -> DataStreamWriter:
+def merge_items(table: Table, raw_items: DataFrame) -> None:
+    """Merge raw items of any loads; a row replaces the stored one only if it outranks it."""
+    upsert(table, with_item_day(ITEMS.staged_with_rank(raw_items)), ITEMS.key, ITEMS.staged_rank)
+
+
+def merge_orders(table: Table, raw_orders: DataFrame, withdrawn: DataFrame | None = None) -> None:
+    """Merge raw orders in the same way, after removing the stored ones that are ``withdrawn``."""
+    ranked = ORDERS.staged_with_rank(raw_orders).withColumn("order_date", F.to_date("order_ts"))
+    upsert(table, ranked, ORDERS.key, ORDERS.staged_rank, withdrawn)
+
+
+def _items_sink(warehouse: Warehouse, raw_items: DataFrame) -> DataStreamWriter:
     """Maintain ``live_order_items`` from raw items arriving in any order."""
-    writer = raw_items.writeStream.foreachBatch(lambda batch, _: merge_items(warehouse, batch))
-    return checkpointed(writer, warehouse, "items")
+    items = warehouse.table("live_order_items")
+    return raw_items.writeStream.foreachBatch(lambda batch, _: merge_items(items, batch))
 
 
-def sales_stream(warehouse: Warehouse, raw_items: DataFrame) -> DataStreamWriter:
+def _sales_sink(warehouse: Warehouse, raw_items: DataFrame) -> DataStreamWriter:
     """Maintain ``live_order_items`` and, from it and the stored dimensions, ``live_daily_sales``.
 
     The days that a batch touches are recomputed, because a distinct count cannot be corrected by
     subtracting the version that an item had before.
     """
+    items, fact = warehouse.table("live_order_items"), warehouse.table("live_daily_sales")
     products, customers = warehouse.read("dim_products"), warehouse.read("dim_customers")
+    summarize = partial(daily_sales, products=products, customers=customers)
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge_items(warehouse, batch)
-        refresh_summary(
-            warehouse.table("live_daily_sales"),
-            warehouse.table("live_order_items"),
-            lambda items: daily_sales(items, products, customers),
-            day="sale_date",
-        )
+        merge_items(items, batch)
+        refresh_summary(fact, items, summarize, "sale_date")
 
-    return checkpointed(raw_items.writeStream.foreachBatch(apply), warehouse, "sales")
+    return raw_items.writeStream.foreachBatch(apply)
 
 
-def funnel_stream(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWriter:
+def _funnel_sink(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWriter:
     """Maintain ``live_orders`` and ``live_order_funnel`` from raw orders arriving in any order."""
+    orders, funnel = warehouse.table("live_orders"), warehouse.table("live_order_funnel")
 
     def apply(batch: DataFrame, _: int) -> None:
-        orders = warehouse.table("live_orders")
         merge_orders(orders, batch)
-        refresh_summary(warehouse.table("live_order_funnel"), orders, order_funnel, "order_date")
+        refresh_summary(funnel, orders, order_funnel, "order_date")
 
-    return checkpointed(raw_orders.writeStream.foreachBatch(apply), warehouse, "funnel")
+    return raw_orders.writeStream.foreachBatch(apply)
 
 
-def history_stream(warehouse: Warehouse, raw_customers: DataFrame) -> DataStreamWriter:
+def _history_sink(warehouse: Warehouse, raw_customers: DataFrame) -> DataStreamWriter:
     """Maintain ``customer_history`` from whole customer loads arriving in date order."""
     table = warehouse.table(CUSTOMER_HISTORY.name)
-    writer = raw_customers.writeStream.foreachBatch(
+    return raw_customers.writeStream.foreachBatch(
         lambda batch, _: CUSTOMER_HISTORY.apply_loads(table, batch, reload_from=dt.date.min)
     )
-    return checkpointed(writer, warehouse, "history")
 
 
-def null_rate_stream(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWriter:
+def _null_rate_sink(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWriter:
     """Maintain ``live_null_rate``, the check on missing keys, with one row of state per load."""
     counts = raw_orders.groupBy("ingestion_date").agg(
         F.expr("count(*) AS row_count"),
@@ -75,19 +83,12 @@ def null_rate_stream(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamW
         {"null_rate": null_rate(missing, rows), "passed": null_rate_passes(missing, rows)}
     )
     table = warehouse.table("live_null_rate")
-    writer = checks.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: table.overwrite(batch)
-    )
-    return checkpointed(writer, warehouse, "null_rate")
-
-
-def merge_items(warehouse: Warehouse, raw_items: DataFrame) -> None:
-    """Merge raw items of any loads; a row replaces the stored one only if it outranks it."""
-    ranked = with_item_day(ITEMS.staged_with_rank(raw_items))
-    upsert(warehouse.table("live_order_items"), ranked, ITEMS.key, ITEMS.staged_rank)
+    writer = checks.writeStream.outputMode("complete")
+    return writer.foreachBatch(lambda batch, _: table.overwrite(batch))
 
 
-def merge_orders(table: Table, raw_orders: DataFrame, withdrawn: DataFrame | None = None) -> None:
-    """Merge raw orders in the same way, after removing the stored ones that are ``withdrawn``."""
-    ranked = ORDERS.staged_with_rank(raw_orders).withColumn("order_date", F.to_date("order_ts"))
-    upsert(table, ranked, ORDERS.key, ORDERS.staged_rank, withdrawn)
+ITEMS_STREAM = Stream("items", "raw_order_items", _items_sink)
+SALES_STREAM = Stream("sales", "raw_order_items", _sales_sink)
+FUNNEL_STREAM = Stream("funnel", "raw_orders", _funnel_sink)
+HISTORY_STREAM = Stream("history", "raw_customers", _history_sink)
+NULL_RATE_STREAM = Stream("null-rate", "raw_orders", _null_rate_sink, state_partitions=4)
