@@ -119,6 +119,18 @@ def test_forecast(spark, folder):
         assert error <= 0.95 * sum(abs(row["naive_units"] - row["actual_units"]) for row in rows)
 
 
+def test_forecast_follows_growth_and_weekdays_but_not_campaigns(spark):
+    first_day, last_day = dt.date(2025, 1, 1), dt.date(2025, 6, 16)
+    sold = "(1000 + 2 * id) * if(id % 7 = 3, 2, 1) * if(id IN (20, 150, 160), 3, 1)"
+    items = spark.range(200).selectExpr(
+        "1 AS product_id", f"DATE '{first_day}' + int(id) AS item_ts", f"{sold} AS quantity"
+    )
+    products = spark.sql("SELECT 1 AS product_id, 'a' AS category")
+    rows = rows_of(forecast.forecast_units(items, products, first_day, last_day))
+    assert len(rows) == forecast.HORIZON_DAYS
+    assert all(r["forecast_units"] == pytest.approx(r["actual_units"], rel=0.02) for r in rows)
+
+
 def test_later_sales_influence_no_forecast(spark, larger_sample_dir):
     shop, training = Shop(spark, larger_sample_dir), (dt.date(2025, 1, 1), dt.date(2025, 6, 16))
     one, other = (

@@ -1,12 +1,12 @@
-"""Forecast daily units per category as a level times a weekday factor.
+"""Forecast daily units per category as its level times the shop's weekday rhythm and trend.
 
-Both are medians, so campaign days don't lift the forecast of ordinary ones. The weekday factors
-are shared by all categories, which gives the small ones a rhythm that they couldn't show alone.
+Levels and weekday factors are medians, and the trend is fitted to ordinary days only, so campaigns
+don't lift the forecast. Rhythm and trend are shared, since a small category couldn't show its own.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.marts import with_category
@@ -15,6 +15,12 @@ from tillhouse.session import materialize
 HORIZON_DAYS = 14
 LEVEL_DAYS = 84
 
+# An ordinary day sells between these multiples of its weekday's median.
+ORDINARY_DAY = (0.5, 1.5)
+
+# A falling trend is followed down to this share of the usual sales, and no further.
+LOWEST_TREND = 0.1
+
 
 def forecast_units(
     items: DataFrame,
@@ -30,31 +36,43 @@ def forecast_units(
     """
     end = last_day + dt.timedelta(horizon_days)
     series = materialize(_daily_units(items, products, first_day, last_day, end), "daily-units")
-    past = series.where(f"sale_date <= DATE '{last_day}'")
+    series = series.withColumn("age", F.datediff(F.lit(last_day), "sale_date"))
 
-    days = past.groupBy("sale_date", "weekday").agg(F.expr("sum(units) AS units"))
+    # Each window below holds at most one row per day of the period.
+    days = series.where("age >= 0").groupBy("age", "weekday").agg(F.expr("sum(units) AS units"))
+    usual = F.median("units").over(Window.partitionBy("weekday"))
     # Adding one unit keeps the factors positive when a weekday usually sells nothing.
-    factors = days.groupBy("weekday").agg(F.expr("greatest(median(units), 0) + 1 AS factor"))
-    age = f"datediff(DATE '{last_day}', sale_date)"
-    of_category = Window.partitionBy("category")
-    of_weekday = Window.partitionBy("category", "weekday")
-    level = F.expr(f"median(if({age} BETWEEN 0 AND {LEVEL_DAYS - 1}, units / factor, NULL))")
-    forecast = level.over(of_category) * F.col("factor")
-    last_week = F.expr(f"max(if({age} BETWEEN 0 AND 6, units, NULL))")
-    # There are seven factors, and a category's window holds one row per day of the period.
+    days = days.withColumn("factor", F.greatest(usual, F.lit(0.0)) + 1)
+    seven_factors = days.select("weekday", "factor").distinct()
+    shop_units = F.col("factor") * _trend(days)
+
+    recent_share = F.when(F.col("age").between(0, LEVEL_DAYS - 1), F.col("units") / shop_units)
+    level = F.greatest(F.median(recent_share).over(Window.partitionBy("category")), F.lit(0.0))
+    last_week = F.expr("max(if(age BETWEEN 0 AND 6, units, NULL))")
     return (
-        series.join(F.broadcast(factors), "weekday", "left")
+        series.join(F.broadcast(seven_factors), "weekday", "left")
         .select(
             "category",
             "sale_date",
             F.col("units").alias("actual_units"),
-            last_week.over(of_weekday).alias("naive_units"),
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+            last_week.over(Window.partitionBy("category", "weekday")).alias("naive_units"),
+            F.round(F.zeroifnull(level * shop_units), 2).alias("forecast_units"),
         )
         .where(f"sale_date > DATE '{last_day}'")
     )
 
 
+def _trend(days: DataFrame) -> Column:
+    """A straight line over ``age`` through the ordinary days' sales, relative to their weekday."""
+    relative = F.col("units") / F.col("factor")
+    line = (F.regr_intercept(relative, "age"), F.regr_slope(relative, "age"))
+    latest, slope = days.where(relative.between(*ORDINARY_DAY)).agg(*line).first()
+    if slope is None:
+        return F.lit(1.0)
+    # Rounded, so that the order in which Spark adds the days up cannot show in a forecast.
+    return F.greatest(round(latest, 6) + round(slope, 8) * F.col("age"), F.lit(LOWEST_TREND))
+
+
 def _daily_units(
     items: DataFrame, products: DataFrame, first_day: dt.date, last_day: dt.date, end: dt.date
 ) -> DataFrame:
