@@ -52,6 +52,25 @@ def test_from_import_over_a_database_run_to_a_report(tillhouse, odd_dir, tmp_pat
     assert {row["key_value"] for row in rows_of(pq.read_table(output))} == {900} | earlier
 
 
+def test_a_job_takes_only_the_dates_that_it_uses(spark, odd_dir, tmp_path):
+    options = ["--data", odd_dir, "--date", "2030-01-01", "--output", str(tmp_path / "rows")]
+    with pytest.raises(SystemExit, match="no run date"):
+        main(["job", "stg_products", *options])
+    assert main(["job", "raw_append_load", *options]) == 0
+    assert max(row["ingestion_date"] for row in rows_of(pq.read_table(options[-1]))).year == 2030
+
+
+def test_too_few_items_fail_the_run(tillhouse, odd_dir):
+    items = len(tables()["src_order_items"])
+    options = ["--sources", odd_dir, "--tables", "raw_order_items", "--expected-items"]
+    assert [tillhouse("run", *options, expected) for expected in (items, items + 1)] == [0, 1]
+
+
+def test_a_missing_table_is_reported_in_one_line(tillhouse):
+    with pytest.raises(SystemExit, match="no table has been written"):
+        tillhouse("table", "nothing")
+
+
 def test_going_back_to_an_earlier_run_of_the_day(tillhouse, odd_dir, tmp_path, capsys):
     for run_id in ("good", "bad"):
         day = ["--date", "2025-07-02", "--run-id", run_id]

@@ -64,6 +64,15 @@ def test_loads_up_to_the_mark_are_ignored_unless_reloaded(spark, items):
     assert items.version() == 2
 
 
+def test_items_can_leave_days_at_the_ends_of_the_calendar(spark, items):
+    sold = ["0001-01-01T00:00:00+01:00", "1582-10-10", "9999-12-31T23:00:00-03:00"]
+    merge_new_items(items, raw_items(spark, *((n, at, 1, JUNE[0]) for n, at in enumerate(sold))))
+    days = {row[0] for row in items.read().selectExpr("string(item_day)").collect()}
+    assert days == {"0000-12-31", "1582-10-10", "+10000-01-01"}
+    merge_new_items(items, raw_items(spark, *((n, JUNE[0], 2, JUNE[1]) for n in range(3))))
+    assert quantities(items) == [(n, JUNE[0], 2) for n in range(3)]
+
+
 def test_the_mark_is_the_latest_load_that_gave_an_item(spark, items):
     merge_new_items(items, raw_items(spark, (None, JUNE[0], 1, JUNE[0])))
     assert high_water_mark(items) == dt.date(1900, 1, 1)

@@ -46,7 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    return arguments.action(build_session(arguments.master), arguments) or 0
+    try:
+        return arguments.action(build_session(arguments.master), arguments) or 0
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"tillhouse: {error}") from error
 
 
 def _describe(name: str | None) -> None:
@@ -71,6 +74,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         tables=arguments.tables,
         blocking=not arguments.no_blocking,
         full_refresh=arguments.full_refresh,
+        expected_items=arguments.expected_items,
         stop_after=arguments.stop_after,
     )
     for table, status in statuses.items():
@@ -99,7 +103,12 @@ def _reload(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _emit(JOBS[arguments.name](spark, arguments.data), arguments.output)
+    job, run = JOBS[arguments.name], arguments.date and Run(arguments.date)
+    options = {"run": run, "cutoff": arguments.cutoff, "training": arguments.training}
+    given = {name: value for name, value in options.items() if value}
+    if foreign := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"tillhouse: {arguments.name} has no {' or '.join(foreign)} date")
+    _emit(job(spark, arguments.data, **given), arguments.output)
 
 
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -151,14 +160,15 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
-    today = dt.datetime.now(dt.UTC).date()
+    day, today = dt.date.fromisoformat, dt.datetime.now(dt.UTC).date()
     run = command("run", _run, "run the daily job", "sources", "warehouse")
-    run.add_argument("--date", type=dt.date.fromisoformat, default=today, help="else today in UTC")
+    run.add_argument("--date", type=day, default=today, help="else today in UTC")
     run.add_argument("--run-id", help="give a stopped run's id to resume it")
     run.add_argument("--database", help="SQLite file or JDBC URL for customers, products and items")
     run.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
     run.add_argument("--no-blocking", action="store_true", help="build models whatever fails")
     run.add_argument("--full-refresh", action="store_true", help="stage all raw loads anew")
+    run.add_argument("--expected-items", type=int, default=0, help="fail a load of fewer items")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
     stream = command("stream", _stream, "process the files that have arrived", "inbox", "warehouse")
@@ -169,6 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_argument("name", nargs="?", choices=JOBS, metavar="NAME")
     job = command("job", _job, "run one job on a data folder or a warehouse", "data")
     job.add_argument("name", choices=JOBS, metavar="NAME")
+    job.add_argument("--date", type=day, help="run date, for jobs that load a day")
+    job.add_argument("--cutoff", type=day, help="last stored load, for jobs that show a merge")
+    job.add_argument("--training", type=day, nargs=2, metavar="DAY", help="the forecast's period")
     table = command("table", _table, "show or export a stored table", "warehouse")
     table.add_argument("name")
     sql = command("sql", _sql, "query the stored tables by name in Spark SQL", "warehouse")

@@ -1,9 +1,11 @@
 """Checks and diagnostics on the raw layer, the staging models and the sales feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
-from tillhouse.models.staging import ENTITIES
+from tillhouse.models.staging import ENTITIES, Entity
 from tillhouse.operators.joins import union_all
 from tillhouse.quality import findings, model_tests, profiles, spellings
 from tillhouse.quality.feed import page_accounting, retry_costs, type_profile
@@ -13,6 +15,13 @@ from tillhouse.sources import feed, pages
 from tillhouse.steps import concurrently
 
 
+def _of_keyed_tables(
+    spark: SparkSession, data_dir: str, profile: Callable[[Entity, DataFrame], DataFrame]
+) -> DataFrame:
+    shop = Shop(spark, data_dir)
+    return union_all(concurrently(spark, lambda e: profile(e, shop.read(e.raw_table)), ENTITIES))
+
+
 def raw_load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and null-rate checks for every load date, each with its severity.
 
@@ -52,10 +61,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One variant means plain copies. With more, staging had to choose between rows, which is worth
     raising with the source's owner.
     """
-    shop = Shop(spark, data_dir)
-    return union_all(
-        concurrently(spark, lambda e: profiles.duplicate_keys(e, shop.read(e.raw_table)), ENTITIES)
-    )
+    return _of_keyed_tables(spark, data_dir, profiles.duplicate_keys)
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +70,7 @@ def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Per load, the keyless, kept and superseded rows add up to all rows. A key is contested if a
     different row was as recent as its winner.
     """
-    shop = Shop(spark, data_dir)
-    return union_all([profiles.dedup_audit(e, shop.read(e.raw_table)) for e in ENTITIES])
+    return _of_keyed_tables(spark, data_dir, profiles.dedup_audit)
 
 
 def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +79,7 @@ def typing_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Per converted column, the winning rows whose text is missing, unreadable or typed, with an
     unreadable example from which to write a better rule.
     """
-    shop = Shop(spark, data_dir)
-    return union_all([profiles.typing_loss(e, shop.read(e.raw_table)) for e in ENTITIES])
+    return _of_keyed_tables(spark, data_dir, profiles.typing_loss)
 
 
 def dq_source_vs_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,7 @@ def merge_new_items(
         incoming = staged_items(raw.where(F.col("ingestion_date") > mark))
     else:
         is_reloaded = F.col("ingestion_date") >= reload_from
-        reloaded, stored = staged_items(raw.where(is_reloaded)), table.read().where(is_reloaded)
-        same = [reloaded[name].eqNullSafe(stored[name]) for name in ITEM_COLUMNS]
-        incoming = reloaded.join(stored, same, "left_anti")
+        incoming = _differing(staged_items(raw.where(is_reloaded)), table.read().where(is_reloaded))
     upsert(table, with_item_day(incoming), "item_id", mark=_raised_mark(mark), **notes)
 
 
@@ -65,5 +63,11 @@ def read_items(table: Table) -> DataFrame:
     return table.read().select(*ITEM_COLUMNS)
 
 
+def _differing(items: DataFrame, stored: DataFrame) -> DataFrame:
+    values = F.struct(*ITEM_COLUMNS)
+    both = items.join(stored.select("item_id", values.alias("stored")), "item_id", "left")
+    return both.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+
+
 def _raised_mark(mark: dt.date) -> Column:
     return F.expr(f"string(greatest(max(ingestion_date), DATE '{mark}'))")

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.build import MODELS, Build
 from tillhouse.plans.ingest import Ingest
 from tillhouse.schemas import RAW_TABLES
-from tillhouse.session import small_table
 from tillhouse.sources import Reader
 from tillhouse.steps import concurrently, side_by_side
 from tillhouse.storage.warehouse import Run, Warehouse
@@ -28,6 +27,7 @@ def run_day(
     tables: Collection[str] = TABLES,
     blocking: bool = True,
     full_refresh: bool = False,
+    expected_items: int = 0,
     stop_after: str = STAGES[-1],
 ) -> dict[str, str]:
     """Redo ``tables``, parents first, leave the rest alone, and return each one's status.
@@ -35,7 +35,7 @@ def run_day(
     Every step is one atomic commit and is safe to repeat. After a crash or a ``stop_after``,
     calling this again with the same run finishes the day from the stored state alone. Another
     run id on the same date extracts again and replaces that day's loads. ``blocking`` and
-    ``full_refresh`` are those of ``Build``.
+    ``full_refresh`` are those of ``Build``, and ``expected_items`` is that of ``Ingest``.
     """
     if unknown := set(tables) - set(TABLES):
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(TABLES)}")
@@ -43,7 +43,7 @@ def run_day(
     raw_tables = [name for name in RAW_TABLES if name in tables]
     models = [name for name in MODELS if name in tables and _stage_of(name) in stages]
 
-    ingest = Ingest(warehouse, sources, run)
+    ingest = Ingest(warehouse, sources, run, expected_items)
     if "loading" not in stages:
         concurrently(warehouse.spark, ingest.land, raw_tables)
         return {}
@@ -63,28 +63,16 @@ def _stage_of(model: str) -> str:
 
 def census(warehouse: Warehouse, run: Run) -> DataFrame:
     """Per table as stored now: its rows, and where it has them its revenue and the run's rows."""
-    stored = dict(zip(TABLES, concurrently(warehouse.spark, warehouse.read, TABLES)))
-    measured = [
-        rows.selectExpr(
+
+    def measure(name: str) -> DataFrame:
+        rows = warehouse.read(name)
+        revenue = "sum(revenue)" if "revenue" in rows.columns else "NULL"
+        of_run = f"count_if(run_id = '{run.id}')" if "run_id" in rows.columns else "NULL"
+        return rows.selectExpr(
             f"'{name}' AS table_name",
-            "1 AS row_count",
-            "revenue" if "revenue" in rows.columns else "NULL AS revenue",
-            f"int(run_id = '{run.id}') AS of_run" if "run_id" in rows.columns else "NULL AS of_run",
-        )
-        for name, rows in stored.items()
-    ]
-    # One row of zeros per table keeps the empty ones in the result.
-    zeros = [
-        {"table_name": name, "row_count": 0, "of_run": 0 if "run_id" in rows.columns else None}
-        for name, rows in stored.items()
-    ]
-    schema = "table_name string, row_count int, revenue decimal(38,2), of_run int"
-    return (
-        union_all([small_table(warehouse.spark, zeros, schema), *measured])
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(revenue) AS revenue"),
-            F.expr("sum(of_run) AS rows_of_run"),
+            "count(*) AS row_count",
+            f"CAST({revenue} AS {MONEY}) AS revenue",
+            f"bigint({of_run}) AS rows_of_run",
         )
-    )
+
+    return union_all(concurrently(warehouse.spark, measure, TABLES))

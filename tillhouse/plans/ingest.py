@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.status import status_after
 from tillhouse.quality.feed import pull_totals
-from tillhouse.quality.load_checks import CHECK_SCHEMA, check_loads
+from tillhouse.quality.load_checks import CHECK_SCHEMA, check_load
 from tillhouse.schemas import COLUMNS, DATABASE_EXTRACTS, RAW_COLUMNS, ddl
 from tillhouse.session import cached, small_table
 from tillhouse.sources import Reader, feed, pages
@@ -47,11 +47,16 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class Ingest:
-    """One run's ingest of any of the five sources into a warehouse."""
+    """One run's ingest of any of the five sources into a warehouse.
+
+    The stored items are checked against the rows that their source gave, or against
+    ``expected_items`` if that is more, which also catches a source that is itself cut short.
+    """
 
     warehouse: Warehouse
     sources: Reader
     run: Run
+    expected_items: int = 0
 
     def run_all(self, tables: Sequence[str]) -> None:
         """Land, load and check the tables side by side, and store their metrics and checks."""
@@ -98,8 +103,8 @@ class Ingest:
         details = landing.notes() | {"files_landed": landing.file_count()}
         with side_by_side(self.warehouse.spark) as start:
             rows_after = start(lambda: raw.read().count())
-            load = {table: raw.read([self.run.date])}
-            check = check_loads(load, details["inputs"], self.run.date).first()
+            expected_rows = max(details["inputs"], self.expected_items)
+            check = check_load(table, raw.read([self.run.date]), expected_rows)
         metrics = {
             "table_name": table,
             "inputs": details.pop("inputs"),

@@ -1,10 +1,9 @@
 """Volume and null-rate checks on stored raw loads."""
 
-import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import rounded_ratio
@@ -29,8 +28,7 @@ CHECKS = {
 }
 
 CHECK_SCHEMA = """
-    ingestion_date date, check_name string, severity string, row_count bigint,
-    null_rate decimal(5,4), passed boolean
+    check_name string, severity string, row_count bigint, null_rate decimal(5,4), passed boolean
 """
 
 
@@ -44,20 +42,20 @@ def null_rate_passes(null_keys: Column, row_count: Column) -> Column:
     return (row_count > 0) & (null_keys <= row_count * F.lit(2 * MAX_NULL_RATE))
 
 
-def check_loads(
-    raw: Mapping[str, DataFrame], source_items: int, date: dt.date | None = None
-) -> DataFrame:
-    """One result per given raw table for ``date``, or for every date that any of them has.
+def check_load(table: str, load: DataFrame, source_items: int) -> Row:
+    """The result of a raw table's check on one load; ``source_items`` only concerns the items."""
+    tallies = load.agg(F.expr(f"count(*) AS {table}"), _null_keys(table))
+    return tallies.select(_result(table, source_items)).first()[0]
+
+
+def check_loads(raw: Mapping[str, DataFrame], source_items: int) -> DataFrame:
+    """One result per given raw table for every date that any of them has.
 
     A table that lacks a date is checked as an empty load. ``source_items`` is the row count that
     a load of items has to reach, within the tolerance.
     """
-    loads = union_all([_tallies(name, rows) for name, rows in raw.items()])
-    if date is not None:
-        placeholder = loads.sparkSession.sql(f"SELECT DATE '{date}' AS ingestion_date")
-        loads = union_all([loads.where(f"ingestion_date = DATE '{date}'"), placeholder])
     results = F.array(*(_result(name, source_items) for name in raw))
-    return _sizes(loads, raw).select("ingestion_date", F.inline(results))
+    return _sizes(raw).select("ingestion_date", F.inline(results))
 
 
 def volume_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,8 +63,7 @@ def volume_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
 
     The fixed limits pass a load of customers that lacks half its rows; this shows it as 'short'.
     """
-    loads = union_all([_tallies(name, rows) for name, rows in raw.items()])
-    sizes = _sizes(loads, raw).unpivot("ingestion_date", list(raw), "table_name", "row_count")
+    sizes = _sizes(raw).unpivot("ingestion_date", list(raw), "table_name", "row_count")
     # By now a table has one row per date.
     in_time = Window.partitionBy("table_name").orderBy("ingestion_date")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
@@ -83,17 +80,19 @@ def volume_drift(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _sizes(loads: DataFrame, tables: Iterable[str]) -> DataFrame:
+def _sizes(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per date, the rows of each table in a column of its name, and the orders' ``null_keys``."""
-    return loads.groupBy("ingestion_date").agg(
-        *(F.expr(f"count_if(table_name = '{name}') AS {name}") for name in tables),
-        F.expr("nvl(sum(null_keys), 0) AS null_keys"),
-    )
+    tallies = [
+        rows.groupBy("ingestion_date").agg(F.expr(f"count(*) AS {table}"), _null_keys(table))
+        for table, rows in raw.items()
+    ]
+    totals = (F.expr(f"nvl(sum({name}), 0) AS {name}") for name in (*raw, "null_keys"))
+    return union_all(tallies).groupBy("ingestion_date").agg(*totals)
 
 
-def _tallies(table: str, rows: DataFrame) -> DataFrame:
-    missing = "int(customer_id IS NULL) + int(product_id IS NULL)" if table == "raw_orders" else "0"
-    return rows.selectExpr("ingestion_date", f"'{table}' AS table_name", f"{missing} AS null_keys")
+def _null_keys(table: str) -> Column:
+    missing = "count_if(customer_id IS NULL) + count_if(product_id IS NULL)"
+    return F.expr(missing if table == "raw_orders" else "0").alias("null_keys")
 
 
 def _result(table: str, source_items: int) -> Column:
