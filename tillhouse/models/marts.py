@@ -26,23 +26,29 @@ def with_segment(items: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(items, segments, "customer_id").fillna({"segment": NO_SEGMENT})
 
 
-def sales_by_day(labelled_items: DataFrame) -> DataFrame:
-    """Aggregate items that have a category and a segment to the grain of the sales fact."""
-    totals = labelled_items.groupBy(
-        F.to_date("item_ts").alias("sale_date"), "category", "segment"
+def sales_by_day(items_with_segment: DataFrame, products: DataFrame) -> DataFrame:
+    """Aggregate items that have a segment to the grain of the sales fact.
+
+    Counting distinct products needs sums per product anyway. Categories are joined to those, so a
+    best-seller reaches that join as one row per day and segment.
+    """
+    by_product = items_with_segment.groupBy(
+        F.to_date("item_ts").alias("sale_date"), "segment", "product_id"
     ).agg(
-        F.expr("count(DISTINCT product_id) AS distinct_products"),
         F.expr("count(*) AS items_sold"),
         F.expr("sum(quantity) AS units_sold"),
         F.sum(line_amount()).alias("revenue"),
     )
+    sums = (F.sum(name).alias(name) for name in ("items_sold", "units_sold", "revenue"))
+    groups = with_category(by_product, products).groupBy(*SALES_GRAIN)
+    totals = groups.agg(F.expr("count(product_id) AS distinct_products"), *sums)
     per_unit = rounded_ratio(F.col("revenue"), F.col("units_sold"), 2).cast(MONEY)
     return totals.withColumns({"revenue": money("revenue"), "revenue_per_unit": per_unit})
 
 
 def daily_sales(items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales per day, category and segment. Every item counts; undated ones get a null day."""
-    return sales_by_day(with_segment(with_category(items, products), customers))
+    return sales_by_day(with_segment(items, customers), products)
 
 
 def order_funnel(orders: DataFrame) -> DataFrame:

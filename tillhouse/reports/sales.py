@@ -111,8 +111,8 @@ def sales_by_segment_as_of(
 ) -> DataFrame:
     """The daily sales fact with each customer's segment as it was at the time of sale."""
     segments = customer_history.select("customer_id", "segment", "valid_from", "valid_to")
-    labelled = lookup_as_of(with_category(items, products), segments, "customer_id", "item_ts")
-    return sales_by_day(labelled.fillna({"segment": NO_SEGMENT}))
+    labelled = lookup_as_of(items, segments, "customer_id", "item_ts")
+    return sales_by_day(labelled.fillna({"segment": NO_SEGMENT}), products)
 
 
 def top_products(items: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:

@@ -66,7 +66,7 @@ def configure(spark: SparkSession) -> SparkSession:
     fewest = 0 if _on_one_machine(spark) else MIN_CLUSTER_SHUFFLE_PARTITIONS
     by_cluster_size = {
         "spark.sql.shuffle.partitions": max(fewest, SHUFFLE_PARTITIONS_PER_CORE * cores(spark)),
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, cores(spark)),
     }
     for key, value in (TUNING | by_cluster_size).items():
         if spark.conf.get(key, None) is None:

@@ -18,12 +18,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark doesn't treat as hidden."""
-        names = (entry.getPath().getName() for entry in list(self._fs.listStatus(self._path)))
+        names = (entry.getPath().getName() for entry in self._matches("*"))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def count(self, pattern: str) -> int:
         """How many entries match a glob pattern; none do if the folder doesn't exist."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+        return len(self._matches(pattern))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -50,5 +50,8 @@ class Folder:
         if self._fs.exists(destination) or not self._fs.rename(self._child(name), destination):
             raise FileExistsError(f"could not create {destination.toString()}")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._child(pattern)) or ()
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
