@@ -6,6 +6,7 @@ and no time is spent parsing rows that lose.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +57,18 @@ class Entity:
         """``rank`` for rows that hold both the raw and the typed values."""
         return [f"raw_{name}" if name in self.typing else name for name in self.rank]
 
+    @cached_property
+    def typed_columns(self) -> dict[str, Column]:
+        """The expression for each cleaned column, built once since that takes many JVM calls."""
+        return {name: clean(name).alias(name) for name, clean in self.typing.items()}
+
     def winners(self, raw: DataFrame) -> DataFrame:
         """The winning raw row of each non-null key."""
         return latest_rows(raw.where(f"{self.key} IS NOT NULL"), [self.key], self.rank)
 
     def typed(self, raw: DataFrame, *carried: str | Column) -> DataFrame:
         """The source's columns cleaned and typed, followed by the ``carried`` ones."""
-        return raw.select(
-            *(self.typing[c](c).alias(c) if c in self.typing else c for c in self.columns), *carried
-        )
+        return raw.select(*(self.typed_columns.get(name, name) for name in self.columns), *carried)
 
     def staged(self, raw: DataFrame) -> DataFrame:
         """One typed row per key, over all loads."""

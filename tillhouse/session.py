@@ -35,11 +35,11 @@ STARTUP_SETTINGS = {
 
 # Tuning for any session that the library is handed, unless it has a value of its own.
 TUNING = {
-    # Rows are narrow and dirty text is slow to type, so a task's share of a shuffle is small.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    # Split a hot join key early, and even where that costs a later shuffle.
+    # Cut a join partition of twice the usual size into pieces of the usual size, even where that
+    # costs a later shuffle. The two sizes are only floors, and low because the rows are narrow.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached steps merge their small partitions as all others do.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

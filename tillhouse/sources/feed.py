@@ -1,8 +1,8 @@
 """The paged JSON sales feed, from saved HTTP responses to order rows.
 
 Bodies are parsed in two passes, both in the JVM. The first skips the records and yields a narrow
-envelope per response, from which ``judge`` decides what is read. The second yields the records
-of just those responses.
+envelope per response, which is enough to decide what is read. The second yields the records of
+just those responses.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,7 @@ def envelopes(responses: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def judge(envelopes: DataFrame) -> DataFrame:
+def with_verdicts(envelopes: DataFrame) -> DataFrame:
     """Add the ``reason`` why a response is not read, or null, and whether it is ``recovered``.
 
     The first good response of a page counts, and a pull ends with its lowest counted page that
@@ -74,9 +74,9 @@ def judge(envelopes: DataFrame) -> DataFrame:
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
-    """``judge`` applied to saved responses, as a narrow table that is cheap to read again."""
+    """``with_verdicts`` for saved responses, as a narrow table that is cheap to read again."""
     parsed_once = materialize(envelopes(responses), "envelopes")
-    return materialize(judge(parsed_once), "verdicts")
+    return materialize(with_verdicts(parsed_once), "verdicts")
 
 
 def accepted(responses: DataFrame, verdicts: DataFrame) -> DataFrame:

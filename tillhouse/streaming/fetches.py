@@ -68,7 +68,7 @@ def _newly_rejected(warehouse: Warehouse, batch_id: int) -> DataFrame:
     """The rejected responses of this batch's pulls that no earlier batch has quarantined."""
     received = warehouse.read("live_feed_responses").drop("body")
     pulls = received.where(f"batch_id = {batch_id}").select("pull_id").distinct()
-    verdicts = feed.judge(lookup(received, pulls, "pull_id", "left_semi"))
+    verdicts = feed.with_verdicts(lookup(received, pulls, "pull_id", "left_semi"))
     rejected = verdicts.where("reason IS NOT NULL")
     quarantine = warehouse.table("live_feed_quarantine")
     if not quarantine.exists():
