@@ -15,12 +15,13 @@ JOBS_AT_ONCE = 6
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that tries a failed task once more, as a cluster would."""
+    """A local session that retries failed tasks and stages, as a cluster would."""
     session = build_session(
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # On tiny tables the JVM's optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

@@ -149,6 +149,7 @@ def test_pages_saved_as_files_are_read_even_if_badly_encoded(spark, tmp_path):
     folder, saved = tmp_path / "price_pages" / "site", list(filter(None, PAGES))
     folder.mkdir(parents=True)
     for number, html in enumerate(saved):
+        # The invalid first byte is made up for the test.
         (folder / f"{number}.html").write_bytes(b"\xff" + html.encode())
     fetched = folder_reader(spark, str(tmp_path))("price_pages")
     assert fetched.dtypes == list(PRICE_PAGE.items())

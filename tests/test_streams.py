@@ -106,6 +106,15 @@ def test_a_running_stream_picks_up_where_a_drained_one_stopped(
     assert_same_rows(warehouse.read("live_null_rate"), expected)
 
 
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_a_replay_gives_one_batch_per_delivery(spark, sample_dir, warehouse, deliveries):
+    orders = Shop(spark, sample_dir).read("raw_orders")
+    tables.NULL_RATE_STREAM.replay(warehouse, orders, deliveries)
+    assert warehouse.table("live_null_rate").version() == deliveries
+    expected = Duck(sample_dir).stated("stream_orders_null_rate")
+    assert_same_rows(warehouse.read("live_null_rate"), expected)
+
+
 def test_history_ignores_loads_that_are_delivered_again(odd_dir, warehouse, deliver):
     for _ in range(2):
         deliver(tables.HISTORY_STREAM, read_rows(odd_dir, "raw_customers"))

@@ -6,7 +6,6 @@ and no time is spent parsing rows that lose.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +16,13 @@ from tillhouse.functions.times import iso_date, iso_instant
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import latest_rows
 from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.session import built_once
 
 # The label of customers without a segment.
 NO_SEGMENT = "nao_informado"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Entity:
     """How one raw table is staged.
 
@@ -57,10 +57,10 @@ class Entity:
         """``rank`` for rows that hold both the raw and the typed values."""
         return [f"raw_{name}" if name in self.typing else name for name in self.rank]
 
-    @cached_property
-    def typed_columns(self) -> dict[str, Column]:
-        """The expression for each cleaned column, built once since that takes many JVM calls."""
-        return {name: clean(name).alias(name) for name, clean in self.typing.items()}
+    @built_once
+    def typed_columns(self) -> list[Column]:
+        """The source's columns in table order, as expressions that clean and type them."""
+        return [self.typing.get(name, F.col)(name).alias(name) for name in self.columns]
 
     def winners(self, raw: DataFrame) -> DataFrame:
         """The winning raw row of each non-null key."""
@@ -68,7 +68,7 @@ class Entity:
 
     def typed(self, raw: DataFrame, *carried: str | Column) -> DataFrame:
         """The source's columns cleaned and typed, followed by the ``carried`` ones."""
-        return raw.select(*(self.typed_columns.get(name, name) for name in self.columns), *carried)
+        return raw.select(*self.typed_columns(), *carried)
 
     def staged(self, raw: DataFrame) -> DataFrame:
         """One typed row per key, over all loads."""

@@ -6,14 +6,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache, wraps
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 # About how much stored data one task should handle.
@@ -139,6 +143,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the large Columns that a function builds, for as long as their Spark context lives.
+
+    Every operator in a Column is several calls to the JVM, which adds up to a second for some.
+    """
+    in_context = cache(lambda _, *arguments: build(*arguments))
+
+    @wraps(build)
+    def kept(*arguments: object) -> T:
+        return in_context(SparkSession.active().sparkContext, *arguments)
+
+    return kept
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A handful of rows, such as a run's metrics, as a table that needs no Python workers."""
     declared = StructType.fromDDL(schema)

@@ -5,7 +5,6 @@ that flat form, so extraction is one pass over the pages with no shuffle.
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillhouse.functions.offers import first_price, price_count, stock_status
 from tillhouse.functions.text import empty_to_null, trimmed
 from tillhouse.schemas import OFFER
-from tillhouse.session import spread
+from tillhouse.session import built_once, spread
 from tillhouse.sources import markup
 
 # The helper travels with the tasks, so executors need no copy of this package.
@@ -79,14 +78,14 @@ def _priced(offers: Column) -> Column:
     return F.filter(offers, lambda offer: F.isnotnull(offer.price))
 
 
-@cache
+@built_once
 def offers_by_attributes() -> Column:
     """One offer per element that names a product in ``data-product``, with or without a price."""
     marked = F.filter("elements", lambda element: trimmed(element.product) != "")
     return _offers(F.transform(marked, lambda e: _element_listing(e, trimmed(e.product))))
 
 
-@cache
+@built_once
 def offers_by_tables() -> Column:
     """One offer per priced table row, read as product, store and category.
 
@@ -105,7 +104,7 @@ def offers_by_tables() -> Column:
     return _priced(_offers(listings))
 
 
-@cache
+@built_once
 def offers_by_cards() -> Column:
     """One offer per generic container that holds exactly one price and has a title."""
 

@@ -52,14 +52,15 @@ class Stream:
 
     def _write_deliveries(self, rows: DataFrame, count: int, folder: str) -> None:
         """Cut the rows into about equal parts. Equal values of ``order`` stay together."""
-        shares = [step / count for step in range(1, count)]
+        shares = [step / count for step in range(1, count + 1)]
         # The bounds travel as text, because Python would shift timestamps to its own time zone.
         bounds = rows.agg(F.percentile_approx(self.order, shares).cast("array<string>")).first()[0]
         if bounds is None:
             rows.write.parquet(f"{folder}/delivery=0")
             return
         kind = COLUMNS[self.table][self.order]
-        delivery = sum((F.col(self.order) > F.lit(end).cast(kind)).cast("int") for end in bounds)
+        is_past = [F.col(self.order) > F.lit(end).cast(kind) for end in bounds]
+        delivery = F.zeroifnull(sum(past.cast("int") for past in is_past))
         rows.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
 
     def _writer(self, warehouse: Warehouse, inbox: str) -> DataStreamWriter:
