@@ -23,6 +23,9 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 # About how much stored data one task should handle.
 TASK_BYTES = 64 * 2**20
 
+# From this much per core on, Spark's own splitting of files keeps every core busy.
+SPLIT_BYTES = 8 * 2**20
+
 # A cluster may still be adding executors, so its shuffles never get fewer than Spark's default.
 SHUFFLE_PARTITIONS_PER_CORE = 2
 MIN_CLUSTER_SHUFFLE_PARTITIONS = 200
@@ -49,6 +52,8 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Otherwise every start of a stream gets new Python workers and compiles its code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Keeps Python workers small however long the pages or texts in a batch are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The default, INT96, has no statistics by which files could be skipped.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -98,12 +103,16 @@ def tasks_for(rows: DataFrame) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for costly per-row work. A large scan already does, and is not shuffled."""
     tasks = cores(scan.sparkSession)
-    return scan if _full_tasks(scan) >= tasks else scan.repartition(tasks)
+    return scan if estimated_bytes(scan) >= tasks * SPLIT_BYTES else scan.repartition(tasks)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the rows' size; for a scan, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _full_tasks(rows: DataFrame) -> int:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) // TASK_BYTES
+    return estimated_bytes(rows) // TASK_BYTES
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
