@@ -3,17 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import packing, quality_rules
+from tillhouse.llm import packing, quality_rules, sentence_pieces
 from tillhouse.llm.embedding_dedup import near_duplicate_vectors
 from tillhouse.llm.frames import tokenizer_file
 from tillhouse.llm.license_templates import BASE_PHRASES
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.llm.minhash_dedup import near_duplicate_classes
+from tillhouse.llm.quality_classifier import score_quality
+from tillhouse.llm.substring_dedup import dedup_substrings
+from tillhouse.llm.surrogates import replace_personal_data
 from tillhouse.session import configure, spread
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+LEAST_GOOD_SCORE = 0.3
+
+# Spark hides settings with "secret" in their name from its logs. The default is public.
+SECRET_SETTING = "spark.tillhouse.surrogates.secret"
+_TRIAL_SECRET = "for trial runs only"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,6 +75,15 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dropout_encodings(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids with a tenth of the merges skipped, checked by decoding."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), model)
+    return encoded.withColumn("n_tokens", F.expr("bigint(nvl(array_size(ids), 0))"))
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the sequences, with a checksum of its ids."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
@@ -77,6 +96,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(_texts(spark, data_dir))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeats of 400 bytes, and a digest of the rest."""
+    return dedup_substrings(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what it keeps."""
     return dedup_lines(_texts(spark, data_dir)).selectExpr(
@@ -85,3 +115,34 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_dropped",
         "sha2(nvl(document.text, ''), 256) AS kept_sha256",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from good labels alone; a fifth is held out for testing."""
+    is_held_out = F.expr("crc32(binary(string(doc_id))) % 5 <=> 0")
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1").where(~is_held_out)
+    return score_quality(_texts(spark, data_dir), trusted, is_held_out).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The key for stand-ins that the session names, or a public one that suits only trials."""
+    return spark.conf.get(SECRET_SETTING, _TRIAL_SECRET)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with stand-ins for its personal data and secrets, and their number."""
+    return replace_personal_data(_texts(spark, data_dir), surrogate_secret(spark)).selectExpr(
+        "document.*",
+        "bigint(size(entities)) AS n_replaced",
+        "array_join(sort_array(array_distinct(entities.kind)), ',') AS kinds",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(_texts(spark, data_dir))
