@@ -1,5 +1,6 @@
 import re
 import statistics
+import time
 from collections import defaultdict
 from operator import itemgetter
 
@@ -164,6 +165,31 @@ def test_a_huge_page_is_read_whole(spark):
     assert [offer["price"] for offer in page["offers"]] == [n % 900 + 0.5 for n in range(30_000)]
 
 
+def offers_in_seconds(spark, html):
+    started = time.monotonic()
+    offers = rows_of(offer_rows(read_pages(frame(spark, "price_pages", [{"html": html}]))))
+    assert time.monotonic() - started < 30
+    return [tuple(offer.values()) for offer in offers]
+
+
+def test_a_long_table_without_end_tags_is_read_whole(spark):
+    cells = [text for n in range(600) for text in (f"p{n}", "s", "c", f"{n},50")]
+    rows = ("<tr><td>" + "<td>".join(cells[start : start + 4]) for start in range(0, 2400, 4))
+    expected = [
+        (*(" ".join(cells[4 * n + column :]) for column in range(3)), n + 0.5, None)
+        for n in range(600)
+    ]
+    assert offers_in_seconds(spark, "<table>" + "".join(rows)) == expected
+
+
+def test_cards_and_products_without_end_tags_are_read_at_any_depth(spark):
+    cards = "".join(f"<li><h3>p{n}</h3>{n % 900},50" for n in range(20_000))
+    assert offers_in_seconds(spark, cards) == [("p19999", None, None, 199.5, None)]
+    products = "".join(f"<p data-product=p{n}>{n % 900},50" for n in range(20_000))
+    expected = [(f"p{n}", None, "c", n % 900 + 0.5, "indisponivel") for n in range(20_000)]
+    assert offers_in_seconds(spark, products + "<b class=cat>c</b>esgotado") == expected
+
+
 # Corrupt markup, made up for the test.
 @pytest.mark.parametrize(
     ("html", "pieces"),

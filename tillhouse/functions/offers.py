@@ -14,6 +14,7 @@ OUT_OF_STOCK_WORDS = ("indispon", "esgotad", "sem estoque")
 IN_STOCK_WORDS = ("em estoque", "dispon")
 OUT_OF_STOCK = "indisponivel"
 IN_STOCK = "em_estoque"
+STOCK_WORDS_LENGTH = max(map(len, OUT_OF_STOCK_WORDS + IN_STOCK_WORDS))
 
 
 def price_count(text: Column | str) -> Column:

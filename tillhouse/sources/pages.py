@@ -2,6 +2,10 @@
 
 ``markup`` flattens each page once. The three ways of finding offers are array expressions over
 that flat form, so extraction is one pass over the pages with no shuffle.
+
+Where end tags are left out, elements nest as deep as the page is long. So prices, stock words and
+tags are located once per page, and an element finds its own by binary search. The only texts that
+are put together are those that an offer returns.
 """
 
 from collections.abc import Callable
@@ -11,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.functions.offers import first_price, price_count, stock_status
+from tillhouse.functions.arrays import count_below, let, next_from, places, span
+from tillhouse.functions.offers import (
+    IN_STOCK,
+    OUT_OF_STOCK,
+    STOCK_WORDS_LENGTH,
+    first_price,
+    price_count,
+    stock_status,
+)
 from tillhouse.functions.text import empty_to_null, trimmed
 from tillhouse.schemas import OFFER
 from tillhouse.session import built_once, spread
@@ -35,86 +47,188 @@ def flattened(pages: DataFrame) -> DataFrame:
     return spread(pages).withColumn("_document", document).select(*pages.columns, "_document.*")
 
 
-def _span(array: str, start: Column, count: Column) -> Column:
-    # Spark's slice() copies the whole array first, which is quadratic on a large page.
-    return F.transform(F.array_repeat(start, count), lambda first, i: F.get(array, first + i))
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _text(element: Column, separator: str = " ") -> Column:
-    return F.array_join(_span("pieces", element.first_piece, element.piece_count), separator)
+    return F.array_join(span("pieces", element.first_piece, element.piece_count), separator)
 
 
-def _inside(element: Column, wanted: Callable[[Column], Column]) -> Column:
-    return F.filter(_span("elements", element.position + 1, element.descendants), wanted)
+def _pieces_of(element: Column) -> tuple[Column, Column]:
+    return element.first_piece, element.first_piece + element.piece_count
 
 
-def _first_text_inside(element: Column, wanted: Callable[[Column], Column]) -> Column:
-    texts = F.transform(F.slice(_inside(element, wanted), 1, 1), lambda first: _text(first, ""))
-    return empty_to_null(F.get(texts, 0))
+def _descendants_of(element: Column) -> tuple[Column, Column]:
+    return element.position + 1, element.position + 1 + element.descendants
 
 
-def _listing(name: Column, store: Column, category: Column, text: Column) -> Column:
-    names = ("product_name", "store", "category", "text")
-    return F.struct(*map(Column.alias, (name, store, category, text), names))
+def _tagged(*tags: str) -> Column:
+    return places("elements", lambda element: element.tag.isin(*tags))
 
 
-def _element_listing(element: Column, name: Column) -> Column:
-    category = _first_text_inside(element, lambda inner: inner.css_class.rlike(CATEGORY_CLASS))
-    return _listing(name, element.store, category, _text(element))
+def _first_text_inside(element: Column, candidates: Column) -> Column:
+    """The text of the first descendant that is among the candidates' positions, if it has any."""
+    start, stop = _descendants_of(element)
+    text = let(
+        next_from(candidates, start), lambda at: F.when(at < stop, _text(F.get("elements", at), ""))
+    )
+    return let(text, lambda found: F.when(found != "", found))
 
 
-def _offers(listings: Column) -> Column:
-    return F.transform(
-        listings,
-        lambda listing: F.struct(
-            *(listing[name].alias(name) for name in ("product_name", "store", "category")),
-            first_price(listing.text).alias("price"),
-            stock_status(listing.text).alias("stock_status"),
-        ),
-    )
+def _index(parts: Column) -> Column:
+    """Where prices and stock words stand in a row of texts that are read as joined by spaces.
 
+    A part tells its ``prices`` (none, one or more), first ``price`` and ``stock``, and its ``head``
+    and ``tail``. Stock words can run across a gap, so parts count as even places, gaps as odd ones.
+    """
 
-def _priced(offers: Column) -> Column:
-    return F.filter(offers, lambda offer: F.isnotnull(offer.price))
+    def located(parts: Column) -> Column:
+        def own_and_gap(part: Column, i: Column) -> Column:
+            gap = F.concat(part.tail, F.lit(" "), F.get(parts, i + 1).head)
+            return F.array(part.stock, let(gap, stock_status))
+
+        return let(
+            F.flatten(F.transform(parts, own_and_gap)),
+            lambda stocks: _struct(
+                parts=parts,
+                priced=places(parts, lambda part: part.prices > 0),
+                sold_out=places(stocks, lambda stock: stock == OUT_OF_STOCK),
+                stocked=places(stocks, lambda stock: stock == IN_STOCK),
+            ),
+        )
+
+    return let(parts, located)
+
+
+def _piece_index() -> Column:
+    def part(piece: Column) -> Column:
+        edge = F.lit(STOCK_WORDS_LENGTH)
+        return let(
+            price_count(piece),
+            lambda prices: _struct(
+                prices=prices,
+                price=F.when(prices > 0, first_price(piece)),
+                stock=stock_status(piece),
+                head=F.left(piece, edge),
+                tail=F.right(piece, edge),
+            ),
+        )
+
+    return _index(F.transform("pieces", part))
+
+
+def _reading(index: Column, start: Column, stop: Column, **others: Column) -> Column:
+    """The ``prices``, first ``price`` and ``stock`` of an index's parts from start to before stop."""
+
+    def read(rank: Column) -> Column:
+        first, second = F.get(index.priced, rank), F.get(index.priced, rank + 1)
+        part = F.when(first < stop, F.get(index.parts, first))
+        sold_out, stocked = (
+            next_from(found, start * 2) < stop * 2 - 1 for found in (index.sold_out, index.stocked)
+        )
+        return _struct(
+            prices=F.when(second < stop, 2).otherwise(F.coalesce(part.prices, F.lit(0))),
+            price=part.price,
+            stock=F.when(sold_out, OUT_OF_STOCK).when(stocked, IN_STOCK),
+            **others,
+        )
+
+    return let(count_below(index.priced, start), read)
+
+
+def _offer(name: Column, store: Column, category: Column, reading: Column) -> Column:
+    return _struct(**dict(zip(OFFER, (name, store, category, reading.price, reading.stock))))
+
+
+def _read_elements(elements: Column) -> Column:
+    """The reading of each ``element``; a page without any is not indexed."""
+
+    def read_all(some: Column) -> Column:
+        readings = let(
+            _piece_index(),
+            lambda index: F.transform(some, lambda e: _reading(index, *_pieces_of(e), element=e)),
+        )
+        return F.when(F.size(some) > 0, readings).otherwise(F.array())
+
+    return let(elements, read_all)
+
+
+def _element_offers(readings: Column, name: Callable[[Column], Column]) -> Column:
+    def offer(reading: Column, categories: Column) -> Column:
+        category = _first_text_inside(reading.element, categories)
+        return _offer(name(reading), reading.element.store, category, reading)
+
+    return let(
+        places("elements", lambda element: element.css_class.rlike(CATEGORY_CLASS)),
+        lambda categories: F.transform(readings, lambda reading: offer(reading, categories)),
+    )
 
 
 @built_once
 def offers_by_attributes() -> Column:
     """One offer per element that names a product in ``data-product``, with or without a price."""
     marked = F.filter("elements", lambda element: trimmed(element.product) != "")
-    return _offers(F.transform(marked, lambda e: _element_listing(e, trimmed(e.product))))
+    return _element_offers(_read_elements(marked), lambda found: trimmed(found.element.product))
 
 
 @built_once
 def offers_by_tables() -> Column:
     """One offer per priced table row, read as product, store and category.
 
-    The rows of a nested table come once for every table around them.
+    A row's text is that of all cells within it. The rows of a nested table come once for every
+    table around them.
     """
-    tables = F.filter("elements", lambda element: element.tag == "table")
-    rows = F.flatten(F.transform(tables, lambda table: _inside(table, lambda e: e.tag == "tr")))
-    cell_texts = F.transform(
-        rows,
-        lambda row: F.transform(_inside(row, lambda e: e.tag.isin(*CELL_TAGS)), lambda c: _text(c)),
-    )
-    listings = F.transform(
-        cell_texts,
-        lambda cells: _listing(*(F.get(cells, i) for i in range(3)), F.array_join(cells, " ")),
+
+    def with_edges(cell: Column) -> Column:
+        (start, stop), edge = _pieces_of(cell.element), F.lit(STOCK_WORDS_LENGTH)
+        head = F.when(start < stop, F.left(F.get("pieces", start), edge))
+        tail = F.when(start < stop, F.right(F.get("pieces", stop - 1), edge))
+        return cell.withField("head", head).withField("tail", tail)
+
+    def within(element: Column, positions: Column) -> Column:
+        start, stop = (count_below(positions, bound) for bound in _descendants_of(element))
+        return _struct(start=start, stop=stop)
+
+    def read_row(row: Column, cells: Column) -> Column:
+        def read(own: Column) -> Column:
+            leading = span(cells.positions, own.start, F.least(own.stop - own.start, F.lit(3)))
+            return _reading(cells.index, own.start, own.stop, position=row.position, cells=leading)
+
+        return let(within(row, cells.positions), read)
+
+    def visits(rows: Column) -> Column:
+        def of_table(table: Column, positions: Column) -> Column:
+            return let(within(table, positions), lambda own: span(rows, own.start, own.stop - own.start))
+
+        tables = F.filter("elements", lambda element: element.tag == "table")
+        return let(rows.position, lambda at: F.transform(tables, lambda table: of_table(table, at)))
+
+    def offer(row: Column) -> Column:
+        return _offer(*(_text(F.get("elements", F.get(row.cells, i))) for i in range(3)), row)
+
+    cells = _read_elements(F.filter("elements", lambda element: element.tag.isin(*CELL_TAGS)))
+    rows = F.filter("elements", lambda element: element.tag == "tr")
+    read_rows = let(
+        _struct(positions=_tagged(*CELL_TAGS), index=_index(F.transform(cells, with_edges))),
+        lambda indexed: F.transform(rows, lambda row: read_row(row, indexed)),
     )
-    return _priced(_offers(listings))
+    priced = F.filter(read_rows, lambda row: F.isnotnull(row.price))
+    return F.transform(F.flatten(let(priced, visits)), offer)
 
 
 @built_once
 def offers_by_cards() -> Column:
     """One offer per generic container that holds exactly one price and has a title."""
 
-    def title(card: Column) -> Column:
-        heading = _first_text_inside(card, lambda inner: inner.tag.isin(*TITLE_TAGS))
-        return F.coalesce(empty_to_null(card.title), empty_to_null(card.product), heading)
+    def with_title(card: Column, headings: Column) -> Column:
+        named = map(empty_to_null, (card.element.title, card.element.product))
+        return card.withField("title", F.coalesce(*named, _first_text_inside(card.element, headings)))
 
-    cards = F.filter("elements", lambda e: e.tag.isin(*CARD_TAGS) & (price_count(_text(e)) == 1))
-    listings = F.transform(cards, lambda card: _element_listing(card, title(card)))
-    return _priced(_offers(F.filter(listings, lambda listing: F.isnotnull(listing.product_name))))
+    containers = _read_elements(F.filter("elements", lambda element: element.tag.isin(*CARD_TAGS)))
+    cards = F.filter(containers, lambda card: (card.prices == 1) & F.isnotnull(card.price))
+    titled = let(_tagged(*TITLE_TAGS), lambda at: F.transform(cards, lambda c: with_title(c, at)))
+    return _element_offers(F.filter(titled, lambda c: F.isnotnull(c.title)), lambda c: c.title)
 
 
 # From the most exact to the loosest.
