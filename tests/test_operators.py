@@ -122,7 +122,24 @@ def test_near_copies_of_a_long_name_do_not_form_all_pairs(spark):
     assert 5000 <= long_candidates(queries, entries, Fraction(7, 10)).count() <= 2 * 5000
 
 
-@pytest.mark.parametrize("make", [any_words, near_copy])
+def test_candidates_among_long_names_of_common_words_grow_about_linearly(spark):
+    def candidates(n_names):
+        chance = random.Random(n_names)
+        names = [[f"w{n}" for n in chance.sample(range(500), 13)] for _ in range(n_names)]
+        rows = spark.createDataFrame(enumerate(names), "id bigint, words array<string>")
+        queries = rows.selectExpr("id AS query_id", "slice(words, 1, 12) AS tokens")
+        entries = rows.selectExpr("id AS match_id", "slice(words, 2, 12) AS tokens")
+        return long_candidates(queries, entries, Fraction(7, 10)).count()
+
+    assert all(n_names <= candidates(n_names) <= 1.01 * n_names for n_names in (2000, 8000))
+
+
+def very_long(chance):
+    size = chance.choice([20, 24, 32, 44, 104, 130])
+    return [f"w{n}" for n in chance.sample(range(size * 5 // 4), size + chance.randint(-2, 2))]
+
+
+@pytest.mark.parametrize("make", [any_words, near_copy, very_long])
 def test_best_matches_equal_comparing_all_pairs(spark, make):
     chance, threshold = random.Random(5), Fraction(7, 10)
     queries, catalogue = ([(i, sorted(make(chance))) for i in range(n)] for n in (400, 150))

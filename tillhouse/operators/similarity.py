@@ -5,14 +5,17 @@ most of each, and a short set has few subsets that large. Among the catalogue en
 subset, only the smallest can be the best match through it, so the catalogue is reduced to one
 entry per subset and then looked up.
 
-Long sets have too many subsets. They go through prefix filtering (Chaudhuri et al., 2006): with
-tokens ordered from rare to common, two similar sets share one of their first few. A rare token
-leads to a handful of entries. Through common tokens alone, only the smallest of the entries that
-have the same ones can win, so a large family of near copies counts as one candidate.
+Long sets have too many subsets. They go through extended prefix filtering (Wang et al., 2012): with
+tokens ordered from rare to common, the first k tokens that two similar sets share are among their
+first few plus k. A rare token leads to a handful of entries by itself. Common tokens are joined on
+several at a time, which unrelated sets hardly ever share, and only the smallest of the entries
+that have the same ones can win, so a large family of near copies counts as one candidate.
 """
 
 import math
 from fractions import Fraction
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +24,11 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import best_rows
 from tillhouse.session import materialize
 
-# Both only decide by which way a match is found, never whether it is.
+# These only decide by which way a match is found, never whether it is.
 LONGEST_SHORT_SET = 9
 MOST_HOLDERS_OF_RARE_TOKEN = 16
+MOST_SIGNATURE_TOKENS = 5
+MOST_SIGNATURES_OF_ENTRY = 500
 
 
 def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: Fraction) -> DataFrame:
@@ -95,23 +100,32 @@ def long_candidates(queries: DataFrame, entries: DataFrame, threshold: Fraction)
     common = f"filter(tokens, token -> token.holders > {MOST_HOLDERS_OF_RARE_TOKEN}).token"
     families = listed.selectExpr("*", f"array_join({common}, ' ') AS family")
     smallest = best_rows(families, ["family"], [F.size("tokens"), F.asc("match_id")])
-    is_rare = F.col("holders") <= MOST_HOLDERS_OF_RARE_TOKEN
-    offered = (
-        _prefixes(listed, "match", threshold)
-        .where(is_rare)
-        .union(_prefixes(smallest, "match", threshold).where(~is_rare))
-        .selectExpr("* EXCEPT (holders)", f"match_size > {LONGEST_SHORT_SET} AS is_long")
+    width = partial(_signature_width, threshold=threshold)
+    smallest = smallest.withColumn("width", F.expr(width("size(tokens)")))
+    offered = _rare_signatures(listed, "match", threshold).union(
+        _common_signatures(smallest, "match", threshold)
+    )
+
+    # A query signs in every width that an entry of a fitting size may have chosen.
+    above, below = threshold.numerator, threshold.denominator
+    widths = (width(f"size(tokens) * {a} DIV {b}") for a, b in [(below, above), (above, below)])
+    in_all_widths = asked.selectExpr("*", f"explode(sequence({', '.join(widths)})) AS width")
+    seeking = _rare_signatures(asked, "query", threshold).union(
+        _common_signatures(in_all_widths, "query", threshold)
     )
 
     # A short query seeks long entries only; a long one seeks both kinds.
     kinds = f"if(query_size > {LONGEST_SHORT_SET}, array(true, false), array(true))"
-    seeking = _prefixes(asked, "query", threshold).selectExpr("*", f"explode({kinds}) AS is_long")
-    sizes_fit = (
-        f"least(query_size, match_size) * {threshold.denominator}"
-        f" >= greatest(query_size, match_size) * {threshold.numerator}"
+    candidates = lookup(
+        seeking.selectExpr("*", f"explode({kinds}) AS is_long"),
+        offered.selectExpr("*", f"match_size > {LONGEST_SHORT_SET} AS is_long").hint("merge"),
+        ["signature", "is_long"],
+        "inner",
+    )
+    can_suffice = (
+        f"least(query_reach, match_reach) * {above + below} >= (query_size + match_size) * {above}"
     )
-    candidates = lookup(seeking, offered, ["token", "is_long"], "inner").where(sizes_fit)
-    return candidates.select("query_id", "match_id").distinct()
+    return candidates.where(can_suffice).select("query_id", "match_id").distinct()
 
 
 def _by_rarity(sets: DataFrame, key: str, holders: DataFrame) -> DataFrame:
@@ -122,10 +136,55 @@ def _by_rarity(sets: DataFrame, key: str, holders: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(by_rarity: DataFrame, side: str, threshold: Fraction) -> DataFrame:
-    """One row for each of a set's rarest tokens: so many that a match cannot lack them all."""
-    spare = 1 - threshold
-    length = f"int(size(tokens) * {spare.numerator} DIV {spare.denominator}) + 1"
-    return by_rarity.selectExpr(
-        f"{side}_id", f"size(tokens) AS {side}_size", f"inline(slice(tokens, 1, {length}))"
+def _spare(size: str, threshold: Fraction) -> str:
+    """SQL for how many tokens of a set of that size a match can lack."""
+    share = 1 - threshold
+    return f"int(({size}) * {share.numerator} DIV {share.denominator})"
+
+
+def _signature_width(size: str, threshold: Fraction) -> str:
+    """SQL for the most tokens per signature that leave an entry of that size few enough."""
+    least_overlap = math.ceil(threshold * (LONGEST_SHORT_SET + 1))
+    terms = ["1"]
+    for width in range(2, min(MOST_SIGNATURE_TOKENS, least_overlap) + 1):
+        too_many = next(n for n in count() if math.comb(n + width, width) > MOST_SIGNATURES_OF_ENTRY)
+        terms.append(f"int({_spare(size, threshold)} < {too_many})")
+    return " + ".join(terms)
+
+
+def _rare_signatures(by_rarity: DataFrame, side: str, threshold: Fraction) -> DataFrame:
+    """Each rare token that can be the first one that a set shares with a match."""
+    firsts = _first_shared(by_rarity.withColumn("width", F.lit(1)), threshold)
+    return _signatures(firsts.where(f"holders <= {MOST_HOLDERS_OF_RARE_TOKEN}"), side)
+
+
+def _common_signatures(by_rarity: DataFrame, side: str, threshold: Fraction) -> DataFrame:
+    """Each choice of ``width`` common tokens that can be the first ones shared with a match."""
+    chosen = _first_shared(by_rarity, threshold).where(f"holders > {MOST_HOLDERS_OF_RARE_TOKEN}")
+    for taken in range(1, MOST_SIGNATURE_TOKENS):
+        later = f"if(width > {taken}, sequence(place + 1, spare + {taken}), array(place))"
+        chosen = chosen.selectExpr("* EXCEPT (place)", f"explode({later}) AS place")
+        chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, get(prefix, place))"))
+    return _signatures(chosen, side)
+
+
+def _first_shared(by_rarity: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for each ``place`` among a set's rarest tokens: a match cannot lack them all."""
+    prefix = "slice(tokens.token, 1, if(width > 1, spare + width, 0))"
+    return (
+        by_rarity.withColumn("spare", F.expr(_spare("size(tokens)", threshold)))
+        .selectExpr(
+            "* EXCEPT (tokens)",
+            "size(tokens) AS size",
+            f"{prefix} AS prefix",
+            "posexplode(slice(tokens, 1, spare + 1)) AS (place, first)",
+        )
+        .selectExpr("* EXCEPT (first)", "first.holders", "xxhash64(first.token) AS signature")
+    )
+
+
+def _signatures(chosen: DataFrame, side: str) -> DataFrame:
+    """``reach`` is the largest overlap possible if the signature's tokens are the first shared."""
+    return chosen.selectExpr(
+        f"{side}_id", f"size AS {side}_size", "signature", f"width + size - place - 1 AS {side}_reach"
     )
