@@ -46,7 +46,7 @@ def larger_sample_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Small tables full of nulls, ties, repeats and malformed values."""
-    return odd_rows.write_folder(tmp_path_factory.mktemp("odd"), odd_rows.tables())
+    return odd_rows.write_folder(tmp_path_factory.mktemp("odd"), odd_rows.two_days())
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import COLUMNS, DATABASE_TABLES, ddl
+from tillhouse.schemas import COLUMNS, DATABASE_TABLES, RAW_TABLES, ddl
+
+SOURCES = [name for name in COLUMNS if name not in RAW_TABLES]
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -75,6 +77,10 @@ PAGES = [
     "<li><span></span><h1>late</h1>5,00</li><div><h2>Two</h2>1,00 2,00</div>",
     "<!DOCTYPE html><style>.a{opacity:0.85}</style><div class='a>b'><h4>1 < 2 &lt; 3</h4>"
     "12,<sup>50</sup> 7,77<br/><span/></div><div><h4>Cut off</h4>8,88",
+    "<table><tr><td>1,00 sem</td><td>estoque</td></tr><tr><td>2,00 sem<td></td></td><td>estoque</tr>"
+    "<tr><td>3,00 em</td>esgotado<td><b>Estoque</b></td></tr><tr>4,00<td>no price</td></tr>"
+    "<tr><td>5,00<td>estoque sem</tr></table>",
+    "sem<div title=a>estoque 1,00 <b>em</b></div><div title=b>estoque 2,00 sem<i>estoque</i></div>",
 ]
 
 BODIES = [
@@ -88,6 +94,7 @@ BODIES = [
     '{"data": [{"order_id": 1',
     '{"data": [], "has_next": true} trailing',
     '{"data": [], "has_next": true}, {}',
+    '{"data": [{"order_id": 77}], "has_next": true},{"end_of_body":true}] junk',
     "{'data': [], 'has_next': true}",
     '{"data": [{"order_id": 01}], "has_next": true}',
     '{"data": [{"unit_price": NaN}], "has_next": true}',
@@ -234,11 +241,20 @@ def frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), ddl(COLUMNS[name]))
 
 
+def two_days() -> dict[str, list[dict]]:
+    """All tables, and the sources once more as they are a day later."""
+    later = tables(seed=99)
+    return tables() | {f"{name}_next": later[name][:-1] for name in SOURCES}
+
+
 def write_folder(folder: Path, rows_by_table: Mapping[str, Sequence[Mapping]]) -> str:
     """A data folder with all tables; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in COLUMNS:
         pq.write_table(arrow_table(name, rows_by_table.get(name, [])), folder / f"{name}.parquet")
+    for name in SOURCES:
+        later = arrow_table(name, rows_by_table.get(f"{name}_next", []))
+        pq.write_table(later, folder / f"{name}_next.parquet")
     return str(folder)
 
 

@@ -5,6 +5,7 @@ from tests import brute_force
 from tests.comparing import Duck, assert_same_rows, read_rows, rows_of
 from tests.odd_rows import arrow_table, frame
 from tillhouse.jobs import ingest, quality, streams
+from tillhouse.quality.feed import retry_costs
 from tillhouse.schemas import FEED_RESPONSE, ORDER
 from tillhouse.sources import feed
 from tillhouse.sources.folder import folder_reader
@@ -46,6 +47,18 @@ def test_pages_saved_as_files_are_read_up_to_the_end_of_each_pull(spark, tmp_pat
     assert sorted(order["order_id"] for order in rows_of(orders)) == [1, 2, 4]
 
 
+def test_a_page_that_is_delivered_twice_was_not_retried(spark):
+    statuses = {1: [200, 200], 2: [429, 500, 200, 200, 503], 3: [500]}
+    requests = [(page, status) for page, answers in statuses.items() for status in answers]
+    responses = [
+        {"response_id": n, "pull_id": 1, "page_no": page, "http_status": status, "body": "{}"}
+        for n, (page, status) in enumerate(requests)
+    ]
+    costs = retry_costs(frame(spark, "order_feed_pages", responses)).first()
+    assert (costs.requests, costs.rate_limited, costs.server_errors) == (5, 1, 2)
+    assert (costs.retried_pages, costs.most_attempts, costs.lost_pages) == (1, 3, 1)
+
+
 def test_repeated_keys_keep_the_last_value(spark):
     responses = one_response(spark, '{"data": [], "data": [{"order_id": 1, "order_id": 2}]}')
     read = feed.accepted(responses, feed.verdicts(responses))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.schemas import ORDER
+from tillhouse.session import materialize
 from tillhouse.sources import feed
 
 
@@ -65,11 +67,15 @@ def retry_costs(responses: DataFrame) -> DataFrame:
     """Per pull, what rate limits and failures cost: further requests, waiting and lost pages.
 
     A page waits from its first request to its first good response, and is lost without one.
+    Whatever is delivered after that response is no attempt to get the page, and is not counted.
     """
-    is_good = "http_status = 200 AND is_object"
+    is_good, page = "http_status = 200 AND is_object", ["pull_id", "page_no"]
+    envelopes = materialize(feed.envelopes(responses, "fetched_at"), "envelopes")
+    served = envelopes.where(is_good).groupBy(*page).agg(F.expr("min(response_id) AS served_by"))
     pages = (
-        feed.envelopes(responses, "fetched_at")
-        .groupBy("pull_id", "page_no")
+        lookup(envelopes, served, page)
+        .where("response_id <= nvl(served_by, response_id)")
+        .groupBy(*page)
         .agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(http_status = 429) AS rate_limited"),

@@ -5,6 +5,8 @@ envelope per response, which is enough to decide what is read. The second yields
 just those responses.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillhouse.schemas import ORDER, ddl
 from tillhouse.session import materialize, spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "array<struct<has_next: variant, total_records: variant, end_of_body: boolean>>"
+_ENVELOPE = "array<struct<has_next: variant, total_records: variant, end_of_body: string>>"
 
 # Spark's parser respells numbers (151.30 becomes 151.3) and cannot tell 7 from "7" in a text
 # field. So before records are parsed, each number N is rewritten as the string "N|" and each
@@ -26,15 +28,17 @@ _TAGGED_SCALAR = '$1"$2|$3"'
 
 def envelopes(responses: DataFrame, *carried: str) -> DataFrame:
     """Per response: whether its body is a JSON object, its ``has_next`` and its reported total."""
-    # The parser ignores what follows a value. Reaching the marker shows that nothing did.
-    closed = F.concat(F.lit("["), "body", F.lit(',{"end_of_body":true}]'))
+    # The parser ignores what follows a value. Reaching a marker that no body can foresee shows
+    # that nothing did.
+    marker = uuid.uuid4().hex
+    closed = F.concat(F.lit("["), "body", F.lit(f',{{"end_of_body":"{marker}"}}]'))
     return responses.withColumn("_parts", F.from_json(closed, _ENVELOPE, _STRICT_JSON)).selectExpr(
         "response_id",
         "pull_id",
         "page_no",
         "http_status",
-        "(size(_parts) = 2 AND _parts[0] IS NOT NULL AND _parts[1].end_of_body) <=> true"
-        " AS is_object",
+        f"(size(_parts) = 2 AND _parts[0] IS NOT NULL AND _parts[1].end_of_body = '{marker}')"
+        " <=> true AS is_object",
         "to_json(get(_parts, 0).has_next) <=> 'true' AS has_next",
         "if(schema_of_variant(get(_parts, 0).total_records) = 'BIGINT',"
         " bigint(get(_parts, 0).total_records), NULL) AS total_records",
