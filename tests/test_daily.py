@@ -15,7 +15,7 @@ from tillhouse.jobs import ingest, runs
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
 from tillhouse.plans.build import MODELS
 from tillhouse.plans.daily import TABLES, run_day
-from tillhouse.plans.ingest import Ingest, reload_from_landing
+from tillhouse.plans.ingest import Ingest, land_runs, reload_from_landing
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.steps import side_by_side
 from tillhouse.storage.files import Folder
@@ -89,10 +89,11 @@ def test_the_day_builds_every_table(finished, expected):
 def test_the_day_records_checks_tests_and_quarantines(finished, odd_dir):
     duck = brute_force.after_ingest(odd_dir, RAW_TABLES)
     checks = [c for c in duck.stated("raw_load_checks") if c["ingestion_date"] == DEFAULT_RUN.date]
+    volume = next(check for check in checks if check["check_name"] == "items_volume")
     assert_holds(
         finished,
         {
-            "load_checks": checks,
+            "load_checks": [*checks, volume | {"check_name": "items_floor", "passed": False}],
             "model_tests": duck.stated("model_test_report"),
             "feed_quarantine": duck.stated("feed_rejected_responses"),
             "page_audit": read_rows(odd_dir, "price_pages"),
@@ -149,12 +150,11 @@ def test_the_day_survives_losing_its_shuffles_and_caches(spark, shop, odd_dir, e
     assert_holds(warehouse, expected | records)
 
 
-def test_replacing_the_day_on_a_built_warehouse_restages_it(shop, expected):
+def test_replacing_the_day_on_a_built_warehouse_repairs_every_model(shop, expected):
     warehouse = shop.new_warehouse(RAW_TABLES)
-    staged = ["stg_customers", "stg_products", "stg_orders", "stg_competitor_prices"]
-    run_day(RERUN, shop.read, warehouse, tables=staged, blocking=False)
-    run_day(DEFAULT_RUN, shop.read, warehouse, tables=[*RAW_TABLES, *staged], blocking=False)
-    assert_holds(warehouse, {name: expected[name] for name in staged})
+    run_day(RERUN, shop.read, warehouse, tables=MODELS, blocking=False)
+    run_day(DEFAULT_RUN, shop.read, warehouse, blocking=False)
+    assert_holds(warehouse, expected)
 
 
 def test_the_next_day_equals_a_fresh_build_without_reading_earlier_loads(shop, odd_dir):
@@ -169,7 +169,7 @@ def test_the_next_day_equals_a_fresh_build_without_reading_earlier_loads(shop, o
     assert_holds(warehouse, {name: duck.stated(name) for name in MODELS})
 
 
-def test_a_full_refresh_forgets_items_that_only_a_replaced_load_held(spark, warehouse):
+def test_items_that_only_a_replaced_load_held_are_forgotten(spark, warehouse):
     def staged_after(run, item_id, **options):
         extract = frame(spark, "src_order_items", [{"item_id": item_id}])
         tables = ["raw_order_items", "stg_order_items"]
@@ -177,7 +177,7 @@ def test_a_full_refresh_forgets_items_that_only_a_replaced_load_held(spark, ware
         return {row["item_id"] for row in rows_of(warehouse.read("stg_order_items"))}
 
     assert staged_after(DEFAULT_RUN, 1) == {1}
-    assert staged_after(RERUN, 2) == {1, 2}
+    assert staged_after(RERUN, 2) == {2}
     assert staged_after(RERUN, 2, full_refresh=True) == {2}
 
 
@@ -310,6 +310,13 @@ def test_reload_takes_only_the_named_runs(spark, warehouse):
     assert stored == [(1, "000000000012")] * 2
 
 
+def test_loads_made_elsewhere_are_landed_by_run_and_reloaded_whole(shop, warehouse, odd_dir):
+    landed = land_runs(warehouse, "raw_order_items", shop.read("raw_order_items"))
+    land_runs(warehouse, "raw_order_items", RERUN.stamp(shop.read("src_order_items")))
+    reload_from_landing(warehouse, "raw_order_items", landed)
+    assert_same_rows(warehouse.read("raw_order_items"), read_rows(odd_dir, "raw_order_items"))
+
+
 def test_append_adds_each_run_once(spark, warehouse):
     for run, product_id in [(DEFAULT_RUN, 1), (DEFAULT_RUN, 1), (RERUN, 2), (DEFAULT_RUN, 1)]:
         land_products(spark, warehouse, run, product_id).append("raw_products")

@@ -6,7 +6,8 @@ from tests.comparing import Duck, assert_same_rows
 from tillhouse.jobs import sql
 from tillhouse.jobs.catalogue import JOBS
 
-ROWS_WITHOUT_DATA = {"daily_run": 16, "daily_run_repeated": 16, "load_metrics": 5}
+WHOLE_RUNS = ("daily_run", "daily_run_repeated", "daily_run_next_day", "warehouse_backfill")
+ROWS_WITHOUT_DATA = dict.fromkeys(WHOLE_RUNS, 16) | {"load_metrics": 5}
 
 
 @pytest.mark.parametrize("name", JOBS)

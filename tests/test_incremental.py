@@ -13,7 +13,7 @@ from tillhouse.jobs import incremental
 from tillhouse.jobs.shop import Shop
 from tillhouse.models.histories import CUSTOMER_HISTORY
 from tillhouse.models.items import high_water_mark, merge_new_items, read_items
-from tillhouse.operators.history import CLOSED
+from tillhouse.operators.history import OPEN
 from tillhouse.operators.upsert import refresh_summary
 from tillhouse.storage.table import Layout
 
@@ -91,6 +91,21 @@ def test_loads_up_to_the_mark_are_not_read(spark, warehouse, items):
     assert quantities(items) == [(1, JUNE[0], 1), (2, JUNE[0], 2)]
 
 
+def test_an_old_item_does_not_open_the_days_between(spark, items):
+    merge_new_items(items, raw_items(spark, *((10 * n, JUNE[n], 1, JUNE[0]) for n in range(3))))
+    merge_new_items(items, raw_items(spark, (30, JUNE[3], 1, JUNE[1])))
+    for file in items.read(JUNE[1:3]).inputFiles():
+        Path(urlparse(file).path).write_text("corrupted for the test")
+    merge_new_items(items, raw_items(spark, (0, JUNE[3], 2, JUNE[2]), (31, JUNE[3], 2, JUNE[2])))
+    assert items.partitions() == set(map(str, JUNE[1:]))
+    assert sorted(row["item_id"] for row in rows_of(items.read(JUNE[3:]))) == [0, 30, 31]
+
+
+def test_history_reload_job(spark, data_dir):
+    expected = brute_force.after_ingest(data_dir, ("raw_customers",)).stated("customer_history")
+    assert_same_rows(incremental.customer_history_same_day_reload(spark, data_dir), expected)
+
+
 def test_same_day_reload_job(spark, data_dir):
     new_load = arrow_table("raw_order_items", brute_force.extracted(data_dir, "raw_order_items"))
     stored = Duck(data_dir).stated("stg_order_items")
@@ -126,7 +141,10 @@ def test_history_run_by_run_never_rewrites_closed_versions(spark, odd_dir, wareh
     closed_files = set()
     for date in [*LOADS, max(LOADS)]:
         CUSTOMER_HISTORY.apply_loads(table, raw.where(f"ingestion_date <= DATE '{date}'"))
-        assert closed_files <= (closed_files := set(table.read([CLOSED]).inputFiles()))
+        closed = table.read(table.partitions() - {OPEN})
+        assert closed_files <= (closed_files := set(closed.inputFiles()))
+    CUSTOMER_HISTORY.apply_loads(table, raw, reload_from=min(LOADS))
+    assert closed_files and closed_files < set(table.read().inputFiles())
     assert_same_rows(CUSTOMER_HISTORY.read(table), Duck(odd_dir).stated("customer_history"))
 
 

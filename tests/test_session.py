@@ -2,7 +2,7 @@ import threading
 
 import pytest
 
-from tillhouse.session import configure, cores, spread, tasks_for
+from tillhouse.session import TASK_BYTES, configure, cores, spread, tasks_for, with_fitting_shuffles
 from tillhouse.steps import side_by_side
 
 
@@ -24,6 +24,18 @@ def test_tasks_follow_the_size_of_the_rows(spark):
     assert spread(large) is large and spread(small) is not small
 
 
+def test_shuffles_widen_with_the_input_unless_the_user_has_chosen(spark):
+    def planned(session, terabytes):
+        scan = with_fitting_shuffles(session.range(terabytes * 2**40 // 8))
+        return scan.groupBy(scan.id % 7).count()._jdf.queryExecution().executedPlan().toString()
+
+    session, chosen = configure(spark.newSession()), configure(spark.newSession())
+    for terabytes, widest in [(1, 1), (10, 10), (2, 10)]:
+        assert f", {widest * 2**40 // TASK_BYTES})" in planned(session, terabytes)
+    chosen.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 77)
+    assert ", 77)" in planned(chosen, 10)
+
+
 def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     failed, finished = threading.Event(), []
 

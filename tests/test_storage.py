@@ -82,6 +82,15 @@ def test_unused_folders_are_exactly_those_without_current_rows(spark, table):
     assert sorted(pq.ParquetFile(file).read()["value"][0].as_py() for file in files) == [1, 2]
 
 
+def test_a_table_goes_on_without_its_oldest_commit(spark, table):
+    for value in range(3):
+        table.overwrite(parts(spark, ("a", value)))
+    min(Path(table.path, "commits").glob("*.json")).unlink()
+    reopened = Table(spark, table.path, table.layout)
+    reopened.append(parts(spark, ("b", 3)))
+    assert (table.version(), stored(table.read())) == (4, [("a", 2), ("b", 3)])
+
+
 def test_an_unwritten_table_cannot_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()

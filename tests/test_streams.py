@@ -1,7 +1,9 @@
 """Streams under awkward arrival: any order, repeats, and a crash before a batch is acknowledged."""
 
 import json
+import os
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,7 +120,22 @@ def test_a_replay_gives_one_batch_per_delivery(spark, sample_dir, warehouse, del
 def test_history_ignores_loads_that_are_delivered_again(odd_dir, warehouse, deliver):
     for _ in range(2):
         deliver(tables.HISTORY_STREAM, read_rows(odd_dir, "raw_customers"))
-    history = CUSTOMER_HISTORY.read(warehouse.table("customer_history"))
+    history = CUSTOMER_HISTORY.read(warehouse.table("live_customer_history"))
+    assert_same_rows(history, Duck(odd_dir).stated("customer_history"))
+
+
+def test_history_takes_loads_in_parts_from_a_backlog_of_old_files(odd_dir, warehouse, tmp_path):
+    inbox, (first, second) = tmp_path / "inbox", shuffled_halves(odd_dir, "raw_customers")
+    inbox.mkdir()
+    for number, rows in enumerate([first, second[::2], second[1::2]]):
+        pq.write_table(arrow_table("raw_customers", rows), inbox / f"{number}.parquet")
+        if number:
+            os.utime(inbox / f"{number}.parquet", (10**9, 10**9))
+        else:
+            tables.HISTORY_STREAM.drain(warehouse, str(inbox))
+    tables.HISTORY_STREAM.drain(warehouse, str(inbox), batch_files=1)
+    assert warehouse.table("live_raw_customers").version() == 3
+    history = CUSTOMER_HISTORY.read(warehouse.table("live_customer_history"))
     assert_same_rows(history, Duck(odd_dir).stated("customer_history"))
 
 
@@ -151,3 +168,18 @@ def test_a_late_last_page_withdraws_the_pages_after_it(warehouse, deliver, crash
     quarantined = rows_of(warehouse.read("live_feed_quarantine"))
     assert {order["order_id"]: order["updated_at"].day for order in orders} == {10: 1, 20: 2}
     assert [(row["reason"], row["body"]) for row in quarantined] == [("past_end", early[1]["body"])]
+
+
+def test_a_feed_batch_opens_no_file_of_an_unrelated_one(warehouse, deliver):
+    unrelated = [response(n, 1, False, (20, "2025-06-01")) | {"pull_id": 5} for n in (3, 4)]
+    pages = [response(1, 1, True, (10, "2025-06-01")), response(2, 3, True, (10, "2025-06-09"))]
+    deliver(fetches.FEED_STREAM, pages)
+    deliver(fetches.FEED_STREAM, unrelated)
+    files = list(Path(warehouse.root).glob("*/data/*/batch_id=1/*.parquet"))
+    assert len({file.parents[3] for file in files}) == 3
+    for file in files:
+        file.write_text("corrupted for the test")
+    late = [response(5, 2, False), response(6, 1, False, (30, "2025-06-03")) | {"pull_id": 9}]
+    deliver(fetches.FEED_STREAM, late)
+    orders = rows_of(warehouse.read("live_feed_orders"))
+    assert {order["order_id"]: order["updated_at"].day for order in orders} == {10: 1, 20: 1, 30: 3}

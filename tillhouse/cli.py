@@ -12,7 +12,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.catalogue import JOBS
-from tillhouse.plans.daily import STAGES, TABLES, run_day
+from tillhouse.plans.daily import STAGES, TABLES, backfill, run_day
 from tillhouse.plans.ingest import Ingest, import_raw_tables, reload_from_landing
 from tillhouse.plans.status import UNSOUND
 from tillhouse.schemas import DATABASE_EXTRACTS, RAW_TABLES
@@ -77,6 +77,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         expected_items=arguments.expected_items,
         stop_after=arguments.stop_after,
     )
+    return _report(statuses)
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    late, warehouse = folder_reader(spark, arguments.data), Warehouse(spark, arguments.warehouse)
+    return _report(backfill(Run(arguments.date), late, warehouse, not arguments.no_blocking))
+
+
+def _report(statuses: dict[str, str]) -> int:
     for table, status in statuses.items():
         print(f"{table:30}{status}")
     return int(any(status in UNSOUND for status in statuses.values()))
@@ -131,9 +140,10 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stream, warehouse = STREAMS[arguments.name], Warehouse(spark, arguments.warehouse)
     if arguments.every:
-        stream.follow(warehouse, arguments.inbox, arguments.every).awaitTermination()
+        running = stream.follow(warehouse, arguments.inbox, arguments.every, arguments.batch_files)
+        running.awaitTermination()
     else:
-        stream.drain(warehouse, arguments.inbox)
+        stream.drain(warehouse, arguments.inbox, arguments.batch_files)
 
 
 def _emit(rows: DataFrame, output: str | None) -> None:
@@ -168,12 +178,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
     run.add_argument("--no-blocking", action="store_true", help="build models whatever fails")
     run.add_argument("--full-refresh", action="store_true", help="stage all raw loads anew")
-    run.add_argument("--expected-items", type=int, default=0, help="fail a load of fewer items")
+    run.add_argument("--expected-items", type=int, help="least items; else those of the last load")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
+    late = command("backfill", _backfill, "add a missed day's raw loads", "data", "warehouse")
+    late.add_argument("--date", type=day, required=True)
+    late.add_argument("--no-blocking", action="store_true", help="build models whatever fails")
+
     stream = command("stream", _stream, "process the files that have arrived", "inbox", "warehouse")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new files")
+    stream.add_argument("--batch-files", type=int, default=1000, help="the most files in a batch")
 
     jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
     jobs.add_argument("name", nargs="?", choices=JOBS, metavar="NAME")

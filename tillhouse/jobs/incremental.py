@@ -12,12 +12,13 @@ from tillhouse.models.marts import daily_sales
 from tillhouse.models.staging import CUSTOMERS
 from tillhouse.operators.history import load_dates
 from tillhouse.operators.upsert import refresh_summary
+from tillhouse.plans.daily import run_day
 from tillhouse.plans.ingest import Ingest
 from tillhouse.reports.changes import fact_changes, merge_outcomes
 from tillhouse.reports.customers import snapshot_outcomes
 from tillhouse.reports.layout import stored_days
 from tillhouse.steps import side_by_side
-from tillhouse.storage.warehouse import BY_SALE_DAY, Run
+from tillhouse.storage.warehouse import Run
 
 # The last load of the starting table, for the jobs that show what a merge of later loads does.
 DEFAULT_CUTOFF = dt.date(2025, 5, 31)
@@ -100,7 +101,7 @@ def fct_sales_refresh(
     shop = Shop(spark, data_dir)
     warehouse, raw = shop.new_warehouse(), shop.read("raw_order_items")
     items = warehouse.table("stg_order_items")
-    fact = warehouse.table("fct_daily_sales", BY_SALE_DAY)
+    fact = warehouse.table("fct_daily_sales")
     with side_by_side(spark) as start:
         start(merge_new_items, items, _up_to(raw, cutoff))
         products = start(warehouse.publish, "stg_products", shop.products())
@@ -154,3 +155,18 @@ def customer_history_next_run(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = CUSTOMERS.staged(run.stamp(shop.read("src_customers")))
     CUSTOMER_HISTORY.apply_snapshot(table, extract, run_at)
     return snapshot_outcomes(CUSTOMER_HISTORY.read(table), extract, run_at)
+
+
+def customer_history_same_day_reload(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """The customer history after a load that it has already applied is replaced by the extract.
+
+    The replaced load leaves no trace: its versions are amended or dropped, and those that it closed
+    reopen if nothing differs any more. The customer dimension is published again from the result.
+    """
+    shop, models = Shop(spark, data_dir), [CUSTOMER_HISTORY.name, "dim_customers"]
+    warehouse = shop.new_warehouse(["raw_customers"])
+    run_day(Run(run.date), shop.read, warehouse, tables=[CUSTOMER_HISTORY.name])
+    run_day(run, shop.read, warehouse, tables=["raw_customers", *models], blocking=False)
+    return CUSTOMER_HISTORY.read(warehouse.table(CUSTOMER_HISTORY.name))

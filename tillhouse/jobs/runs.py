@@ -1,16 +1,23 @@
 """The daily job and the model build, each tried on a copy of the raw tables."""
 
+import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
 from tillhouse.plans.build import Build
-from tillhouse.plans.daily import census, run_day
+from tillhouse.plans.daily import backfill, census, changes_since, run_day, table_versions
+from tillhouse.plans.ingest import import_raw_tables
+from tillhouse.plans.status import OK
 from tillhouse.schemas import RAW_TABLES
+from tillhouse.sources.folder import folder_reader
 from tillhouse.storage.warehouse import Run
 
 RERUN_ID = "f5e4d3c2b1a0"
+NEXT_RUN_ID = "1b2c3d4e5f60"
+MISSED_RUN = Run(dt.date(2025, 5, 31), "2c3d4e5f6071")
 PRICE_GAP_REFRESH = ("raw_products", "stg_products", "dim_products", "mart_price_gap")
 
 
@@ -58,6 +65,38 @@ def daily_run_resumed(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     return warehouse.read("fct_daily_sales")
 
 
+def daily_run_next_day(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Run a day and then the next, from the sources ending in ``_next``, and tell what changed.
+
+    The second run is the everyday case: it merges one new load into the stored tables. Per table,
+    the rows before and after it, the ``new_rows`` that equal none before, and for a raw table
+    whether the new load passed its checks; the items must reach 99.9% of the day before.
+    """
+    shop = Shop(spark, data_dir)
+    warehouse = shop.new_warehouse(RAW_TABLES)
+    run_day(run, shop.read, warehouse, blocking=False)
+    before, next_run = table_versions(warehouse), Run(run.date + dt.timedelta(days=1), NEXT_RUN_ID)
+    statuses = run_day(next_run, folder_reader(spark, data_dir, "_next"), warehouse, blocking=False)
+    passed = (F.when(F.col("table_name") == name, statuses[name] == OK) for name in RAW_TABLES)
+    return changes_since(warehouse, before).withColumn("check_passed", F.coalesce(*passed))
+
+
+def warehouse_backfill(spark: SparkSession, data_dir: str, run: Run = MISSED_RUN) -> DataFrame:
+    """Build the warehouse without one day's loads, add them late, and tell what changed.
+
+    Late rows never overwrite those of later loads, and the customer history is replayed from that
+    day, so every model ends up as if the loads had come in order. Per table, the rows before and
+    after, and the ``new_rows`` that equal none before.
+    """
+    shop, on_time = Shop(spark, data_dir), F.col("ingestion_date") != run.date
+    warehouse = shop.new_warehouse()
+    import_raw_tables(warehouse, lambda name: shop.read(name).where(on_time), RAW_TABLES)
+    Build(warehouse, DEFAULT_RUN, blocking=False).run_all()
+    before = table_versions(warehouse)
+    backfill(run, shop.read, warehouse, blocking=False)
+    return changes_since(warehouse, before)
+
+
 def selected_tables_run(
     spark: SparkSession,
     data_dir: str,

@@ -68,11 +68,11 @@ def stream_orders_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 customer history, maintained from a stream of whole extracts.
 
-    Loads have to arrive in date order. Each acts as its own run, so versions that open and close
-    within one batch are kept.
+    Each load acts as its own run, so versions that open and close within one batch are kept. A load
+    that arrives late or in parts is replayed in its place.
     """
     warehouse = _replayed(spark, data_dir, tables.HISTORY_STREAM)
-    return CUSTOMER_HISTORY.read(warehouse.table(CUSTOMER_HISTORY.name))
+    return CUSTOMER_HISTORY.read(warehouse.table("live_customer_history"))
 
 
 def stream_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:

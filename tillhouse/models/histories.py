@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.staging import CUSTOMERS, PRODUCTS, Entity
-from tillhouse.operators.history import OPEN, extend_history, versions
+from tillhouse.operators.history import OPEN, replay_history, versions
 from tillhouse.storage.table import Table
 
 # The daily job runs at 06:00 in São Paulo.
@@ -48,24 +48,27 @@ class History:
     ) -> None:
         """Bring the stored history up to date with the loads after the last one applied.
 
-        If loads may have been replaced from ``reload_from`` on, that last one is applied again.
-        Earlier ones never are, since closed versions don't change.
+        If loads were replaced, removed or added late from ``reload_from`` on, the history is
+        replayed from that date, and ``raw`` must hold all loads since. Either way it ends up as
+        ``of_loads`` would give it.
         """
-        pending = raw
-        if applied := table.notes().get("last_load"):
-            again = reload_from is not None and reload_from <= dt.date.fromisoformat(applied)
-            pending = raw.where(f"ingestion_date {'>=' if again else '>'} DATE '{applied}'")
+        applied = table.notes().get("last_load")
+        unseen = dt.date.fromisoformat(applied) + dt.timedelta(days=1) if applied else dt.date.min
+        since = min(reload_from or unseen, unseen)
+        pending = raw.where(f"ingestion_date >= DATE '{since}'")
         last_load = pending.agg(F.expr("string(max(ingestion_date))")).first()[0]
-        if last_load or not table.exists():
-            sightings = self._sightings(pending, run_time)
-            notes["last_load"] = last_load
-            extend_history(table, sightings, self.entity.key, self.tracked, **notes)
+        if last_load or since < unseen or not table.exists():
+            start, sightings = dt.datetime.combine(since, dt.time()), self._sightings(pending, run_time)
+            notes["last_load"] = last_load or applied
+            replay_history(table, start, sightings, self.entity.key, self.tracked, **notes)
 
     def apply_snapshot(self, table: Table, staged: DataFrame, run_at: dt.datetime) -> None:
-        """Apply one staged extract to the stored history as a run at ``run_at`` UTC."""
+        """Apply one staged extract as a run at ``run_at`` UTC, after or in place of the last run."""
+        if str(run_at.date()) < (applied := table.notes().get("last_load") or ""):
+            raise ValueError(f"the history has seen {applied}; replay the loads since {run_at}")
         valid_from = F.expr(f"TIMESTAMP '{run_at.isoformat()}' AS valid_from")
-        sightings = staged.select(*self.columns, valid_from)
-        extend_history(table, sightings, self.entity.key, self.tracked)
+        sightings, day = staged.select(*self.columns, valid_from), str(run_at.date())
+        replay_history(table, run_at, sightings, self.entity.key, self.tracked, last_load=day)
 
     def read(self, table: Table, open_only: bool = False) -> DataFrame:
         """The stored versions."""

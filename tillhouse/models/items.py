@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.staging import ITEMS
 from tillhouse.operators.upsert import upsert
-from tillhouse.session import cached
 from tillhouse.storage.table import Table
 
 ITEM_COLUMNS = (*ITEMS.columns, "ingestion_date")
@@ -30,32 +29,22 @@ def high_water_mark(table: Table) -> dt.date:
     return dt.date.fromisoformat(mark) if mark else MARK_OF_EMPTY_TABLE
 
 
-def rebuild_items(table: Table, raw: DataFrame, **notes: object) -> None:
-    """Replace the table with the items of all raw loads."""
-    # The write goes over the rows twice: once to choose its ranges, and once to fill them.
-    with cached(with_item_day(staged_items(raw))) as items:
-        table.overwrite(items, mark=_raised_mark(MARK_OF_EMPTY_TABLE), **notes)
-
-
-def merge_new_items(
-    table: Table, raw: DataFrame, reload_from: dt.date | None = None, **notes: object
-) -> None:
+def merge_new_items(table: Table, raw: DataFrame, reload_from: dt.date | None = None) -> None:
     """Merge the raw loads after the table's high-water mark; the first run takes all of them.
 
     The mark reaches the scan as a literal, so earlier loads are not read. It would also hide a
     load that was replaced after it had been merged: ``reload_from`` restages the loads from that
     date on, merging only the items that differ from the stored ones.
     """
-    if not table.exists():
-        rebuild_items(table, raw, **notes)
-        return
     mark = high_water_mark(table)
-    if reload_from is None or reload_from > mark:
+    if not table.exists():
+        incoming = staged_items(raw)
+    elif reload_from is None or reload_from > mark:
         incoming = staged_items(raw.where(F.col("ingestion_date") > mark))
     else:
         is_reloaded = F.col("ingestion_date") >= reload_from
         incoming = _differing(staged_items(raw.where(is_reloaded)), table.read().where(is_reloaded))
-    upsert(table, with_item_day(incoming), "item_id", mark=_raised_mark(mark), **notes)
+    upsert(table, with_item_day(incoming), "item_id", mark=raised_mark(mark))
 
 
 def read_items(table: Table) -> DataFrame:
@@ -63,11 +52,12 @@ def read_items(table: Table) -> DataFrame:
     return table.read().select(*ITEM_COLUMNS)
 
 
+def raised_mark(mark: dt.date) -> Column:
+    """The high-water mark after a write, as a note that is measured on the written items."""
+    return F.expr(f"string(greatest(max(ingestion_date), DATE '{mark}'))")
+
+
 def _differing(items: DataFrame, stored: DataFrame) -> DataFrame:
     values = F.struct(*ITEM_COLUMNS)
     both = items.join(stored.select("item_id", values.alias("stored")), "item_id", "left")
     return both.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
-
-
-def _raised_mark(mark: dt.date) -> Column:
-    return F.expr(f"string(greatest(max(ingestion_date), DATE '{mark}'))")

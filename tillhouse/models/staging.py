@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import lenient_price, localized_price, strict_price
 from tillhouse.functions.text import cleaned, flag
 from tillhouse.functions.times import iso_date, iso_instant
-from tillhouse.operators.joins import union_all
 from tillhouse.operators.ranking import latest_rows
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.session import built_once
@@ -74,11 +73,6 @@ class Entity:
         """One typed row per key, over all loads."""
         return self.typed(self.winners(raw))
 
-    def staged_after(self, staged: DataFrame, later_loads: DataFrame) -> DataFrame:
-        """The staged rows once loads are added that are later than all that gave ``staged``."""
-        fresh = self.staged(later_loads).withColumn("_later", F.lit(True))
-        return latest_rows(union_all([staged, fresh]), [self.key], ["_later"]).drop("_later")
-
     def staged_by_load(self, raw: DataFrame) -> DataFrame:
         """One typed row per key and load, with its ``ingestion_date``."""
         keyed = raw.where(f"{self.key} IS NOT NULL")
@@ -138,6 +132,11 @@ ITEMS = Entity(
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
 
+def with_order_day(orders: DataFrame) -> DataFrame:
+    """Add the UTC day by which orders are stored; it is null for undated orders."""
+    return orders.withColumn("order_date", F.to_date("order_ts"))
+
+
 def staged_offers(raw: DataFrame) -> DataFrame:
     """Scraped offers that have a finite price, with a cleaned category. Repeats stay."""
     finite = "abs(price) < double('infinity')"

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.session import small_table
+from tillhouse.session import materialize, small_table
 from tillhouse.storage.table import Table
 
+# Closed versions are stored under the date on which they closed, and this sorts after any date.
 OPEN = "open"
-CLOSED = "closed"
 
 
 def versions(sightings: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -34,30 +34,38 @@ def versions(sightings: DataFrame, key: str, tracked: Sequence[str]) -> DataFram
     )
 
 
-def extend_history(
-    table: Table, sightings: DataFrame, key: str, tracked: Sequence[str], **notes: object
+def replay_history(
+    table: Table,
+    since: dt.datetime,
+    sightings: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    **notes: object,
 ) -> None:
-    """Apply sightings to a stored history, closing and opening versions in one commit.
+    """Wind a stored history back to just before ``since`` (UTC), and apply all sightings from then.
 
-    Closed versions are neither read nor rewritten, and keys without a sighting stay open. A
-    sighting older than its key's open version is ignored. One of the same time takes that
-    version's place, so a repeated run adds nothing and a corrected run amends what it opened.
+    It is one commit. For a run later than all others nothing is wound back, so this closes and
+    opens versions. For a corrected or a late one it also drops, amends or reopens them. Keys
+    without a sighting stay open, and versions closed on earlier days are not even read.
     """
-    if table.exists():
-        stored = table.read([OPEN]).selectExpr(*sightings.columns, "valid_from AS _opened")
-        in_time = Window.partitionBy(key).orderBy("valid_from", F.asc_nulls_last("_opened"))
-        of_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_stale = F.col("valid_from") < F.max("_opened").over(of_key)
-        is_amended = F.col("valid_from") == F.lead("valid_from").over(in_time)
-        sightings = (
-            union_all([stored, sightings])
-            .withColumn("_dropped", is_stale | is_amended)
-            .where("_dropped IS NOT TRUE")
-            .drop("_opened", "_dropped")
-        )
-    state = F.when(F.isnull("valid_to"), OPEN).otherwise(CLOSED)
-    history = versions(sightings, key, tracked).withColumn(table.layout.partition_by, state)
-    table.replace(history, [OPEN], **notes)
+    state = table.layout.partition_by
+    undone = {partition for partition in table.partitions() if partition >= str(since.date())}
+    if undone:
+        earlier = table.read(undone).where(f"valid_from < TIMESTAMP '{since}'")
+        sightings = earlier.select(*sightings.columns).unionByName(sightings)
+    closed_on = F.expr(f"nvl(string(date(valid_to)), '{OPEN}')")
+    history = versions(sightings, key, tracked).withColumn(state, closed_on)
+    if undone - {OPEN}:
+        # A repeated run closes the same versions again, and their files stay as they are.
+        history = materialize(history, "history")
+        undone = _differing_partitions(table.read(undone), history, state)
+        history = history.where(F.col(state).isin([*undone]))
+    table.replace(history, undone, **notes)
+
+
+def _differing_partitions(stored: DataFrame, replayed: DataFrame, state: str) -> set[str]:
+    unmatched = union_all([stored, replayed]).groupBy(*stored.columns).count().where("count = 1")
+    return set(unmatched.agg(F.collect_set(state)).first()[0])
 
 
 def load_dates(raw: DataFrame) -> list[dt.date]:

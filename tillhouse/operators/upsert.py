@@ -1,11 +1,12 @@
 """Incremental maintenance of tables divided by day: upserts, and summaries that follow them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.pruning import ranges_hit
 from tillhouse.operators.ranking import latest_rows
 from tillhouse.session import cached, materialize
 from tillhouse.storage.table import Table, partition_text_of
@@ -19,64 +20,85 @@ def upsert(
     withdrawn: DataFrame | None = None,
     **notes: object,
 ) -> None:
-    """Merge ``rows``, one per non-null key, into ``table`` in a single commit.
+    """Merge ``rows``, one per non-null integer key, into ``table`` in a single commit.
 
     An incoming row replaces the stored row of its key; with ``rank``, only if it is greater in
     those columns. Stored rows whose keys are in ``withdrawn`` are removed first. Only days that
-    rows enter or leave are rewritten, and a day left empty disappears.
+    rows enter or leave are rewritten, and a day left empty disappears. An undivided table is
+    rewritten whole.
     """
-    with cached(rows):
-        if not table.exists():
-            table.overwrite(rows, **notes)
-            return
-        keys = rows.select(key, partition_text_of(table.layout.partition_by).alias("day"))
-        if withdrawn is not None:
-            keys = union_all([keys, withdrawn])
-        days = _touched_days(table, keys, key)
-        if not days:
-            return
-        stored = table.read(days)
-        if not rank:
-            merged = stored.join(keys.select(key), key, "left_anti").unionByName(rows)
-        else:
-            if withdrawn is not None:
-                stored = stored.join(withdrawn, key, "left_anti")
-            merged = latest_rows(stored.unionByName(rows), [key], rank)
-        table.replace(merged, days, **notes)
+    if not table.exists():
+        table.overwrite(rows, **notes)
+    elif not table.layout.partition_by:
+        table.overwrite(_merged(table.read(), rows, key, rank, withdrawn), **notes)
+    else:
+        with cached(rows):
+            keys = rows.select(key, partition_text_of(table.layout.partition_by).alias("day"))
+            keys = keys if withdrawn is None else union_all([keys, withdrawn])
+            days, ranges = _touched_days(table, keys, key)
+            if days:
+                merged = _merged(table.read(days), rows, key, rank, withdrawn)
+                notes |= {"key_ranges": ranges, "ranged_version": table.version() + 1}
+                table.replace(merged, days, **notes)
 
 
-def _touched_days(table: Table, keys: DataFrame, key: str) -> set[str]:
-    """The days that the keys go to, and the other days where one of them is stored now."""
-    lowest, highest, entered = keys.agg(F.min(key), F.max(key), F.collect_set("day")).first()
-    other_days = table.partitions() - set(entered)
-    if lowest is None or not other_days:
-        return set(entered)
-    # Only the key column is scanned, and the bounds let Parquet skip files of older keys.
-    nearby = table.read(other_days).where(F.col(key).between(lowest, highest))
-    moved = nearby.join(keys.select(key), key, "left_semi")
-    left = moved.agg(F.collect_set(partition_text_of(table.layout.partition_by))).first()[0]
-    return {*entered, *left}
+def _merged(
+    stored: DataFrame, rows: DataFrame, key: str, rank: Sequence[str], withdrawn: DataFrame | None
+) -> DataFrame:
+    if withdrawn is not None:
+        stored = stored.join(withdrawn, key, "left_anti")
+    if rank:
+        return latest_rows(stored.unionByName(rows), [key], rank)
+    return stored.join(rows.select(key), key, "left_anti").unionByName(rows)
+
+
+def _touched_days(table: Table, keys: DataFrame, key: str) -> tuple[set[str], dict]:
+    """The days that the keys go to or are stored in now, and the key ranges of all other days.
+
+    A day's keys are scanned once after it was written, which gives its range. From then on they
+    are scanned only if a key within that range comes again.
+    """
+    notes = table.notes()
+    ranges = dict(notes["key_ranges"]) if notes.get("ranged_version") == table.version() else {}
+    days = set(keys.agg(F.collect_set("day")).first()[0])
+    known = {day: bounds for day, bounds in ranges.items() if day not in days}
+    if suspects := (table.partitions() - days - known.keys()) | ranges_hit(known, keys, key):
+        day = partition_text_of(table.layout.partition_by)
+        marked = table.read(suspects).join(keys.selectExpr(key, "1 AS _wanted"), key, "left")
+        found = marked.groupBy(day).agg(F.min(key), F.max(key), F.count("_wanted")).collect()
+        ranges |= {name: [lowest, highest] for name, lowest, highest, _ in found}
+        days |= {name for name, *_, wanted in found if wanted}
+    return days, {day: bounds for day, bounds in ranges.items() if day not in days}
 
 
 def refresh_summary(
-    summary: Table, detail: Table, summarize: Callable[[DataFrame], DataFrame], day: str
+    summary: Table,
+    detail: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    day: str,
+    stale_days: Collection[str] | None = (),
+    **notes: object,
 ) -> set[str]:
     """Recompute the days of ``summary`` whose rows in ``detail`` changed, and return those days.
 
     ``day`` is the summary's column for the day by which the detail is divided. If the summary is
     divided by it too, the other days' files stay; otherwise their rows are copied. The summary
     notes which version of the detail it reflects, so after a stop the next call catches up.
+    ``stale_days`` are recomputed as well; None stands for all days.
     """
-    version = detail.version()
-    days = detail.changed_partitions(summary.notes().get("detail_version", 0))
-    if summary.exists() and not days:
+    seen = summary.notes().get("detail_version", 0)
+    notes["detail_version"] = detail.version()
+    starts_over = stale_days is None or not detail.remembers(seen)
+    days = detail.partitions() if starts_over else detail.changed_partitions(seen) | set(stale_days)
+    if not days and not starts_over and notes.items() <= summary.notes().items():
         return days
     fresh = summarize(detail.read(days))
     if summary.layout.partition_by == day:
         # The write is sized by its input, which Spark would overestimate after joins.
-        summary.replace(materialize(fresh, "summary"), days, detail_version=version)
+        replaced = summary.partitions() if starts_over else days
+        summary.replace(materialize(fresh, "summary"), replaced, **notes)
         return days
-    if summary.exists():
-        fresh = summary.read().where(~partition_text_of(day).isin(*days)).unionByName(fresh)
-    summary.overwrite(fresh.hint("rebalance"), detail_version=version)
+    if not starts_over:
+        fresh = summary.read().where(~partition_text_of(day).isin([*days])).unionByName(fresh)
+    summary.overwrite(fresh.hint("rebalance"), **notes)
     return days

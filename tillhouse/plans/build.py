@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.models import marts
 from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
 from tillhouse.operators.joins import union_all
+from tillhouse.plans.refresh import REFRESHED
 from tillhouse.plans.restage import RESTAGED, Loads
 from tillhouse.plans.status import SKIPPED, UNSOUND, status_after
 from tillhouse.quality.model_tests import RESULT_SCHEMA, Outcome, run_tests, tests_of
 from tillhouse.session import small_table
 from tillhouse.sources import Reader
 from tillhouse.steps import side_by_side
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Run, Warehouse
 
 # Every model, parents first, and the tables that have to be sound before it is built.
@@ -38,9 +41,7 @@ MODELS = tuple(PARENTS)
 # The models that are computed afresh from their parents, in the order given above.
 REBUILT = {
     "dim_customers": current_customers,
-    "dim_products": lambda products: products,
-    "fct_daily_sales": marts.daily_sales,
-    "mart_order_status_daily": marts.order_funnel,
+    "dim_products": lambda products: products.drop("ingestion_date"),
     "mart_price_gap": marts.price_gap,
 }
 
@@ -68,8 +69,8 @@ class Build:
     """One run's build of the models.
 
     With ``blocking``, a failed error test or load check skips everything downstream of it, while
-    other branches go on. With ``full_refresh``, staging starts over from all loads. ``raw`` gives
-    the raw tables if they lie outside the warehouse.
+    other branches go on. With ``full_refresh``, every model starts over from all loads. ``raw``
+    gives the raw tables if they lie outside the warehouse.
     """
 
     warehouse: Warehouse
@@ -128,13 +129,16 @@ class Build:
         table = self.warehouse.table(model)
         if model in REBUILT:
             table.overwrite(REBUILT[model](*map(self._read, PARENTS[model])))
-            return
-        raw_table, restage = RESTAGED[model]
-        if self.raw:
-            restage(table, Loads(self.raw(raw_table)))
+        elif model in REFRESHED:
+            REFRESHED[model](self.warehouse, self.full_refresh)
         else:
-            seen_version = 0 if self.full_refresh else table.notes().get("raw_version", 0)
-            restage(table, Loads.since(self.warehouse.table(raw_table), seen_version))
+            raw_table, restage = RESTAGED[model]
+            restage(table, self._loads(table, raw_table))
+
+    def _loads(self, model: Table, raw_table: str) -> Loads:
+        if self.raw:
+            return Loads(partial(self.raw, raw_table))
+        return Loads.unseen_by(model, self.warehouse.table(raw_table), self.full_refresh)
 
     def _read(self, parent: str) -> DataFrame:
         if parent == CUSTOMER_HISTORY.name:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.build import MODELS, Build
-from tillhouse.plans.ingest import Ingest
+from tillhouse.plans.ingest import Ingest, store_load
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.sources import Reader
 from tillhouse.steps import concurrently, side_by_side
@@ -18,6 +19,9 @@ from tillhouse.storage.warehouse import Run, Warehouse
 TABLES = (*RAW_TABLES, *MODELS)
 STAGES = ("landing", "loading", "staging", "marts")
 
+# These keep each row's load date only to merge by it; it is no part of their content.
+_DATED_FOR_MERGING = ("stg_customers", "stg_products", "stg_orders")
+
 
 def run_day(
     run: Run,
@@ -27,7 +31,7 @@ def run_day(
     tables: Collection[str] = TABLES,
     blocking: bool = True,
     full_refresh: bool = False,
-    expected_items: int = 0,
+    expected_items: int | None = None,
     stop_after: str = STAGES[-1],
 ) -> dict[str, str]:
     """Redo ``tables``, parents first, leave the rest alone, and return each one's status.
@@ -57,6 +61,22 @@ def run_day(
     return {table: result.status for table, result in results.items()}
 
 
+def backfill(run: Run, late: Reader, warehouse: Warehouse, blocking: bool = True) -> dict[str, str]:
+    """Store the loads of a missed day as they are, repair all models, and return their statuses.
+
+    ``late`` gives raw tables, of which the rows of the run's date are taken; a table without any
+    gets no load. The models end up as if the loads had come in order, and a repeat changes no row.
+    """
+
+    def store(table: str) -> None:
+        rows = late(table).where(F.col("ingestion_date") == run.date)
+        if not rows.isEmpty():
+            store_load(warehouse.table(table), rows, run.date)
+
+    concurrently(warehouse.spark, store, RAW_TABLES)
+    return run_day(run, late, warehouse, tables=MODELS, blocking=blocking)
+
+
 def _stage_of(model: str) -> str:
     return "marts" if model.startswith(("dim_", "fct_", "mart_")) else "staging"
 
@@ -66,13 +86,52 @@ def census(warehouse: Warehouse, run: Run) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         rows = warehouse.read(name)
-        revenue = "sum(revenue)" if "revenue" in rows.columns else "NULL"
         of_run = f"count_if(run_id = '{run.id}')" if "run_id" in rows.columns else "NULL"
         return rows.selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
-            f"CAST({revenue} AS {MONEY}) AS revenue",
+            _revenue(rows),
             f"bigint({of_run}) AS rows_of_run",
         )
 
     return union_all(concurrently(warehouse.spark, measure, TABLES))
+
+
+def table_versions(warehouse: Warehouse) -> dict[str, int]:
+    """The current version of each table, for ``changes_since``."""
+    return {name: warehouse.table(name).version() for name in TABLES}
+
+
+def changes_since(warehouse: Warehouse, versions: Mapping[str, int]) -> DataFrame:
+    """Per table: its rows then and now, the ``new_rows`` that equal none then, and its revenue.
+
+    Only partitions that were written since are compared. The price gap has no ``new_rows``, as its
+    means differ in their last digits from one computation to the next.
+    """
+
+    def measure(name: str) -> DataFrame:
+        table, then = warehouse.table(name), versions[name]
+        now, written = table.read(), table.changed_partitions(then)
+        if name in _DATED_FOR_MERGING:
+            now = now.drop("ingestion_date")
+        sides = [table.read(written, then), table.read(written).withColumn("_is_new", F.lit(True))]
+        copies = F.expr("count(_is_new) AS _new"), F.expr("count_if(_is_new IS NULL) AS _old")
+        alike = union_all(sides).groupBy(*now.columns).agg(*copies)
+        parts = [
+            alike.selectExpr("_new - _old AS growth", "if(_old = 0, _new, 0) AS unseen"),
+            now.selectExpr("1 AS stored", *{"revenue"}.intersection(now.columns)),
+        ]
+        return union_all(parts).selectExpr(
+            f"'{name}' AS table_name",
+            "count(stored) - nvl(sum(growth), 0) AS rows_before",
+            "count(stored) AS rows_after",
+            f"if('{name}' = 'mart_price_gap', NULL, nvl(sum(unseen), 0)) AS new_rows",
+            _revenue(now),
+        )
+
+    return union_all(concurrently(warehouse.spark, measure, TABLES))
+
+
+def _revenue(rows: DataFrame) -> str:
+    total = "sum(revenue)" if "revenue" in rows.columns else "NULL"
+    return f"CAST({total} AS {MONEY}) AS revenue"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.status import status_after
 from tillhouse.quality.feed import pull_totals
-from tillhouse.quality.load_checks import CHECK_SCHEMA, check_load
+from tillhouse.quality.load_checks import CHECK_SCHEMA, check_item_floor, check_load
 from tillhouse.schemas import COLUMNS, DATABASE_EXTRACTS, RAW_COLUMNS, ddl
 from tillhouse.session import cached, small_table
 from tillhouse.sources import Reader, feed, pages
 from tillhouse.steps import concurrently, side_by_side
+from tillhouse.storage.files import Folder
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import UNDIVIDED, Run, Warehouse
+from tillhouse.storage.warehouse import MAX_LANDED_FILE_ROWS, UNDIVIDED, Run, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,29 +36,29 @@ METRICS_SCHEMA = """
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A loaded table's row of ``METRICS_SCHEMA`` and its row of ``CHECK_SCHEMA``."""
+    """A loaded table's row of ``METRICS_SCHEMA`` and its rows of ``CHECK_SCHEMA``."""
 
     metrics: dict
-    check: dict
+    checks: list[dict]
 
     @property
     def status(self) -> str:
         """'ok', or 'warned' or 'failed' by the severity of a failed check."""
-        return status_after([] if self.check["passed"] else [self.check["severity"]])
+        return status_after([check["severity"] for check in self.checks if not check["passed"]])
 
 
 @dataclass(frozen=True)
 class Ingest:
     """One run's ingest of any of the five sources into a warehouse.
 
-    The stored items are checked against the rows that their source gave, or against
-    ``expected_items`` if that is more, which also catches a source that is itself cut short.
+    The stored items are checked against the rows that their source gave, and against a floor that
+    also catches a source that is itself cut short: ``expected_items``, or else the previous load.
     """
 
     warehouse: Warehouse
     sources: Reader
     run: Run
-    expected_items: int = 0
+    expected_items: int | None = None
 
     def run_all(self, tables: Sequence[str]) -> None:
         """Land, load and check the tables side by side, and store their metrics and checks."""
@@ -86,9 +88,7 @@ class Ingest:
         if raw.notes().get("load") == self._load_name:
             log.info("%s: already loaded by run %s", table, self.run.id)
             return
-        replaced = raw.read([self.run.date]).count() if raw.exists() else 0
-        landed = self._landing(table).read()
-        raw.replace(landed, [self.run.date], load=self._load_name, rows_replaced=replaced)
+        store_load(raw, self._landing(table).read(), self.run.date, load=self._load_name)
 
     def append(self, table: str) -> None:
         """Add the run's landed files to a raw table that isn't divided by day, once per run."""
@@ -101,28 +101,28 @@ class Ingest:
         """Check and measure the run's load as it is stored, rather than as it was sent."""
         raw, landing = self.warehouse.table(table), self._landing(table)
         details = landing.notes() | {"files_landed": landing.file_count()}
-        with side_by_side(self.warehouse.spark) as start:
-            rows_after = start(lambda: raw.read().count())
-            expected_rows = max(details["inputs"], self.expected_items)
-            check = check_load(table, raw.read([self.run.date]), expected_rows)
+        check = check_load(table, raw.read([self.run.date]), details["inputs"])
+        checks = [check.asDict()]
+        if table == "raw_order_items":
+            checks.append(check_item_floor(check.row_count, self._item_floor(raw)))
         metrics = {
             "table_name": table,
             "inputs": details.pop("inputs"),
             "inputs_rejected": details.pop("inputs_rejected"),
             "rows_loaded": check.row_count,
             "rows_replaced": raw.notes()["rows_replaced"],
-            "rows_after": rows_after.result(),
+            "rows_after": _row_count(raw),
         }
         log.info("loaded %s %s", metrics, details)
-        if not check.passed:
-            log.warning("%s: check %s failed on %s", check.severity, check.check_name, table)
-        return LoadResult(metrics | {"details": list(details.items())}, check.asDict())
+        for failed in (each for each in checks if not each["passed"]):
+            log.warning("%s: check %s failed on %s", failed["severity"], failed["check_name"], table)
+        return LoadResult(metrics | {"details": list(details.items())}, checks)
 
     def record(self, results: Sequence[LoadResult]) -> None:
         """Store the metrics and the checks of the run's loads."""
         spark = self.warehouse.spark
         metrics = small_table(spark, [result.metrics for result in results], METRICS_SCHEMA)
-        checks = small_table(spark, [result.check for result in results], CHECK_SCHEMA)
+        checks = small_table(spark, [row for result in results for row in result.checks], CHECK_SCHEMA)
         with side_by_side(spark) as start:
             start(self.warehouse.record, "load_metrics", self.run, metrics, "table_name")
             start(self.warehouse.record, "load_checks", self.run, checks, "check_name")
@@ -131,6 +131,13 @@ class Ingest:
     def _load_name(self) -> str:
         return f"{self.run.date}/{self.run.id}"
 
+    def _item_floor(self, raw: Table) -> int:
+        if self.expected_items is not None:
+            return self.expected_items
+        dates = {*raw.partitions(), *raw.notes().get("loaded_dates", ())}
+        previous = max((date for date in dates if date < str(self.run.date)), default=None)
+        return raw.read([previous]).count() if previous else 0
+
     def _landing(self, table: str) -> Table:
         return self.warehouse.landing(table, self.run.date, self.run.id)
 
@@ -181,11 +188,59 @@ class Ingest:
             log.warning("the audit copy of the pages failed; the load goes on", exc_info=True)
 
 
+def store_load(raw: Table, rows: DataFrame, date: dt.date, load: str | None = None) -> None:
+    """Make ``rows`` a raw table's load of that date, and carry the table's row count forward."""
+    replaced = raw.read([date]).count() if str(date) in raw.partitions() else 0
+    raw.replace(
+        rows,
+        [date],
+        load=load,
+        rows_replaced=replaced,
+        # An empty load has no partition to show that it was made.
+        loaded_dates=sorted({*raw.notes().get("loaded_dates", ()), str(date)}),
+        **_counted(raw, _row_count(raw) - replaced),
+    )
+
+
+def _counted(raw: Table, kept_rows: int = 0) -> dict:
+    """The notes by which the next write records how many rows the table then has."""
+    return {"row_count": F.count("*") + kept_rows, "counted_version": raw.version() + 1}
+
+
+def _row_count(raw: Table) -> int:
+    notes = raw.notes()
+    is_current = notes.get("counted_version", 0) == raw.version()
+    return notes.get("row_count", 0) if is_current else raw.read().count()
+
+
 def import_raw_tables(warehouse: Warehouse, earlier: Reader, tables: Sequence[str]) -> None:
     """Start a warehouse from raw tables that were loaded elsewhere."""
     if present := [table for table in tables if warehouse.table(table).exists()]:
         raise FileExistsError(f"{warehouse.root} already holds {present}")
-    concurrently(warehouse.spark, lambda t: warehouse.table(t).overwrite(earlier(t)), tables)
+
+    def copy(table: str) -> None:
+        warehouse.table(table).overwrite(earlier(table), **_counted(warehouse.table(table)))
+
+    concurrently(warehouse.spark, copy, tables)
+
+
+def land_runs(warehouse: Warehouse, table: str, rows: DataFrame) -> list[tuple[dt.date, str]]:
+    """Land stamped rows as their runs would have, and return those runs' dates and ids.
+
+    This fills a landing area from loads made elsewhere. One write serves all runs.
+    """
+    written = Folder(warehouse.spark, f"{warehouse.root}/landing/_new-{uuid.uuid4().hex}")
+    run = F.concat_ws("_", "ingestion_date", F.hex("run_id"))
+    writer = rows.withColumn("run", run).write.option("maxRecordsPerFile", MAX_LANDED_FILE_ROWS)
+    writer.parquet(written.path, partitionBy="run")
+
+    def adopt(name: str) -> tuple[dt.date, str]:
+        date, _, run_id = name.removeprefix("run=").partition("_")
+        landed = dt.date.fromisoformat(date), bytes.fromhex(run_id).decode()
+        warehouse.landing(table, *landed).adopt(written, name, rows.schema)
+        return landed
+
+    return concurrently(warehouse.spark, adopt, written.names())
 
 
 def reload_from_landing(
@@ -194,4 +249,4 @@ def reload_from_landing(
     """Rebuild a raw table from the landing folders of exactly these dates and run ids."""
     folders = [folder for run in set(runs) for folder in warehouse.landing(table, *run).folders()]
     rows = warehouse.spark.read.schema(ddl(COLUMNS[table])).parquet(*folders)
-    warehouse.table(table).overwrite(rows, load=None)
+    warehouse.table(table).overwrite(rows, load=None, loaded_dates=[])

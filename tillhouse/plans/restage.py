@@ -1,12 +1,14 @@
 """Bring the models that stand on a raw table up to date, without reading the loads they have seen.
 
 Every load is a full extract, so restaging all of them would cost more with each day. Instead a
-model notes the version of its raw table, and the next run asks which loads changed since.
+model notes the version of its raw table, and the next run asks which loads changed since. Whether
+these were added, late, replaced or removed, the model ends up as a fresh build would leave it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Set
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,75 +16,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.histories import CUSTOMER_HISTORY
-from tillhouse.models.items import merge_new_items, rebuild_items
-from tillhouse.models.staging import CUSTOMERS, ORDERS, PRODUCTS, Entity, staged_offers
+from tillhouse.models.items import high_water_mark, raised_mark, with_item_day
+from tillhouse.models.staging import (
+    CUSTOMERS,
+    ITEMS,
+    ORDERS,
+    PRODUCTS,
+    Entity,
+    staged_offers,
+    with_order_day,
+)
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.upsert import upsert
+from tillhouse.session import materialize
 from tillhouse.storage.table import Table
 
+_SEEN_VERSION = "loads_version"
+
 
 @dataclass(frozen=True)
 class Loads:
-    """A raw table's rows, and what has happened to them since a model was written.
+    """A raw table's loads, and what has happened to them since a model was written.
 
-    ``changed_from`` is the earliest load that was added or replaced, or None if the model has to
-    start over. ``only_added`` tells that all such loads are later than those the model has seen.
+    ``read`` gives all rows, or those of the dates passed to it. ``changed`` are the dates that
+    gained or lost rows, or None if the model has to start over, and ``replaced`` are those of them
+    that the model has seen before.
     """
 
-    rows: DataFrame
+    read: Callable[..., DataFrame]
     version: int = 0
-    changed_from: dt.date | None = None
-    only_added: bool = False
+    dates: Set[str] = frozenset()
+    changed: Set[str] | None = None
+    replaced: Set[str] = frozenset()
 
     @classmethod
-    def since(cls, raw: Table, seen_version: int) -> Loads:
-        """The loads of a stored raw table, against one of its earlier versions."""
-        version = raw.version()
-        if not seen_version:
-            return cls(raw.read(), version)
-        first = min(raw.changed_partitions(seen_version), default=str(dt.date.max))
-        only_added = all(seen < first for seen in raw.partitions(seen_version))
-        return cls(raw.read(), version, dt.date.fromisoformat(first), only_added)
+    def unseen_by(cls, model: Table, raw: Table, start_over: bool = False) -> Loads:
+        """The loads of a stored raw table, against the version that the model has noted."""
+        seen = model.notes().get(_SEEN_VERSION, 0)
+        if start_over or not raw.remembers(seen):
+            return cls(raw.read, raw.version(), raw.partitions())
+        changed = raw.changed_partitions(seen)
+        return cls(raw.read, raw.version(), raw.partitions(), changed, changed & raw.partitions(seen))
 
     @property
-    def added(self) -> DataFrame:
-        """The rows from ``changed_from`` on. The date prunes the scan."""
-        return self.rows.where(F.col("ingestion_date") >= self.changed_from)
+    def seen(self) -> dict[str, int]:
+        """The note that a model commits once it reflects these loads."""
+        return {_SEEN_VERSION: self.version}
 
 
-def _restage_entity(entity: Entity, table: Table, loads: Loads) -> None:
-    if loads.only_added:
-        staged = entity.staged_after(table.read(), loads.added)
-    else:
-        # A key that a replaced load no longer holds falls back to an earlier load.
-        staged = entity.staged(loads.rows)
-    table.overwrite(staged, raw_version=loads.version)
+def _restage_entity(
+    entity: Entity,
+    table: Table,
+    loads: Loads,
+    with_day: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    **notes: object,
+) -> None:
+    """Merge the changed loads. A stored row keeps its load's date, so a late load can't beat it."""
 
+    def staged(raw: DataFrame) -> DataFrame:
+        return with_day(entity.typed(entity.winners(raw), "ingestion_date"))
 
-def _restage_offers(table: Table, loads: Loads) -> None:
-    if loads.only_added:
-        table.append(staged_offers(loads.added), raw_version=loads.version)
-    else:
-        table.overwrite(staged_offers(loads.rows), raw_version=loads.version)
+    if loads.changed is None:
+        table.overwrite(staged(loads.read()), **loads.seen, **notes)
+        return
+    raw, withdrawn = loads.read(loads.changed), None
+    if loads.replaced:
+        outdated = table.read().where(F.col("ingestion_date").isin(_as_dates(loads.replaced)))
+        outdated = materialize(outdated.select(entity.key, "ingestion_date"), "outdated")
+        raw, withdrawn = _with_fallbacks(raw, outdated, entity.key, loads), outdated.select(entity.key)
+    upsert(table, staged(raw), entity.key, ["ingestion_date"], withdrawn, **loads.seen, **notes)
+
+
+def _with_fallbacks(raw: DataFrame, outdated: DataFrame, key: str, loads: Loads) -> DataFrame:
+    """Add the earlier rows of the keys that their load no longer holds; a rerun usually has none."""
+    dropped = outdated.join(raw.select(*outdated.columns).distinct(), outdated.columns, "left_anti")
+    lowest, highest = dropped.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return raw
+    earlier = loads.read({date for date in loads.dates - loads.changed if date < max(loads.replaced)})
+    nearby = earlier.where(F.col(key).between(lowest, highest))
+    return raw.unionByName(lookup(nearby, dropped.select(key), key, "left_semi"))
+
+
+def _as_dates(partitions: Set[str]) -> list[dt.date]:
+    return sorted(map(dt.date.fromisoformat, partitions))
 
 
 def _restage_items(table: Table, loads: Loads) -> None:
-    if loads.changed_from is None:
-        rebuild_items(table, loads.rows, raw_version=loads.version)
+    _restage_entity(ITEMS, table, loads, with_item_day, mark=raised_mark(high_water_mark(table)))
+
+
+def _restage_offers(table: Table, loads: Loads) -> None:
+    if loads.changed is None:
+        table.overwrite(staged_offers(loads.read()), **loads.seen)
     else:
-        merge_new_items(table, loads.rows, loads.changed_from, raw_version=loads.version)
+        table.replace(staged_offers(loads.read(loads.changed)), loads.changed, **loads.seen)
 
 
-def _extend_history(table: Table, loads: Loads) -> None:
-    # The history records what each run saw, so it never starts over.
-    again = loads.changed_from or dt.date.min
-    CUSTOMER_HISTORY.apply_loads(table, loads.rows, reload_from=again, raw_version=loads.version)
+def _replay_history(table: Table, loads: Loads) -> None:
+    if loads.changed is None:
+        # Versions older than the oldest load that is still kept cannot be made again.
+        since, raw = min(_as_dates(loads.dates), default=dt.date.min), loads.read()
+    else:
+        since = min(_as_dates(loads.changed), default=dt.date.max)
+        raw = loads.read({date for date in loads.dates if date >= str(since)})
+    CUSTOMER_HISTORY.apply_loads(table, raw, reload_from=since, **loads.seen)
 
 
 # Each of these models with its raw table, and the function that updates it from that.
 RESTAGED = {
     "stg_customers": ("raw_customers", partial(_restage_entity, CUSTOMERS)),
     "stg_products": ("raw_products", partial(_restage_entity, PRODUCTS)),
-    "stg_orders": ("raw_orders", partial(_restage_entity, ORDERS)),
+    "stg_orders": ("raw_orders", partial(_restage_entity, ORDERS, with_day=with_order_day)),
     "stg_order_items": ("raw_order_items", _restage_items),
     "stg_competitor_prices": ("raw_competitor_prices", _restage_offers),
-    "customer_history": ("raw_customers", _extend_history),
+    "customer_history": ("raw_customers", _replay_history),
 }

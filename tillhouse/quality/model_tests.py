@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ log = logging.getLogger(__name__)
 # The order statuses that the feed is known to use.
 ACCEPTED_STATUSES = ("pago", "pendente", "cancelado", "reembolsado")
 
+_IS_NEGATIVE = "quantity < 0 OR unit_price < 0"
+
 RESULT_SCHEMA = "test_name string, target string, severity string, failures bigint, status string"
 
 
@@ -36,25 +37,23 @@ def unaccepted_values(
     return rows.where(~F.col(column).isin(*accepted)).groupBy(column).agg(F.count("*").alias(count))
 
 
-def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The rows whose non-null id no parent has."""
-    return lookup(rows.where(f"{column} IS NOT NULL"), parents.select(column), column, "left_anti")
-
-
 def negative_items(items: DataFrame) -> DataFrame:
     """The items with a quantity or a price below zero."""
-    return items.where("quantity < 0 OR unit_price < 0").select("item_id", "quantity", "unit_price")
+    return items.where(_IS_NEGATIVE).select("item_id", "quantity", "unit_price")
 
 
 @dataclass(frozen=True)
 class ModelTest:
-    """A rule on one model. ``failing`` takes that model and then those named in ``needs``."""
+    """A rule on one model: a SQL condition that fails a row, or a query for the failing values.
+
+    A condition can use ``in_<table>``, which is null if a table in ``needs`` lacks the row's id.
+    """
 
     name: str
     model: str
     column: str | None
     severity: str
-    failing: Callable[..., DataFrame]
+    failing: str | Callable[[DataFrame], DataFrame]
     needs: tuple[str, ...] = ()
 
     @property
@@ -62,10 +61,10 @@ class ModelTest:
         """The tested model or column."""
         return f"{self.model}.{self.column}" if self.column else self.model
 
-    def failing_rows(self, read: Reader) -> DataFrame:
-        """The rows that break the rule, each with the ``test_name`` and ``target``."""
-        rows = self.failing(*map(read, (self.model, *self.needs)))
-        return rows.selectExpr(f"'{self.name}' AS test_name", f"'{self.target}' AS target", "*")
+    @property
+    def labels(self) -> tuple[str, str]:
+        """SQL for the ``test_name`` and ``target`` of a failing row."""
+        return f"'{self.name}' AS test_name", f"'{self.target}' AS target"
 
     def __str__(self) -> str:
         return f"{self.name} on {self.target}"
@@ -95,7 +94,7 @@ class Outcome:
 
 
 def _not_null(model: str, column: str) -> ModelTest:
-    return ModelTest("not_null", model, column, ERROR, lambda rows: rows.where(F.isnull(column)))
+    return ModelTest("not_null", model, column, ERROR, f"{column} IS NULL")
 
 
 def _unique(model: str, column: str, name: str = "unique", severity: str = ERROR) -> ModelTest:
@@ -107,9 +106,7 @@ def _primary_key(model: str, column: str) -> tuple[ModelTest, ModelTest]:
 
 
 def _item_parent(column: str, parent: str) -> ModelTest:
-    def failing(items: DataFrame, parents: DataFrame) -> DataFrame:
-        return orphans(items.select("item_id", column), parents, column)
-
+    failing = f"{column} IS NOT NULL AND in_{parent} IS NULL"
     return ModelTest("relationships", "stg_order_items", column, WARN, failing, (parent,))
 
 
@@ -128,7 +125,7 @@ TESTS = (
         lambda orders: unaccepted_values(orders, "status", ACCEPTED_STATUSES),
     ),
     *_primary_key("stg_order_items", "item_id"),
-    ModelTest("non_negative", "stg_order_items", None, ERROR, negative_items),
+    ModelTest("non_negative", "stg_order_items", None, ERROR, _IS_NEGATIVE),
     _item_parent("product_id", "stg_products"),
     _item_parent("customer_id", "stg_customers"),
     _not_null("stg_competitor_prices", "price"),
@@ -146,16 +143,33 @@ def tests_of(model: str) -> list[ModelTest]:
     return [test for test in TESTS if test.model == model]
 
 
+def failing_rows_of(tests: Sequence[ModelTest], read: Reader) -> DataFrame:
+    """What fails each of one model's tests. All conditions on rows share a single scan."""
+    rows = read(tests[0].model)
+    on_rows = [test for test in tests if isinstance(test.failing, str)]
+    found = [t.failing(rows).selectExpr(*t.labels, "*") for t in tests if t not in on_rows]
+    if on_rows:
+        marked = rows
+        for test in on_rows:
+            for parent in test.needs:
+                ids = read(parent).selectExpr(test.column, f"true AS in_{parent}").distinct()
+                marked = lookup(marked, ids, test.column)
+        failed = (f"if({t.failing}, struct({', '.join(t.labels)}), NULL)" for t in on_rows)
+        failing = marked.where(" OR ".join(f"({test.failing})" for test in on_rows))
+        labels = f"inline(array_compact(array({', '.join(failed)})))"
+        found.append(failing.selectExpr(labels, *rows.columns))
+    return union_all(found)
+
+
 def run_tests(tests: Sequence[ModelTest], read: Reader, failing_rows: Table) -> list[Outcome]:
-    """Store the failing rows of all tests in one write, and count them on the way."""
+    """Store the failing rows of a model's tests in one write, and count them on the way."""
     if not tests:
         return []
-    read = cache(read)
     counters = {
         str(test): F.expr(f"count_if(test_name = '{test.name}' AND target = '{test.target}')")
         for test in tests
     }
-    failing_rows.overwrite(union_all([test.failing_rows(read) for test in tests]), **counters)
+    failing_rows.overwrite(failing_rows_of(tests, read), **counters)
     failures = failing_rows.notes()
     outcomes = [Outcome(test, failures[str(test)]) for test in tests]
     for outcome in outcomes:

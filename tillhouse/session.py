@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,11 @@ SPLIT_BYTES = 8 * 2**20
 # A cluster may still be adding executors, so its shuffles never get fewer than Spark's default.
 SHUFFLE_PARTITIONS_PER_CORE = 2
 MIN_CLUSTER_SHUFFLE_PARTITIONS = 200
+# Beyond this, the bookkeeping of a shuffle costs more than larger tasks do.
+MAX_SHUFFLE_PARTITIONS = 200_000
+_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_OWN_WIDTH_SETTING = "spark.tillhouse.chosenShuffleWidth"
+_WIDENING = threading.Lock()
 
 # Settings that can only be given when a session starts.
 STARTUP_SETTINGS = {
@@ -43,10 +49,9 @@ STARTUP_SETTINGS = {
 # Tuning for any session that the library is handed, unless it has a value of its own.
 TUNING = {
     # Cut a join partition of twice the usual size into pieces of the usual size, even where that
-    # costs a later shuffle. The two sizes are only floors, and low because the rows are narrow.
+    # costs a later shuffle. The size is only a floor, and low because the rows are narrow.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached steps merge their small partitions as all others do.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -75,6 +80,8 @@ def configure(spark: SparkSession) -> SparkSession:
     fewest = 0 if _on_one_machine(spark) else MIN_CLUSTER_SHUFFLE_PARTITIONS
     by_cluster_size = {
         "spark.sql.shuffle.partitions": max(fewest, SHUFFLE_PARTITIONS_PER_CORE * cores(spark)),
+        # Small tasks keep one machine busy, but on a cluster they would write small files.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES if fewest else SPLIT_BYTES,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, cores(spark)),
     }
     for key, value in (TUNING | by_cluster_size).items():
@@ -92,11 +99,32 @@ def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with; small ones are merged afterwards."""
+    return int(spark.conf.get(_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_fitting_shuffles(scan: DataFrame) -> DataFrame:
+    """Widen the session's shuffles to one task per ``TASK_BYTES`` of a scan, and return the scan.
+
+    Spark merges partitions that turn out small, but never splits those of a window or an
+    aggregate. A starting width that the user has set is left alone.
+    """
+    spark = scan.sparkSession
+    wanted = min(_full_tasks(scan), MAX_SHUFFLE_PARTITIONS)
+    if not wanted:
+        return scan
+    with _WIDENING:
+        is_own = spark.conf.get(_WIDTH_SETTING, None) == spark.conf.get(_OWN_WIDTH_SETTING, None)
+        if is_own and wanted > shuffle_width(spark):
+            spark.conf.set(_OWN_WIDTH_SETTING, wanted)
+            spark.conf.set(_WIDTH_SETTING, wanted)
+    return scan
+
+
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks should share the rows: at least one per core, at most a shuffle's width."""
-    spark = rows.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    fewest, most = cores(spark), int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest, most = cores(rows.sparkSession), shuffle_width(rows.sparkSession)
     return fewest if most <= fewest else min(max(_full_tasks(rows), fewest), most)
 
 
@@ -140,7 +168,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return with_fitting_shuffles(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 @contextmanager

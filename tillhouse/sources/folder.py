@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import COLUMNS, ddl
+from tillhouse.session import with_fitting_shuffles
 from tillhouse.sources import Reader
 from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Warehouse
@@ -32,8 +33,8 @@ def json_page_files(spark: SparkSession, folder: str) -> DataFrame:
 PAGE_FILES = {"price_pages": html_files, "order_feed_pages": json_page_files}
 
 
-def folder_reader(spark: SparkSession, folder: str) -> Reader:
-    """Read ``<folder>/<name>.parquet`` with its declared schema.
+def folder_reader(spark: SparkSession, folder: str, suffix: str = "") -> Reader:
+    """Read ``<folder>/<name><suffix>.parquet`` with the declared schema of that name.
 
     Where the folder is a warehouse that holds the table, the stored table is read instead, so
     the same jobs run on extracts and on the live warehouse. The fetched sources can also be a
@@ -42,11 +43,12 @@ def folder_reader(spark: SparkSession, folder: str) -> Reader:
     warehouse = Warehouse(spark, folder)
 
     def read(name: str) -> DataFrame:
-        if warehouse.table(name).exists():
-            return warehouse.read(name)
-        if name in PAGE_FILES and Folder(spark, warehouse.root).count(name):
-            return PAGE_FILES[name](spark, f"{warehouse.root}/{name}")
-        return spark.read.schema(ddl(COLUMNS[name])).parquet(f"{warehouse.root}/{name}.parquet")
+        path = f"{warehouse.root}/{name}{suffix}"
+        if warehouse.table(name + suffix).exists():
+            return warehouse.read(name + suffix)
+        if name in PAGE_FILES and Folder(spark, warehouse.root).has(name + suffix):
+            return with_fitting_shuffles(PAGE_FILES[name](spark, path))
+        return with_fitting_shuffles(spark.read.schema(ddl(COLUMNS[name])).parquet(f"{path}.parquet"))
 
     return read
 

@@ -25,6 +25,15 @@ class Folder:
         """How many entries match a glob pattern; none do if the folder doesn't exist."""
         return len(self._matches(pattern))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._child(name))
+
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob pattern."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.session import tasks_for
+from tillhouse.session import tasks_for, with_fitting_shuffles
 from tillhouse.storage.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -77,6 +77,14 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _new_write() -> str:
+    return f"{_WRITE_ID.name}={uuid.uuid4().hex}"
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Table:
     """A stored table. Partitions are named by their values, or by ``partition_text`` of these.
 
@@ -92,8 +100,20 @@ class Table:
         self._last_read = Commit()
 
     def version(self) -> int:
-        """The number of completed writes."""
-        return self._commits.count("*.json")
+        """The number of the latest commit. Earlier ones may have been expired."""
+        known = self._last_read.version
+        if known and not self.remembers(known + 1) and self.remembers(known):
+            return known
+        return int((self._commits.last("*.json") or "0").removesuffix(".json"))
+
+    def remembers(self, version: int) -> bool:
+        """Whether that version's commit is still there to compare the table with."""
+        return self._commits.has(_commit_file(version))
+
+    def can_read(self, version: int) -> bool:
+        """Whether no clean-up has taken any folder of that version."""
+        data = Folder(self.spark, f"{self.path}/data")
+        return self.remembers(version) and all(map(data.has, self.commit(version).folders))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -107,7 +127,7 @@ class Table:
             return Commit()
         commit = self._last_read
         if commit.version != version:
-            commit = Commit(**json.loads(self._commits.read_text(f"{version:010d}.json")))
+            commit = Commit(**json.loads(self._commits.read_text(_commit_file(version))))
             self._last_read = commit
         return commit
 
@@ -141,9 +161,11 @@ class Table:
             stored += self._partition_folders(write) if write in partly_used else [write]
         return [f"{self.path}/data/{folder}" for folder in stored if folder not in used]
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions without listing the others."""
-        commit = self._written_commit()
+    def read(
+        self, partitions: Iterable[object] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows, or those of some partitions without listing the others, now or in a version."""
+        commit = self._written_commit(version)
         schema = StructType.fromJson(commit.schema)
         folders = commit.folders
         if partitions is not None:
@@ -155,7 +177,7 @@ class Table:
         reader = self.spark.read.schema(StructType([*schema, _WRITE_ID]))
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         stored = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+        return with_fitting_shuffles(stored).selectExpr(*(f"`{name}`" for name in schema.names))
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
@@ -176,8 +198,14 @@ class Table:
         """Make ``rows`` the whole partition ``label``, so that a repeated step adds nothing."""
         self.replace(rows.withColumn(self.layout.partition_by, F.lit(label)), [label], **notes)
 
-    def _written_commit(self) -> Commit:
-        commit = self.commit()
+    def adopt(self, parent: Folder, name: str, schema: StructType) -> None:
+        """Replace all rows by moving in a folder of undivided Parquet files."""
+        write = _new_write()
+        parent.move(name, Folder(self.spark, f"{self.path}/data"), write)
+        self._commit(self.commit(), schema, [write], {})
+
+    def _written_commit(self, version: int | None = None) -> Commit:
+        commit = self.commit(version)
         if commit.version == 0:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return commit
@@ -195,18 +223,17 @@ class Table:
             # In the last stage, where a retried task is counted only once.
             arranged = arranged.observe(observation, *measures)
 
-        write = f"{_WRITE_ID.name}={uuid.uuid4().hex}"
+        write = _new_write()
         writer = arranged.write.option("maxRecordsPerFile", self.layout.max_file_rows)
         writer.parquet(f"{self.path}/data/{write}", partitionBy=self.layout.partition_by)
         written = self._partition_folders(write) if self.layout.partition_by else [write]
+        measured = observation.get if measures else {}
+        self._commit(previous, rows.schema, kept + written, notes | measured)
 
-        commit = Commit(
-            version=previous.version + 1,
-            schema=rows.schema.toNullable().jsonValue(),
-            folders=kept + written,
-            notes=previous.notes | notes | (observation.get if measures else {}),
-        )
-        self._commits.publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit)))
+    def _commit(self, previous: Commit, schema: StructType, folders: list[str], notes: dict) -> None:
+        columns = schema.toNullable().jsonValue()
+        commit = Commit(previous.version + 1, columns, folders, previous.notes | notes)
+        self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._last_read = commit
 
 

@@ -32,6 +32,9 @@ BY_SALE_DAY = Layout("sale_date", cluster_by=("category", "segment"))
 LAYOUTS = {
     **dict.fromkeys(RAW_TABLES, BY_LOAD),
     "stg_order_items": BY_ITEM_DAY,
+    "stg_orders": BY_ORDER_DAY,
+    "stg_competitor_prices": BY_LOAD,
+    "fct_daily_sales": BY_SALE_DAY,
     "customer_history": BY_VERSION_STATE,
     "product_price_history": BY_VERSION_STATE,
     "item_quarantine": Layout(sparse=True),
@@ -43,6 +46,8 @@ LAYOUTS = {
     "page_quarantine": Layout("run_id", sparse=True),
     "feed_quarantine": Layout("run_id", sparse=True),
     # What the streams maintain.
+    "live_raw_customers": BY_LOAD,
+    "live_customer_history": BY_VERSION_STATE,
     "live_order_items": BY_ITEM_DAY,
     "live_orders": BY_ORDER_DAY,
     "live_feed_orders": BY_ORDER_DAY,
@@ -95,8 +100,8 @@ class Warehouse:
         return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with ``rows`` and return it as stored."""
-        table = self.table(name)
+        """Replace a table with ``rows``, undivided, and return it as stored."""
+        table = self.table(name, UNDIVIDED)
         table.overwrite(rows)
         return table.read()
 

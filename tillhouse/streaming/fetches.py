@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.pruning import partitions_holding, put_with_range
 from tillhouse.reports.sites import window_tallies
 from tillhouse.schemas import FEED_RESPONSE
-from tillhouse.session import cached
+from tillhouse.session import cached, materialize
 from tillhouse.sources import feed, pages
 from tillhouse.steps import side_by_side
+from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.stream import Stream
 from tillhouse.streaming.tables import merge_orders
@@ -39,43 +41,49 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, batch_id: int) -
     """Apply one batch of responses to the stored orders.
 
     A retried page may turn out to end its pull after higher pages were merged. Those are then
-    quarantined as well, and their orders are chosen anew from the records that remain.
+    quarantined as well, and their orders are chosen anew from the records that remain. Each stored
+    batch notes its range of pulls, orders or responses, so unrelated batches are never opened.
     """
     received, records = warehouse.table("live_feed_responses"), warehouse.table("live_feed_records")
     quarantine = warehouse.table("live_feed_quarantine")
-    received.put(feed.envelopes(responses, "fetched_at", "body"), batch_id)
+    put_with_range(received, feed.envelopes(responses, "fetched_at", "body"), batch_id, "pull_id")
 
-    newly_rejected = _newly_rejected(warehouse, batch_id)
+    newly_rejected = _newly_rejected(received, quarantine, batch_id)
     with cached(newly_rejected) as rejected, side_by_side(warehouse.spark) as start:
         batches = set(rejected.agg(F.collect_set("batch_id")).first()[0])
         set_aside = feed.rejected(received.read(batches).select(*FEED_RESPONSE), rejected)
-        start(quarantine.put, set_aside.drop("recovered"), batch_id)
+        start(put_with_range, quarantine, set_aside.drop("recovered"), batch_id, "response_id")
         read = feed.accepted(received.read([batch_id]), rejected)
-        records.put(feed.typed_records(read, "response_id"), batch_id)
+        put_with_range(records, feed.typed_records(read, "response_id"), batch_id, "order_id")
 
     candidates, withdrawn = records.read([batch_id]), None
     if earlier_batches := batches - {batch_id}:
-        quarantined = quarantine.read().select("response_id")
-        lost = records.read(earlier_batches).join(quarantined, "response_id", "left_semi")
-        withdrawn = lost.select("order_id").distinct()
-        rivals = lookup(records.read(), withdrawn, "order_id", "left_semi")
-        candidates = candidates.unionByName(rivals.join(quarantined, "response_id", "left_anti"))
+        lost = records.read(earlier_batches).join(quarantine.read([batch_id]), "response_id", "semi")
+        withdrawn = materialize(lost.select("order_id").distinct(), "withdrawn")
+        candidates = candidates.unionByName(_remaining_records(records, quarantine, withdrawn))
     one_load = candidates.withColumn("ingestion_date", F.lit(None).cast("date"))
     merge_orders(warehouse.table("live_feed_orders"), one_load, withdrawn)
 
 
-def _newly_rejected(warehouse: Warehouse, batch_id: int) -> DataFrame:
+def _newly_rejected(received: Table, quarantine: Table, batch_id: int) -> DataFrame:
     """The rejected responses of this batch's pulls that no earlier batch has quarantined."""
-    received = warehouse.read("live_feed_responses").drop("body")
-    pulls = received.where(f"batch_id = {batch_id}").select("pull_id").distinct()
-    verdicts = feed.with_verdicts(lookup(received, pulls, "pull_id", "left_semi"))
-    rejected = verdicts.where("reason IS NOT NULL")
-    quarantine = warehouse.table("live_feed_quarantine")
+    pulls = received.read([batch_id]).select("pull_id")
+    related = partitions_holding(received, pulls, "pull_id")
+    envelopes = lookup(received.read(related).drop("body"), pulls.distinct(), "pull_id", "left_semi")
+    rejected = feed.with_verdicts(envelopes).where("reason IS NOT NULL")
     if not quarantine.exists():
         return rejected
-    known = quarantine.read().where(f"batch_id < {batch_id}").select("response_id")
+    known = quarantine.read(related - {str(batch_id)}).select("response_id")
     return rejected.join(known, "response_id", "left_anti")
 
 
+def _remaining_records(records: Table, quarantine: Table, orders: DataFrame) -> DataFrame:
+    """The records of these orders whose responses are not in quarantine."""
+    nearby = records.read(partitions_holding(records, orders, "order_id"))
+    rivals = lookup(nearby, orders, "order_id", "left_semi")
+    quarantined = quarantine.read(partitions_holding(quarantine, rivals, "response_id"))
+    return rivals.join(quarantined, "response_id", "left_anti")
+
+
 PAGES_STREAM = Stream("pages", "price_pages", _pages_sink, order="fetched_at")
 FEED_STREAM = Stream("feed", "order_feed_pages", _feed_sink, order="response_id")

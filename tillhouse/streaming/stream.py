@@ -14,6 +14,9 @@ from tillhouse.storage.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
 
+# By default Spark skips files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -29,13 +32,19 @@ class Stream:
     order: str = "ingestion_date"
     state_partitions: int | None = None
 
-    def drain(self, warehouse: Warehouse, inbox: str) -> None:
-        """Process all files that have arrived anywhere under ``inbox``, and stop."""
-        self._writer(warehouse, inbox).trigger(availableNow=True).start().awaitTermination()
+    def drain(self, warehouse: Warehouse, inbox: str, batch_files: int | None = None) -> None:
+        """Process all files that have arrived anywhere under ``inbox``, and stop.
+
+        With ``batch_files``, a backlog is worked off that many files at a time, oldest first.
+        """
+        writer = self._writer(warehouse, inbox, batch_files)
+        writer.trigger(availableNow=True).start().awaitTermination()
 
-    def follow(self, warehouse: Warehouse, inbox: str, every_seconds: int) -> StreamingQuery:
+    def follow(
+        self, warehouse: Warehouse, inbox: str, every_seconds: int, batch_files: int | None = None
+    ) -> StreamingQuery:
         """Keep looking for new files until the returned query is stopped."""
-        writer = self._writer(warehouse, inbox)
+        writer = self._writer(warehouse, inbox, batch_files)
         return writer.trigger(processingTime=f"{every_seconds} seconds").start()
 
     def replay(
@@ -63,11 +72,14 @@ class Stream:
         delivery = F.zeroifnull(sum(past.cast("int") for past in is_past))
         rows.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
 
-    def _writer(self, warehouse: Warehouse, inbox: str) -> DataStreamWriter:
+    def _writer(self, warehouse: Warehouse, inbox: str, files: int | None) -> DataStreamWriter:
         spark = warehouse.spark
         if self.state_partitions:
             spark = configure(spark.newSession())
             spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         reader = spark.readStream.schema(ddl(COLUMNS[self.table]))
+        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
+        if files:
+            reader = reader.option("maxFilesPerTrigger", files)
         writer = self.sink(warehouse, reader.parquet(inbox, recursiveFileLookup=True))
         return writer.option("checkpointLocation", f"{warehouse.root}/stream_progress/{self.name}")

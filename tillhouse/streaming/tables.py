@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.models.histories import CUSTOMER_HISTORY
 from tillhouse.models.items import with_item_day
 from tillhouse.models.marts import daily_sales, order_funnel
-from tillhouse.models.staging import ITEMS, ORDERS
+from tillhouse.models.staging import ITEMS, ORDERS, with_order_day
 from tillhouse.operators.upsert import refresh_summary, upsert
 from tillhouse.quality.load_checks import null_rate, null_rate_passes
 from tillhouse.storage.table import Table
@@ -25,7 +25,7 @@ def merge_items(table: Table, raw_items: DataFrame) -> None:
 
 def merge_orders(table: Table, raw_orders: DataFrame, withdrawn: DataFrame | None = None) -> None:
     """Merge raw orders in the same way, after removing the stored ones that are ``withdrawn``."""
-    ranked = ORDERS.staged_with_rank(raw_orders).withColumn("order_date", F.to_date("order_ts"))
+    ranked = with_order_day(ORDERS.staged_with_rank(raw_orders))
     upsert(table, ranked, ORDERS.key, ORDERS.staged_rank, withdrawn)
 
 
@@ -64,11 +64,21 @@ def _funnel_sink(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWrite
 
 
 def _history_sink(warehouse: Warehouse, raw_customers: DataFrame) -> DataStreamWriter:
-    """Maintain ``customer_history`` from whole customer loads arriving in date order."""
-    table = warehouse.table(CUSTOMER_HISTORY.name)
-    return raw_customers.writeStream.foreachBatch(
-        lambda batch, _: CUSTOMER_HISTORY.apply_loads(table, batch, reload_from=dt.date.min)
-    )
+    """Maintain ``live_customer_history`` from raw customers arriving in any order.
+
+    The rows are kept by load, and each batch replays the history from its earliest date. A load
+    that comes late, twice or spread over batches therefore acts as a whole and in its place.
+    """
+    loads, history = warehouse.table("live_raw_customers"), warehouse.table("live_customer_history")
+
+    def apply(batch: DataFrame, _: int) -> None:
+        before = loads.version()
+        loads.append(batch)
+        since = min(loads.changed_partitions(before), default=str(dt.date.max))
+        replayed = loads.read({date for date in loads.partitions() if date >= since})
+        CUSTOMER_HISTORY.apply_loads(history, replayed, reload_from=dt.date.fromisoformat(since))
+
+    return raw_customers.writeStream.foreachBatch(apply)
 
 
 def _null_rate_sink(warehouse: Warehouse, raw_orders: DataFrame) -> DataStreamWriter:
