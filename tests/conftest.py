@@ -31,16 +31,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample data sets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """A sample that is large enough to measure accuracy on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -77,7 +77,8 @@ PAGES = [
     "<li><span></span><h1>late</h1>5,00</li><div><h2>Two</h2>1,00 2,00</div>",
     "<!DOCTYPE html><style>.a{opacity:0.85}</style><div class='a>b'><h4>1 < 2 &lt; 3</h4>"
     "12,<sup>50</sup> 7,77<br/><span/></div><div><h4>Cut off</h4>8,88",
-    "<table><tr><td>1,00 sem</td><td>estoque</td></tr><tr><td>2,00 sem<td></td></td><td>estoque</tr>"
+    "<table><tr><td>1,00 sem</td><td>estoque</td></tr>"
+    "<tr><td>2,00 sem<td></td></td><td>estoque</tr>"
     "<tr><td>3,00 em</td>esgotado<td><b>Estoque</b></td></tr><tr>4,00<td>no price</td></tr>"
     "<tr><td>5,00<td>estoque sem</tr></table>",
     "sem<div title=a>estoque 1,00 <b>em</b></div><div title=b>estoque 2,00 sem<i>estoque</i></div>",

@@ -75,7 +75,7 @@ def test_backfill_job(spark, odd_dir):
     ("loads", "segments"),
     [
         (
-            [(1, {1: "varejo", 2: "varejo"}), (2, dict.fromkeys([1, 2, 3], "x")), (2, {1: "varejo"})],
+            [(1, {1: "varejo", 2: "varejo"}), (2, {1: "x", 2: "x", 3: "x"}), (2, {1: "varejo"})],
             {1: "varejo", 2: "varejo"},
         ),
         (

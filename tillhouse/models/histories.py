@@ -58,12 +58,13 @@ class History:
         pending = raw.where(f"ingestion_date >= DATE '{since}'")
         last_load = pending.agg(F.expr("string(max(ingestion_date))")).first()[0]
         if last_load or since < unseen or not table.exists():
-            start, sightings = dt.datetime.combine(since, dt.time()), self._sightings(pending, run_time)
+            start = dt.datetime.combine(since, dt.time())
+            sightings = self._sightings(pending, run_time)
             notes["last_load"] = last_load or applied
             replay_history(table, start, sightings, self.entity.key, self.tracked, **notes)
 
     def apply_snapshot(self, table: Table, staged: DataFrame, run_at: dt.datetime) -> None:
-        """Apply one staged extract as a run at ``run_at`` UTC, after or in place of the last run."""
+        """Apply one staged extract as a run at ``run_at`` UTC, after or instead of the last."""
         if str(run_at.date()) < (applied := table.notes().get("last_load") or ""):
             raise ValueError(f"the history has seen {applied}; replay the loads since {run_at}")
         valid_from = F.expr(f"TIMESTAMP '{run_at.isoformat()}' AS valid_from")

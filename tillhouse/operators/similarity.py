@@ -28,7 +28,7 @@ from tillhouse.session import materialize
 LONGEST_SHORT_SET = 9
 MOST_HOLDERS_OF_RARE_TOKEN = 16
 MOST_SIGNATURE_TOKENS = 5
-MOST_SIGNATURES_OF_ENTRY = 500
+MOST_SIGNATURES = 500
 
 
 def best_matches(queries: DataFrame, catalogue: DataFrame, threshold: Fraction) -> DataFrame:
@@ -147,7 +147,7 @@ def _signature_width(size: str, threshold: Fraction) -> str:
     least_overlap = math.ceil(threshold * (LONGEST_SHORT_SET + 1))
     terms = ["1"]
     for width in range(2, min(MOST_SIGNATURE_TOKENS, least_overlap) + 1):
-        too_many = next(n for n in count() if math.comb(n + width, width) > MOST_SIGNATURES_OF_ENTRY)
+        too_many = next(n for n in count() if math.comb(n + width, width) > MOST_SIGNATURES)
         terms.append(f"int({_spare(size, threshold)} < {too_many})")
     return " + ".join(terms)
 
@@ -185,6 +185,5 @@ def _first_shared(by_rarity: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _signatures(chosen: DataFrame, side: str) -> DataFrame:
     """``reach`` is the largest overlap possible if the signature's tokens are the first shared."""
-    return chosen.selectExpr(
-        f"{side}_id", f"size AS {side}_size", "signature", f"width + size - place - 1 AS {side}_reach"
-    )
+    reach = f"width + size - place - 1 AS {side}_reach"
+    return chosen.selectExpr(f"{side}_id", f"size AS {side}_size", "signature", reach)

@@ -114,15 +114,16 @@ class Ingest:
             "rows_after": _row_count(raw),
         }
         log.info("loaded %s %s", metrics, details)
-        for failed in (each for each in checks if not each["passed"]):
-            log.warning("%s: check %s failed on %s", failed["severity"], failed["check_name"], table)
+        for each in checks:
+            if not each["passed"]:
+                log.warning("%s: %s failed on %s", each["severity"], each["check_name"], table)
         return LoadResult(metrics | {"details": list(details.items())}, checks)
 
     def record(self, results: Sequence[LoadResult]) -> None:
         """Store the metrics and the checks of the run's loads."""
         spark = self.warehouse.spark
         metrics = small_table(spark, [result.metrics for result in results], METRICS_SCHEMA)
-        checks = small_table(spark, [row for result in results for row in result.checks], CHECK_SCHEMA)
+        checks = small_table(spark, [row for each in results for row in each.checks], CHECK_SCHEMA)
         with side_by_side(spark) as start:
             start(self.warehouse.record, "load_metrics", self.run, metrics, "table_name")
             start(self.warehouse.record, "load_checks", self.run, checks, "check_name")

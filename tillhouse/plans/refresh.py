@@ -21,7 +21,7 @@ _LABELS = {
 
 
 def _refresh_sales(warehouse: Warehouse, start_over: bool) -> None:
-    """Redo the days whose items changed, and those with items of a relabelled product or customer."""
+    """Redo the days whose items changed, and those that a new category or segment restates."""
     fact, items = warehouse.table("fct_daily_sales"), warehouse.table("stg_order_items")
     versions = {name: warehouse.table(name).version() for name in _LABELS}
     products, customers = (warehouse.table(name).read(version=versions[name]) for name in _LABELS)

@@ -56,7 +56,8 @@ class Loads:
         if start_over or not raw.remembers(seen):
             return cls(raw.read, raw.version(), raw.partitions())
         changed = raw.changed_partitions(seen)
-        return cls(raw.read, raw.version(), raw.partitions(), changed, changed & raw.partitions(seen))
+        replaced = changed & raw.partitions(seen)
+        return cls(raw.read, raw.version(), raw.partitions(), changed, replaced)
 
     @property
     def seen(self) -> dict[str, int]:
@@ -83,18 +84,19 @@ def _restage_entity(
     if loads.replaced:
         outdated = table.read().where(F.col("ingestion_date").isin(_as_dates(loads.replaced)))
         outdated = materialize(outdated.select(entity.key, "ingestion_date"), "outdated")
-        raw, withdrawn = _with_fallbacks(raw, outdated, entity.key, loads), outdated.select(entity.key)
+        raw = _with_fallbacks(raw, outdated, entity.key, loads)
+        withdrawn = outdated.select(entity.key)
     upsert(table, staged(raw), entity.key, ["ingestion_date"], withdrawn, **loads.seen, **notes)
 
 
 def _with_fallbacks(raw: DataFrame, outdated: DataFrame, key: str, loads: Loads) -> DataFrame:
-    """Add the earlier rows of the keys that their load no longer holds; a rerun usually has none."""
+    """Add the earlier rows of keys that their load no longer holds; a rerun usually has none."""
     dropped = outdated.join(raw.select(*outdated.columns).distinct(), outdated.columns, "left_anti")
     lowest, highest = dropped.agg(F.min(key), F.max(key)).first()
     if lowest is None:
         return raw
-    earlier = loads.read({date for date in loads.dates - loads.changed if date < max(loads.replaced)})
-    nearby = earlier.where(F.col(key).between(lowest, highest))
+    earlier = {date for date in loads.dates - loads.changed if date < max(loads.replaced)}
+    nearby = loads.read(earlier).where(F.col(key).between(lowest, highest))
     return raw.unionByName(lookup(nearby, dropped.select(key), key, "left_semi"))
 
 

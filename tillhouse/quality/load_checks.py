@@ -51,7 +51,7 @@ def check_load(table: str, load: DataFrame, source_items: int) -> Row:
 def check_item_floor(row_count: int, expected_items: int) -> dict:
     """Whether a load of items is as large as expected, whatever its source claims to hold."""
     passed = row_count >= MIN_ITEM_SHARE * expected_items
-    return {"check_name": "items_floor", "severity": ERROR, "row_count": row_count, "passed": passed}
+    return dict(check_name="items_floor", severity=ERROR, row_count=row_count, passed=passed)
 
 
 def check_loads(raw: Mapping[str, DataFrame], source_items: int) -> DataFrame:

@@ -32,9 +32,11 @@ SHUFFLE_PARTITIONS_PER_CORE = 2
 MIN_CLUSTER_SHUFFLE_PARTITIONS = 200
 # Beyond this, the bookkeeping of a shuffle costs more than larger tasks do.
 MAX_SHUFFLE_PARTITIONS = 200_000
+
 _WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _OWN_WIDTH_SETTING = "spark.tillhouse.chosenShuffleWidth"
-_WIDENING = threading.Lock()
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
 
 # Settings that can only be given when a session starts.
 STARTUP_SETTINGS = {
@@ -101,7 +103,8 @@ def _on_one_machine(spark: SparkSession) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with; small ones are merged afterwards."""
-    return int(spark.conf.get(_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get(_WIDTH_SETTING, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_fitting_shuffles(scan: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def with_fitting_shuffles(scan: DataFrame) -> DataFrame:
     wanted = min(_full_tasks(scan), MAX_SHUFFLE_PARTITIONS)
     if not wanted:
         return scan
-    with _WIDENING:
+    with _CHANGING_SETTINGS:
         is_own = spark.conf.get(_WIDTH_SETTING, None) == spark.conf.get(_OWN_WIDTH_SETTING, None)
         if is_own and wanted > shuffle_width(spark):
             spark.conf.set(_OWN_WIDTH_SETTING, wanted)
@@ -171,6 +174,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return with_fitting_shuffles(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each write in the block as soon as it is done.
+
+    Otherwise they stay until a garbage collection, and every pass over a table adds to the disk.
+    """
+    with _CHANGING_SETTINGS:
+        is_own = spark.conf.get(_CLEANUP_SETTING, None) is None
+        if is_own:
+            spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_own:
+            spark.conf.unset(_CLEANUP_SETTING)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several actions; lost blocks are recomputed."""

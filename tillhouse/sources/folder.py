@@ -48,7 +48,8 @@ def folder_reader(spark: SparkSession, folder: str, suffix: str = "") -> Reader:
             return warehouse.read(name + suffix)
         if name in PAGE_FILES and Folder(spark, warehouse.root).has(name + suffix):
             return with_fitting_shuffles(PAGE_FILES[name](spark, path))
-        return with_fitting_shuffles(spark.read.schema(ddl(COLUMNS[name])).parquet(f"{path}.parquet"))
+        reader = spark.read.schema(ddl(COLUMNS[name]))
+        return with_fitting_shuffles(reader.parquet(f"{path}.parquet"))
 
     return read
 

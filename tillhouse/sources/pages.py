@@ -119,7 +119,7 @@ def _piece_index() -> Column:
 
 
 def _reading(index: Column, start: Column, stop: Column, **others: Column) -> Column:
-    """The ``prices``, first ``price`` and ``stock`` of an index's parts from start to before stop."""
+    """The ``prices``, first ``price`` and ``stock`` of the parts from start to before stop."""
 
     def read(rank: Column) -> Column:
         first, second = F.get(index.priced, rank), F.get(index.priced, rank + 1)
@@ -199,7 +199,8 @@ def offers_by_tables() -> Column:
 
     def visits(rows: Column) -> Column:
         def of_table(table: Column, positions: Column) -> Column:
-            return let(within(table, positions), lambda own: span(rows, own.start, own.stop - own.start))
+            own_rows = within(table, positions)
+            return let(own_rows, lambda own: span(rows, own.start, own.stop - own.start))
 
         tables = F.filter("elements", lambda element: element.tag == "table")
         return let(rows.position, lambda at: F.transform(tables, lambda table: of_table(table, at)))
@@ -223,7 +224,8 @@ def offers_by_cards() -> Column:
 
     def with_title(card: Column, headings: Column) -> Column:
         named = map(empty_to_null, (card.element.title, card.element.product))
-        return card.withField("title", F.coalesce(*named, _first_text_inside(card.element, headings)))
+        heading = _first_text_inside(card.element, headings)
+        return card.withField("title", F.coalesce(*named, heading))
 
     containers = _read_elements(F.filter("elements", lambda element: element.tag.isin(*CARD_TAGS)))
     cards = F.filter(containers, lambda card: (card.prices == 1) & F.isnotnull(card.price))

@@ -230,7 +230,7 @@ class Table:
         measured = observation.get if measures else {}
         self._commit(previous, rows.schema, kept + written, notes | measured)
 
-    def _commit(self, previous: Commit, schema: StructType, folders: list[str], notes: dict) -> None:
+    def _commit(self, previous: Commit, schema: StructType, folders: list, notes: dict) -> None:
         columns = schema.toNullable().jsonValue()
         commit = Commit(previous.version + 1, columns, folders, previous.notes | notes)
         self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))

@@ -58,7 +58,8 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, batch_id: int) -
 
     candidates, withdrawn = records.read([batch_id]), None
     if earlier_batches := batches - {batch_id}:
-        lost = records.read(earlier_batches).join(quarantine.read([batch_id]), "response_id", "semi")
+        quarantined = quarantine.read([batch_id])
+        lost = records.read(earlier_batches).join(quarantined, "response_id", "left_semi")
         withdrawn = materialize(lost.select("order_id").distinct(), "withdrawn")
         candidates = candidates.unionByName(_remaining_records(records, quarantine, withdrawn))
     one_load = candidates.withColumn("ingestion_date", F.lit(None).cast("date"))
@@ -67,9 +68,9 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame, batch_id: int) -
 
 def _newly_rejected(received: Table, quarantine: Table, batch_id: int) -> DataFrame:
     """The rejected responses of this batch's pulls that no earlier batch has quarantined."""
-    pulls = received.read([batch_id]).select("pull_id")
+    pulls = received.read([batch_id]).select("pull_id").distinct()
     related = partitions_holding(received, pulls, "pull_id")
-    envelopes = lookup(received.read(related).drop("body"), pulls.distinct(), "pull_id", "left_semi")
+    envelopes = lookup(received.read(related).drop("body"), pulls, "pull_id", "left_semi")
     rejected = feed.with_verdicts(envelopes).where("reason IS NOT NULL")
     if not quarantine.exists():
         return rejected
