@@ -50,8 +50,9 @@ def all_pairs(rows):
     units = [unit(vector, label) for _, vector, label in rows]
 
     def is_linked(i, j):
-        comparable = units[i] is not None and units[j] is not None and rows[i][2] == rows[j][2]
-        return comparable and i != j and len(units[i]) == len(units[j]) and units[i] @ units[j] >= 0.93
+        if units[i] is None or units[j] is None or rows[i][2] != rows[j][2]:
+            return False
+        return i != j and len(units[i]) == len(units[j]) and units[i] @ units[j] >= 0.93
 
     for i, group in enumerate(classes(len(rows), is_linked)):
         lowest = min({rows[j][0] for j in group} - {None}, default=None)
@@ -62,7 +63,7 @@ def all_pairs(rows):
 @pytest.mark.parametrize("settings", [{}, {"hub_sample": 12, "block_rows": 16}])
 def test_equals_all_pairs(spark, settings):
     rows = made_up_vectors()
-    vectors = spark.createDataFrame(rows, SCHEMA).withColumns({"node": F.lit(1), "kept": F.lit("x")})
+    vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS node", "map() AS kept")
     result = near_duplicate_vectors(vectors, miss_rate=1e-7, **settings)
     assert_same_rows(result, list(all_pairs(rows)))
 

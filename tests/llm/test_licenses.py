@@ -35,8 +35,8 @@ def test_phrases_are_found_at_just_their_places(spark):
     ]
     rows, phrases = [*odd_documents(), *enumerate(texts), (0, texts[0])], BASE_PHRASES + PHRASES
     found = [
-        {"id": row.doc_id, "n": row.n_words, "at": str([(m.first_word, m.template) for m in row[2]])}
-        for row in scan_licenses(documents(spark, rows), phrases).collect()
+        {"id": doc_id, "n": n_words, "at": str([(m.first_word, m.template) for m in matches])}
+        for doc_id, n_words, matches in scan_licenses(documents(spark, rows), phrases).collect()
     ]
     expected = [
         {"id": doc_id, "n": len(words_of(text)), "at": str(places(text, phrases))}
@@ -52,7 +52,7 @@ def test_edited_notices_merge_across_diagonals(spark):
         "edited": [*words[:15], "two", "more", *words[15:30], *words[31:]],
         "twice": words + words,
         "fragment": words[:20],
-        "scattered": [w for i in range(0, len(words), 5) for w in [*words[i : i + 5], prose(i, 40)]],
+        "scattered": [word if i % 5 else f"{prose(i, 40)} {word}" for i, word in enumerate(words)],
     }
     rows = [(i, f"{before} {' '.join(text)}") for i, text in enumerate(texts.values())]
     found = {

@@ -81,7 +81,8 @@ def test_classes_equal_all_pairs(spark, block_rows):
     groups = classes(len(rows), lambda i, j: by_definition(bags[i], bags[j]) >= 0.8 - 1e-9)
     for (doc_id, _), group in zip(rows, groups):
         lowest = min({rows[i][0] for i in group} - {None}, default=None)
-        expected.append(dict(doc_id=doc_id, class_id=lowest, class_size=len(group), kept=doc_id == lowest))
+        named = {"doc_id": doc_id, "class_id": lowest, "class_size": len(group)}
+        expected.append(named | {"kept": doc_id == lowest})
     result = near_duplicate_classes(documents(spark, rows), MinHash(block_rows=block_rows))
     assert_same_rows(result, expected)
 

@@ -70,8 +70,8 @@ def test_sequences_hold_every_token_once(spark):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         for piece, stop in enumerate(reversed(range(len(ids), 0, -128))):
             start = max(stop - 128, 0)
-            data = np.array(ids[start:stop], "<u4").tobytes()
-            expected.append(dict(doc_id=doc_id, piece=piece, start=start, length=stop - start, ids=data))
+            place = {"doc_id": doc_id, "piece": piece, "start": start, "length": stop - start}
+            expected.append(place | {"ids": np.array(ids[start:stop], "<u4").tobytes()})
 
     packed = pack(cut_pieces(documents(spark, rows), path, 128, 2), 128)
     assert_same_rows(packed.drop("sequence_id", "offset"), expected)
@@ -85,7 +85,9 @@ def test_sequences_hold_every_token_once(spark):
 
 
 def test_a_common_length_is_placed_alike_in_any_partitioning(spark):
-    pieces = spark.range(9000).selectExpr("id AS rank", "if(id % 3 = 0, 4, 3) AS length", "0 offset")
+    pieces = spark.range(9000).selectExpr(
+        "id AS rank", "if(id % 3 = 0, 4, 3) AS length", "0 AS offset", "map(1, id) AS item"
+    )
     one, other = (sorted(pack(pieces.repartition(n), 10).collect()) for n in (1, 7))
     assert one == other
     assert len({(row.sequence_id, row.offset) for row in one}) == 9000

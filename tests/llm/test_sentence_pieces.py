@@ -67,16 +67,17 @@ def test_skips_as_many_merges_as_the_librarys_sampling(model, library):
 def test_round_trip_of_odd_rows(spark, path):
     encoded = encode(documents(spark, odd_documents()), path, dropout=0.3)
     expected = [{"doc_id": i, "text": text, "lossless": True} for i, text in odd_documents()]
-    assert_same_rows(encoded.select("doc_id", decode("ids", path).alias("text"), "lossless"), expected)
+    decoded = encoded.select("doc_id", decode("ids", path).alias("text"), "lossless")
+    assert_same_rows(decoded, expected)
     assert encode(documents(spark, []), path).collect() == []
 
 
 def test_ids_follow_seed_and_id_but_not_partitioning(spark, path):
-    rows = [(i, prose("same", 200)) for i in range(6)]
-    first, again, reseeded = (
-        {row.doc_id: tuple(row.ids) for row in encode(documents(spark, rows, n), path, seed=s).collect()}
-        for n, s in ((1, 0), (4, 0), (1, 1))
-    )
+    def ids_by_document(partitions, seed):
+        docs = documents(spark, [(i, prose("same", 200)) for i in range(6)], partitions)
+        return {row.doc_id: tuple(row.ids) for row in encode(docs, path, seed=seed).collect()}
+
+    first, again, reseeded = ids_by_document(1, 0), ids_by_document(4, 0), ids_by_document(1, 1)
     assert first == again
     assert len({*first.values(), *reseeded.values()}) == 12
 

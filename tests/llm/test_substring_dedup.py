@@ -78,5 +78,6 @@ def test_hash_comparisons_alone_give_the_right_order(monkeypatch):
     sorts, merge_sort = [], suffix_sort._merge_sort
     monkeypatch.setattr(suffix_sort, "_merge_sort", lambda *a: sorts.append(1) or merge_sort(*a))
     data, offsets = flat_bytes(pa.array(["".join(random.Random(1).choices("ab", k=20_000))]))
-    assert suffix_sort.find_repeated(data, suffix_sort.anchored_windows(data, offsets, 21, 3), 21).any()
+    windows = suffix_sort.anchored_windows(data, offsets, 21, 3)
+    assert suffix_sort.find_repeated(data, windows, 21).any()
     assert len(sorts) == 1

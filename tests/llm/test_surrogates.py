@@ -80,7 +80,7 @@ def test_clean_text_stays(text):
 
 
 def test_names_keep_gender_script_and_coreference():
-    text = "Maria Keller met John Keller. Keller left; Maria stayed with Ольга Орлова and Mr. Brandt."
+    text = "Maria Keller met John Keller. Keller left; Maria saw Ольга Орлова and Mr. Brandt."
     maria, keller, john, *again, olga, orlova, brandt = stand_ins(text)
     assert again == [keller, keller, maria] and keller != brandt
     assert maria in GIVEN_NAMES["LATIN", FEMALE] and john in GIVEN_NAMES["LATIN", MALE]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_groups
-from tillhouse.llm.frames import store
+from tillhouse.llm.frames import bounded_sample, store
 from tillhouse.llm.tiles import TILE, merge_families, tile_pairs, tiles
 from tillhouse.operators.joins import lookup
 
@@ -125,7 +125,7 @@ def _half_angle_cosine(threshold: float) -> float:
 
 def _hubs(distinct: DataFrame, threshold: float, sample_rows: int) -> list[_Hub]:
     """The sampled vectors that have others of the sample close by, most crowded first."""
-    sample = distinct.orderBy(F.xxhash64("embedding")).limit(sample_rows)
+    sample = bounded_sample(distinct, sample_rows, "embedding")
     by_label = sample.groupBy("label", F.size("embedding")).agg(F.collect_list("embedding"))
     hubs = []
     for label, _, embeddings in by_label.collect():

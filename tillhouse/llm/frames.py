@@ -7,23 +7,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from tillhouse.session import freeing_shuffles, materialize
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step to the shared scratch folder, and let Spark free its shuffle files at once.
-
-    Otherwise they stay until a garbage collection, and every pass over the texts adds to the disk.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write a step to the shared scratch folder, and let Spark free its shuffle files at once."""
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def bounded_sample(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """At most ``size`` rows: those whose columns hash lowest, whatever the partitioning."""
+    draw = F.shiftrightunsigned(F.xxhash64(*columns), 1) / 2.0**63
+    # Without the filter, every task would send ``size`` rows to the one that applies the limit.
+    return rows.where(draw <= 2 * size / max(rows.count(), 1)).orderBy(draw).limit(size)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

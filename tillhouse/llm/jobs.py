@@ -13,7 +13,7 @@ from tillhouse.llm.minhash_dedup import near_duplicate_classes
 from tillhouse.llm.quality_classifier import score_quality
 from tillhouse.llm.substring_dedup import dedup_substrings
 from tillhouse.llm.surrogates import replace_personal_data
-from tillhouse.session import configure, spread
+from tillhouse.session import configure, spread, with_fitting_shuffles
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -26,9 +26,15 @@ SECRET_SETTING = "spark.tillhouse.surrogates.secret"
 _TRIAL_SECRET = "for trial runs only"
 
 
+def prepared(scan: DataFrame) -> DataFrame:
+    """Tune the session for a scan, and deal the scan to all cores if it is too small to split."""
+    configure(scan.sparkSession)
+    return spread(with_fitting_shuffles(scan))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, dealt to all cores if it is too small to be split."""
-    return spread(configure(spark).read.parquet(f"{data_dir}/{name}.parquet"))
+    """The table ``<data_dir>/<name>.parquet``."""
+    return prepared(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,4 +151,4 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, and whether it is the one to keep."""
-    return near_duplicate_classes(_texts(spark, data_dir))
+    return near_duplicate_classes(_texts(spark, data_dir)).drop("class_size")

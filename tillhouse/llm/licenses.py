@@ -22,6 +22,7 @@ _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # An index of up to this many k-grams, some 30 MB, is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_GRAMS = 250_000
+_GRAM = "template int, label string, length int, min_score double, place int, gram array<string>"
 
 
 def scan_licenses(
@@ -64,8 +65,7 @@ def _template_grams(templates: Sequence[Template], gram_words: int) -> list[dict
 
 
 def _index(spark: SparkSession, grams: list[dict]) -> DataFrame:
-    schema = "template int, label string, length int, min_score double, place int, gram array<string>"
-    index = small_table(spark, grams, schema).selectExpr("*", "xxhash64(size(gram), gram) AS hash")
+    index = small_table(spark, grams, _GRAM).selectExpr("*", "xxhash64(size(gram), gram) AS hash")
     return F.broadcast(index) if len(grams) <= MAX_BROADCAST_GRAMS else index
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import probminhash
-from tillhouse.llm.batches import flat_bytes, from_bytes, map_groups, offsets_of, slices
+from tillhouse.llm.batches import flat_bytes, from_bytes, map_groups, slices
 from tillhouse.llm.frames import store, type_of
 from tillhouse.llm.tiles import TILE, merge_families, tile_pairs, tiles
 from tillhouse.operators.joins import lookup
@@ -67,7 +67,7 @@ def near_duplicate_classes(docs: DataFrame, search: MinHash = MinHash()) -> Data
 
     A text of fewer words than a shingle is linked only with texts of the same words, so all null,
     empty and blank texts form one class. Repeats of a row get equal results. A row without an id
-    is kept only in a class without ids, and of rows that share an id the digest of the text decides.
+    is kept only in a class without ids, and among rows of one id the text's digest decides.
     """
     signed, classes = _classify(docs, search)
     return lookup(signed, classes, "digest", "inner").selectExpr(
@@ -147,7 +147,8 @@ def _families(docs: DataFrame, nodes: DataFrame, search: MinHash) -> DataFrame:
     large = shared.where(F.col("size") > search.block_rows).select("bucket", "node")
     if large.isEmpty():
         return families
-    unsettled = store(tiles(lookup(large, families, "node"), ["bucket"], search.block_rows), "tiles")
+    across_blocks = tiles(lookup(large, families, "node"), ["bucket"], search.block_rows)
+    unsettled = store(across_blocks, "tiles")
     return families if unsettled.isEmpty() else merged(families, unsettled)
 
 
@@ -204,11 +205,9 @@ def _likely_pairs(
 
 def _verified(batch: pa.RecordBatch, bounds: np.ndarray, search: MinHash) -> pa.RecordBatch:
     """Compute the similarity of the likely pairs, but for those that are connected already."""
-    parts = [probminhash.shingles_of(b["text"], search.shingle_words) for b in slices([batch], "text")]
-    shingles = probminhash.Shingles(
-        offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
-        np.concatenate([part.hashes for part in parts]),
-        np.concatenate([part.weights for part in parts]),
+    shingles = probminhash.concatenated(
+        probminhash.shingles_of(part["text"], search.shingle_words)
+        for part in slices([batch], "text")
     )
     least, families = search.threshold - _ROUNDING, np.array(batch["family"])
     links = []

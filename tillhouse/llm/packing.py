@@ -158,9 +158,11 @@ def _ranked(rows: DataFrame, most_of_a_length: int) -> DataFrame:
     """Number the pieces of each length from 0, without one task sorting a common length."""
     # Beyond a million pieces of a length, shards grow as fast as their number does.
     shards = min(math.ceil(most_of_a_length / SHARD_ROWS), math.isqrt(most_of_a_length))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
+    sortable = (f.name for f in rows.schema["item"].dataType if "map<" not in f.simpleString())
+    identity = [F.col("item")[name] for name in sortable]
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64(*identity), F.lit(shards)))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     earlier = rows.groupBy("length", "shard").count().withColumn("before", running - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("item"))
+    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy(*identity))
     joined = lookup(rows, earlier, ["length", "shard"], "inner")
     return joined.select("item", "length", (F.col("before") + within - 1).alias("rank"))

@@ -44,7 +44,7 @@ class PieceModel:
         }
         surfaces = {i: piece.encode() for piece, i in ids.items()}
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)}
-        self.surfaces = pa.array([surfaces.get(i, b"") for i in range(self.size)], pa.large_binary())
+        self.surfaces = pa.array(map(surfaces.get, range(self.size)), pa.large_binary())
 
         letters = {ord(piece): i for piece, i in ids.items() if len(piece) == 1}
         self.letter_ids = np.full(max(letters) + 2, _UNKNOWN)
@@ -57,7 +57,8 @@ class PieceModel:
             pairs |= {(piece[:cut], piece[cut:]): (ranks[i], i) for cut in range(1, len(piece))}
         pairs = {pair: merge for pair, merge in pairs.items() if all(part in ids for part in pair)}
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs])
-        self.ranks, self.merged = np.array([*pairs.values(), (_NO_MERGE, _UNKNOWN)], np.int32).T.copy()
+        merges = np.array([*pairs.values(), (_NO_MERGE, _UNKNOWN)], np.int32)
+        self.ranks, self.merged = merges.T.copy()
 
     def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where pairs of symbols stand in ``ranks`` and ``merged``; -1 if in no piece."""
@@ -85,8 +86,8 @@ class PieceModel:
         is_token = is_byte | (is_first & (symbols >= 0))
         symbols[is_byte] = self.byte_ids[data[is_byte]]
         tokens = np.flatnonzero(is_token)
-        bounds = np.searchsorted(tokens, offsets).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, symbols[tokens].astype(np.int32), mask=texts.is_null())
+        bounds, ids = np.searchsorted(tokens, offsets), symbols[tokens].astype(np.int32)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids, mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells. Null, control and unknown ids spell nothing."""

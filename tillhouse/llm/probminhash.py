@@ -5,13 +5,14 @@ holds it, and is the usual Jaccard similarity where no shingle repeats. Two Prob
 (Ertl, 2020) agree in each slot with just that probability.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.batches import flat_bytes, is_space, ranges
+from tillhouse.llm.batches import flat_bytes, is_space, offsets_of, ranges
 from tillhouse.llm.hashing import GOLDEN, PrefixHashes, mix
 
 # A text's number within its batch is sorted along in the bits above a shingle's hash.
@@ -51,6 +52,13 @@ def shingles_of(texts: pa.Array, width: int) -> Shingles:
     return Shingles(np.searchsorted(distinct, numbers), distinct & (2**_HASH_BITS - 1), weights)
 
 
+def concatenated(parts: Iterable[Shingles]) -> Shingles:
+    """The shingles of several batches as those of one."""
+    offsets, hashes, weights = zip(*parts)
+    counts = np.concatenate([np.diff(each) for each in offsets])
+    return Shingles(offsets_of(counts), np.concatenate(hashes), np.concatenate(weights))
+
+
 def signatures(shingles: Shingles, slots: int) -> np.ndarray:
     """For each text and slot, one byte that stands for the shingle that arrives there first.
 
@@ -65,7 +73,8 @@ def signatures(shingles: Shingles, slots: int) -> np.ndarray:
     drawn = 0
     while len(owner):
         count = min(drawn // 2 + 1, _MOST_ARRIVALS_AT_ONCE)
-        random = mix(seed + np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)[:, None] * GOLDEN)
+        turns = np.arange(drawn + 1, drawn + count + 1, dtype=np.uint64)
+        random = mix(seed + turns[:, None] * GOLDEN)
         uniform = ((random >> 24).view(np.int64) + 0.5) / 2**40
         times = clock - np.cumsum(np.log(uniform), axis=0) / rate
         cells = owner * slots + ((random & 0xFFFF) * slots >> 16).view(np.int64)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import store
+from tillhouse.llm.frames import bounded_sample, store
 from tillhouse.llm.quality_rules import RATIOS, measure
 from tillhouse.operators.joins import lookup
 
@@ -42,12 +42,15 @@ class QualityModel:
 
     def score(self) -> Column:
         """The score, from 0 to 1, of a row of ``text_features``; 0 for a text without words."""
-        terms = " + ".join(f"features[{i}] * {weight:.17e}" for i, weight in enumerate(self.weights))
+        terms = " + ".join(f"features[{i}] * {w:.17e}" for i, w in enumerate(self.weights))
         return F.expr(f"if(has_words, 1 / (1 + exp(-({terms} + {self.bias:.17e}))), 0)")
 
 
 def score_quality(
-    docs: DataFrame, trusted: DataFrame, is_held_out: Column | None = None, sample_rows: int = 50_000
+    docs: DataFrame,
+    trusted: DataFrame,
+    is_held_out: Column | None = None,
+    sample_rows: int = 50_000,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, given the ``doc_id`` of some ``trusted`` documents.
 
@@ -91,8 +94,7 @@ def fit(positives: DataFrame, unlabelled: DataFrame, sample_rows: int = 50_000)
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """The features of the rows that hash lowest, which no partitioning or retry changes."""
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).limit(size).select("features")
+    chosen = bounded_sample(rows, size, "doc_id", "features").select("features")
     return np.asarray(chosen.toArrow()[0].combine_chunks().flatten()).reshape(-1, len(FEATURES))
 
 
@@ -118,7 +120,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _ranking_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Of the logistic loss for telling the positives from the corpus, which ranks by quality."""
-    return _sigmoid(mixed @ weights) @ mixed / len(mixed) - _sigmoid(-good @ weights) @ good / len(good)
+    accepted, rejected = _sigmoid(mixed @ weights), _sigmoid(-(good @ weights))
+    return accepted @ mixed / len(mixed) - rejected @ good / len(good)
 
 
 def _risk_gradient(

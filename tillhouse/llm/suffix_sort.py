@@ -47,7 +47,9 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, window: int, gram: i
     return Windows(owner, start, anchor_start, hashes[anchor_start])
 
 
-def find_repeated(data: np.ndarray, windows: Windows, window: int, base: int = GOLDEN) -> np.ndarray:
+def find_repeated(
+    data: np.ndarray, windows: Windows, window: int, base: int = GOLDEN
+) -> np.ndarray:
     """Which of the windows equal another one: they are neighbours in the suffix array.
 
     The sort trusts hashes. Afterwards the bytes of all neighbours are compared, which proves the

@@ -56,10 +56,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     rows = docs.select(
         F.struct("*").alias("document"), rewritten(F.make_valid_utf8("text")).alias("new")
     )
-    return rows.select(
-        F.col("document").withField("text", F.expr("nvl(new.text, document.text)")).alias("document"),
-        F.expr("nvl(new.entities, array()) AS entities"),
-    )
+    document = F.col("document").withField("text", F.expr("nvl(new.text, document.text)"))
+    return rows.select(document.alias("document"), F.expr("nvl(new.entities, array()) AS entities"))
 
 
 def rewrite(text: str, key: bytes) -> tuple[str, list[tuple[int, int, str]]]:
