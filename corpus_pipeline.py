@@ -9,37 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import store
-from tillhouse.llm.jobs import packing_layout, surrogate_secret
+from tillhouse.llm.jobs import packing_layout, prepared, surrogate_secret
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.minhash_dedup import drop_near_duplicates
 from tillhouse.llm.quality_rules import drop_low_quality
 from tillhouse.llm.surrogates import replace_personal_data
-from tillhouse.session import build_session, configure, spread
+from tillhouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, as null and empty texts do."""
-    return drop_low_quality(_prepared(spark, docs))
+    return drop_low_quality(prepared(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many documents share. Every row stays, whatever is left of it."""
-    return _rewritten(dedup_lines(_prepared(spark, docs)))
+    return _rewritten(dedup_lines(prepared(docs)))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies; repeated rows and blank texts are copies too."""
-    return drop_near_duplicates(_prepared(spark, docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put stand-ins for personal data and secrets. Other texts, null ones included, stay."""
-    return _rewritten(replace_personal_data(_prepared(spark, docs), surrogate_secret(spark)))
+    return _rewritten(replace_personal_data(prepared(docs), surrogate_secret(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences; a null or empty text is the end token alone."""
-    return packing_layout(_prepared(spark, docs))
+    return packing_layout(prepared(docs))
 
 
 STAGES = [
@@ -59,11 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    configure(spark)
-    return spread(docs)
-
-
 def _rewritten(results: DataFrame) -> DataFrame:
     """The documents that an operator hands back, with ``n_chars`` true to their new text."""
     docs = results.select("document.*")
