@@ -29,7 +29,7 @@ PARENTS = {
     "stg_orders": ("raw_orders",),
     "stg_order_items": ("raw_order_items",),
     "stg_competitor_prices": ("raw_competitor_prices",),
-    "customer_history": ("stg_customers",),
+    "customer_history": ("raw_customers", "stg_customers"),
     "dim_customers": ("customer_history",),
     "dim_products": ("stg_products",),
     "fct_daily_sales": ("stg_order_items", "dim_products", "dim_customers"),

@@ -75,7 +75,7 @@ def retry_costs(responses: DataFrame) -> DataFrame:
     pages = (
         lookup(envelopes, served, page)
         .where("response_id <= nvl(served_by, response_id)")
-        .groupBy(*page)
+        .groupBy(*page, "served_by")
         .agg(
             F.expr("count(*) AS requests"),
             F.expr("count_if(http_status = 429) AS rate_limited"),
@@ -87,7 +87,7 @@ def retry_costs(responses: DataFrame) -> DataFrame:
     return pages.groupBy("pull_id").agg(
         *(F.sum(name).alias(name) for name in ("requests", "rate_limited", "server_errors")),
         F.expr("count_if(requests > 1) AS retried_pages"),
-        F.expr("count_if(served_at IS NULL) AS lost_pages"),
+        F.expr("count_if(served_by IS NULL) AS lost_pages"),
         F.expr("max(requests) AS most_attempts"),
         F.expr("nvl(sum((served_at - asked_at) / 1e6), 0) AS waited_seconds"),
     )
