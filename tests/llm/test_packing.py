@@ -1,3 +1,4 @@
+import bisect
 import random
 from collections import Counter
 from itertools import combinations
@@ -15,7 +16,7 @@ from tests.llm.corpora import documents, odd_documents, prose
 from tillhouse.llm import tokens
 from tillhouse.llm.frames import tokenizer_file
 from tillhouse.llm.jobs import BYTE_TOKENIZER
-from tillhouse.llm.packing import cut_pieces, fill_bins, pack, sequences
+from tillhouse.llm.packing import cut_pieces, fill_bins, pack, plan_bins, sequences
 
 FRAGMENTS = [*" \n\t\r\v\x1c\x00 \u0085 　.é漢1", "'s", "the", "<|endoftext|>"]
 
@@ -61,6 +62,16 @@ def test_beats_best_fit_decreasing():
     assert sum(bins for _, bins in fill_bins({4: 2 * 10**9, 3: 4 * 10**9}, 10)) == 2 * 10**9
 
 
+@pytest.mark.parametrize("n_pieces", [300, 1000, 5000])
+def test_takes_no_more_bins_than_best_fit_on_lengths_like_those_of_documents(n_pieces):
+    draw, rooms = random.Random(n_pieces), []
+    lengths = [int(draw.lognormvariate(6.5, 0.9)) % 1024 + 1 for _ in range(n_pieces)]
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect.bisect_left(rooms, length)
+        bisect.insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else 1024) - length)
+    assert sum(bins for _, bins in plan_bins(Counter(lengths), 1024)) <= len(rooms)
+
+
 def test_sequences_hold_every_token_once(spark):
     draw, path = random.Random(0), tokenizer_file(BYTE_TOKENIZER)
     rows = [*odd_documents(), *((i, prose(i, draw.randrange(1, 90))) for i in range(300))]

@@ -78,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    slots = list(_slots(fill_bins(counts, capacity)))
+    slots = list(_slots(plan_bins(counts, capacity)))
     schema = "size long, first_rank long, stop_rank long, per_bin long, first_bin long, at long"
     plan = small_table(pieces.sparkSession, slots, schema)
     placed = _ranked(rows, max(counts.values(), default=1)).join(
@@ -107,15 +107,35 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def fill_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """The contents of a bin, as pieces by length, and how many bins are filled that way."""
-    left = Counter(dict(sorted(counts.items(), reverse=True)))
+def plan_bins(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The result of ``fill_bins`` with one, two or three seeds, whichever takes the fewest bins."""
+    plans = (list(fill_bins(counts, capacity, n_seeds)) for n_seeds in (1, 2, 3))
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def fill_bins(
+    counts: Mapping[int, int], capacity: int, n_seeds: int = 1
+) -> Iterator[tuple[Counter, int]]:
+    """The contents of a bin, as pieces by length, and how many bins are filled that way.
+
+    A bin is seeded with the longest pieces that fit, and gets the fullest combination around them.
+    More seeds keep perfect early bins from using up the short pieces and stranding middling ones.
+    """
+    left = dict(sorted(counts.items(), reverse=True))
     while left:
-        longest = Counter([next(iter(left))])
-        content = longest + _fullest(left - longest, capacity - max(longest))
+        rest, seeds, room = dict(left), [], capacity
+        for length in left:
+            while length <= room and rest[length] and len(seeds) < n_seeds:
+                seeds.append(length)
+                rest[length] -= 1
+                room -= length
+        content = Counter(seeds) + _fullest(rest, room)
         # A combination stays the fullest one for as long as its pieces last.
         bins = min(left[length] // count for length, count in content.items())
-        left -= {length: count * bins for length, count in content.items()}
+        for length, count in content.items():
+            left[length] -= count * bins
+            if not left[length]:
+                del left[length]
         yield content, bins
 
 
@@ -123,8 +143,8 @@ def _fullest(available: Mapping[int, int], room: int) -> Counter:
     """The pieces whose lengths sum closest to ``room``, sparing the short ones that come last."""
     reachable, within_room = 1, (2 << room) - 1
     steps = []
-    for length, count in available.items():
-        count, bundle = min(count, room // length), 1
+    for length in [length for length in available if length <= room]:
+        count, bundle = min(available[length], room // length), 1
         # Bundles of 1, 2, 4, ... pieces can make up every count.
         while count:
             bundle = min(bundle, count)
@@ -141,7 +161,7 @@ def _fullest(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(plan: Iterator[tuple[Counter, int]]) -> Iterator[dict]:
+def _slots(plan: list[tuple[Counter, int]]) -> Iterator[dict]:
     """Which of a length's pieces, by rank, go where in which bins."""
     used, first_bin = Counter(), 0
     for content, bins in plan:
