@@ -7,7 +7,7 @@ from tillhouse.models import marts
 from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
 from tillhouse.plans.build import Build
 from tillhouse.plans.validated import publish_validated_sales
-from tillhouse.session import cached
+from tillhouse.session import materialize
 
 
 def _publish(shop: Shop, model: str, rows: DataFrame) -> DataFrame:
@@ -92,9 +92,8 @@ def fct_sales_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     Use it when a few bad rows should not keep the dashboard from being refreshed.
     """
     shop = Shop(spark, data_dir)
-    warehouse = shop.new_warehouse()
-    with cached(shop.items()) as items:
-        return publish_validated_sales(warehouse, items, shop.products(), shop.customers())
+    warehouse, items = shop.new_warehouse(), materialize(shop.items(), "items")
+    return publish_validated_sales(warehouse, items, shop.products(), shop.customers())
 
 
 def mart_order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
