@@ -1,7 +1,6 @@
 """The daily job: its results, its reruns and restarts, and what it leaves behind."""
 
 import datetime as dt
-import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +9,7 @@ from pyspark import TaskContext
 
 from tests import brute_force
 from tests.comparing import Duck, assert_same_rows, read_rows, rows_of
+from tests.failures import losing_executors
 from tests.odd_rows import frame, write_folder
 from tillhouse.jobs import ingest, runs
 from tillhouse.jobs.shop import DEFAULT_RUN, Shop
@@ -17,7 +17,6 @@ from tillhouse.plans.build import MODELS
 from tillhouse.plans.daily import TABLES, run_day
 from tillhouse.plans.ingest import Ingest, land_runs, reload_from_landing
 from tillhouse.schemas import RAW_TABLES
-from tillhouse.steps import side_by_side
 from tillhouse.storage.files import Folder
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Run
@@ -128,23 +127,9 @@ def test_tasks_that_die_after_their_last_row_are_not_counted_twice(shop, odd_dir
 
 
 def test_the_day_survives_losing_its_shuffles_and_caches(spark, shop, odd_dir, expected):
-    """Again and again, Spark is made to forget all that it forgets when an executor is lost."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose_executors():
-        for _ in range(10):
-            done.wait(1.5)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(spark._jsc.getPersistentRDDs()):
-                environment.blockManager().removeRdd(cached)
-
     warehouse = shop.new_warehouse(RAW_TABLES)
-    with side_by_side(spark) as start:
-        start(lose_executors)
-        try:
-            run_day(DEFAULT_RUN, shop.read, warehouse, blocking=False)
-        finally:
-            done.set()
+    with losing_executors(spark):
+        run_day(DEFAULT_RUN, shop.read, warehouse, blocking=False)
     tests = brute_force.after_ingest(odd_dir, RAW_TABLES).stated("model_test_report")
     records = {"load_metrics": expected_metrics(odd_dir), "model_tests": tests}
     assert_holds(warehouse, expected | records)

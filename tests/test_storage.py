@@ -82,11 +82,13 @@ def test_unused_folders_are_exactly_those_without_current_rows(spark, table):
     assert sorted(pq.ParquetFile(file).read()["value"][0].as_py() for file in files) == [1, 2]
 
 
-def test_a_table_goes_on_without_its_oldest_commit(spark, table):
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_table_goes_on_without_an_old_commit(spark, table, lost):
     for value in range(3):
         table.overwrite(parts(spark, ("a", value)))
-    min(Path(table.path, "commits").glob("*.json")).unlink()
+    sorted(Path(table.path, "commits").glob("*.json"))[lost].unlink()
     reopened = Table(spark, table.path, table.layout)
+    assert reopened.changed_partitions(since_version=2 - lost) == {"a"}
     reopened.append(parts(spark, ("b", 3)))
     assert (table.version(), stored(table.read())) == (4, [("a", 2), ("b", 3)])
 

@@ -57,7 +57,7 @@ def _describe(name: str | None) -> None:
         print(inspect.getdoc(JOBS[name]))
     else:
         for listed, job in JOBS.items():
-            print(f"{listed:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{listed:33} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -97,14 +97,15 @@ class Table:
         self.path = path
         self.layout = layout
         self._commits = Folder(spark, f"{path}/commits")
+        self._latest = 0
         self._last_read = Commit()
 
     def version(self) -> int:
         """The number of the latest commit. Earlier ones may have been expired."""
-        known = self._last_read.version
-        if known and not self.remembers(known + 1) and self.remembers(known):
-            return known
-        return int((self._commits.last("*.json") or "0").removesuffix(".json"))
+        known = self._latest
+        if not known or self.remembers(known + 1) or not self.remembers(known):
+            known = self._latest = int((self._commits.last("*.json") or "0").removesuffix(".json"))
+        return known
 
     def remembers(self, version: int) -> bool:
         """Whether that version's commit is still there to compare the table with."""
@@ -234,7 +235,7 @@ class Table:
         columns = schema.toNullable().jsonValue()
         commit = Commit(previous.version + 1, columns, folders, previous.notes | notes)
         self._commits.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
-        self._last_read = commit
+        self._latest, self._last_read = commit.version, commit
 
 
 def _column_types(commit: Commit) -> set[tuple[str, str]]:
