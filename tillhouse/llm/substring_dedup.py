@@ -36,13 +36,14 @@ def dedup_substrings(docs: DataFrame, window: int = 400, shard_segments: int = 2
         raise ValueError("window must be at least one byte")
     texts = keyed(docs).selectExpr("key", "binary(nvl(document.text, '')) AS data")
     grams = sorted({window // 4 + 1, window - window // 8, window})
-    spans = store(_merged(_repeats(texts, window, grams, shard_segments)), "spans")
+    spans = _merged(_repeats(texts, window, grams, shard_segments), "key").groupBy("key")
+    spans = spans.agg(F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
     kept = _over_data(
         """array_join(zip_with(
             array_prepend(spans.stop, 0), array_append(spans.start, length(whole)),
             (start, stop) -> string(substring(whole, start + 1, stop - start))), '')"""
     )
-    return lookup(texts, spans, "key").selectExpr(
+    return lookup(texts, store(spans, "spans"), "key").selectExpr(
         "key.doc_id",
         "bigint(length(data)) AS n_bytes",
         "nvl(spans, array()) AS spans",
@@ -83,8 +84,10 @@ def _repeats(texts: DataFrame, window: int, grams: Sequence[int], shard_segments
         rest = store(rest.hint("rebalance"), "crowded")
         finer = _repeats(rest, window, longer_grams, shard_segments)
         found.append(finer.withColumnRenamed("key", "digest"))
+    # Merged first, since every copy of a segment gets a row for each of its ranges.
+    repeats = store(_merged(union_all(found), "digest"), "repeats")
     places = segments.selectExpr("digest", "key", "start AS offset")
-    return lookup(places, store(union_all(found), "repeats"), "digest", "inner").selectExpr(
+    return lookup(places, repeats, "digest", "inner").selectExpr(
         "key", "offset + start AS start", "offset + stop AS stop"
     )
 
@@ -152,16 +155,15 @@ def _sorted_shards(batch: pa.RecordBatch, _: np.ndarray, window: int, gram: int)
     )
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Each document's ranges as a sorted list of ``spans`` that neither overlap nor touch."""
-    in_order = Window.partitionBy("key").orderBy("start", "stop")
+def _merged(ranges: DataFrame, text: str) -> DataFrame:
+    """The ranges of each ``text``, joined where they overlap or touch."""
+    in_order = Window.partitionBy(text).orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         ranges.distinct()
         .withColumn("is_apart", F.col("start") > reach)
         .withColumn("span", F.count_if("is_apart").over(in_order))
-        .groupBy("key", "span")
+        .groupBy(text, "span")
         .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
+        .drop("span")
     )
