@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.failures import losing_executors
 from tests.llm.corpora import documents, edited, odd_documents, prose
 from tillhouse.session import materialize
 
@@ -14,7 +15,7 @@ def write_documents(spark, folder, rows):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+def test_each_stage_takes_effect_while_executors_are_lost(spark, tmp_path):
     # The address is made up for the test.
     rows = [
         *odd_documents(),
@@ -26,7 +27,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     ]
     docs = source = write_documents(spark, tmp_path, rows)
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+        with losing_executors(spark, seconds=0.5):
+            docs = materialize(stage(spark, docs, str(tmp_path)), name)
         assert docs.dtypes == source.dtypes
 
     kept = docs.collect()

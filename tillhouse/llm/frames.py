@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.session import freeing_shuffles, materialize
 
 
@@ -37,6 +38,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def attach(texts: DataFrame, findings: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join findings, one narrow row per key, to whole texts.
+
+    Findings grow with the corpus and take far more room in memory than on disk, so they are never
+    broadcast. Hashing each partition of them spares the texts from being sorted.
+    """
+    return lookup(texts, findings.hint("shuffle_hash"), key, how)
+
+
 def ascii_lower(text: str) -> str:
     """SQL that lower-cases A to Z and, unlike ``lower``, no other letter."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
