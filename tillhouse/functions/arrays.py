@@ -18,7 +18,8 @@ def span(array: Column | str, start: Column, count: Column) -> Column:
 
 def places(array: Column | str, wanted: Callable[[Column], Column]) -> Column:
     """The ascending indexes of the wanted elements."""
-    return F.array_compact(F.transform(array, lambda element, i: F.when(wanted(element), i)))
+    indexes = F.transform(array, lambda element, i: F.when(wanted(element), i))
+    return F.filter(indexes, lambda index: F.isnotnull(index))
 
 
 def count_below(ascending: Column, limit: Column) -> Column:
@@ -32,6 +33,7 @@ def count_below(ascending: Column, limit: Column) -> Column:
     return F.aggregate(powers, F.lit(0), advance)
 
 
-def next_from(ascending: Column, start: Column) -> Column:
-    """The lowest value of a sorted array that is at least ``start``, or null."""
-    return F.get(ascending, count_below(ascending, start))
+def first_between(ascending: Column, start: Column, stop: Column, count: int) -> Column:
+    """Up to ``count`` of the lowest values of a sorted array from ``start`` to before ``stop``."""
+    following = span(ascending, count_below(ascending, start), F.lit(count))
+    return F.filter(following, lambda value: value < stop)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.pruning import ranges_hit
 from tillhouse.operators.ranking import latest_rows
-from tillhouse.session import cached, materialize
+from tillhouse.session import cached, cores
 from tillhouse.storage.table import Table, partition_text_of
 
 
@@ -94,9 +94,9 @@ def refresh_summary(
         return days
     fresh = summarize(detail.read(days))
     if summary.layout.partition_by == day:
-        # The write is sized by its input, which Spark would overestimate after joins.
+        # A day's summary is small however large the day, and makes one file.
         replaced = summary.partitions() if starts_over else days
-        summary.replace(materialize(fresh, "summary"), replaced, **notes)
+        summary.replace(fresh.repartition(cores(summary.spark), day), replaced, **notes)
         return days
     if not starts_over:
         fresh = summary.read().where(~partition_text_of(day).isin([*days])).unionByName(fresh)

@@ -84,6 +84,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.shuffle.partitions": max(fewest, SHUFFLE_PARTITIONS_PER_CORE * cores(spark)),
         # Small tasks keep one machine busy, but on a cluster they would write small files.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES if fewest else SPLIT_BYTES,
+        # A local disk lists some years of days faster than a job can be started.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 32 if fewest else 1024,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, cores(spark)),
     }
     for key, value in (TUNING | by_cluster_size).items():

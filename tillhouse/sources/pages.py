@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.functions.arrays import count_below, let, next_from, places, span
+from tillhouse.functions.arrays import count_below, first_between, let, places, span
 from tillhouse.functions.offers import (
     IN_STOCK,
     OUT_OF_STOCK,
@@ -55,109 +55,116 @@ def _text(element: Column, separator: str = " ") -> Column:
     return F.array_join(span("pieces", element.first_piece, element.piece_count), separator)
 
 
-def _pieces_of(element: Column) -> tuple[Column, Column]:
-    return element.first_piece, element.first_piece + element.piece_count
-
-
 def _descendants_of(element: Column) -> tuple[Column, Column]:
     return element.position + 1, element.position + 1 + element.descendants
 
 
-def _tagged(*tags: str) -> Column:
-    return places("elements", lambda element: element.tag.isin(*tags))
-
-
 def _first_text_inside(element: Column, candidates: Column) -> Column:
     """The text of the first descendant that is among the candidates' positions, if it has any."""
-    start, stop = _descendants_of(element)
-    text = let(
-        next_from(candidates, start), lambda at: F.when(at < stop, _text(F.get("elements", at), ""))
-    )
-    return let(text, lambda found: F.when(found != "", found))
+    first = F.get(first_between(candidates, *_descendants_of(element), 1), 0)
+    return let(F.get("elements", first), lambda e: F.when(e.piece_count > 0, _text(e, "")))
 
 
-def _index(parts: Column) -> Column:
-    """Where prices and stock words stand in a row of texts that are read as joined by spaces.
+def _edges(first_piece: Column, last_piece: Column) -> dict[str, Column]:
+    length = F.lit(STOCK_WORDS_LENGTH)
+    return {"head": F.left(first_piece, length), "tail": F.right(last_piece, length)}
 
-    A part tells its ``prices`` (none, one or more), first ``price`` and ``stock``, and its ``head``
-    and ``tail``. Stock words can run across a gap, so parts count as even places, gaps as odd ones.
-    """
 
-    def located(parts: Column) -> Column:
-        def own_and_gap(part: Column, i: Column) -> Column:
-            gap = F.concat(part.tail, F.lit(" "), F.get(parts, i + 1).head)
-            return F.array(part.stock, let(gap, stock_status))
-
-        return let(
-            F.flatten(F.transform(parts, own_and_gap)),
-            lambda stocks: _struct(
-                parts=parts,
-                priced=places(parts, lambda part: part.prices > 0),
-                sold_out=places(stocks, lambda stock: stock == OUT_OF_STOCK),
-                stocked=places(stocks, lambda stock: stock == IN_STOCK),
-            ),
-        )
+def _marks(parts: str) -> Column:
+    """Where prices, sold-out words and in-stock words stand in parts that are joined by spaces.
 
-    return let(parts, located)
-
-
-def _piece_index() -> Column:
-    def part(piece: Column) -> Column:
-        edge = F.lit(STOCK_WORDS_LENGTH)
-        return let(
-            price_count(piece),
-            lambda prices: _struct(
-                prices=prices,
-                price=F.when(prices > 0, first_price(piece)),
-                stock=stock_status(piece),
-                head=F.left(piece, edge),
-                tail=F.right(piece, edge),
-            ),
-        )
+    A part tells its number of ``prices``, first ``price``, ``stock``, ``head`` and ``tail``. Stock
+    words can run across a gap, so parts count as even places and the gaps as odd ones.
+    """
 
-    return _index(F.transform("pieces", part))
+    def own_and_gap(part: Column, i: Column) -> Column:
+        gap = F.concat(part.tail, F.lit(" "), F.get(parts, i + 1).head)
+        return F.array(part.stock, stock_status(gap))
 
+    return let(
+        F.flatten(F.transform(parts, own_and_gap)),
+        lambda stocks: F.array(
+            F.transform(places(parts, lambda part: part.prices > 0), lambda i: i * 2),
+            places(stocks, lambda stock: stock == OUT_OF_STOCK),
+            places(stocks, lambda stock: stock == IN_STOCK),
+        ),
+    )
 
-def _reading(index: Column, start: Column, stop: Column, **others: Column) -> Column:
-    """The ``prices``, first ``price`` and ``stock`` of the parts from start to before stop."""
 
-    def read(rank: Column) -> Column:
-        first, second = F.get(index.priced, rank), F.get(index.priced, rank + 1)
-        part = F.when(first < stop, F.get(index.parts, first))
-        sold_out, stocked = (
-            next_from(found, start * 2) < stop * 2 - 1 for found in (index.sold_out, index.stocked)
-        )
+def _readings(ranges: Column, parts: str, marks: str) -> Column:
+    """Add to ranges of parts their ``prices`` (0, 1 or more), first ``price`` and ``stock``."""
+
+    def read(one: Column, found: Column) -> Column:
+        first = F.get(parts, F.shiftright(F.get(found[0], 0), 1))
+        sold_out, stocked = F.size(found[1]) > 0, F.size(found[2]) > 0
         return _struct(
-            prices=F.when(second < stop, 2).otherwise(F.coalesce(part.prices, F.lit(0))),
-            price=part.price,
+            **{name: one[name] for name in ("element", "start", "stop")},
+            prices=F.greatest(F.size(found[0]), first.prices),
+            price=first.price,
             stock=F.when(sold_out, OUT_OF_STOCK).when(stocked, IN_STOCK),
-            **others,
         )
 
-    return let(count_below(index.priced, start), read)
+    def search(one: Column, kinds: Column) -> Column:
+        found = F.transform(kinds, lambda at: first_between(at, one.start * 2, one.stop * 2 - 1, 2))
+        return let(found, lambda bound: read(one, bound))
 
+    return let(F.col(marks), lambda kinds: F.transform(ranges, lambda one: search(one, kinds)))
 
-def _offer(name: Column, store: Column, category: Column, reading: Column) -> Column:
-    return _struct(**dict(zip(OFFER, (name, store, category, reading.price, reading.stock))))
 
+def _among(element: Column, positions: Column) -> Column:
+    """The element with the range that its descendants take up in a list of positions."""
+    start, stop = (count_below(positions, bound) for bound in _descendants_of(element))
+    return _struct(element=element, start=start, stop=stop)
 
-def _read_elements(elements: Column) -> Column:
-    """The reading of each ``element``; a page without any is not indexed."""
 
-    def read_all(some: Column) -> Column:
-        readings = let(
-            _piece_index(),
-            lambda index: F.transform(some, lambda e: _reading(index, *_pieces_of(e), element=e)),
-        )
-        return F.when(F.size(some) > 0, readings).otherwise(F.array())
+@built_once
+def _reading_steps() -> dict[str, Column]:
+    """Columns that lead from a flattened page to its ``readings``, ``cells`` and ``rows``."""
 
-    return let(elements, read_all)
+    def as_part(piece: Column) -> Column:
+        found = {"prices": price_count, "price": first_price, "stock": stock_status}
+        return _struct(**{name: of(piece) for name, of in found.items()}, **_edges(piece, piece))
+
+    def with_pieces(element: Column) -> Column:
+        stop = element.first_piece + element.piece_count
+        return _struct(element=element, start=element.first_piece, stop=stop)
+
+    def cell_as_part(cell: Column) -> Column:
+        ends = (F.when(cell.start < cell.stop, at) for at in (cell.start, cell.stop - 1))
+        found = {name: cell[name] for name in ("element", "prices", "price", "stock")}
+        return _struct(**found, **_edges(*(F.get("pieces", at) for at in ends)))
+
+    wanted = F.filter("elements", lambda e: e.tag.isin(*CELL_TAGS, *CARD_TAGS) | (e.product != ""))
+    cells = F.filter("readings", lambda reading: reading.element.tag.isin(*CELL_TAGS))
+    rows = F.filter("elements", lambda element: element.tag == "tr")
+    return {
+        "parts": F.transform("pieces", as_part),
+        "marks": _marks("parts"),
+        "readings": _readings(F.transform(wanted, with_pieces), "parts", "marks"),
+        "cells": F.transform(cells, cell_as_part),
+        "cell_marks": _marks("cells"),
+        "row_cells": let(
+            F.col("cells.element.position"), lambda at: F.transform(rows, lambda r: _among(r, at))
+        ),
+        "rows": _readings(F.col("row_cells"), "cells", "cell_marks"),
+    }
+
+
+def _with_readings(pages: DataFrame) -> DataFrame:
+    read = flattened(pages)
+    for name, step in _reading_steps().items():
+        read = read.withColumn(name, step)
+    return read
+
+
+def _offer(name: Column, store: Column, category: Column, reading: Column) -> Column:
+    return _struct(**dict(zip(OFFER, (name, store, category, reading.price, reading.stock))))
 
 
 def _element_offers(readings: Column, name: Callable[[Column], Column]) -> Column:
     def offer(reading: Column, categories: Column) -> Column:
         category = _first_text_inside(reading.element, categories)
-        return _offer(name(reading), reading.element.store, category, reading)
+        return _offer(name(reading.element), reading.element.store, category, reading)
 
     return let(
         places("elements", lambda element: element.css_class.rlike(CATEGORY_CLASS)),
@@ -168,8 +175,8 @@ def _element_offers(readings: Column, name: Callable[[Column], Column]) -> Colum
 @built_once
 def offers_by_attributes() -> Column:
     """One offer per element that names a product in ``data-product``, with or without a price."""
-    marked = F.filter("elements", lambda element: trimmed(element.product) != "")
-    return _element_offers(_read_elements(marked), lambda found: trimmed(found.element.product))
+    marked = F.filter("readings", lambda reading: trimmed(reading.element.product) != "")
+    return _element_offers(marked, lambda element: trimmed(element.product))
 
 
 @built_once
@@ -180,41 +187,17 @@ def offers_by_tables() -> Column:
     table around them.
     """
 
-    def with_edges(cell: Column) -> Column:
-        (start, stop), edge = _pieces_of(cell.element), F.lit(STOCK_WORDS_LENGTH)
-        head = F.when(start < stop, F.left(F.get("pieces", start), edge))
-        tail = F.when(start < stop, F.right(F.get("pieces", stop - 1), edge))
-        return cell.withField("head", head).withField("tail", tail)
-
-    def within(element: Column, positions: Column) -> Column:
-        start, stop = (count_below(positions, bound) for bound in _descendants_of(element))
-        return _struct(start=start, stop=stop)
-
-    def read_row(row: Column, cells: Column) -> Column:
-        def read(own: Column) -> Column:
-            leading = span(cells.positions, own.start, F.least(own.stop - own.start, F.lit(3)))
-            return _reading(cells.index, own.start, own.stop, position=row.position, cells=leading)
-
-        return let(within(row, cells.positions), read)
-
     def visits(rows: Column) -> Column:
-        def of_table(table: Column, positions: Column) -> Column:
-            own_rows = within(table, positions)
-            return let(own_rows, lambda own: span(rows, own.start, own.stop - own.start))
-
         tables = F.filter("elements", lambda element: element.tag == "table")
-        return let(rows.position, lambda at: F.transform(tables, lambda table: of_table(table, at)))
+        ranges = let(rows.element.position, lambda at: F.transform(tables, lambda t: _among(t, at)))
+        return F.transform(ranges, lambda own: span(rows, own.start, own.stop - own.start))
 
     def offer(row: Column) -> Column:
-        return _offer(*(_text(F.get("elements", F.get(row.cells, i))) for i in range(3)), row)
+        leading = span("cells", row.start, F.least(row.stop - row.start, F.lit(3)))
+        texts = F.transform(leading, lambda cell: _text(cell.element))
+        return let(texts, lambda cells: _offer(*(F.get(cells, i) for i in range(3)), row))
 
-    cells = _read_elements(F.filter("elements", lambda element: element.tag.isin(*CELL_TAGS)))
-    rows = F.filter("elements", lambda element: element.tag == "tr")
-    read_rows = let(
-        _struct(positions=_tagged(*CELL_TAGS), index=_index(F.transform(cells, with_edges))),
-        lambda indexed: F.transform(rows, lambda row: read_row(row, indexed)),
-    )
-    priced = F.filter(read_rows, lambda row: F.isnotnull(row.price))
+    priced = F.filter("rows", lambda row: F.isnotnull(row.price))
     return F.transform(F.flatten(let(priced, visits)), offer)
 
 
@@ -222,15 +205,18 @@ def offers_by_tables() -> Column:
 def offers_by_cards() -> Column:
     """One offer per generic container that holds exactly one price and has a title."""
 
-    def with_title(card: Column, headings: Column) -> Column:
-        named = map(empty_to_null, (card.element.title, card.element.product))
-        heading = _first_text_inside(card.element, headings)
-        return card.withField("title", F.coalesce(*named, heading))
+    def title(card: Column, headings: Column) -> Column:
+        heading = _first_text_inside(card, headings)
+        return F.coalesce(empty_to_null(card.title), empty_to_null(card.product), heading)
 
-    containers = _read_elements(F.filter("elements", lambda element: element.tag.isin(*CARD_TAGS)))
-    cards = F.filter(containers, lambda card: (card.prices == 1) & F.isnotnull(card.price))
-    titled = let(_tagged(*TITLE_TAGS), lambda at: F.transform(cards, lambda c: with_title(c, at)))
-    return _element_offers(F.filter(titled, lambda c: F.isnotnull(c.title)), lambda c: c.title)
+    def is_card(one: Column) -> Column:
+        return one.element.tag.isin(*CARD_TAGS) & (one.prices == 1) & F.isnotnull(one.price)
+
+    offers = let(
+        places("elements", lambda element: element.tag.isin(*TITLE_TAGS)),
+        lambda at: _element_offers(F.filter("readings", is_card), lambda card: title(card, at)),
+    )
+    return F.filter(offers, lambda offer: F.isnotnull(offer.product_name))
 
 
 # From the most exact to the loosest.
@@ -244,7 +230,7 @@ STRATEGIES = {
 def offers_by(strategy: str, pages: DataFrame) -> DataFrame:
     """What one strategy finds on every page, numbered within the page."""
     found = F.posexplode(STRATEGIES[strategy]()).alias("index", "offer")
-    offers = flattened(pages).select("page_id", found)
+    offers = _with_readings(pages).select("page_id", found)
     return offers.selectExpr("page_id", "index + 1 AS offer_no", "offer.*")
 
 
@@ -254,7 +240,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     A strategy is only tried on pages where those before it found nothing. ``html`` is kept for
     unreadable pages alone, which is all that a quarantine needs.
     """
-    attempts = flattened(pages)
+    attempts = _with_readings(pages)
     still_unread = F.lit(True)
     for name, strategy in STRATEGIES.items():
         attempts = attempts.withColumn(name, F.when(still_unread, strategy()))
@@ -265,7 +251,9 @@ def read_pages(pages: DataFrame) -> DataFrame:
         "strategy": winner,
         "offers": F.coalesce(*reversed(STRATEGIES)),
     }
-    return attempts.withColumns(outcome).select(*pages.columns, "strategy", "offers")
+    # No filter is pushed below ``inline``, where it would repeat the reading for every element.
+    read = attempts.select(*pages.drop("html").columns, F.inline(F.array(_struct(**outcome))))
+    return read.select(*pages.columns, "strategy", "offers")
 
 
 def offer_rows(outcomes: DataFrame, *carried: str) -> DataFrame:

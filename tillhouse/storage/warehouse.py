@@ -26,7 +26,7 @@ BY_BATCH = Layout("batch_id")
 BY_VERSION_STATE = Layout("version_state")
 BY_ITEM_DAY = Layout("item_day", cluster_by=("customer_id", "product_id", "item_id"))
 BY_ORDER_DAY = Layout("order_date", cluster_by=("order_id",))
-BY_SALE_DAY = Layout("sale_date", cluster_by=("category", "segment"))
+BY_SALE_DAY = Layout("sale_date")
 
 # Tables not named here are stored undivided.
 LAYOUTS = {
