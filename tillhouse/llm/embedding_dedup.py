@@ -1,6 +1,11 @@
-"""Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002) and exact cosines."""
+"""Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002) and exact cosines.
+
+Only signs travel to the hash tables. A vector follows them to the few tiles in which its signs
+show a likely partner, and a tile reports counts and one link per vector, never pairs.
+"""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_groups
+from tillhouse.llm.batches import flat_bytes, from_bytes, map_groups
 from tillhouse.llm.frames import bounded_sample, store
-from tillhouse.llm.tiles import TILE, merge_families, tile_pairs, tiles
+from tillhouse.llm.tiles import TILE, least_agreement, merge_families, tile_pairs, tiles
 from tillhouse.operators.joins import lookup
 
 # Tables get as many sign bits as leave about this many unrelated vectors in a bucket.
@@ -32,6 +37,20 @@ class _Hub(NamedTuple):
     direction: np.ndarray
 
 
+class _Search(NamedTuple):
+    """The hash tables for one table of vectors."""
+
+    threshold: float
+    n_tables: int
+    bits: int
+    seed: int
+
+
+def _same_side(cosine: float) -> float:
+    """The chance that a random hyperplane doesn't part two vectors."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -64,14 +83,13 @@ def near_duplicate_vectors(
 
     largest_label = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     bits = max(MIN_BITS, math.ceil(math.log2(largest_label / BUCKET_ROWS)))
-    collision = (1 - math.acos(threshold) / math.pi) ** bits
-    n_tables = math.ceil(math.log(miss_rate) / math.log1p(-collision))
-    hubs = _hubs(distinct, threshold, hub_sample)
-    sign = partial(_signed, shape=(n_tables, bits), seed=seed, hubs=hubs, threshold=threshold)
-    schema = f"{distinct.schema.toDDL()}, signature array<bigint>, family bigint"
+    n_tables = math.ceil(math.log(miss_rate) / math.log1p(-(_same_side(threshold) ** bits)))
+    search = _Search(threshold, n_tables, bits, seed)
+    sign = partial(_signed, search=search, hubs=_hubs(distinct, threshold, hub_sample))
+    schema = f"{distinct.schema.toDDL()}, buckets array<bigint>, signature binary, family bigint"
     nodes = store(distinct.mapInArrow(lambda batches: map(sign, batches), schema), "signs")
 
-    found = store(_verified(nodes, threshold, block_rows), "similar")
+    found = store(_verified(nodes, search, block_rows), "similar")
     totals = _totals(nodes, found)
     return lookup(rows, totals, ["label", "embedding"]).selectExpr(
         "vec_id",
@@ -81,20 +99,27 @@ def near_duplicate_vectors(
     )
 
 
-def _verified(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _verified(nodes: DataFrame, search: _Search, block_rows: int) -> DataFrame:
     """For each tile and linked node, its new ``partners`` and one link that keeps it connected."""
     members = nodes.selectExpr(
         "node",
         "family",
+        "signature",
         "label",
         "size(embedding) AS dimensions",
-        "posexplode(signature) AS (hash_table, signs)",
+        "posexplode(buckets) AS (hash_table, signs)",
     )
-    details = nodes.select("node", "copies", "signature", "embedding")
+
+    def with_partners(batch: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        found = [start + pairs.ravel() for start, _, pairs in _likely_pairs(batch, bounds, search)]
+        return batch.take(np.unique(np.concatenate(found)))
+
+    tiled = tiles(members, _BUCKET, block_rows)
+    suspects = store(map_groups(tiled, _BUCKET + TILE, with_partners, tiled.schema.toDDL()), "near")
     return map_groups(
-        lookup(tiles(members, _BUCKET, block_rows), details, "node", "inner"),
-        [*_BUCKET, *TILE],
-        partial(_link_tiles, threshold=threshold),
+        lookup(suspects, nodes.select("node", "copies", "embedding"), "node", "inner"),
+        _BUCKET + TILE,
+        partial(_link_tiles, search=search),
         "node bigint, partners bigint, one bigint, other bigint",
     )
 
@@ -138,12 +163,10 @@ def _hubs(distinct: DataFrame, threshold: float, sample_rows: int) -> list[_Hub]
     return hubs
 
 
-def _signed(
-    batch: pa.RecordBatch, shape: tuple[int, int], seed: int, hubs: list[_Hub], threshold: float
-) -> pa.RecordBatch:
-    """Add each vector's signs in every table, and its family: its first close hub, or itself."""
-    n_tables, bits = shape
-    signature = np.zeros((len(batch), n_tables), np.int64)
+def _signed(batch: pa.RecordBatch, search: _Search, hubs: list[_Hub]) -> pa.RecordBatch:
+    """Add each vector's signs, by table and as bytes, and its family: a close hub, or itself."""
+    threshold, n_tables, bits, seed = search
+    signs = np.zeros((len(batch), n_tables, bits), bool)
     family = np.array(batch["node"])
     labels, lengths = np.asarray(batch["label"]), pc.list_value_length(batch["embedding"])
     for dimensions in lengths.unique().to_pylist():
@@ -151,32 +174,52 @@ def _signed(
         units = _unit_rows(batch["embedding"].take(rows))
         planes = np.random.default_rng(seed).standard_normal((n_tables, dimensions, bits))
         for table in range(n_tables):
-            signature[rows, table] = (units @ planes[table] > 0) @ (1 << np.arange(bits))
+            signs[rows, table] = units @ planes[table] > 0
         for number, hub in enumerate(hubs):
             if len(hub.direction) == dimensions:
                 is_close = units @ hub.direction >= _half_angle_cosine(threshold)
                 is_free = (labels[rows] == hub.label) & (family[rows] >= 0)
                 family[rows[is_close & is_free]] = -1 - number
-    lists = pa.FixedSizeListArray.from_arrays(signature.ravel(), n_tables)
-    batch = batch.append_column("signature", lists.cast(pa.list_(pa.int64())))
-    return batch.append_column("family", pa.array(family))
+    buckets = sum(signs[..., bit] * (1 << bit) for bit in range(bits))
+    lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), n_tables)
+    packed = np.packbits(signs.reshape(len(batch), -1), axis=1)
+    signature = from_bytes(packed.ravel(), np.arange(len(batch) + 1) * packed.shape[1])
+    return (
+        batch.append_column("buckets", lists.cast(pa.list_(pa.int64())))
+        .append_column("signature", signature.cast(pa.binary()))
+        .append_column("family", pa.array(family))
+    )
 
 
-def _link_tiles(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> pa.RecordBatch:
-    """Compare within each tile. A pair counts only in the first table in which it collides."""
-    node, family, copies, block, table, low, high = (
-        np.asarray(batch[name])
-        for name in ("node", "family", "copies", "block", "hash_table", *TILE)
+def _likely_pairs(
+    batch: pa.RecordBatch, bounds: np.ndarray, search: _Search
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each tile's bounds, and its pairs that agree in most signs and in no earlier table."""
+    family, block, table, low, high = (
+        np.asarray(batch[name]) for name in ("family", "block", "hash_table", *TILE)
     )
-    signature = np.asarray(batch["signature"].flatten()).reshape(len(batch), -1)
-    partners, root = np.zeros(len(batch), np.int64), np.arange(len(batch))
+    n_signs = search.n_tables * search.bits
+    least = least_agreement(n_signs, _same_side(search.threshold))
+    packed = flat_bytes(batch["signature"])[0].reshape(len(batch), -1)
+    signs = np.unpackbits(packed, axis=1, count=n_signs)
+    buckets = signs.reshape(len(batch), -1, search.bits) @ (1 << np.arange(search.bits))
+    signs = 2 * signs.astype(np.float32) - 1
     for start, stop in pairwise(bounds):
+        agreement = (signs[start:stop] @ signs[start:stop].T + n_signs) / 2
+        wanted = tile_pairs(family[start:stop], block[start:stop], low[start] == high[start])
+        pairs = np.array(np.nonzero(wanted & (agreement >= least)))
+        for earlier in buckets[start:stop, : table[start] if pairs.size else 0].T:
+            pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+        yield start, stop, pairs
+
+
+def _link_tiles(batch: pa.RecordBatch, bounds: np.ndarray, search: _Search) -> pa.RecordBatch:
+    """Compute the cosines of the likely pairs, in double precision."""
+    node, family, copies = (np.asarray(batch[name]) for name in ("node", "family", "copies"))
+    partners, root = np.zeros(len(batch), np.int64), np.arange(len(batch))
+    for start, stop, pairs in _likely_pairs(batch, bounds, search):
         units = _unit_rows(batch["embedding"][start:stop])
-        pairs = tile_pairs(family[start:stop], block[start:stop], low[start] == high[start])
-        one, other = start + np.array(np.nonzero(pairs & (units @ units.T >= threshold)))
-        for earlier in range(table[start] if len(one) else 0):
-            is_new = signature[one, earlier] != signature[other, earlier]
-            one, other = one[is_new], other[is_new]
+        one, other = start + pairs[:, (units @ units.T)[*pairs] >= search.threshold]
         np.add.at(partners, np.r_[one, other], copies[np.r_[other, one]])
         _unite(root, one, other)
     linked = np.flatnonzero(partners)

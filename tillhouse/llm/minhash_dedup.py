@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import probminhash
 from tillhouse.llm.batches import flat_bytes, from_bytes, map_groups, slices
 from tillhouse.llm.frames import store, type_of
-from tillhouse.llm.tiles import TILE, merge_families, tile_pairs, tiles
+from tillhouse.llm.tiles import TILE, least_agreement, merge_families, tile_pairs, tiles
 from tillhouse.operators.joins import lookup
 
 _TILE_KEYS = ("bucket", *TILE)
@@ -51,12 +51,6 @@ class MinHash:
         """The length of a signature."""
         return self.bands * self.band_slots
 
-    @property
-    def least_agreement(self) -> float:
-        """Five standard deviations below the slots in which a pair at the threshold agrees."""
-        expected = self.slots * self.threshold
-        return expected - 5 * math.sqrt(expected * (1 - self.threshold))
-
 
 def near_duplicate_classes(docs: DataFrame, search: MinHash = MinHash()) -> DataFrame:
     """Each row's ``doc_id``, ``class_id``, ``class_size`` in rows, and whether it is ``kept``.
@@ -195,12 +189,13 @@ def _likely_pairs(
     )
     by_slot = flat_bytes(batch["signature"])[0].reshape(len(batch), -1).T.copy()
     by_band = by_slot.reshape(search.bands, search.band_slots, -1)
+    least = least_agreement(search.slots, search.threshold)
     for start, stop in pairwise(bounds):
         tile = by_band[..., start:stop]
         agree = tile[..., None] == tile[..., None, :]
         pairs = tile_pairs(family[start:stop], block[start:stop], low[start] == high[start])
         pairs &= ~agree[: bucket[start] % _MOST_BANDS].all(axis=1).any(axis=0)
-        yield start, pairs & (agree.sum(axis=(0, 1), dtype=np.uint16) >= search.least_agreement)
+        yield start, pairs & (agree.sum(axis=(0, 1), dtype=np.uint16) >= least)
 
 
 def _verified(batch: pa.RecordBatch, bounds: np.ndarray, search: MinHash) -> pa.RecordBatch:

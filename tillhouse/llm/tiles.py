@@ -1,11 +1,13 @@
 """Cutting hash buckets of any size into bounded pieces of work, and joining up what they link."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import store
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 
@@ -16,30 +18,31 @@ TILE = ("low_block", "high_block")
 def tiles(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
     """Deal the members of each bucket to tiles, so that any two of different families meet once.
 
-    A member has a ``node`` and a ``family``; members of one family need no comparing. A bucket
-    with one family gets no tile, and one of up to ``block_rows`` members gets a single tile. A
-    larger one is cut by hash into blocks of about that size, and a tile is a pair of blocks. Its
-    largest family has blocks of its own that never meet each other, so a huge group of copies
-    among a few strangers costs work in proportion to its size.
+    A member has a ``node`` and a ``family``; members of one family need no comparing. A bucket of
+    up to ``block_rows`` members is a single tile. A larger one is cut by hash into blocks of about
+    that size, and a tile is a pair of blocks. Its largest family has blocks of its own that never
+    meet each other, so a huge group of copies among a few strangers costs work in proportion to
+    its size, and without strangers none.
     """
-    families = members.groupBy(*bucket, "family").count()
-    buckets = (
-        families.groupBy(*bucket)
-        .agg(F.expr("sum(count) AS size"), F.expr("max(struct(count, family)) AS largest"))
-        .where("size > largest.count")
-        .withColumn("core_size", F.expr(f"if(size > {block_rows}, largest.count, 0)"))
-        .selectExpr(
-            *bucket,
-            "if(core_size > 0, largest.family, NULL) AS core",
-            f"int(ceil(core_size / {block_rows})) AS core_blocks",
-            f"int(ceil((size - core_size) / {block_rows})) AS rim_blocks",
+    large = store(members.groupBy(*bucket).count().where(f"count > {block_rows}"), "large-buckets")
+    cuts = (
+        lookup(members, large, bucket, "left_semi")
+        .groupBy(*bucket, "family")
+        .count()
+        .groupBy(*bucket)
+        .agg(
+            F.expr("max_by(family, count) AS core"),
+            F.expr(f"int(ceil(max(count) / {block_rows})) AS core_blocks"),
+            F.expr(f"int(ceil((sum(count) - max(count)) / {block_rows})) AS rim_blocks"),
         )
     )
     block = """if(family = core,
         rim_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), rim_blocks))"""
     partners = "sequence(0, rim_blocks + if(family = core, 0, core_blocks) - 1)"
     return (
-        lookup(members, buckets, bucket, "inner")
+        lookup(members, store(cuts, "cuts"), bucket)
+        .fillna({"core_blocks": 0, "rim_blocks": 1})
+        .where("rim_blocks > 0")
         .selectExpr(*members.columns, f"int({block}) AS block", f"explode({partners}) AS partner")
         .selectExpr(
             *members.columns,
@@ -56,6 +59,11 @@ def tile_pairs(family: np.ndarray, block: np.ndarray, is_one_block: bool) -> np.
     return np.triu(pairs if is_one_block else pairs & (block[:, None] != block))
 
 
+def least_agreement(slots: int, chance: float) -> float:
+    """Five standard deviations below the expected number of slots that agree with that chance."""
+    return slots * chance - 5 * math.sqrt(slots * chance * (1 - chance))
+
+
 def merge_families(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give nodes the same ``family`` if links (``one``, ``other``) connect their families."""
     merged = connected_components(links, "one", "other").withColumnRenamed("node", "family")
