@@ -2,7 +2,15 @@ import threading
 
 import pytest
 
-from tillhouse.session import TASK_BYTES, configure, cores, spread, tasks_for, with_fitting_shuffles
+from tillhouse.session import (
+    TASK_BYTES,
+    configure,
+    cores,
+    shuffle_width,
+    spread,
+    tasks_for,
+    with_fitting_shuffles,
+)
 from tillhouse.steps import side_by_side
 
 
@@ -36,6 +44,13 @@ def test_shuffles_widen_with_the_input_unless_the_user_has_chosen(spark):
     assert ", 77)" in planned(chosen, 10)
 
 
+def test_inputs_of_unknown_size_and_joins_widen_nothing(spark):
+    session = configure(spark.newSession())
+    before, listed = shuffle_width(session), session.createDataFrame([(1,)], "id long")
+    with_fitting_shuffles(session.range(10**6).join(session.range(10**6), "id").join(listed, "id"))
+    assert shuffle_width(session) == before
+
+
 def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     failed, finished = threading.Event(), []
 

@@ -33,6 +33,9 @@ MIN_CLUSTER_SHUFFLE_PARTITIONS = 200
 # Beyond this, the bookkeeping of a shuffle costs more than larger tasks do.
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+# What Spark assumes for an input that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _OWN_WIDTH_SETTING = "spark.tillhouse.chosenShuffleWidth"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -116,7 +119,7 @@ def with_fitting_shuffles(scan: DataFrame) -> DataFrame:
     aggregate. A starting width that the user has set is left alone.
     """
     spark = scan.sparkSession
-    wanted = min(_full_tasks(scan), MAX_SHUFFLE_PARTITIONS)
+    wanted = min(_input_bytes(scan) // TASK_BYTES, MAX_SHUFFLE_PARTITIONS)
     if not wanted:
         return scan
     with _CHANGING_SETTINGS:
@@ -130,22 +133,26 @@ def with_fitting_shuffles(scan: DataFrame) -> DataFrame:
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks should share the rows: at least one per core, at most a shuffle's width."""
     fewest, most = cores(rows.sparkSession), shuffle_width(rows.sparkSession)
-    return fewest if most <= fewest else min(max(_full_tasks(rows), fewest), most)
+    if most <= fewest:
+        return fewest
+    return min(max(_estimated_bytes(rows) // TASK_BYTES, fewest), most)
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for costly per-row work. A large scan already does, and is not shuffled."""
     tasks = cores(scan.sparkSession)
-    return scan if estimated_bytes(scan) >= tasks * SPLIT_BYTES else scan.repartition(tasks)
+    return scan if _estimated_bytes(scan) >= tasks * SPLIT_BYTES else scan.repartition(tasks)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's idea of the rows' size; for a scan, the size of its files."""
+def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _full_tasks(rows: DataFrame) -> int:
-    return estimated_bytes(rows) // TASK_BYTES
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of what the rows are read from, as far as it is known."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
