@@ -53,11 +53,11 @@ def _close(one: object, other: object) -> bool:
 
 
 class Duck:
-    """DuckDB over a data folder, in which some tables may be swapped for other rows."""
+    """DuckDB over a data folder, in which some tables may be swapped or added."""
 
     def __init__(self, folder: str, swapped: Mapping[str, pa.Table] | None = None):
         self._connection = duckdb.connect()
-        for name in COLUMNS:
+        for name in {*COLUMNS, *(swapped or {})}:
             table = (swapped or {}).get(name)
             source = pq.read_table(f"{folder}/{name}.parquet") if table is None else table
             self._connection.register(name, source)
