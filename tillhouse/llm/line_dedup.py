@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import ascii_lower, keyed, store
+from tillhouse.llm.frames import ascii_lower, attach, keyed, store
 from tillhouse.operators.joins import lookup
 
 _LINES = r"split(nvl(document.text, ''), '\n')"
@@ -39,7 +39,7 @@ def dedup_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -
             transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i]), '\n'))"""
     )
     return (
-        lookup(rows, store(drops, "dropped-lines"), "key")
+        attach(rows, store(drops, "dropped-lines"), "key")
         .withColumn("lines", F.expr(_LINES))
         .select(
             F.col("document").withField("text", remaining).alias("document"),

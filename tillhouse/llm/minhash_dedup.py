@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import probminhash
 from tillhouse.llm.batches import flat_bytes, from_bytes, map_groups, slices
-from tillhouse.llm.frames import store, type_of
+from tillhouse.llm.frames import attach, store, type_of
 from tillhouse.llm.tiles import TILE, least_agreement, merge_families, tile_pairs, tiles
 from tillhouse.operators.joins import lookup
 
@@ -86,7 +86,7 @@ def _first_holders(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     # The id is part of the key so that the copies of a common text don't meet in one task.
     rows = _digested(docs).selectExpr("document", "struct(doc_id, digest) AS holder")
     wanted = nodes.selectExpr("node", "is_repeated", "struct(first_id AS doc_id, digest) AS holder")
-    found = lookup(rows, wanted, "holder", "inner")
+    found = attach(rows, wanted, "holder", "inner")
     return found if wanted.where("is_repeated").isEmpty() else found.dropDuplicates(["node"])
 
 
