@@ -6,7 +6,6 @@ bucket into blocks that share one member, which joins up even a huge group of ne
 time. A second pass compares across blocks whatever is not connected by then, so no link is lost.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
