@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import flat_bytes, map_groups, slices
-from tillhouse.llm.frames import keyed, store, type_of
+from tillhouse.llm.frames import attach, keyed, store, type_of
 from tillhouse.llm.suffix_sort import anchored_windows, find_repeated
 from tillhouse.operators.joins import lookup, union_all
 
@@ -36,14 +36,14 @@ def dedup_substrings(docs: DataFrame, window: int = 400, shard_segments: int = 2
         raise ValueError("window must be at least one byte")
     texts = keyed(docs).selectExpr("key", "binary(nvl(document.text, '')) AS data")
     grams = sorted({window // 4 + 1, window - window // 8, window})
-    spans = _merged(_repeats(texts, window, grams, shard_segments), "key").groupBy("key")
-    spans = spans.agg(F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
+    ranges = _merged(_repeats(texts, window, grams, shard_segments), "key")
+    spans = ranges.groupBy("key").agg(F.expr("sort_array(array_agg(struct(start, stop))) AS spans"))
     kept = _over_data(
         """array_join(zip_with(
             array_prepend(spans.stop, 0), array_append(spans.start, length(whole)),
             (start, stop) -> string(substring(whole, start + 1, stop - start))), '')"""
     )
-    return lookup(texts, store(spans, "spans"), "key").selectExpr(
+    return attach(texts, store(spans, "spans"), "key").selectExpr(
         "key.doc_id",
         "bigint(length(data)) AS n_bytes",
         "nvl(spans, array()) AS spans",
@@ -60,36 +60,30 @@ def _repeats(texts: DataFrame, window: int, grams: Sequence[int], shard_segments
     """Ranges (``key``, ``start``, ``stop``) that cover just the repeated windows of the texts."""
     gram, *longer_grams = grams
     segments = store(_shared_segments(texts, window, gram), "segments")
-    distinct = store(segments.groupBy("digest", "anchor", "places", "data").count(), "distinct")
-    shards = store(
-        distinct.groupBy("anchor")
-        .agg(F.expr("count(*) AS size"), F.expr("sum(places) AS places"))
-        .where("places > 1")
-        .selectExpr("anchor", f"size > {shard_segments} AND {bool(longer_grams)} AS is_crowded"),
-        "shards",
-    )
+    distinct = segments.groupBy("digest", "anchor", "data").count()
+    distinct = store(distinct.withColumn("stop", F.length("data")), "distinct")
+    sizes = distinct.groupBy("anchor").agg(F.expr("count(*) AS size"))
+    # So few that they can usually be broadcast, and the segments are shuffled only to be sorted.
+    crowded = store(sizes.where(f"size > {shard_segments} AND {bool(longer_grams)}"), "crowded")
     found = [
-        distinct.where("count > 1").selectExpr("digest", "0 AS start", "length(data) AS stop"),
+        distinct.where("count > 1").selectExpr("digest", "0 AS start", "stop"),
         map_groups(
-            lookup(distinct, shards.where("NOT is_crowded"), "anchor", "left_semi"),
+            lookup(distinct, crowded, "anchor", "left_anti"),
             ["anchor"],
             partial(_sorted_shards, window=window, gram=gram),
             "digest binary, start int, stop int",
             batch_rows=256,
         ),
     ]
-    crowded = shards.where("is_crowded")
     if not crowded.isEmpty():
         rest = lookup(distinct, crowded, "anchor", "left_semi").selectExpr("digest AS key", "data")
-        rest = store(rest.hint("rebalance"), "crowded")
         finer = _repeats(rest, window, longer_grams, shard_segments)
         found.append(finer.withColumnRenamed("key", "digest"))
     # Merged first, since every copy of a segment gets a row for each of its ranges.
-    repeats = store(_merged(union_all(found), "digest"), "repeats")
+    repeats = _merged(union_all(found), "digest")
     places = segments.selectExpr("digest", "key", "start AS offset")
-    return lookup(places, repeats, "digest", "inner").selectExpr(
-        "key", "offset + start AS start", "offset + stop AS stop"
-    )
+    placed = lookup(places, repeats, "digest", "inner")
+    return placed.selectExpr("key", "offset + start AS start", "offset + stop AS stop").distinct()
 
 
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -100,14 +94,14 @@ def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     wanted = (
         lookup(runs, shared, "anchor", "left_semi")
         .groupBy("key")
-        .agg(F.expr("collect_set(struct(anchor, start, stop, places)) AS runs"))
+        .agg(F.expr("collect_set(struct(anchor, start, stop)) AS runs"))
     )
     cut = _over_data(
-        """transform(runs, run -> struct(run.anchor, run.start, run.places,
+        """transform(runs, run -> struct(run.anchor, run.start,
             substring(whole, run.start + 1, run.stop - run.start) AS data))"""
     )
     return (
-        lookup(texts, store(wanted, "wanted"), "key", "inner")
+        attach(texts, wanted, "key", "inner")
         .selectExpr("key", f"inline({cut})")
         .withColumn("digest", F.expr("unhex(sha2(data, 256))"))
     )
@@ -123,7 +117,7 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator
         firsts = np.flatnonzero(np.diff(windows.anchor_start, prepend=-1))
         owner, anchor = windows.owner[firsts], windows.anchor[firsts].view(np.int64)
         start = windows.start[firsts] - offsets[owner]
-        # In periodic text one anchor recurs every few bytes; its runs are joined a window at a time.
+        # In periodic text one anchor recurs every few bytes; its runs are joined window by window.
         changes = np.diff(owner) | np.diff(anchor) | np.diff(start // window)
         joined = np.flatnonzero(np.r_[1, changes])
         n_windows = np.diff(firsts[joined], append=len(windows.start))
@@ -160,8 +154,7 @@ def _merged(ranges: DataFrame, text: str) -> DataFrame:
     in_order = Window.partitionBy(text).orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranges.distinct()
-        .withColumn("is_apart", F.col("start") > reach)
+        ranges.withColumn("is_apart", F.col("start") > reach)
         .withColumn("span", F.count_if("is_apart").over(in_order))
         .groupBy(text, "span")
         .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
