@@ -44,6 +44,15 @@ def test_a_full_cache_starts_again(encoders, monkeypatch):
         assert ours.encode(pa.array([text]))[0].tolist() == expected
 
 
+def test_words_that_share_a_cache_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_SLOTS", 3)
+    path = tokenizer_file(BYTE_TOKENIZER)
+    ours, library = tokens.Encoder(Path(path).read_text()), Tokenizer.from_file(path)
+    for text in (prose(1, 9000), prose(2, 500), prose(1, 9000)):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert ours.encode(pa.array([text]))[0].tolist() == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=10))
 def test_each_bin_is_the_fullest_that_holds_the_longest_piece(lengths):

@@ -4,26 +4,31 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import flat_bytes, from_bytes, is_space, offsets_of
+from tillhouse.llm.hashing import PrefixHashes, mix
 
-# The memory that a worker spends on encoded words, and what Python adds to each of them.
-CACHE_BYTES = 96 * 2**20
-_ENTRY_BYTES = 150
+# The memory that a worker spends on encoded words, and the slots, of 4 bytes each, that find them.
+CACHE_BYTES = 64 * 2**20
+CACHE_SLOTS = 2**23
 _ENCODED_AT_ONCE = 4096
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, without added special tokens."""
+    """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
+
+    Encoded words lie in flat arrays, so looking them up makes no Python objects. A word's hash
+    names the one slot that can point at it; a word that has lost its slot is encoded again.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_white_space(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._empty_cache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit them; null is empty."""
@@ -32,23 +37,35 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        ids, bounds = flat_bytes(self._ids(distinct.tolist()).take(words.indices))
+        ids, bounds = flat_bytes(self._looked_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), bounds[np.searchsorted(cuts, offsets)] // 4
 
-    def _ids(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _ENCODED_AT_ONCE):
-            some = new[start : start + _ENCODED_AT_ONCE]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4")
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            known.update(zip(some, np.asarray(from_bytes(ids, 4 * offsets_of(counts)))))
-            self._known_bytes += ids.nbytes + sum(map(len, some)) + _ENTRY_BYTES * len(some)
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _empty_cache(self) -> None:
+        """Point every slot at the empty word, which has no ids."""
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words as bytes. New words enter the cache."""
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._empty_cache()
+        data, offsets = flat_bytes(words)
+        slots = mix(PrefixHashes(data).of(offsets[:-1], offsets[1:])) % len(self._places)
+        places = self._places[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words))
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        parts = (new.slice(at, _ENCODED_AT_ONCE) for at in range(0, len(new), _ENCODED_AT_ONCE))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encoded, parts)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._places[slots[is_new]] = places[is_new]
+        return self._ids.take(places)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return from_bytes(np.array(encoding.ids, "<u4"), 4 * offsets_of(counts))
 
 
 def _splits_before_white_space(definition: dict) -> bool:
