@@ -1,6 +1,8 @@
 import json
 from collections import Counter
 
+import pytest
+
 from tests import brute_force
 from tests.comparing import Duck, assert_same_rows, read_rows, rows_of
 from tests.odd_rows import arrow_table, frame
@@ -65,6 +67,14 @@ def test_repeated_keys_keep_the_last_value(spark):
     assert [record["order_id"] for record in rows_of(feed.typed_records(read))] == [2]
 
 
+@pytest.mark.parametrize("stray", ["null", "5", '""', "true", "[]", '[{"order_id": 8}]'])
+def test_elements_that_are_no_objects_cost_no_record(spark, stray):
+    nesting = '{"order_id": 2, "data": [{"order_id": 9}]}'
+    body = f'{{"misfit": "x", "data": [{{"order_id": 1}}, {stray}, {nesting}]}}'
+    records = rows_of(feed.typed_records(one_response(spark, body)))
+    assert [record["order_id"] for record in records] == [1, 2]
+
+
 def test_very_long_strings_and_pages_are_read_whole(spark):
     status = 'a"1\\' * 100_000
     body = json.dumps({"data": [{"status": status}] + [{"order_id": None}] * 50_000})

@@ -15,6 +15,7 @@ from tillhouse.schemas import ORDER, ddl
 from tillhouse.session import materialize, spread
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOTING_MISFITS = {"columnNameOfCorruptRecord": "misfit"}
 _ENVELOPE = "array<struct<has_next: variant, total_records: variant, end_of_body: string>>"
 
 # Spark's parser respells numbers (151.30 becomes 151.3) and cannot tell 7 from "7" in a text
@@ -100,13 +101,18 @@ def tagged_records(responses: DataFrame, *carried: str) -> DataFrame:
 
     Read the fields with ``json_type``, ``json_text`` or ``typed_records``.
     """
-    tagged = F.regexp_replace("body", _NEXT_SCALAR, _TAGGED_SCALAR)
-    elements = F.from_json(tagged, "data array<string>")["data"]
-    fields = F.from_json("_element", ddl(dict.fromkeys(ORDER, "string")))
+    record = f"struct<{ddl(dict.fromkeys(ORDER, 'string'))}>"
+    page = F.from_json("_tagged", f"data array<{record}>, misfit string", _NOTING_MISFITS)
+    # One element that is no object spoils the whole array, so such a page is read piece by piece.
+    elements = F.from_json("_tagged", "data array<string>")["data"]
+    objects = F.filter(elements, lambda element: element.startswith("{"))
+    one_by_one = F.transform(objects, lambda element: F.from_json(element, record))
+    records = F.when(F.isnull("_page.misfit"), F.col("_page.data")).otherwise(one_by_one)
     return (
-        responses.select(*carried, F.explode(elements).alias("_element"))
-        .where("startswith(_element, '{')")
-        .select(*carried, fields.alias("_record"))
+        responses.withColumn("_tagged", F.regexp_replace("body", _NEXT_SCALAR, _TAGGED_SCALAR))
+        .withColumn("_page", page)
+        .select(*carried, F.explode(records).alias("_record"))
+        .where("_record IS NOT NULL")
         .select(*carried, "_record.*")
     )
 
