@@ -139,6 +139,29 @@ def test_only_days_with_new_rows_or_new_labels_are_rewritten(spark, warehouse):
     assert fact.changed_partitions(2) == {str(june(1))}
 
 
+def test_the_price_gap_opens_only_new_and_replaced_loads(spark, warehouse):
+    def mean_after(day, prices):
+        rows = [{"category": "a", "price": price, "ingestion_date": june(day)} for price in prices]
+        raw = "raw_competitor_prices"
+        warehouse.table(raw).replace(frame(spark, raw, rows), [june(day)])
+        models = ["stg_products", "dim_products", "stg_competitor_prices", "mart_price_gap"]
+        run_day(Run(june(day)), None, warehouse, tables=models[:-1])
+        offers = warehouse.table("stg_competitor_prices")
+        earlier = [folder for folder in offers.folders() if not folder.endswith(str(june(day)))]
+        files = {f: f.read_bytes() for folder in earlier for f in Path(folder).glob("*.parquet")}
+        for file in files:
+            # Corrupted on purpose for the test: reading such a file would fail the run.
+            file.write_bytes(b"unreadable")
+        run_day(Run(june(day)), None, warehouse, tables=models[-1:])
+        for file, content in files.items():
+            file.write_bytes(content)
+        return warehouse.read("mart_price_gap").first().competitor_avg_price
+
+    warehouse.table("raw_products").append(frame(spark, "raw_products", []))
+    assert [mean_after(1, [1.0, 3.0]), mean_after(2, [8.0])] == [2.0, 4.0]
+    assert [mean_after(2, [5.0]), mean_after(1, [])] == [3.0, 5.0]
+
+
 def test_a_load_of_fewer_items_than_the_one_before_fails_by_default(spark, warehouse):
     def status(day, n_items, **options):
         sources = {"src_order_items": frame(spark, "src_order_items", [{}] * n_items)}

@@ -66,13 +66,23 @@ def order_funnel(orders: DataFrame) -> DataFrame:
 
 def price_gap(products: DataFrame, offers: DataFrame) -> DataFrame:
     """The mean list price beside the mean competitor price, for each category of either side."""
+    return price_gap_of_totals(products, offer_totals(offers))
+
+
+def offer_totals(offers: DataFrame, *finer_by: str) -> DataFrame:
+    """The sum and the number of the prices per category; unlike means, these can be added up."""
+    groups = offers.where("category IS NOT NULL").groupBy("category", *finer_by)
+    return groups.agg(F.expr("sum(price) AS price_sum"), F.expr("count(price) AS prices"))
+
+
+def price_gap_of_totals(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """``price_gap`` from any number of ``offer_totals`` per category."""
     own = products.where("category IS NOT NULL").groupBy("category")
-    others = offers.where("category IS NOT NULL").groupBy("category")
-    return with_gap(
-        own.agg(F.expr("double(sum(list_price)) / count(list_price) AS internal_avg_price")).join(
-            others.agg(F.expr("avg(price) AS competitor_avg_price")), "category", "full"
-        )
+    others = totals.groupBy("category").agg(
+        F.expr("try_divide(sum(price_sum), sum(prices)) AS competitor_avg_price")
     )
+    own_mean = F.expr("double(sum(list_price)) / count(list_price) AS internal_avg_price")
+    return with_gap(own.agg(own_mean).join(others, "category", "full"))
 
 
 def with_gap(averages: DataFrame) -> DataFrame:

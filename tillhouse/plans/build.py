@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.models import marts
 from tillhouse.models.histories import CUSTOMER_HISTORY, current_customers
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.refresh import REFRESHED
@@ -42,7 +41,6 @@ MODELS = tuple(PARENTS)
 REBUILT = {
     "dim_customers": current_customers,
     "dim_products": lambda products: products.drop("ingestion_date"),
-    "mart_price_gap": marts.price_gap,
 }
 
 

@@ -1,11 +1,17 @@
-"""Bring the daily marts up to date by recomputing only the days that can have changed."""
+"""Bring the marts up to date by recomputing only the days that can have changed."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.marts import NO_CATEGORY, daily_sales, order_funnel
+from tillhouse.models.marts import (
+    NO_CATEGORY,
+    daily_sales,
+    offer_totals,
+    order_funnel,
+    price_gap_of_totals,
+)
 from tillhouse.models.staging import NO_SEGMENT
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.upsert import refresh_summary
@@ -60,5 +66,21 @@ def _refresh_funnel(warehouse: Warehouse, start_over: bool) -> None:
     refresh_summary(funnel, orders, order_funnel, "order_date", None if start_over else ())
 
 
+def _refresh_price_gap(warehouse: Warehouse, start_over: bool) -> None:
+    """Keep the offers' totals per load, so that only new and replaced loads are read."""
+    totals, offers = warehouse.table("price_gap_totals"), warehouse.table("stg_competitor_prices")
+
+    def by_load(rows: DataFrame) -> DataFrame:
+        return offer_totals(rows, "ingestion_date")
+
+    refresh_summary(totals, offers, by_load, "ingestion_date", None if start_over else ())
+    gap = price_gap_of_totals(warehouse.read("dim_products"), totals.read())
+    warehouse.table("mart_price_gap").overwrite(gap)
+
+
 # The marts that are kept day by day, each with the function that updates it.
-REFRESHED = {"fct_daily_sales": _refresh_sales, "mart_order_status_daily": _refresh_funnel}
+REFRESHED = {
+    "fct_daily_sales": _refresh_sales,
+    "mart_order_status_daily": _refresh_funnel,
+    "mart_price_gap": _refresh_price_gap,
+}
