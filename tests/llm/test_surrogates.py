@@ -1,5 +1,7 @@
 import re
+import string
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -84,7 +86,10 @@ def test_names_keep_gender_script_and_coreference():
     maria, keller, john, *again, olga, orlova, brandt = stand_ins(text)
     assert again == [keller, keller, maria] and keller != brandt
     assert maria in GIVEN_NAMES["LATIN", FEMALE] and john in GIVEN_NAMES["LATIN", MALE]
-    assert olga in GIVEN_NAMES["CYRILLIC", FEMALE] and orlova in SURNAMES["CYRILLIC", FEMALE]
+    assert olga in GIVEN_NAMES["CYRILLIC", FEMALE]
+    assert re.fullmatch("[А-Я][а-я]+(ина|ова|ская)", orlova)
+    assert stand_ins("Ольга Петрова")[1] in SURNAMES["CYRILLIC", FEMALE]
+    assert re.fullmatch("[Α-Ω][ά-ώ]+ης", stand_ins("Νίκος Καρράς")[1])
 
 
 def test_spellings_of_one_value_get_one_stand_in():
@@ -101,7 +106,36 @@ def test_no_stand_in_collides_even_when_a_pool_runs_out():
 
 
 def test_values_of_different_documents_stay_different():
-    assert len({rewrite(f"{n:03}@a.io", KEY)[0] for n in range(1000)}) >= 999
+    assert len({rewrite(f"{n:03}@a.io", KEY)[0] for n in range(1000)}) == 1000
+
+
+def test_all_values_of_a_format_swap_places_and_none_keeps_its_own():
+    for letters in (string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"):
+        values = [f"{a}@{b}.io" for a in letters for b in string.ascii_lowercase]
+        replaced = [rewrite(value, KEY)[0] for value in values]
+        assert sorted(replaced) == sorted(values)
+        assert all(old != new for old, new in zip(values, replaced))
+
+
+def test_replacing_again_never_restores_the_value():
+    seen = ["078-05-1120"]
+    for _ in range(100):
+        seen.append(rewrite(seen[-1], KEY)[0])
+    assert len(set(seen)) == len(seen)
+
+
+def test_letters_of_any_script_can_be_replaced():
+    for letter in filter(str.isalnum, map(chr, [*range(0x600), *range(0x600, 0x20000, 97)])):
+        value = f"{letter}{letter}@example.com"
+        assert value not in rewrite(value, KEY)[0]
+
+
+def test_people_of_different_documents_stay_different():
+    given = [name for names in GIVEN_NAMES.values() for name in names]
+    rare = ["Q" + "".join(letters) for letters in product("abcdefgh", repeat=3)]
+    names = [*given, *SURNAMES["LATIN", MALE], *rare]
+    assert len({stand_ins(f"Dr. {name}")[0] for name in names}) == len(names)
+    assert stand_ins("Mr. Qabc") == stand_ins("Anna Keller and Dr. Qabc")[2:]
 
 
 @settings(deadline=None, database=None)

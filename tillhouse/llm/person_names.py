@@ -38,9 +38,36 @@ SURNAMES = {
     ("GREEK", MALE): [stem + "ς" for stem in _GREEK_STEMS],
 }
 
+# The start, vowel and end of a syllable in each script, and typical endings of surnames.
+_SYLLABLE_PARTS = {
+    "LATIN": ("bcdfghklmnprstvw", "aeiou", ["", *"lnr"]),
+    "CYRILLIC": ("бвгджзклмнпрстхш", "аеиоу", ["", *"лнр"]),
+    "GREEK": ("βγδζθκλμνξπρστφχ", "αεηιο", ["", *"λνρ"]),
+}
+_LATIN_ENDINGS = "berg dez ley mann ni ra son ton".split()
+_ENDINGS = {
+    ("LATIN", FEMALE): _LATIN_ENDINGS,
+    ("LATIN", MALE): _LATIN_ENDINGS,
+    ("CYRILLIC", FEMALE): ["кина", "кова", "ская"],
+    ("CYRILLIC", MALE): ["кин", "ков", "ский"],
+    ("GREEK", FEMALE): ["δάκη", "τίδου"],
+    ("GREEK", MALE): ["δάκης", "τίδης"],
+}
+_SYLLABLES = 3
+
 # Forms of address, and the gender that each implies.
 TITLES = {
     **dict.fromkeys("Mrs Ms Miss Frau Mme Madame Sra Señora Senhora".split(), FEMALE),
     **dict.fromkeys("Mr Herr Monsieur Sr Señor Senhor".split(), MALE),
     **dict.fromkeys("Dr Prof".split()),
 }
+
+
+def invented_surname(script: str, gender: str, number: int) -> str:
+    """The pronounceable surname that a large number picks; it is Latin for any other script."""
+    script = script if script in _SYLLABLE_PARTS else "LATIN"
+    name = ""
+    for choices in (*_SYLLABLE_PARTS[script] * _SYLLABLES, _ENDINGS[script, gender]):
+        number, choice = divmod(number, len(choices))
+        name += choices[choice]
+    return name.capitalize()

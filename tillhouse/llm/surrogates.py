@@ -1,14 +1,16 @@
 """Replace personal data and secrets with realistic stand-ins instead of placeholders.
 
-A number or address goes through a keyed permutation of the values of its format, so across the
-whole corpus equal values stay equal and different ones stay different without a table or a
-shuffle. A name is drawn by key from names of its gender and script. Within a document every
-stand-in is checked against all real values and all other stand-ins, and redrawn if it collides.
+A number or address goes through a keyed permutation of the values of its format, and a common name
+through one of the names of its gender and script. Across the whole corpus, equal values therefore
+stay equal and different ones stay different without a table or a shuffle. Any other surname gets
+one of over ten million invented ones. Within a document every stand-in is also checked against all
+real values and all other stand-ins, and redrawn for that document if it collides.
 """
 
 import hashlib
 import re
 import string
+import unicodedata
 from collections.abc import Sequence
 from itertools import count
 
@@ -17,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.entities import Entity, find_entities, iban_remainder, luhn_remainder, script_of
-from tillhouse.llm.person_names import GIVEN_NAMES, SURNAMES
-
-_ALPHABETS = {
-    "LATIN": string.ascii_lowercase,
-    "CYRILLIC": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
-    "GREEK": "αβγδεζηθικλμνξοπρστυφχψω",
-}
+from tillhouse.llm.permutations import hashed, next_in_cycle, permuted
+from tillhouse.llm.person_names import GIVEN_NAMES, SURNAMES, invented_surname
+
+# The digits, and the plain lower-case letters of Latin, Cyrillic and Greek.
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+)
 _OCTETS = {
     width: [str(octet) for octet in range(256) if len(str(octet)) == width] for width in (1, 2, 3)
 }
@@ -95,13 +100,10 @@ def _drawn(value: str, entity: Entity, keyed: hashlib.blake2b) -> str:
     """One candidate in the format of the value; what identifies nobody is kept."""
     match entity.kind:
         case "given_name" | "surname":
-            pools = _NAME_POOLS[entity.kind]
-            pool = pools.get((script_of(value), entity.gender), pools["LATIN", entity.gender])
-            keyed.update(value.encode())
-            return pool[int.from_bytes(keyed.digest()) % len(pool)]
+            return _name(value, entity, keyed)
         case "ipv4":
             octets = value.split(".")
-            return ".".join(_permuted(octets, [_OCTETS[len(octet)] for octet in octets], keyed))
+            return ".".join(permuted(octets, [_OCTETS[len(octet)] for octet in octets], keyed))
         case "email":
             address, dot, top_level = value.rpartition(".")
             return _scrambled(address, keyed) + dot + top_level
@@ -118,47 +120,47 @@ def _drawn(value: str, entity: Entity, keyed: hashlib.blake2b) -> str:
             return _scrambled(value, keyed)
 
 
+def _name(value: str, entity: Entity, keyed: hashlib.blake2b) -> str:
+    """Another common name for a common one, and else an invented surname."""
+    for pool in _NAME_POOLS[entity.kind].values():
+        if value in pool:
+            return next_in_cycle(value, pool, keyed)
+    return invented_surname(script_of(value), entity.gender, hashed(keyed, value))
+
+
 def _scrambled(value: str, keyed: hashlib.blake2b) -> str:
     """Digits become digits and letters become letters of their case and script; hex stays hex."""
     places = [place for place, character in enumerate(value) if character.isalnum()]
     symbols = [value[place].lower()[0] for place in places]
-    is_hex = set(symbols) <= set(string.hexdigits)
-    alphabets = [_alphabet(symbol, is_hex) for symbol in symbols]
+    is_hex = _is_hex(symbols)
+    by_symbol = {symbol: _alphabet(symbol, is_hex) for symbol in set(symbols)}
+    alphabets = [by_symbol[symbol] for symbol in symbols]
+    symbols = permuted(symbols, alphabets, keyed)
+    # A word that comes out as hex by chance already stands in for a hex value.
+    while _is_hex(symbols) != is_hex:
+        symbols = permuted(symbols, alphabets, keyed)
     characters = list(value)
-    for place, symbol in zip(places, _permuted(symbols, alphabets, keyed)):
+    for place, symbol in zip(places, symbols):
         characters[place] = symbol.upper() if value[place].isupper() else symbol
     return "".join(characters)
 
 
+def _is_hex(symbols: Sequence[str]) -> bool:
+    return set(symbols) <= set(string.hexdigits)
+
+
 def _alphabet(symbol: str, is_hex: bool) -> Sequence[str]:
-    if symbol.isdigit():
-        return string.digits
-    if is_hex:
+    """The symbols that can take this one's place. Any two alphabets are equal or disjoint."""
+    if is_hex and symbol.isalpha():
         return "abcdef"
-    script = script_of(symbol)
-    if script in _ALPHABETS:
-        return _ALPHABETS[script]
-    # In other scripts, the letters that Unicode lists around this one.
-    nearby = map(chr, range(ord(symbol) & ~0x7F, (ord(symbol) | 0x7F) + 1))
-    return [letter for letter in nearby if letter.isalnum() and script_of(letter) == script]
+    for alphabet in _ALPHABETS:
+        if symbol in alphabet:
+            return alphabet
+    # For accented letters and other scripts, the like ones that Unicode lists around this one.
+    nearby = set(map(chr, range(ord(symbol) & ~0x7F, (ord(symbol) | 0x7F) + 1)))
+    traits = _traits(symbol)
+    return sorted(other for other in nearby.difference(*_ALPHABETS) if _traits(other) == traits)
 
 
-def _permuted(
-    symbols: Sequence[str], alphabets: Sequence[Sequence[str]], keyed: hashlib.blake2b
-) -> list[str]:
-    """A keyed permutation of the words that take each symbol from its alphabet.
-
-    A pass shifts every symbol by a hash of those before it, which can be undone from the left.
-    Passes in alternating directions make each symbol depend on all others.
-    """
-    symbols, alphabets = list(symbols), list(alphabets)
-    for number in range(4):
-        state = keyed.copy()
-        state.update(bytes([number]) + len(symbols).to_bytes(4))
-        for place, (symbol, alphabet) in enumerate(zip(symbols, alphabets)):
-            rank = alphabet.index(symbol) if symbol in alphabet else ord(symbol)
-            symbols[place] = alphabet[(rank + int.from_bytes(state.digest()[:8])) % len(alphabet)]
-            state.update(f"{symbol},".encode())
-        symbols.reverse()
-        alphabets.reverse()
-    return symbols
+def _traits(symbol: str) -> tuple[str, str, bool]:
+    return script_of(symbol), unicodedata.category(symbol), symbol.upper().lower() == symbol
