@@ -95,5 +95,20 @@ def test_filter_keeps_one_row_of_each_class_with_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
+def test_nothing_that_grows_with_the_corpus_is_broadcast(spark, tmp_path, monkeypatch):
+    documents(spark, made_up_corpus()).write.parquet(str(tmp_path / "docs"))
+    docs, plans = spark.read.parquet(str(tmp_path / "docs")), []
+    write = type(docs).write.fget
+
+    def noting_the_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(type(docs), "write", property(noting_the_plan))
+    near_duplicate_classes(docs).write.parquet(str(tmp_path / "classes"))
+    assert any("Join" in plan and "explode" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -4,6 +4,8 @@ Pairs are never rows. Equal texts are one node, the nodes of a band's bucket mee
 bounded size, and a tile reports only as many verified links as connect it. A first pass cuts each
 bucket into blocks that share one member, which joins up even a huge group of near copies in linear
 time. A second pass compares across blocks whatever is not connected by then, so no link is lost.
+
+Bands, signatures, texts and classes all grow with the corpus, so none of them is broadcast.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from tillhouse.llm import probminhash
 from tillhouse.llm.batches import flat_bytes, from_bytes, map_groups, slices
 from tillhouse.llm.frames import attach, store, type_of
 from tillhouse.llm.tiles import TILE, least_agreement, merge_families, tile_pairs, tiles
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import shuffled_lookup
 
 _TILE_KEYS = ("bucket", *TILE)
 # A bucket's number holds its band in the lowest bits.
@@ -63,7 +65,7 @@ def near_duplicate_classes(docs: DataFrame, search: MinHash = MinHash()) -> Data
     is kept only in a class without ids, and among rows of one id the text's digest decides.
     """
     signed, classes = _classify(docs, search)
-    return lookup(signed, classes, "digest", "inner").selectExpr(
+    return shuffled_lookup(signed, classes, "digest", "inner").selectExpr(
         "doc_id", "class_id", "class_size", "is_kept_text AND doc_id <=> class_id AS kept"
     )
 
@@ -105,13 +107,13 @@ def _classify(docs: DataFrame, search: MinHash) -> tuple[DataFrame, DataFrame]:
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = store(nodes, "texts")
-    members = lookup(nodes.drop("signature"), _families(docs, nodes, search), "node")
+    members = shuffled_lookup(nodes.drop("signature"), _families(docs, nodes, search), "node")
     members = members.withColumn("family", F.coalesce("family", "node"))
     firsts = members.groupBy("family").agg(
         F.expr("min(struct(first_id IS NULL, first_id, digest)) AS first"),
         F.expr("sum(copies) AS class_size"),
     )
-    return signed, lookup(members, firsts, "family").selectExpr(
+    return signed, shuffled_lookup(members, firsts, "family").selectExpr(
         *members.columns,
         "class_size",
         "first.first_id AS class_id",
@@ -128,19 +130,21 @@ def _families(docs: DataFrame, nodes: DataFrame, search: MinHash) -> DataFrame:
     buckets = members.groupBy("bucket").agg(
         F.expr("count(*) AS size"), F.expr("min_by(node, xxhash64(node, bucket)) AS leader")
     )
-    shared = store(lookup(members, buckets.where("size > 1"), "bucket", "inner"), "buckets")
-    candidates = store(lookup(nodes, shared.select("node").distinct(), "node", "left_semi"), "near")
+    filled = buckets.where("size > 1")
+    shared = store(shuffled_lookup(members, filled, "bucket", "inner"), "buckets")
+    sharing = shared.select("node").distinct()
+    candidates = store(shuffled_lookup(nodes, sharing, "node", "left_semi"), "near")
     texts = store(_first_holders(docs, candidates).select("node", "document.text"), "wording")
 
     def merged(families: DataFrame, tiled: DataFrame) -> DataFrame:
-        links = _links(lookup(tiled, candidates.select("node", "signature"), "node"), texts, search)
-        return store(merge_families(families, links), "families")
+        signed = shuffled_lookup(tiled, candidates.select("node", "signature"), "node")
+        return store(merge_families(families, _links(signed, texts, search)), "families")
 
     families = merged(candidates.selectExpr("node", "node AS family"), _blocks(shared, search))
     large = shared.where(F.col("size") > search.block_rows).select("bucket", "node")
     if large.isEmpty():
         return families
-    across_blocks = tiles(lookup(large, families, "node"), ["bucket"], search.block_rows)
+    across_blocks = tiles(shuffled_lookup(large, families, "node"), ["bucket"], search.block_rows)
     unsettled = store(across_blocks, "tiles")
     return families if unsettled.isEmpty() else merged(families, unsettled)
 
@@ -163,7 +167,7 @@ def _links(tiled: DataFrame, texts: DataFrame, search: MinHash) -> DataFrame:
 
     suspects = map_groups(tiled, _TILE_KEYS, with_partners, tiled.schema.toDDL())
     return map_groups(
-        lookup(suspects, texts, "node", "inner"),
+        shuffled_lookup(suspects, texts, "node", "inner"),
         _TILE_KEYS,
         lambda batch, bounds: _verified(batch, bounds, search),
         "one long, other long",

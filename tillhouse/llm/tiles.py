@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import store
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled_lookup
 
 # Together with a bucket's columns, these name a tile.
 TILE = ("low_block", "high_block")
@@ -68,7 +68,7 @@ def merge_families(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give nodes the same ``family`` if links (``one``, ``other``) connect their families."""
     merged = connected_components(links, "one", "other").withColumnRenamed("node", "family")
     return (
-        lookup(nodes, merged, "family")
+        shuffled_lookup(nodes, merged, "family")
         .withColumn("family", F.coalesce("component", "family"))
         .drop("component")
     )

@@ -8,7 +8,7 @@ gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import shuffled_lookup
 from tillhouse.session import materialize
 
 
@@ -30,12 +30,12 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's higher neighbours at its lowest one."""
     lowest = _lowest_neighbours(links, "low")
-    return lookup(links, lowest, "low").selectExpr("high", "nvl(lowest, low) AS low")
+    return shuffled_lookup(links, lowest, "low").selectExpr("high", "nvl(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its lower neighbours at the lowest of these."""
-    joined = lookup(links, _lowest_neighbours(links, "high"), "high")
+    joined = shuffled_lookup(links, _lowest_neighbours(links, "high"), "high")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 

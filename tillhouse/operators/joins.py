@@ -20,6 +20,17 @@ def lookup(
     return facts.join(_splittable(details, keys[0]), keys, how)
 
 
+def shuffled_lookup(
+    facts: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` that broadcasts neither side, however small Spark takes it to be.
+
+    Spark judges a side by its compressed files and ignores that rows were exploded since, so it
+    can send the session a hundred times its broadcast threshold.
+    """
+    return lookup(facts, details.hint("merge"), on, how)
+
+
 def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
     """Add to each fact the version of its key that was valid at ``moment``.
 
