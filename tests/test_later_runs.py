@@ -11,8 +11,9 @@ from tests.odd_rows import SOURCES, arrow_table, frame, write_folder
 from tillhouse.jobs import runs
 from tillhouse.models.histories import CUSTOMER_HISTORY
 from tillhouse.models.marts import daily_sales
+from tillhouse.operators.joins import unmatched_rows
 from tillhouse.plans.build import MODELS
-from tillhouse.plans.daily import run_day
+from tillhouse.plans.daily import changes_since, run_day, table_versions
 from tillhouse.quality import model_tests
 from tillhouse.schemas import RAW_TABLES
 from tillhouse.storage.warehouse import Run
@@ -170,3 +171,30 @@ def test_a_load_of_fewer_items_than_the_one_before_fails_by_default(spark, wareh
 
     assert [status(1, 1000), status(2, 0), status(2, 999)] == ["ok", "failed", "ok"]
     assert [status(3, 10), status(3, 10, expected_items=10)] == ["failed", "ok"]
+
+
+def test_a_new_load_is_counted_without_reading_its_values(spark, warehouse):
+    def load(day):
+        return spark.range(3).selectExpr("id AS payload", f"DATE '{june(day)}' AS ingestion_date")
+
+    for name in RAW_TABLES:
+        warehouse.table(name).overwrite(load(1))
+    for name in MODELS:
+        warehouse.publish(name, load(1))
+    before = table_versions(warehouse)
+    warehouse.table("raw_orders").append(load(2))
+    report = changes_since(warehouse, before)
+    assert "payload" not in report._jdf.queryExecution().executedPlan().toString()
+    counts = {row.table_name: row[1:4] for row in report.collect()}
+    assert (counts["raw_orders"], counts["raw_products"]) == ((3, 6, 3), (3, 3, 0))
+
+
+def test_unmatched_rows_are_told_by_their_values_and_keep_repeats(spark):
+    alike = [(None, None, None), (1, 2, float("nan"))]
+    # A null adds nothing to a hash, so these two rows share theirs.
+    one, other = (7, None, 0.5), (None, 7, 0.5)
+    rows, others = (
+        spark.createDataFrame(values, "a long, b long, c double")
+        for values in ([*alike, (1, 2, 0.0), one, one], [*alike, (1, 2, -0.0), other])
+    )
+    assert unmatched_rows(rows, others).collect() == [one, one]

@@ -53,6 +53,16 @@ def lookup_as_of(facts: DataFrame, history: DataFrame, key: str, moment: str) ->
     return facts.join(versions, valid, "left").drop("_version_key", "valid_from", "valid_to")
 
 
+def unmatched_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows, with repeats, that equal none of ``others`` in their columns; null equals null."""
+    whole = F.xxhash64(*rows.columns), F.struct(*rows.columns)
+    left = rows.select(*whole).toDF("hash", "row")
+    right = others.select(*whole).toDF("other_hash", "other")
+    # Unlike "=", BETWEEN leaves the hash as the only key by which both sides are sorted.
+    is_equal = F.expr("hash = other_hash AND row BETWEEN other AND other")
+    return left.join(right.hint("merge"), is_equal, "left_anti").select("row.*")
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import union_all, unmatched_rows
 from tillhouse.plans.build import MODELS, Build
 from tillhouse.plans.ingest import Ingest, store_load
 from tillhouse.schemas import RAW_TABLES
@@ -105,8 +105,9 @@ def table_versions(warehouse: Warehouse) -> dict[str, int]:
 def changes_since(warehouse: Warehouse, versions: Mapping[str, int]) -> DataFrame:
     """Per table: its rows then and now, the ``new_rows`` that equal none then, and its revenue.
 
-    Only partitions that were written since are compared. The price gap has no ``new_rows``, as its
-    means differ in their last digits from one computation to the next.
+    Only partitions that were rewritten since are compared; those that are new are just counted. The
+    price gap has no ``new_rows``, as its means differ in their last digits from one computation to
+    the next.
     """
 
     def measure(name: str) -> DataFrame:
@@ -114,13 +115,18 @@ def changes_since(warehouse: Warehouse, versions: Mapping[str, int]) -> DataFram
         now, written = table.read(), table.changed_partitions(then)
         if name in _DATED_FOR_MERGING:
             now = now.drop("ingestion_date")
-        sides = [table.read(written, then), table.read(written).withColumn("_is_new", F.lit(True))]
-        copies = F.expr("count(_is_new) AS _new"), F.expr("count_if(_is_new IS NULL) AS _old")
-        alike = union_all(sides).groupBy(*now.columns).agg(*copies)
+        added = written - table.partitions(then) if table.layout.partition_by else set()
         parts = [
-            alike.selectExpr("_new - _old AS growth", "if(_old = 0, _new, 0) AS unseen"),
+            table.read(added).selectExpr("1 AS growth", "1 AS unseen"),
             now.selectExpr("1 AS stored", *{"revenue"}.intersection(now.columns)),
         ]
+        if rewritten := written - added:
+            old, new = table.read(rewritten, then), table.read(rewritten).select(*now.columns)
+            parts += [
+                old.selectExpr("-1 AS growth"),
+                new.selectExpr("1 AS growth"),
+                unmatched_rows(new, old).selectExpr("1 AS unseen"),
+            ]
         return union_all(parts).selectExpr(
             f"'{name}' AS table_name",
             "count(stored) - nvl(sum(growth), 0) AS rows_before",
