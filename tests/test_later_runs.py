@@ -10,6 +10,7 @@ from tests.comparing import Duck, assert_same_rows, read_rows, rows_of
 from tests.odd_rows import SOURCES, arrow_table, frame, write_folder
 from tillhouse.jobs import runs
 from tillhouse.models.histories import CUSTOMER_HISTORY
+from tillhouse.models.items import read_items, staged_items
 from tillhouse.models.marts import daily_sales
 from tillhouse.operators.joins import unmatched_rows
 from tillhouse.plans.build import MODELS
@@ -198,3 +199,25 @@ def test_unmatched_rows_are_told_by_their_values_and_keep_repeats(spark):
         for values in ([*alike, (1, 2, 0.0), one, one], [*alike, (1, 2, -0.0), other])
     )
     assert unmatched_rows(rows, others).collect() == [one, one]
+
+
+def test_a_replaced_load_rewrites_only_the_days_that_it_corrects(spark, warehouse):
+    raw, items = warehouse.table("raw_order_items"), warehouse.table("stg_order_items")
+
+    def rewritten_days(loads):
+        rows = [
+            {"item_id": item, "item_ts": str(june(sold)), "ingestion_date": june(loaded)}
+            for loaded, sales in loads.items()
+            for item, sold in sales.items()
+        ]
+        raw.replace(frame(spark, "raw_order_items", rows), map(june, loads))
+        before = items.version()
+        run_day(Run(june(30)), None, warehouse, tables=["stg_order_items"], blocking=False)
+        assert_same_rows(read_items(items), rows_of(staged_items(raw.read())))
+        return {int(day[-2:]) for day in items.changed_partitions(before)}
+
+    latest = {1: 1, 2: 2, 3: 3}
+    assert rewritten_days({20: {3: 5}, 21: {3: 6}, 22: latest}) == {1, 2, 3}
+    assert rewritten_days({22: latest}) == set()
+    assert rewritten_days({22: latest | {2: 4}}) == {2, 4}
+    assert rewritten_days({20: {3: 7}, 22: {1: 1, 2: 4}}) == {3, 6}

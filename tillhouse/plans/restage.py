@@ -27,6 +27,7 @@ from tillhouse.models.staging import (
     with_order_day,
 )
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import latest_rows
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import materialize
 from tillhouse.storage.table import Table
@@ -80,24 +81,42 @@ def _restage_entity(
     if loads.changed is None:
         table.overwrite(staged(loads.read()), **loads.seen, **notes)
         return
-    raw, withdrawn = loads.read(loads.changed), None
+    rows, withdrawn = staged(loads.read(loads.changed)), None
     if loads.replaced:
         outdated = table.read().where(F.col("ingestion_date").isin(_as_dates(loads.replaced)))
-        outdated = materialize(outdated.select(entity.key, "ingestion_date"), "outdated")
-        raw = _with_fallbacks(raw, outdated, entity.key, loads)
-        withdrawn = outdated.select(entity.key)
-    upsert(table, staged(raw), entity.key, ["ingestion_date"], withdrawn, **loads.seen, **notes)
-
-
-def _with_fallbacks(raw: DataFrame, outdated: DataFrame, key: str, loads: Loads) -> DataFrame:
-    """Add the earlier rows of keys that their load no longer holds; a rerun usually has none."""
-    dropped = outdated.join(raw.select(*outdated.columns).distinct(), outdated.columns, "left_anti")
+        corrections = materialize(_corrections(outdated, rows, entity.key), "corrections")
+        if corrections.isEmpty():
+            table.note(**loads.seen)
+            return
+        rows = _with_fallbacks(corrections, entity.key, loads, staged)
+        withdrawn = corrections.where("stored_date IS NOT NULL").select(entity.key)
+    upsert(table, rows, entity.key, ["ingestion_date"], withdrawn, **loads.seen, **notes)
+
+
+def _corrections(outdated: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The keys whose ``incoming`` row, if any, is not the stored one, with its ``stored_date``."""
+    values = F.struct(*rows.columns)
+    stored = outdated.select(key, values.alias("stored"))
+    return (
+        stored.join(rows.select(key, values.alias("incoming")), key, "full")
+        .where("stored IS DISTINCT FROM incoming")
+        .selectExpr(key, "incoming", "stored.ingestion_date AS stored_date")
+    )
+
+
+def _with_fallbacks(
+    corrections: DataFrame, key: str, loads: Loads, staged: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The incoming rows, with earlier ones for keys that their load no longer holds."""
+    rows = corrections.where("incoming IS NOT NULL").select("incoming.*")
+    dropped = corrections.where("incoming IS NULL OR incoming.ingestion_date < stored_date")
     lowest, highest = dropped.agg(F.min(key), F.max(key)).first()
     if lowest is None:
-        return raw
+        return rows
     earlier = {date for date in loads.dates - loads.changed if date < max(loads.replaced)}
     nearby = loads.read(earlier).where(F.col(key).between(lowest, highest))
-    return raw.unionByName(lookup(nearby, dropped.select(key), key, "left_semi"))
+    fallbacks = staged(lookup(nearby, dropped.select(key), key, "left_semi"))
+    return latest_rows(rows.unionByName(fallbacks), [key], ["ingestion_date"])
 
 
 def _as_dates(partitions: Set[str]) -> list[dt.date]:

@@ -199,6 +199,11 @@ class Table:
         """Make ``rows`` the whole partition ``label``, so that a repeated step adds nothing."""
         self.replace(rows.withColumn(self.layout.partition_by, F.lit(label)), [label], **notes)
 
+    def note(self, **notes: Any) -> None:
+        """Commit plain values as notes, and leave the rows as they are."""
+        previous = self._written_commit()
+        self._commit(previous, StructType.fromJson(previous.schema), previous.folders, notes)
+
     def adopt(self, parent: Folder, name: str, schema: StructType) -> None:
         """Replace all rows by moving in a folder of undivided Parquet files."""
         write = _new_write()
