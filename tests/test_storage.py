@@ -122,6 +122,27 @@ def test_clustered_layout_splits_a_heavy_partition_into_files_that_do_not_overla
     assert len(files) > 4 and in_file_order == sorted(in_file_order)
 
 
+@pytest.mark.parametrize(("partitions", "passes"), [(1, 2), (40, 1)], ids=["heavy", "light"])
+def test_clustered_rows_are_computed_twice_only_to_split_a_partition(
+    spark, tmp_path, partitions, passes
+):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(8000).selectExpr("hash(id) AS id", f"string(id % {partitions}) AS part")
+    table = Table(spark, str(tmp_path), Layout("part", cluster_by=("id",)))
+    table.overwrite(rows.mapInArrow(counted, rows.schema), like=rows)
+    assert (computed.value, table.read().count()) == (8000 * passes, 8000)
+    for folder in map(Path, table.folders()):
+        files = sorted(pq.ParquetFile(f).read()["id"].to_pylist() for f in folder.glob("*.parquet"))
+        in_file_order = [value for values in files for value in values]
+        assert in_file_order == sorted(in_file_order) and (len(files) > 1) == (partitions == 1)
+
+
 def test_run_ids_cannot_leave_their_folder():
     with pytest.raises(ValueError):
         Run(dt.date(2025, 7, 1), "../other")

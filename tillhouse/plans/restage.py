@@ -34,6 +34,9 @@ from tillhouse.storage.table import Table
 
 _SEEN_VERSION = "loads_version"
 
+# The share of raw rows that tells whether any day is too heavy to be written by one task.
+_LAYOUT_SAMPLE = 0.01
+
 
 @dataclass(frozen=True)
 class Loads:
@@ -75,11 +78,16 @@ def _restage_entity(
 ) -> None:
     """Merge the changed loads. A stored row keeps its load's date, so a late load can't beat it."""
 
+    def typed(raw: DataFrame) -> DataFrame:
+        return with_day(entity.typed(raw, "ingestion_date"))
+
     def staged(raw: DataFrame) -> DataFrame:
-        return with_day(entity.typed(entity.winners(raw), "ingestion_date"))
+        return typed(entity.winners(raw))
 
     if loads.changed is None:
-        table.overwrite(staged(loads.read()), **loads.seen, **notes)
+        raw = loads.read()
+        like = typed(raw.sample(_LAYOUT_SAMPLE, seed=0))
+        table.overwrite(staged(raw), like, **loads.seen, **notes)
         return
     rows, withdrawn = staged(loads.read(loads.changed)), None
     if loads.replaced:

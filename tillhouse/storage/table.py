@@ -29,6 +29,11 @@ from tillhouse.storage.files import Folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_ID = StructField("write_id", StringType())
 
+# A partition is heavy if it holds the rows of more than this many tasks.
+_HEAVY_TASKS = 2
+# Hashing deals partitions unevenly, which smaller tasks make up for.
+_HASHED_PER_TASK = 2
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,13 +49,26 @@ class Layout:
     sparse: bool = False
     max_file_rows: int = 0
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows divided among tasks and ordered as they are to be written."""
+    def arranged(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The rows divided among tasks and ordered as they are to be written.
+
+        To find ranges Spark computes the rows twice. ``like`` are cheaper rows that fill the
+        partitions in about the same shares; if none is heavy there, partitions are dealt whole.
+        """
         if not self.cluster_by:
             return rows.hint("rebalance") if self.sparse else rows
         order = [self.partition_by, *self.cluster_by]
         # Many small partitions are slow to write from one task, so the count is not left to AQE.
-        return rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
+        tasks = tasks_for(rows)
+        if like is not None and self._largest_share(like) * tasks <= _HEAVY_TASKS:
+            dealt = rows.repartition(tasks * _HASHED_PER_TASK, self.partition_by)
+        else:
+            dealt = rows.repartitionByRange(tasks, *order)
+        return dealt.sortWithinPartitions(*order)
+
+    def _largest_share(self, rows: DataFrame) -> float:
+        sizes = rows.groupBy(self.partition_by).count()
+        return sizes.selectExpr("nvl(max(count) / sum(count), 1D)").first()[0]
 
 
 @dataclass(frozen=True)
@@ -90,6 +108,7 @@ class Table:
 
     Every write takes ``notes``, which are committed together with the rows and kept until a later
     write changes them. A note that is an aggregate Column is measured on the rows being written.
+    ``like`` is that of ``Layout.arranged``, and has no bearing on which rows are stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
@@ -180,20 +199,26 @@ class Table:
         stored = reader.option("basePath", f"{self.path}/data").parquet(*paths)
         return with_fitting_shuffles(stored).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+    def overwrite(self, rows: DataFrame, like: DataFrame | None = None, **notes: Any) -> None:
         """Replace all rows."""
-        self._write(rows, self.commit(), [], notes)
+        self._write(rows, self.commit(), [], notes, like)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without touching the stored files."""
         self.replace(rows, [], **notes)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object], **notes: Any) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[object],
+        like: DataFrame | None = None,
+        **notes: Any,
+    ) -> None:
         """Drop the given partitions, even if no row refills them, and add ``rows``."""
         previous = self.commit()
         dropped = set(map(partition_text, partitions))
         kept = [folder for folder in previous.folders if _partition_of(folder) not in dropped]
-        self._write(rows, previous, kept, notes)
+        self._write(rows, previous, kept, notes, like)
 
     def put(self, rows: DataFrame, label: object, **notes: Any) -> None:
         """Make ``rows`` the whole partition ``label``, so that a repeated step adds nothing."""
@@ -220,10 +245,12 @@ class Table:
         names = Folder(self.spark, f"{self.path}/data/{write}").names()
         return [f"{write}/{name}" for name in names]
 
-    def _write(self, rows: DataFrame, previous: Commit, kept: list[str], notes: dict) -> None:
+    def _write(
+        self, rows: DataFrame, previous: Commit, kept: list, notes: dict, like: DataFrame | None
+    ) -> None:
         if kept and set(rows.dtypes) != _column_types(previous):
             raise ValueError(f"columns {rows.dtypes} differ from those stored at {self.path}")
-        arranged, observation = self.layout.arranged(rows), Observation()
+        arranged, observation = self.layout.arranged(rows, like), Observation()
         measures = [note.alias(name) for name, note in notes.items() if isinstance(note, Column)]
         if measures:
             # In the last stage, where a retried task is counted only once.
