@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many values are looked through faster than a binary search is set up.
+_SHORT = 16
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and deep the body uses it."""
@@ -36,4 +39,6 @@ def count_below(ascending: Column, limit: Column) -> Column:
 def first_between(ascending: Column, start: Column, stop: Column, count: int) -> Column:
     """Up to ``count`` of the lowest values of a sorted array from ``start`` to before ``stop``."""
     following = span(ascending, count_below(ascending, start), F.lit(count))
-    return F.filter(following, lambda value: value < stop)
+    searched = F.filter(following, lambda value: value < stop)
+    scanned = F.slice(F.filter(ascending, lambda at: (at >= start) & (at < stop)), 1, count)
+    return F.when(F.array_size(ascending) <= _SHORT, scanned).otherwise(searched)

@@ -45,3 +45,10 @@ def stock_status(text: Column | str) -> Column:
     return F.when(mentions(OUT_OF_STOCK_WORDS), OUT_OF_STOCK).when(
         mentions(IN_STOCK_WORDS), IN_STOCK
     )
+
+
+def may_break_off_stock_words(text: Column) -> Column:
+    """False if no stock wording can begin in the text and go on after a space that follows it."""
+    phrases = (words.split() for words in OUT_OF_STOCK_WORDS + IN_STOCK_WORDS)
+    letters = "".join(word[-1] for phrase in phrases for word in phrase[:-1])
+    return text.substr(-1, 1).isin(sorted({*letters, *letters.upper()}))

@@ -21,6 +21,7 @@ from tillhouse.functions.offers import (
     OUT_OF_STOCK,
     STOCK_WORDS_LENGTH,
     first_price,
+    may_break_off_stock_words,
     price_count,
     stock_status,
 )
@@ -79,7 +80,7 @@ def _marks(parts: str) -> Column:
 
     def own_and_gap(part: Column, i: Column) -> Column:
         gap = F.concat(part.tail, F.lit(" "), F.get(parts, i + 1).head)
-        return F.array(part.stock, stock_status(gap))
+        return F.array(part.stock, F.when(may_break_off_stock_words(part.tail), stock_status(gap)))
 
     return let(
         F.flatten(F.transform(parts, own_and_gap)),
@@ -122,8 +123,11 @@ def _reading_steps() -> dict[str, Column]:
     """Columns that lead from a flattened page to its ``readings``, ``cells`` and ``rows``."""
 
     def as_part(piece: Column) -> Column:
-        found = {"prices": price_count, "price": first_price, "stock": stock_status}
-        return _struct(**{name: of(piece) for name, of in found.items()}, **_edges(piece, piece))
+        def with_prices(prices: Column) -> Column:
+            price, stock = F.when(prices > 0, first_price(piece)), stock_status(piece)
+            return _struct(prices=prices, price=price, stock=stock, **_edges(piece, piece))
+
+        return let(price_count(piece), with_prices)
 
     def with_pieces(element: Column) -> Column:
         stop = element.first_piece + element.piece_count
