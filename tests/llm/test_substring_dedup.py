@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_documents, prose
-from tillhouse.llm import suffix_sort
+from tillhouse.llm import jobs, suffix_sort
 from tillhouse.llm.batches import flat_bytes
 from tillhouse.llm.hashing import GOLDEN
 from tillhouse.llm.substring_dedup import dedup_substrings
@@ -62,6 +63,42 @@ def test_empty_table(spark):
     assert dedup_substrings(documents(spark, [])).collect() == []
 
 
+def passages_by_counting(rows, window):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    times = Counter(text[i : i + window] for text in texts for i in range(len(text) - window + 1))
+    for (doc_id, _), text in zip(rows, texts):
+        covered = bytearray(len(text))
+        for i in range(len(text) - window + 1):
+            if times[text[i : i + window]] > 1:
+                covered[i : i + window] = b"\1" * window
+        passages = [run.span() for run in re.finditer(b"\1+", covered)]
+        yield {"doc_id": doc_id, "passages": str(passages)}
+
+
+def test_passages_equal_counting_every_window_of_words(spark):
+    # Made up for the test: texts of so few words that they repeat in parts, by chance.
+    draw, words = random.Random(0), ["a ", "a\n\t", "a\0 ", "é "]
+    rows = [(i, "".join(draw.choices(words, k=draw.randrange(60))).strip()) for i in range(80)]
+    rows += odd_documents()
+    result = dedup_substrings(documents(spark, rows), passage_words=9).collect()
+    found = [{"doc_id": r.doc_id, "passages": str(list(map(tuple, r.passages)))} for r in result]
+    assert_same_rows(found, list(passages_by_counting(rows, 9)))
+
+
+def test_job_counts_passages_of_over_50_words_but_removes_only_400_bytes(spark, tmp_path):
+    # Made up for the test: each passage stands in two texts that share nothing else.
+    sizes = {"a": 50, "b": 51, "longer_": 51}
+    passages = [" ".join(f"{stem}{i}" for i in range(n)) for stem, n in sizes.items()]
+    rows = [(i, f"<{i} {passage} {i}>") for i, passage in enumerate(passages * 2)]
+    rows.append((6, prose("alone", 300)))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = jobs.repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_repeated_words for row in result] == [0, 51, 51, 0, 51, 51, 0]
+    assert [row.n_removed for row in result] == [0, 0, len(passages[2]) + 2] * 2 + [0]
+    digests = [sha256(row["kept"]).hexdigest() for row in by_counting(rows, 400)]
+    assert [row.kept_sha256 for row in result] == digests
+
+
 # With a base of 1, all strings of the same letters collide.
 @pytest.mark.parametrize("base", [GOLDEN, 1])
 @settings(deadline=None, database=None, max_examples=200)

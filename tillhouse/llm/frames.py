@@ -4,7 +4,7 @@ import os
 import string
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -47,6 +47,19 @@ def attach(texts: DataFrame, findings: DataFrame, key: str, how: str = "left") -
     return lookup(texts, findings.hint("shuffle_hash"), key, how)
 
 
+def merged_ranges(ranges: DataFrame, text: str) -> DataFrame:
+    """The ranges of each ``text``, joined where they overlap or touch."""
+    in_order = Window.partitionBy(text).orderBy("start", "stop")
+    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("is_apart", F.col("start") > reach)
+        .withColumn("span", F.count_if("is_apart").over(in_order))
+        .groupBy(text, "span")
+        .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
+        .drop("span")
+    )
+
+
 def ascii_lower(text: str) -> str:
     """SQL that lower-cases A to Z and, unlike ``lower``, no other letter."""
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

@@ -20,6 +20,7 @@ END_OF_DOCUMENT = 2
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 LEAST_GOOD_SCORE = 0.3
+LEAST_PASSAGE_WORDS = 51
 
 # Spark hides settings with "secret" in their name from its logs. The default is public.
 SECRET_SETTING = "spark.tillhouse.surrogates.secret"
@@ -103,13 +104,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes each document loses to repeats of 400 bytes, and a digest of the rest."""
-    return dedup_substrings(_texts(spark, data_dir)).selectExpr(
+    """How many bytes each document loses to repeats of 400 bytes, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
+    return dedup_substrings(_texts(spark, data_dir), passage_words=LEAST_PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, words) -> n + words.stop - words.start) AS n_repeated_words",
     )
 
 

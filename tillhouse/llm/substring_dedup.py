@@ -12,16 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import flat_bytes, map_groups, slices
-from tillhouse.llm.frames import attach, keyed, store, type_of
+from tillhouse.llm.frames import attach, keyed, merged_ranges, store, type_of
+from tillhouse.llm.passages import repeated_passages
 from tillhouse.llm.suffix_sort import anchored_windows, find_repeated
 from tillhouse.operators.joins import lookup, union_all
 
 
-def dedup_substrings(docs: DataFrame, window: int = 400, shard_segments: int = 256) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, window: int = 400, shard_segments: int = 256, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte under a string of ``window`` bytes that also starts somewhere else.
 
     Returns for each row its ``doc_id``, the ``n_bytes`` of its text in UTF-8, the maximal removed
@@ -29,26 +32,43 @@ def dedup_substrings(docs: DataFrame, window: int = 400, shard_segments: int = 2
     character, which ``make_valid_utf8`` repairs. Every occurrence goes, also those that overlap
     or lie in one document, and strings are judged on the input. Matches never cross documents.
 
+    Many short words can repeat without filling a window. With ``passage_words``, a further column
+    ``passages`` lists the repeats of at least that many words, removed or not, as maximal ranges
+    of words. That takes a second search and changes nothing about what is removed.
+
     A null text is empty. Every row is a document of its own, with or without an id, so a repeated
     row loses all of a text that is at least a window long.
     """
     if window < 1:
         raise ValueError("window must be at least one byte")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a passage must have at least one word")
     texts = keyed(docs).selectExpr("key", "binary(nvl(document.text, '')) AS data")
     grams = sorted({window // 4 + 1, window - window // 8, window})
-    ranges = _merged(_repeats(texts, window, grams, shard_segments), "key")
-    spans = ranges.groupBy("key").agg(F.expr("sort_array(array_agg(struct(start, stop))) AS spans"))
+    ranges = merged_ranges(_repeats(texts, window, grams, shard_segments), "key")
+    found = _with_ranges(texts, ranges, "spans")
+    if passage_words:
+        found = _with_ranges(found, repeated_passages(texts, passage_words), "passages")
     kept = _over_data(
         """array_join(zip_with(
             array_prepend(spans.stop, 0), array_append(spans.start, length(whole)),
             (start, stop) -> string(substring(whole, start + 1, stop - start))), '')"""
     )
-    return attach(texts, store(spans, "spans"), "key").selectExpr(
+    return found.selectExpr(
         "key.doc_id",
         "bigint(length(data)) AS n_bytes",
-        "nvl(spans, array()) AS spans",
-        f"if(spans IS NULL, data, binary({kept})) AS kept",
+        "spans",
+        f"if(size(spans) = 0, data, binary({kept})) AS kept",
+        *(["passages"] if passage_words else []),
+    )
+
+
+def _with_ranges(texts: DataFrame, ranges: DataFrame, name: str) -> DataFrame:
+    """The texts with a column ``name`` that lists their ranges in order."""
+    listed = ranges.groupBy("key").agg(
+        F.expr(f"sort_array(array_agg(struct(start, stop))) AS {name}")
     )
+    return attach(texts, store(listed, name), "key").withColumn(name, F.nvl(name, F.array()))
 
 
 def _over_data(expression: str) -> str:
@@ -80,7 +100,7 @@ def _repeats(texts: DataFrame, window: int, grams: Sequence[int], shard_segments
         finer = _repeats(rest, window, longer_grams, shard_segments)
         found.append(finer.withColumnRenamed("key", "digest"))
     # Merged first, since every copy of a segment gets a row for each of its ranges.
-    repeats = _merged(union_all(found), "digest")
+    repeats = merged_ranges(union_all(found), "digest")
     places = segments.selectExpr("digest", "key", "start AS offset")
     placed = lookup(places, repeats, "digest", "inner")
     return placed.selectExpr("key", "offset + start AS start", "offset + stop AS stop").distinct()
@@ -147,16 +167,3 @@ def _sorted_shards(batch: pa.RecordBatch, _: np.ndarray, window: int, gram: int)
             "stop": start[np.roll(is_first, -1)] + window,
         }
     )
-
-
-def _merged(ranges: DataFrame, text: str) -> DataFrame:
-    """The ranges of each ``text``, joined where they overlap or touch."""
-    in_order = Window.partitionBy(text).orderBy("start", "stop")
-    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranges.withColumn("is_apart", F.col("start") > reach)
-        .withColumn("span", F.count_if("is_apart").over(in_order))
-        .groupBy(text, "span")
-        .agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
-        .drop("span")
-    )
